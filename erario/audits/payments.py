@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.functions.money import cents, reais, whole_cents
+from erario.functions.money import cents_sum, reais, whole_cents
 from erario.operators.medians import with_median_and_spread
 from erario.operators.ordering import running_totals, with_predecessor
 from erario.operators.skew import lookup_join
@@ -35,8 +35,12 @@ def order_violations(silver: DataFrame) -> DataFrame:
 
 
 def double_payments(entries: DataFrame, within_days: int = DOUBLE_PAYMENT_DAYS) -> DataFrame:
-    """The entries that follow one of the same agency and amount within a few days."""
-    paired = with_predecessor(entries, ["orgao", "pago"], ["data_referencia", "record_id"], "last")
+    """The entries that follow another of the same agency and amount within a few days.
+
+    Repeated deliveries of an entry count once.
+    """
+    same_payment, order = ["orgao", "pago"], ["data_referencia", "record_id"]
+    paired = with_predecessor(entries.select(*same_payment, *order), same_payment, order, "last")
     return paired.select(
         "record_id",
         F.col("last.record_id").alias("previous_record_id"),
@@ -96,7 +100,7 @@ def monetary_unit_sample(staged: DataFrame, n_hits: int = SAMPLE_HITS) -> DataFr
     sorted. Equal payments of an agency are interchangeable and are laid out as one stretch.
     """
     payments = staged.where(F.col("ano").isNotNull()).select("ano", "orgao", "pago")
-    stretch = F.sum(cents("pago")).alias("stretch")
+    stretch = cents_sum("pago").alias("stretch")
 
     def hit_stretches(rows: DataFrame, end: Column) -> DataFrame:
         start = end - F.col("stretch")

@@ -89,7 +89,7 @@ def stage_order_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def suspected_double_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payments that an agency booked again within a week, under another record."""
     feed = tables.read(spark, sf_dir, tables.DATED_FEED)
-    return payments.double_payments(dated_feed.entries(feed, ["orgao", "pago", "data_referencia"]))
+    return payments.double_payments(dated_feed.as_entries(feed))
 
 
 def payment_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:

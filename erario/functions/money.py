@@ -1,7 +1,7 @@
 """Reading Brazilian money text and adding amounts without drift.
 
 Amounts are stored as doubles, but a sum of doubles depends on the order of its terms and so on
-the partitioning. Sums are therefore taken in whole cents, in a decimal that cannot overflow.
+the partitioning. Sums are therefore taken in whole cents.
 """
 
 from pyspark.sql import Column
@@ -11,6 +11,7 @@ WELL_FORMED_MONEY = r"\A-?[0-9]{1,3}(?:\.[0-9]{3})*+,[0-9]{2}\z"
 PLAIN_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 LARGEST_AMOUNT = 9e16
 CENTS = "decimal(19,0)"
+LOW_BITS = 20
 
 
 def _column(value: Column | str) -> Column:
@@ -41,6 +42,11 @@ def is_well_formed(text: Column | str) -> Column:
     return _column(text).rlike(WELL_FORMED_MONEY)
 
 
+def strict_amount(text: Column | str) -> Column:
+    """Read well-formed money text as a double; anything else is null rather than a wrong number."""
+    return F.when(is_well_formed(text), lenient_amount(text))
+
+
 def whole_cents(amount: Column | str) -> Column:
     """The nearest number of cents as a bigint; null for NaN and amounts too large for one."""
     amount = _column(amount)
@@ -64,17 +70,30 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def cents_sum(amount: Column | str, copies: Column | str | None = None) -> Column:
+    """Aggregate: the exact sum in cents, each amount counting ``copies`` times; null of nothing.
+
+    Spark adds wide decimals slowly, so the high and low bits of the cents are added apart as
+    bigints, which leaves room for trillions of rows, and are joined once per group.
+    """
+    value = whole_cents(amount)
+    high = F.sum(_times(F.shiftright(value, LOW_BITS), copies))
+    low = F.sum(_times(value.bitwiseAND(2**LOW_BITS - 1), copies))
+    return high.cast(CENTS) * 2**LOW_BITS + low
+
+
 def money_sum(amount: Column | str, copies: Column | str | None = None) -> Column:
     """Aggregate: the sum as a double, exact to the cent and 0 where there is nothing to add.
 
     Each amount counts ``copies`` times. What whole cents cannot hold (fractions of a cent, NaN,
     absurd magnitudes) is added in floating point, so that it shows in the result.
     """
-    exact = cents(amount)
-    remainder = _column(amount) - F.coalesce(reais(whole_cents(amount)), F.lit(0.0))
-    if copies is not None:
-        exact, remainder = exact * _column(copies), remainder * _column(copies)
-    return reais(sum_or_zero(exact)) + sum_or_zero(remainder)
+    remainder = _column(amount) - F.zeroifnull(reais(whole_cents(amount)))
+    return F.zeroifnull(reais(cents_sum(amount, copies))) + sum_or_zero(_times(remainder, copies))
+
+
+def _times(value: Column, copies: Column | str | None) -> Column:
+    return value if copies is None else value * _column(copies)
 
 
 def currency_text(amount_in_cents: Column) -> Column:

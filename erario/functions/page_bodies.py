@@ -1,5 +1,7 @@
 """Reading the ``http_status`` and ``body_text`` of a landed response."""
 
+from http import HTTPStatus
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ HTTP_ERROR = "http_error"
 BLANK_BODY = "blank_body"
 MALFORMED = "malformed"
 
-FIRST_ERROR_STATUS = 400
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -42,7 +43,7 @@ def transport_failure() -> Column:
     has_text = F.coalesce(F.col("body_text").rlike(r"(?U)\S"), F.lit(False))
     return (
         F.when(F.col("http_status").isNull(), NO_RESPONSE)
-        .when(F.col("http_status") >= FIRST_ERROR_STATUS, HTTP_ERROR)
+        .when(F.col("http_status") >= int(HTTPStatus.BAD_REQUEST), HTTP_ERROR)
         .when(~has_text, BLANK_BODY)
     )
 

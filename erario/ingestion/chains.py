@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from erario.functions import page_bodies
 from erario.functions.money import sum_or_zero
+from erario.operators.skew import lookup_join
 from erario.sources.workspace import materialize
 
 REGISTRY_CHAIN = ("run_at",)
@@ -84,9 +85,14 @@ class PageChains:
         return self._pages_in_blocks().where("is_unbroken").join(blocks, [*self.keys, "block"])
 
     def kept_bodies(self, responses: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
-        """The landed responses behind ``kept_pages``."""
-        kept = self.kept_pages(blocks).select("response_id")
-        return responses.join(kept, "response_id", "left_semi")
+        """The landed responses behind ``kept_pages``.
+
+        Most responses are kept, so the bodies are checked against the ids of the others, which are
+        usually few enough to spare the bodies a shuffle.
+        """
+        ids = responses.select("response_id")
+        discarded = ids.join(self.kept_pages(blocks), "response_id", "left_anti")
+        return lookup_join(responses, discarded, ["response_id"], "left_anti")
 
     def _pages_in_blocks(self) -> DataFrame:
         index = F.col("pagina") - 1

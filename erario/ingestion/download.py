@@ -1,49 +1,59 @@
 """The download job: executors fetch the service's pages and land the responses as they came.
 
-A chain's length is unknown until its empty page arrives. Pages are therefore requested in waves,
-each asking every open chain for as many pages as it already has. A long chain is shared by all
-tasks and ends after logarithmically many waves, at the price of some requests past its end.
+A chain's length is unknown until its empty page arrives, so pages are requested in waves. A wave
+cuts the next pages of every open chain into stretches, and a task follows a stretch until a page
+brings no records. A short chain ends in its first stretch. A long one is shared by all connections,
+at the price of one needless request for each.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from erario import schemas
 from erario.functions import page_bodies
 from erario.ingestion.chains import EXPENSE_CHAIN, REGISTRY_CHAIN, judge_responses
 from erario.ingestion.registry import Registry
+from erario.operators.ordering import IDS_PER_PARTITION
 from erario.sources import files, service, tables
 from erario.sources.service import Service
 from erario.sources.workspace import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-FIRST_WAVE_PAGES = 2
-ANSWER = schemas.layout(
-    http_status=schemas.INT, body_text=schemas.TEXT, fetched_at=schemas.UTC_TIME
-)
+FIRST_STRETCH_PAGES = 64
+LONGEST_STRETCH_PAGES = 4096
+PAGES_HELD_AT_ONCE = 64
+STARTS_WITH_A_RECORD = re.compile(r"\s*\[\s*\{")
 
+# The columns that fetching adds to a stretch, with their types in Spark and in Arrow.
+ANSWER = {
+    "pagina": (schemas.INT, pa.int32()),
+    "http_status": (schemas.INT, pa.int32()),
+    "body_text": (schemas.TEXT, pa.string()),
+    "fetched_at": (schemas.UTC_TIME, pa.timestamp("us")),
+}
 
-def _answer(remote: Service, endpoint: str, batches: Iterator[pa.RecordBatch]):
-    """Add the service's answer to each request, holding only one body at a time."""
-    for batch in batches:
-        for index, parameters in enumerate(batch.column("parameters").to_pylist()):
-            status, body = remote.get(endpoint, parameters)
-            now = datetime.now(UTC).replace(tzinfo=None)
-            yield (
-                batch.slice(index, 1)
-                .append_column("http_status", pa.array([status], pa.int32()))
-                .append_column("body_text", pa.array([body], pa.string()))
-                .append_column("fetched_at", pa.array([now], pa.timestamp("us")))
-            )
+
+@dataclass(frozen=True)
+class Listing:
+    """A paged listing of the service: where it is asked for and landed, and what makes a chain."""
+
+    endpoint: str
+    table: str
+    keys: Sequence[str]
+
+
+REGISTRY = Listing(service.REGISTRY_ENDPOINT, tables.REGISTRY_PAGES, REGISTRY_CHAIN)
+EXPENSES = Listing(service.EXPENSE_ENDPOINT, tables.EXPENSE_PAGES, EXPENSE_CHAIN)
 
 
 @dataclass(frozen=True)
@@ -59,7 +69,7 @@ class Download:
     landing_dir: str
     run_at: datetime
     connections: int = 8
-    first_wave_pages: int = FIRST_WAVE_PAGES
+    first_stretch_pages: int = FIRST_STRETCH_PAGES
 
     def run(self, year: int) -> DataFrame:
         """Land the registry and then the year's expenses of every valid code; return the latter."""
@@ -67,16 +77,15 @@ class Download:
 
     def land_registry(self) -> DataFrame:
         """Land the registry's pages. A broken download raises and lands nothing."""
-        chain = self.spark.range(1).select(self._run_at())
 
         def fetch(draft: str) -> None:
-            self._fetch(draft, tables.REGISTRY_PAGES, chain, service.REGISTRY_ENDPOINT, {})
-            registry = Registry(self._landed(tables.REGISTRY_PAGES, f"{draft}/*"))
+            self._fetch(draft, REGISTRY, self.spark.range(1).select(self._run_at()), {})
+            registry = Registry(self._landed(REGISTRY, f"{draft}/*"))
             registry.report_broken_runs()
             if not registry.complete_runs():
                 raise ConnectionError("the registry download broke before its last page")
 
-        return self._publish(tables.REGISTRY_PAGES, f"{self.run_at:%Y%m%d_%H%M%S}", fetch)
+        return self._publish(REGISTRY, f"{self.run_at:%Y%m%d_%H%M%S}", fetch)
 
     def land_expenses(self, codes: DataFrame, year: int) -> DataFrame:
         """Land the expense pages of each ``codigo``; an error ends only that code's chain."""
@@ -86,79 +95,94 @@ class Download:
             "orgaoSuperior": F.col("codigo"),
             "tamanhoPagina": F.lit(service.PAGE_SIZE),
         }
-
-        def fetch(draft: str) -> None:
-            self._fetch(draft, tables.EXPENSE_PAGES, chains, service.EXPENSE_ENDPOINT, parameters)
-
-        return self._publish(tables.EXPENSE_PAGES, f"{self.run_at:%Y%m%d_%H%M%S}_{year}", fetch)
+        fetch = partial(self._fetch, listing=EXPENSES, chains=chains, parameters=parameters)
+        return self._publish(EXPENSES, f"{self.run_at:%Y%m%d_%H%M%S}_{year}", fetch)
 
     def _run_at(self) -> Column:
         return F.lit(self.run_at.isoformat()).cast(schemas.UTC_TIME).alias("run_at")
 
-    def _landed(self, table: str, path: str) -> DataFrame:
-        return self.spark.read.schema(tables.LAYOUTS[table]).parquet(path, recursiveFileLookup=True)
+    def _landed(self, listing: Listing, path: str) -> DataFrame:
+        reader = self.spark.read.schema(tables.LAYOUTS[listing.table])
+        return reader.parquet(path, recursiveFileLookup=True)
 
-    def _publish(self, table: str, label: str, fetch) -> DataFrame:
-        path = f"{tables.path(self.landing_dir, table)}/run_{label}"
+    def _publish(self, listing: Listing, label: str, fetch: Callable[[str], None]) -> DataFrame:
+        path = f"{tables.path(self.landing_dir, listing.table)}/run_{label}"
         files.publish_once(self.spark, path, fetch)
-        return self._landed(table, path)
+        return self._landed(listing, path)
 
-    def _last_id(self, table: str) -> int:
-        path = tables.path(self.landing_dir, table)
+    def _last_id(self, listing: Listing) -> int:
+        path = tables.path(self.landing_dir, listing.table)
         if not files.exists(self.spark, path):
             return 0
-        return self._landed(table, path).agg(F.max("response_id")).first()[0] or 0
+        return self._landed(listing, path).agg(F.max("response_id")).first()[0] or 0
 
     def _fetch(
-        self,
-        draft: str,
-        table: str,
-        chains: DataFrame,
-        endpoint: str,
-        parameters: Mapping[str, Column],
+        self, draft: str, listing: Listing, chains: DataFrame, parameters: Mapping[str, Column]
     ) -> None:
-        """Request waves of pages until no chain is open. There are no more chains than codes."""
-        keys = REGISTRY_CHAIN if table == tables.REGISTRY_PAGES else EXPENSE_CHAIN
-        last_id, fetched = self._last_id(table), 0
-        chains, n_open = materialize_and_measure(chains, F.count("*"))
-        while n_open:
-            width = max(fetched, self.first_wave_pages)
-            log.info("requesting %d more pages of %d chains from %s", width, n_open, endpoint)
-            requests = _requests(chains, keys, fetched, width, last_id, parameters)
-            shared = requests.repartition(self.connections, "response_id")
-            responses = shared.sortWithinPartitions("response_id").mapInArrow(
-                partial(_answer, self.remote, endpoint), StructType([*requests.schema, *ANSWER])
+        """Land waves of pages in the draft until no chain is open."""
+        first_id, fetched = self._last_id(listing) + 1, 0
+        n_stretches, length = 1, self.first_stretch_pages
+        while True:
+            stretches = _stretches(chains, parameters, fetched, n_stretches, length)
+            responses = self._responses(listing, stretches).withColumn(
+                "response_id", F.monotonically_increasing_id() + first_id
             )
             wave = f"{draft}/after_page_{fetched}"
-            responses.select(*tables.LAYOUTS[table].names).write.parquet(wave)
-            last_id, fetched = last_id + n_open * width, fetched + width
-            still_open = _all_good(self._landed(table, wave), keys)
-            chains, n_open = materialize_and_measure(still_open, F.count("*"))
-
+            responses.select(*tables.LAYOUTS[listing.table].names).write.parquet(wave)
 
-def _requests(
-    chains: DataFrame,
-    keys: Sequence[str],
-    fetched: int,
-    width: int,
-    last_id: int,
-    parameters: Mapping[str, Column],
+            still_open = _all_good(self._landed(listing, wave), listing.keys)
+            chains, n_open = materialize_and_measure(still_open, F.count("*"))
+            fetched += n_stretches * length
+            log.info("%s: %d chains go on after page %d", listing.endpoint, n_open, fetched)
+            if not n_open:
+                return
+            first_id += self.connections * IDS_PER_PARTITION
+            n_stretches, length = self.connections, min(fetched, LONGEST_STRETCH_PAGES)
+
+    def _responses(self, listing: Listing, stretches: DataFrame) -> DataFrame:
+        added = {name: spark_type for name, (spark_type, _) in ANSWER.items()}
+        return stretches.repartition(self.connections).mapInArrow(
+            partial(_follow_stretches, self.remote, listing.endpoint),
+            schemas.extend(stretches.schema, **added),
+        )
+
+
+def _stretches(
+    chains: DataFrame, parameters: Mapping[str, Column], fetched: int, count: int, length: int
 ) -> DataFrame:
-    """The next ``width`` pages of each chain, with ids that a retried task would give again."""
-    chain_no = F.row_number().over(Window.partitionBy("run_at").orderBy(*keys)).cast("bigint") - 1
-    steps = chains.withColumn("chain_no", chain_no).withColumn(
-        "step", F.explode(F.sequence(F.lit(1), F.lit(width)))
-    )
-    page = F.col("step") + fetched
-    query = {**parameters, "pagina": page}
-    return steps.select(
-        *keys,
-        page.alias("pagina"),
-        (F.col("chain_no") * width + F.col("step") + last_id).alias("response_id"),
-        F.struct(*(query[name].cast("string").alias(name) for name in query)).alias("parameters"),
+    """``count`` stretches of ``length`` pages for each chain, after the pages already fetched."""
+    starts = F.sequence(F.lit(fetched + 1), F.lit(fetched + count * length), F.lit(length))
+    query = (part for name, value in parameters.items() for part in (F.lit(name), value))
+    return chains.select(
+        "*",
+        F.create_map(*(part.cast("string") for part in query))
+        .cast("map<string,string>")
+        .alias("parameters"),
+        F.explode(starts).alias("first_page"),
+        F.lit(length).alias("length"),
     )
 
 
+def _follow_stretches(
+    remote: Service, endpoint: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    added = [(name, arrow_type) for name, (_, arrow_type) in ANSWER.items()]
+    for batch in batches:
+        pages = (page for row in batch.to_pylist() for page in _follow(remote, endpoint, row))
+        for held in batched(pages, PAGES_HELD_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(held), pa.schema([*batch.schema, *added]))
+
+
+def _follow(remote: Service, endpoint: str, stretch: dict) -> Iterator[dict]:
+    """The responses to a stretch's pages, up to and including the first without records."""
+    for page in range(stretch["first_page"], stretch["first_page"] + stretch["length"]):
+        status, body = remote.get(endpoint, dict(stretch["parameters"], pagina=str(page)))
+        yield stretch | dict(zip(ANSWER, (page, status, body, datetime.now(UTC))))
+        if not service.is_success(status) or not STARTS_WITH_A_RECORD.match(body or ""):
+            return
+
+
 def _all_good(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_open = F.every(F.col("state") == page_bodies.GOOD).alias("is_open")
-    return judge_responses(responses, keys).groupBy(*keys).agg(is_open).where("is_open")
+    verdicts = judge_responses(responses, keys).groupBy(*keys).agg(is_open)
+    return verdicts.where("is_open").select(*keys)

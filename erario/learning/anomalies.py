@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.operators.ordering import running_totals
+from erario.operators.ordering import row_numbers
 from erario.operators.skew import lookup_join
 
 # The least spread assumed for each trait, so that a very regular agency raises no false alarms.
@@ -75,6 +75,4 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
 
 def ranked(scores: DataFrame) -> DataFrame:
     """Number all scored records from the most unusual down; no silver row comes twice."""
-    order = [F.desc("score"), *schemas.SILVER.names]
-    numbered = running_totals(scores, [], order, place=F.lit(1))
-    return numbered.select(F.col("place_running").alias("rnk"), *scores.columns)
+    return row_numbers(scores, [F.desc("score"), *schemas.SILVER.names], "rnk")

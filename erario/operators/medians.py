@@ -19,6 +19,18 @@ def medians(rows: DataFrame, key: str, value: Column) -> DataFrame:
     )
 
 
+def _with_sorted_median(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """Add the key's ``n_values`` and median by sorting, which can spill where ``median()`` cannot."""
+    in_order = Window.partitionBy(key).orderBy(value)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = rows.withColumns(
+        {"_place": F.row_number().over(in_order), "n_values": F.count("*").over(whole)}
+    )
+    is_middle = F.abs(F.col("_place") - (F.col("n_values") + 1) / 2) < 1
+    median = F.avg(F.when(is_middle, value)).over(Window.partitionBy(key))
+    return placed.withColumn(name, median).drop("_place")
+
+
 def with_median_and_spread(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Add the key's ``n_values``, its ``median``, and as ``spread`` the median distance from that.
 
@@ -28,10 +40,8 @@ def with_median_and_spread(rows: DataFrame, key: str, value: str) -> DataFrame:
     distance = F.abs(F.col(value) - F.col("median"))
 
     def by_window(part: DataFrame) -> DataFrame:
-        group = Window.partitionBy(key)
-        return part.withColumns(
-            {"n_values": F.count("*").over(group), "median": F.median(value).over(group)}
-        ).withColumn("spread", F.median(distance).over(group))
+        centred = _with_sorted_median(part, key, F.col(value), "median")
+        return _with_sorted_median(centred, key, distance, "spread")
 
     is_hot = hot_key_test(rows, [key])
     if is_hot is None:

@@ -15,15 +15,19 @@ from erario.operators.skew import hot_key_test
 from erario.sources.workspace import materialize
 
 PIECE = "_piece"
+# monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
+IDS_PER_PARTITION = 2**33
 
 
 def _in_pieces(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    return _store_pieces(rows.repartitionByRange(*group, *order), group)
+
+
+def _store_pieces(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add each row's piece. Range bounds are sampled, so the slices are stored to fix them."""
-    sliced = rows.repartitionByRange(*group, *order).withColumns(
-        {"_slice": F.spark_partition_id(), "_whole": F.lit(True)}
-    )
+    marked = sliced.withColumns({"_slice": F.spark_partition_id(), "_whole": F.lit(True)})
     piece = F.struct(F.struct("_whole", *group).alias("group"), F.col("_slice").alias("slice"))
-    return materialize(sliced).select(*rows.columns, piece.alias(PIECE))
+    return materialize(marked).select(*sliced.columns, piece.alias(PIECE))
 
 
 def _pieces_of_group() -> WindowSpec:
@@ -49,6 +53,16 @@ def _carry(rows: DataFrame, summaries: DataFrame, carried: dict[str, Column]) ->
     return rows.join(F.broadcast(crossing), PIECE, "left")
 
 
+def row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Put each row's place among all rows, counted from 1, in front of it, with one shuffle."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_slice = F.monotonically_increasing_id() % IDS_PER_PARTITION + 1
+    pieces = _store_pieces(in_order.withColumn(name, in_slice), [])
+    before = F.sum("count").over(_up_to(_pieces_of_group(), -1))
+    numbered = _carry(pieces, pieces.groupBy(PIECE).count(), {"_before": before})
+    return numbered.select((F.col(name) + F.zeroifnull("_before")).alias(name), *rows.columns)
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
@@ -111,18 +125,23 @@ def with_predecessor(
 ) -> DataFrame:
     """Add a struct of the ``order`` columns of the group's previous row; null for its first.
 
-    Only hot groups are sliced. All others go through one ordinary window.
+    Rows that tie must be copies, and come out once. Only hot groups are sliced. All others go
+    through one ordinary window, in which a copy shows by following itself.
     """
     position = F.struct(*order)
-    plain = F.lag(position).over(Window.partitionBy(*group).orderBy(*order))
+
+    def by_window(part: DataFrame) -> DataFrame:
+        previous = F.lag(position).over(Window.partitionBy(*group).orderBy(*order))
+        return part.withColumn(name, previous).where(~position.eqNullSafe(F.col(name)))
+
     is_hot = hot_key_test(rows, group)
     if is_hot is None:
-        return rows.withColumn(name, plain)
+        return by_window(rows)
 
-    pieces = _in_pieces(rows.where(is_hot), group, order)
+    pieces = _in_pieces(rows.where(is_hot).distinct(), group, order)
     summaries = pieces.groupBy(PIECE).agg(F.max(position).alias("last"))
     local = F.lag(position).over(Window.partitionBy(PIECE).orderBy(*order))
     hot = _carry(pieces, summaries, {"_last": F.lag("last").over(_pieces_of_group())}).select(
         *rows.columns, F.coalesce(local, "_last").alias(name)
     )
-    return rows.where(~is_hot).withColumn(name, plain).unionByName(hot)
+    return by_window(rows.where(~is_hot)).unionByName(hot)

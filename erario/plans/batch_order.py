@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.batch_names import batch_year
+from erario.operators.projection import with_columns_once
 
 
 def yearly_batches(bronze: DataFrame) -> DataFrame:
     """The ``file_name`` and ``batch_year`` of each batch whose name has a year."""
     names = bronze.select("file_name").distinct()
-    # A filter on the year would be pushed below the distinct and match a pattern on every row.
-    year = F.explode(F.array_compact(F.array(batch_year())))
-    return names.select("file_name", year.alias("batch_year"))
+    return with_columns_once(names, {"batch_year": batch_year()}).dropna()
 
 
 def latest_batch_names(bronze: DataFrame) -> dict[int, str]:

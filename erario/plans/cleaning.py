@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.functions.money import lenient_amount, sum_or_zero
+from erario.functions.money import lenient_amount, strict_amount, sum_or_zero
 from erario.functions.names import clean_name
 
 REJECTED_LAYOUT = schemas.extend(schemas.BRONZE, failed_column=schemas.TEXT, reason=schemas.TEXT)
@@ -18,14 +18,15 @@ def _text(column: str) -> Column:
     return F.nullif(column, F.lit(""))
 
 
-def _silver_columns() -> dict[str, Column]:
+def _silver_columns(strict: bool = False) -> dict[str, Column]:
+    read_amount = strict_amount if strict else lenient_amount
     return {
         "ano": F.col("ano").try_cast("int"),
         "orgao": clean_name(_text("orgao")),
         "codigo_orgao": _text("codigoorgao"),
         "orgao_superior": clean_name(_text("orgaosuperior")),
         "codigo_orgao_superior": _text("codigoorgaosuperior"),
-        **{amount: lenient_amount(amount) for amount in schemas.AMOUNTS},
+        **{amount: read_amount(amount) for amount in schemas.AMOUNTS},
     }
 
 
@@ -34,13 +35,15 @@ def is_complete() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in schemas.CRITICAL_COLUMNS))
 
 
-def tally(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def tally(raw: DataFrame, by: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Each distinct typed row with its number of ``copies``, and whether it ``is_kept``.
 
-    Copies are combined before the shuffle, so a much-repeated row makes no hot partition. Being an
-    aggregate, ``is_kept`` also stays above it, where a filter would parse every amount again.
+    If ``strict``, only well-formed money text is readable. Copies are combined before the shuffle,
+    so a much-repeated row makes no hot partition. Being an aggregate, ``is_kept`` also stays above
+    the shuffle, where a filter would parse every amount again.
     """
-    typed = raw.select(*by, *(value.alias(name) for name, value in _silver_columns().items()))
+    columns = _silver_columns(strict)
+    typed = raw.select(*by, *(value.alias(name) for name, value in columns.items()))
     return typed.groupBy(*typed.columns).agg(
         F.count("*").alias("copies"), F.every(is_complete()).alias("is_kept")
     )

@@ -9,6 +9,7 @@ from erario import schemas
 from erario.functions.dates import day_first_date
 from erario.functions.money import plain_number_text
 from erario.functions.names import clean_name
+from erario.operators.projection import with_columns_once
 from erario.plans import cleaning
 
 REJECTED_LAYOUT = schemas.extend(
@@ -26,20 +27,19 @@ def _date() -> Column:
 
 def as_entries(records: DataFrame) -> DataFrame:
     """The records with an agency, a real date and a positive payment, typed; repeats stay."""
-    typed = F.struct(
-        "record_id",
-        "published_at",
-        clean_name("orgao").alias("orgao"),
-        clean_name("orgaosuperior").alias("orgao_superior"),
-        _date().alias("data_referencia"),
-        _amount("liquidado").alias("liquidado"),
-        _amount("pago").alias("pago"),
-    )
+    named = records.where(F.col("orgao").isNotNull())
     return (
-        records.select(typed.alias("typed"))
-        .select("typed.*")
-        .where(F.col("orgao").isNotNull() & F.col("data_referencia").isNotNull())
-        .where(F.col("pago") > 0)
+        with_columns_once(named, {"data_referencia": _date(), "pago": _amount("pago")})
+        .where(F.col("data_referencia").isNotNull() & (F.col("pago") > 0))
+        .select(
+            "record_id",
+            "published_at",
+            clean_name("orgao").alias("orgao"),
+            clean_name("orgaosuperior").alias("orgao_superior"),
+            "data_referencia",
+            _amount("liquidado").alias("liquidado"),
+            "pago",
+        )
     )
 
 

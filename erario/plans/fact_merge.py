@@ -82,10 +82,10 @@ class MergedFact:
         commit = self.table.next_commit()
         steps = _steps(self.spark, names)
         history = materialize(_key_histories(self.table.read(), bronze, lookup, names, steps))
-        self._ledger.append(commit, _action_counts(history, steps))
+        entries = self._ledger.append(commit, _action_counts(history, steps))
         self.table.upsert(commit, _net_changes(history))
-        for entry in sorted(self._ledger.history().where(F.col(COMMIT) == commit).collect()):
-            log.info("%s: %d inserted, %d updated, %d deleted", *entry[: len(LEDGER)])
+        for entry in sorted(entries.collect()):
+            log.info("%s: %d inserted, %d updated, %d deleted", *entry)
         return names
 
 

@@ -33,13 +33,22 @@ MODELS = {
 REPEATED_VARIANTS_VIEW = "de_para_orgaos_repetidos"
 
 
-def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publish the staging view and, over it, the intermediate view in the current session."""
-    spark = warehouse.spark
+def publish_staging(warehouse: Warehouse) -> DataFrame:
+    """Publish the staging view in the current session, and return it."""
     models.staging(warehouse.read(SILVER_TABLE)).createOrReplaceTempView(STAGING)
-    payments = models.normalized(spark.table(STAGING), warehouse.read(LOOKUP_TABLE))
+    return warehouse.spark.table(STAGING)
+
+
+def publish_intermediate(warehouse: Warehouse) -> DataFrame:
+    """Publish the view of payments under canonical names over the staging view, and return it."""
+    payments = models.normalized(warehouse.spark.table(STAGING), warehouse.read(LOOKUP_TABLE))
     payments.createOrReplaceTempView(INTERMEDIATE)
-    return {name: spark.table(name) for name in (STAGING, INTERMEDIATE)}
+    return warehouse.spark.table(INTERMEDIATE)
+
+
+def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Publish both views, and return them by name."""
+    return {STAGING: publish_staging(warehouse), INTERMEDIATE: publish_intermediate(warehouse)}
 
 
 def report_repeated_variants(lookup: DataFrame) -> int:
@@ -74,11 +83,21 @@ def rebuild(warehouse: Warehouse) -> dict[str, DataFrame]:
     Each model depends on the one before, so the first failure raises and skips the rest, whose
     tables stay as they were. Silver is scanned once, because the dimension is made from the fact.
     """
-    built = publish_views(warehouse)
+    built: dict[str, DataFrame] = {}
+    builders = {
+        STAGING: lambda: publish_staging(warehouse),
+        INTERMEDIATE: lambda: publish_intermediate(warehouse),
+        FACT: lambda: build_fact(warehouse),
+        DIMENSION: lambda: build_dimension(warehouse, built[FACT]),
+    }
+    for name, build in builders.items():
+        try:
+            built[name] = build()
+        except Exception:
+            log.error("model %s failed; skipped: %s", name, list(builders)[len(built) + 1 :])
+            raise
+        log.info("built model %s", name)
     report_repeated_variants(warehouse.read(LOOKUP_TABLE))
-    built[FACT] = build_fact(warehouse)
-    built[DIMENSION] = build_dimension(warehouse, built[FACT])
-    log.info("built %s", ", ".join(built))
     return built
 
 

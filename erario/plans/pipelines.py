@@ -79,11 +79,12 @@ def run_daily(
     journal: Journal,
     year: int | None = None,
     retry_delay: float = RETRY_DELAY_SECONDS,
+    download: Callable[[], object] | None = None,
 ) -> None:
     """Ingest the landed pages, clean the latest batch and load the warehouse.
 
-    The tasks share nothing but the folders, so calling this again with the same journal resumes at
-    the first unfinished one.
+    ``download``, if given, is a first task that lands the pages. The tasks share nothing but the
+    folders, so calling this again with the same journal resumes at the first unfinished one.
     """
     spark = warehouse.spark
 
@@ -93,6 +94,7 @@ def run_daily(
         return ingest_pages(registry_pages, expense_pages, bronze_dir, year)
 
     tasks = {
+        **({} if download is None else {"download": download}),
         "ingest": ingest,
         "clean": lambda: silver.clean_latest_batch(spark, bronze_dir, silver_dir, year),
         "load": lambda: loads.load_silver(silver_dir, warehouse),

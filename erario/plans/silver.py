@@ -37,16 +37,21 @@ def silver_dataset(spark: SparkSession, silver_dir: str) -> Dataset:
 
 
 def clean_latest_batch(
-    spark: SparkSession, bronze_dir: str, silver_dir: str, year: int | None = None
+    spark: SparkSession,
+    bronze_dir: str,
+    silver_dir: str,
+    year: int | None = None,
+    strict: bool = False,
 ) -> CleanReport:
     """Replace silver with the cleaned latest batch, optionally the latest of one year.
 
-    The batch is read once, and the counts are observed on the way. Any failure raises and leaves
-    silver as it was.
+    If ``strict``, a row with an amount like ``1234.56`` is removed instead of being read a hundred
+    times too large. The batch is read once, and the counts are observed on the way. Any failure
+    raises and leaves silver as it was.
     """
     name, path = csv_batches.latest_batch(spark, bronze_dir, year)
     counts = Observation()
-    tallied = cleaning.tally(csv_batches.read_batch(spark, path))
+    tallied = cleaning.tally(csv_batches.read_batch(spark, path), strict=strict)
     rows = cleaning.kept_rows(tallied.observe(counts, *cleaning.row_counts()))
     silver_dataset(spark, silver_dir).replace(rows, PARTITIONING)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.functions.money import cents, money_sum, reais
+from erario.functions.money import cents_sum, money_sum, reais
 from erario.operators.skew import lookup_join
 from erario.sources.workspace import materialize
 
@@ -14,7 +14,7 @@ HIERARCHY = ("ano", "orgao_superior", "orgao")
 def execution(silver: DataFrame) -> DataFrame:
     """What each agency committed, liquidated and paid in a year, and what is open between those."""
     sums = silver.groupBy(*HIERARCHY).agg(
-        *(F.sum(cents(amount)).alias(amount) for amount in schemas.AMOUNTS)
+        *(cents_sum(amount).alias(amount) for amount in schemas.AMOUNTS)
     )
     committed, liquidated, paid = (F.col(amount) for amount in schemas.AMOUNTS)
     return sums.select(

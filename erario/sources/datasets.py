@@ -87,10 +87,11 @@ class AppendLog:
         """The numbers written so far, in order."""
         return _numbers(self.spark, self.folder, COMMIT)
 
-    def append(self, commit: int, rows: DataFrame) -> None:
-        """Add the rows under a commit number, such as the id of a micro-batch."""
-        writer = rows.select(*self.layout.names).write
-        files.publish_once(self.spark, f"{self.folder}/{COMMIT}={commit}", writer.parquet)
+    def append(self, commit: int, rows: DataFrame) -> DataFrame:
+        """Add the rows under a number, such as a micro-batch's id, and return that commit."""
+        path = f"{self.folder}/{COMMIT}={commit}"
+        files.publish_once(self.spark, path, rows.select(*self.layout.names).write.parquet)
+        return self.spark.read.schema(self.layout).parquet(path)
 
     def history(self) -> DataFrame:
         """All rows, with the partition column ``commit_no``."""

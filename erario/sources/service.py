@@ -19,6 +19,11 @@ PAGE_SIZE = 500
 Response = tuple[int | None, str | None]
 
 
+def is_success(status: int | None) -> bool:
+    """Whether a response came, and without an error."""
+    return status is not None and status < http.HTTPStatus.BAD_REQUEST
+
+
 class Service(Protocol):
     """Anything picklable that answers a request with a status and a body."""
 

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="erario-"))
+    context.setCheckpointDir(files.session_folder(spark, tempfile.gettempdir(), "erario"))
     return context.getCheckpointDir()
 
 

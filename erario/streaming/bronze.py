@@ -72,12 +72,11 @@ class LatestSnapshot(StreamingJob):
 
         paid = cleaning.clean(rows.where(is_newest), by=["file_name"]).where(F.col("pago") > 0)
         known = self.payments.read().where(is_newest)
-        self.payments.append(batch_id, join_nulls_equal(paid, known, paid.columns, "left_anti"))
+        unseen = join_nulls_equal(paid, known, paid.columns, "left_anti")
 
         keys = self.TOTALS.names[:3]
         additions = (
-            self.payments.history()
-            .where(F.col(COMMIT) == batch_id)
+            self.payments.append(batch_id, unseen)
             .groupBy("file_name", "orgao")
             .agg(money_sum("pago").alias("total_gastos"), F.count("*").alias("qtd_pagamentos"))
             .withColumn("batch_year", batch_year())

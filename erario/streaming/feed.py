@@ -11,12 +11,12 @@ from erario import schemas
 from erario.functions.money import cents, money_sum, reais
 from erario.plans import dated_feed, models
 from erario.sources.datasets import DELETED
-from erario.streaming.job import StreamingJob, first_deliveries, with_stored_rows
+from erario.streaming.job import StatefulJob, first_deliveries, with_stored_rows
 
 LATE_AFTER_DAYS = 30
 
 
-class FactUpsert(StreamingJob):
+class FactUpsert(StatefulJob):
     """Keep the fact current, and quarantine the records that cannot enter it."""
 
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame):
@@ -38,7 +38,7 @@ class FactUpsert(StreamingJob):
         return self.fact.read()
 
 
-class WeeklyTotals(StreamingJob):
+class WeeklyTotals(StatefulJob):
     """Keep weekly totals per parent, with late publications counted and stored apart."""
 
     LATE_ENTRIES = schemas.layout(
@@ -85,7 +85,7 @@ class WeeklyTotals(StreamingJob):
         return self.weeks.read()
 
 
-class OverpaymentAlerts(StreamingJob):
+class OverpaymentAlerts(StatefulJob):
     """Keep the first day of each agency's year on which it had paid more than it liquidated.
 
     Daily sums are stored, so a late entry costs a new look at no more than 366 rows.

@@ -49,15 +49,14 @@ class StreamingJob(ABC):
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: once per interval like "5 minutes", or until it has caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = (
+        return (
             self.transform(source)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._handle)
             .trigger(**trigger)
+            .start()
         )
-        with _default_settings(self.spark, STATE_ON_DISK):
-            return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process everything that has landed, and return the result."""
@@ -65,10 +64,7 @@ class StreamingJob(ABC):
         return self.result()
 
     def _handle(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            # State is committed by computing the batch, even if a replay has nothing left to write.
-            rows.count()
-            self.write_batch(rows, batch_id)
+        self.write_batch(rows, batch_id)
 
     def _log(self, name: str, layout: StructType) -> AppendLog:
         return AppendLog(self.spark, f"{self.folder}/{name}", layout)
@@ -77,13 +73,20 @@ class StreamingJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", layout, keys)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows cached while the block runs."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+class StatefulJob(StreamingJob):
+    """A streaming job whose ``transform`` keeps state in Spark's state store."""
+
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+        with _default_settings(self.spark, STATE_ON_DISK):
+            return super().start(source, every)
+
+    def _handle(self, rows: DataFrame, batch_id: int) -> None:
+        try:
+            # Computing the batch commits its state: once, and even if a replay writes nothing.
+            rows.persist().write.format("noop").mode("append").save()
+            self.write_batch(rows, batch_id)
+        finally:
+            rows.unpersist()
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from erario import schemas
 from erario.functions import page_bodies
 from erario.ingestion.chains import EXPENSE_CHAIN, PageChains, judge_responses, latest_per_page
 from erario.operators.skew import lookup_join
-from erario.streaming.job import StreamingJob
+from erario.streaming.job import StatefulJob, StreamingJob
 
 CHAIN = schemas.layout(run_at=schemas.UTC_TIME, ano=schemas.INT, codigo=schemas.TEXT)
 
@@ -43,10 +43,10 @@ class PageAssembly(StreamingJob):
         return judge_responses(source, EXPENSE_CHAIN)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.verdicts.append(batch_id, rows)
-        oldest_run = F.lit(rows.agg(F.min("run_at").cast("string")).first()[0])
+        landed = self.verdicts.append(batch_id, rows)
+        oldest_run = F.lit(landed.agg(F.min("run_at").cast("string")).first()[0])
         recent = self.verdicts.read().where(F.col("run_at") >= oldest_run.cast(schemas.UTC_TIME))
-        touched = rows.select(*EXPENSE_CHAIN).distinct()
+        touched = landed.select(*EXPENSE_CHAIN).distinct()
         verdicts = lookup_join(recent, touched, EXPENSE_CHAIN, "left_semi")
         chains = PageChains(latest_per_page(verdicts, EXPENSE_CHAIN), EXPENSE_CHAIN).summary()
         is_complete = F.col("stop_reason") == page_bodies.COMPLETE
@@ -56,7 +56,7 @@ class PageAssembly(StreamingJob):
         return self.progress.read()
 
 
-class FetchHealth(StreamingJob):
+class FetchHealth(StatefulJob):
     """Count responses and failures per requested code in five-minute windows."""
 
     WINDOW = "5 minutes"
