@@ -6,15 +6,17 @@ segment form a bucket. Names repeat whole phrases, so a bucket may still be crow
 segment is cut out and the same argument splits the bucket by what is left, as often as needed.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.skew import lookup_join
-from erario.sources.workspace import materialize, materialize_and_measure
+from erario.operators.projection import with_columns_once
+from erario.operators.skew import SideTable, lookup_join
+from erario.sources.workspace import materialize
 
-TARGETS_PER_BUCKET = 32
+TARGETS_PER_BUCKET = 64
 
 
 def similar_pairs(
@@ -25,43 +27,51 @@ def similar_pairs(
     Both inputs hold distinct texts in a column ``text``. ``bucket_size`` trades comparisons against
     passes and has no effect on the result.
     """
+    candidates = reduce(DataFrame.union, _candidates(probes, targets, max_edits, bucket_size))
+    edits = F.levenshtein("probe", "target", max_edits)
+    return with_columns_once(candidates.distinct(), {"edits": edits}).where(F.col("edits") >= 0)
+
+
+def _candidates(
+    probes: DataFrame, targets: DataFrame, max_edits: int, bucket_size: int
+) -> Iterator[DataFrame]:
+    """The pairs worth measuring, from the buckets that each pass finds small enough."""
     probes = _by_target_length(probes, max_edits)
     targets = _by_target_length(targets, 0)
-    candidates = []
     while True:
         probes = _split(probes, max_edits, may_shift=True)
         targets = _split(targets, max_edits, may_shift=False)
         # Targets that differ in at most max_edits places are all near each other: nothing to split.
-        crowded, n_crowded = materialize_and_measure(
-            targets.where(F.col("width") > max_edits)
-            .groupBy("bucket")
-            .count()
-            .where(F.col("count") > bucket_size)
-            .select("bucket"),
-            F.count("*"),
-        )
-        if not n_crowded:
-            candidates.append(_in_same_bucket(probes, targets))
-            break
+        sizes = targets.where(F.col("width") > max_edits).groupBy("bucket").count()
+        crowded = SideTable.store(sizes.where(F.col("count") > bucket_size).select("bucket"))
+        if crowded.is_empty:
+            yield _in_same_bucket(probes, targets, max_edits)
+            return
         roomy = lookup_join(targets, crowded, ["bucket"], "left_anti")
-        candidates.append(_in_same_bucket(probes, roomy))
+        yield _in_same_bucket(probes, roomy, max_edits)
         probes = materialize(lookup_join(probes, crowded, ["bucket"], "left_semi").distinct())
         targets = materialize(lookup_join(targets, crowded, ["bucket"], "left_semi"))
 
-    return (
-        reduce(DataFrame.union, candidates)
-        .withColumn("edits", F.levenshtein("probe", "target", max_edits))
-        .where(F.col("edits") >= 0)
-        .distinct()
-    )
+
+def _letter_parities() -> Column:
+    """One bit per letter, set if the text has it an odd number of times. An edit flips two at most."""
+
+    def flip(bits: Column, letter: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter) % 64)
+        return bits.bitwiseXOR(bit)
+
+    return F.aggregate(F.array_remove(F.split("text", ""), ""), F.lit(0).cast("bigint"), flip)
 
 
 def _by_target_length(texts: DataFrame, reach: int) -> DataFrame:
     """One row per text and length (``width``) that a matching target may have."""
     length = F.length("text")
     widths = F.explode(F.sequence(F.greatest(length - reach, F.lit(0)), length + reach))
-    rows = texts.select("text", F.col("text").alias("rest"), widths.alias("width"))
-    return rows.withColumn("bucket", F.xxhash64("width"))
+    return (
+        texts.select("text", _letter_parities().alias("letters"), F.col("text").alias("rest"))
+        .withColumn("width", widths)
+        .withColumn("bucket", F.xxhash64("width"))
+    )
 
 
 def _split(rows: DataFrame, max_edits: int, may_shift: bool) -> DataFrame:
@@ -81,11 +91,13 @@ def _split(rows: DataFrame, max_edits: int, may_shift: bool) -> DataFrame:
     size = F.floor((segment + 1) * width / segments).cast("int") - offset
     start = offset + shift
     return (
-        rows.select("*", F.inline(F.array(*cuts)))
-        .where(F.abs(F.length(rest) - width - shift) <= max_edits - segment)
-        .where((start >= 0) & (start + size <= F.length(rest)))
+        rows.select("*", F.length(rest).alias("length"))
+        .select("*", F.inline(F.array(*cuts)))
+        .where(F.abs(F.col("length") - width - shift) <= max_edits - segment)
+        .where((start >= 0) & (start + size <= F.col("length")))
         .select(
             "text",
+            "letters",
             F.overlay(rest, F.lit(""), start + 1, size).alias("rest"),
             (width - size).alias("width"),
             F.xxhash64("bucket", segment, rest.substr(start + 1, size)).alias("bucket"),
@@ -93,7 +105,10 @@ def _split(rows: DataFrame, max_edits: int, may_shift: bool) -> DataFrame:
     )
 
 
-def _in_same_bucket(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    probes = probes.select("bucket", F.col("text").alias("probe"))
-    targets = targets.select("bucket", F.col("text").alias("target"))
-    return lookup_join(probes, targets, ["bucket"], "inner").drop("bucket")
+def _in_same_bucket(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs that share a bucket and nearly the same letters."""
+    probes = probes.select("bucket", F.col("text").alias("probe"), "letters")
+    targets = targets.select("bucket", F.col("text").alias("target"), F.col("letters").alias("own"))
+    flipped = F.bit_count(F.col("letters").bitwiseXOR(F.col("own")))
+    pairs = lookup_join(probes, targets, ["bucket"], "inner").where(flipped <= 2 * max_edits)
+    return pairs.select("probe", "target")

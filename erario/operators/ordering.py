@@ -7,27 +7,46 @@ so at most two summaries per slice are broadcast, however many rows and groups t
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from erario.operators.skew import hot_key_test
-from erario.sources.workspace import materialize
+from erario.sources.workspace import materialize_and_measure
 
+SLICE = "_slice"
 PIECE = "_piece"
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 IDS_PER_PARTITION = 2**33
 
 
-def _in_pieces(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    return _store_pieces(rows.repartitionByRange(*group, *order), group)
+@dataclass(frozen=True)
+class _Pieces:
+    """Rows with their slice and piece. Range bounds are sampled, so they are stored to fix them."""
 
+    rows: DataFrame
+    n_slices: int
 
-def _store_pieces(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add each row's piece. Range bounds are sampled, so the slices are stored to fix them."""
-    marked = sliced.withColumns({"_slice": F.spark_partition_id(), "_whole": F.lit(True)})
-    piece = F.struct(F.struct("_whole", *group).alias("group"), F.col("_slice").alias("slice"))
-    return materialize(marked).select(*sliced.columns, piece.alias(PIECE))
+    @classmethod
+    def cut(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> Self:
+        return cls.store(rows.repartitionByRange(*group, *order), group)
+
+    @classmethod
+    def store(cls, sliced: DataFrame, group: Sequence[str]) -> Self:
+        marked = sliced.withColumns({SLICE: F.spark_partition_id(), "_whole": F.lit(True)})
+        stored, last_slice = materialize_and_measure(marked, F.max(SLICE))
+        piece = F.struct(F.struct("_whole", *group).alias("group"), F.col(SLICE).alias("slice"))
+        return cls(stored.withColumn(PIECE, piece), last_slice + 1)
+
+    def slice_per_task(self) -> DataFrame:
+        """The rows placed for ``_within_piece``; hashing would heap several slices on one task."""
+        return self.rows.repartitionById(self.n_slices, SLICE)
+
+
+def _within_piece(*order: Column | str) -> WindowSpec:
+    return Window.partitionBy(SLICE, PIECE).orderBy(*order)
 
 
 def _pieces_of_group() -> WindowSpec:
@@ -57,7 +76,7 @@ def row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Put each row's place among all rows, counted from 1, in front of it, with one shuffle."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     in_slice = F.monotonically_increasing_id() % IDS_PER_PARTITION + 1
-    pieces = _store_pieces(in_order.withColumn(name, in_slice), [])
+    pieces = _Pieces.store(in_order.withColumn(name, in_slice), []).rows
     before = F.sum("count").over(_up_to(_pieces_of_group(), -1))
     numbered = _carry(pieces, pieces.groupBy(PIECE).count(), {"_before": before})
     return numbered.select((F.col(name) + F.zeroifnull("_before")).alias(name), *rows.columns)
@@ -72,9 +91,9 @@ def running_totals(
     the whole group. An amount of 1 numbers the rows. ``order`` must have no ties within a group.
     """
     terms = {f"_{name}": amount for name, amount in amounts.items()}
-    pieces = _in_pieces(rows.withColumns(terms), group, order)
-    summaries = pieces.groupBy(PIECE).agg(*(F.sum(term).alias(term) for term in terms))
-    within, across = Window.partitionBy(PIECE).orderBy(*order), _pieces_of_group()
+    pieces = _Pieces.cut(rows.withColumns(terms), group, order)
+    summaries = pieces.rows.groupBy(PIECE).agg(*(F.sum(term).alias(term) for term in terms))
+    within, across = _within_piece(*order), _pieces_of_group()
 
     carried, results = {}, {}
     for name, term in zip(amounts, terms):
@@ -83,7 +102,8 @@ def running_totals(
         carried[total] = F.sum(term).over(_whole(across))
         results[f"{name}_running"] = F.sum(term).over(_up_to(within, 0)) + F.zeroifnull(before)
         results[f"{name}_total"] = F.coalesce(total, F.sum(term).over(_whole(within)))
-    return _carry(pieces, summaries, carried).withColumns(results).select(*rows.columns, *results)
+    totalled = _carry(pieces.slice_per_task(), summaries, carried).withColumns(results)
+    return totalled.select(*rows.columns, *results)
 
 
 def descending_ranks(
@@ -93,9 +113,9 @@ def descending_ranks(
 
     ``identity`` tells tied rows apart, so that even one huge tie is spread over many slices.
     """
-    pieces = _in_pieces(rows, group, [F.desc(value), identity])
+    pieces = _Pieces.cut(rows, group, [F.desc(value), identity])
     summaries = (
-        pieces.groupBy(PIECE, value)
+        pieces.rows.groupBy(PIECE, value)
         .count()
         .groupBy(PIECE)
         .agg(
@@ -114,10 +134,11 @@ def descending_ranks(
         "_open_value": F.lag("lowest").over(across),
         "_open_rank": F.lag("above_lowest").over(across) + 1,
     }
-    local = F.rank().over(Window.partitionBy(PIECE).orderBy(F.desc(value))).cast("bigint")
+    local = F.rank().over(_within_piece(F.desc(value))).cast("bigint")
     continues_tie = F.col(value) == F.col("_open_value")
     rank = F.when(continues_tie, F.col("_open_rank")).otherwise(local + F.zeroifnull("_before"))
-    return _carry(pieces, summaries, carried).select(*rows.columns, rank.alias(name))
+    ranked = _carry(pieces.slice_per_task(), summaries, carried)
+    return ranked.select(*rows.columns, rank.alias(name))
 
 
 def with_predecessor(
@@ -138,10 +159,9 @@ def with_predecessor(
     if is_hot is None:
         return by_window(rows)
 
-    pieces = _in_pieces(rows.where(is_hot).distinct(), group, order)
-    summaries = pieces.groupBy(PIECE).agg(F.max(position).alias("last"))
-    local = F.lag(position).over(Window.partitionBy(PIECE).orderBy(*order))
-    hot = _carry(pieces, summaries, {"_last": F.lag("last").over(_pieces_of_group())}).select(
-        *rows.columns, F.coalesce(local, "_last").alias(name)
-    )
+    pieces = _Pieces.cut(rows.where(is_hot).distinct(), group, order)
+    summaries = pieces.rows.groupBy(PIECE).agg(F.max(position).alias("last"))
+    carried = {"_last": F.lag("last").over(_pieces_of_group())}
+    previous = F.coalesce(F.lag(position).over(_within_piece(*order)), "_last").alias(name)
+    hot = _carry(pieces.slice_per_task(), summaries, carried).select(*rows.columns, previous)
     return by_window(rows.where(~is_hot)).unionByName(hot)

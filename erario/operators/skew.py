@@ -1,6 +1,8 @@
 """Finding hot keys, and joining rows to a table without sending a hot key to one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,30 +53,52 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin(hot) if hot else None
 
 
+@dataclass(frozen=True)
+class SideTable:
+    """A stored table with few rows per key, whose measured size decides how it is joined."""
+
+    rows: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def store(cls, table: DataFrame) -> Self:
+        """Compute the table once, measuring it on the way."""
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+        return cls(*materialize_and_measure(table, F.sum(row_bytes)))
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.n_bytes == 0
+
+    def select(self, *columns: str) -> Self:
+        """The table with fewer columns, which the measured size still bounds."""
+        return replace(self, rows=self.rows.select(*columns))
+
+
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame | SideTable, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join rows with skewed keys to a table that has few rows per key.
 
-    The table is computed once and measured. Up to ``spark.erario.broadcastBytes`` it is broadcast.
-    Beyond that, the rows of each hot key are salted over all partitions and the table's rows for
-    that key are copied to every salt.
+    Up to a measured ``spark.erario.broadcastBytes`` the table is broadcast. Beyond that, the rows
+    of each hot key are salted over all partitions and the table's rows for that key are copied to
+    every salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of type {how}")
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
-    table, size = materialize_and_measure(table, F.sum(row_bytes))
-    if size <= _setting(rows, BROADCAST_BYTES):
-        return rows.join(F.broadcast(table), list(keys), how)
+    side = table if isinstance(table, SideTable) else SideTable.store(table)
+    if side.n_bytes <= _setting(rows, BROADCAST_BYTES):
+        return rows.join(F.broadcast(side.rows), list(keys), how)
 
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
-        return rows.join(table.hint("merge"), list(keys), how)
+        return rows.join(side.rows.hint("merge"), list(keys), how)
     salts = 2 * _shuffle_partitions(rows)
     # A retried task reads the same partition, so this salt is stable where a random one is not.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copied = table.withColumn(SALT, every_salt).hint("merge")
+    copied = side.rows.withColumn(SALT, every_salt).hint("merge")
     return rows.withColumn(SALT, salt).join(copied, [*keys, SALT], how).drop(SALT)
 
 

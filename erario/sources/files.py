@@ -5,7 +5,8 @@ import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with any entry that Spark's readers do not skip."""
+    if not is_folder(spark, path):
+        return exists(spark, path)
+    return any(not name.startswith(("_", ".")) for name in list_names(spark, path))
+
+
 def without_globs(path: str) -> str:
     """The path in a form that Spark's readers take literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -96,10 +104,27 @@ def publish_json(spark: SparkSession, path: str, record: dict) -> None:
     publish_once(spark, path, write)
 
 
-def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder that goes away when the application exits."""
+def _new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     folder = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
+    return folder
+
+
+def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new, uniquely named folder that goes away when the application exits."""
+    folder = _new_folder(spark, parent, prefix)
+    file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new, uniquely named folder that goes away at the end of the ``with`` block."""
+    folder = _new_folder(spark, parent, prefix)
+    file_system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

@@ -1,14 +1,19 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from erario.sources import files
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,19 +31,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for the outputs of a job that was given no folder."""
-    return posixpath.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    folder = posixpath.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    log.info("%s goes to %s", purpose, folder)
+    return folder
+
+
+def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and go on from there.
+    """Compute the rows once into the shared folder, where they stay until the application exits.
 
     This cuts the lineage in a way that outlives any executor. Unlike ``checkpoint()`` it gives the
     optimizer true sizes, where inherited estimates would multiply with each pass of a loop.
     """
     spark = rows.sparkSession
-    path = f"{files.session_folder(spark, shared_folder(spark), 'interim')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(spark, rows, files.session_folder(spark, shared_folder(spark), "interim"))
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
@@ -46,3 +57,10 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"] or 0
+
+
+@contextmanager
+def interim_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read by ``spark`` and kept only for the ``with`` block."""
+    with files.scratch_folder(spark, shared_folder(spark), "interim") as folder:
+        yield _store(spark, rows, folder)
