@@ -89,5 +89,5 @@ def failing_rows(raw: DataFrame, readings: dict[str, Column]) -> DataFrame:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that cleaning drops as incomplete, unchanged, with the column and reason."""
-    readings = _silver_columns()
-    return failing_rows(raw, {name: readings[name] for name in schemas.CRITICAL_COLUMNS})
+    amounts = {amount: lenient_amount(amount) for amount in schemas.AMOUNTS}
+    return failing_rows(raw, {"orgao": _text("orgao"), **amounts})

@@ -30,6 +30,11 @@ class Check:
     kind: str
     column: str
 
+    @property
+    def name(self) -> str:
+        """The check as ``<model>.<column>.<kind>``."""
+        return f"{self.model}.{self.column}.{self.kind}"
+
     @property
     def view_name(self) -> str:
         """The view under which the failing rows are published."""
@@ -91,12 +96,19 @@ def failing_rows(
     }
 
 
+def publish_failing_rows(
+    built: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS
+) -> None:
+    """Offer each check's ``failing_rows`` to SQL under its ``view_name``."""
+    for check, rows in failing_rows(built, checks).items():
+        rows.createOrReplaceTempView(check.view_name)
+
+
 def run_checks(
     warehouse: Warehouse, built: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS
 ) -> bool:
     """Store the outcomes, publish each check's failing rows as a view, and tell if all passed."""
-    for check, rows in failing_rows(built, checks).items():
-        rows.createOrReplaceTempView(check.view_name)
+    publish_failing_rows(built, checks)
     report = warehouse.replace_table(REPORT_TABLE, outcomes(built, checks))
     problems = report.where(F.col("status") != PASS).collect()
     for model, kind, column, status, failures in problems:

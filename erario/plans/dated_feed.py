@@ -58,34 +58,38 @@ def unusable_records(records: DataFrame) -> DataFrame:
 
 
 def judge_against_declared_schema(feed: DataFrame) -> DataFrame:
-    """Each record once, with its first ``failure`` to meet the declared not-null layout, if any."""
+    """Each record once, in the layout of the warehouse's dated payments.
+
+    For a record that does not meet the declared not-null layout, the struct ``rejection`` holds the
+    raw record with its first offending column and the reason. For all others it is null.
+    """
     present = {name.lower() for name in feed.columns}
     lacking = [name for name in schemas.DATED_FEED.names if name not in present]
     if lacking:
         raise ValueError(f"the feed lacks the declared columns {', '.join(lacking)}")
+
+    # Cast from its text, a payment is taken to cents with halves up, or is null if it is too large.
+    payment = plain_number_text("pago").try_cast(schemas.DATED_PAYMENTS["valor_pago"].dataType)
+    typed = feed.withColumns({"valor_pago": payment, "data_referencia": _date()})
     readings = {
         "orgaosuperior": F.col("orgaosuperior"),
         "orgao": F.col("orgao"),
         "empenhado": plain_number_text("empenhado"),
         "liquidado": plain_number_text("liquidado"),
-        "pago": _declared_payment(),
-        "datareferencia": _date(),
+        "pago": F.col("valor_pago"),
+        "datareferencia": F.col("data_referencia"),
     }
-    records = feed.select(*schemas.DATED_FEED.names).distinct()
-    return records.withColumn("failure", cleaning.first_failure(readings))
-
-
-def in_declared_layout(records: DataFrame) -> DataFrame:
-    """Accepted records in the layout of the warehouse's dated payments."""
-    return records.select(
-        "record_id",
-        clean_name("orgaosuperior").alias("orgao_superior"),
-        clean_name("orgao").alias("orgao"),
-        _declared_payment().alias("valor_pago"),
-        _date().alias("data_referencia"),
-    ).withColumn("ano_referencia", F.year("data_referencia"))
-
-
-def _declared_payment() -> Column:
-    """The payment taken from its text to cents, halves up; null if it has too many digits."""
-    return plain_number_text("pago").try_cast(schemas.DATED_PAYMENTS["valor_pago"].dataType)
+    rejection = F.struct(*schemas.DATED_FEED.names, "failure.failed_column", "failure.reason")
+    return (
+        typed.withColumn("failure", cleaning.first_failure(readings))
+        .select(
+            "record_id",
+            clean_name("orgaosuperior").alias("orgao_superior"),
+            clean_name("orgao").alias("orgao"),
+            "valor_pago",
+            "data_referencia",
+            F.year("data_referencia").alias("ano_referencia"),
+            F.when(F.col("failure").isNotNull(), rejection).alias("rejection"),
+        )
+        .distinct()
+    )

@@ -47,9 +47,8 @@ def load_seed(seed_path: str, warehouse: Warehouse) -> int:
 def load_dated_payments(feed: DataFrame, warehouse: Warehouse) -> int:
     """Load the records that meet the declared layout, quarantine the rest, and count the first."""
     judged = materialize(dated_feed.judge_against_declared_schema(feed))
-    has_failed = F.col("failure").isNotNull()
-    rejected = judged.where(has_failed).select(*schemas.DATED_FEED.names, "failure.*")
-    warehouse.replace_table(DATED_QUARANTINE_TABLE, rejected)
-    accepted = dated_feed.in_declared_layout(judged.where(~has_failed))
+    is_rejected = F.col("rejection").isNotNull()
+    warehouse.replace_table(DATED_QUARANTINE_TABLE, judged.where(is_rejected).select("rejection.*"))
+    accepted = judged.where(~is_rejected).drop("rejection")
     stored = warehouse.replace_rows(DATED_TABLE, accepted, schemas.DATED_PAYMENTS)
     return _report(DATED_TABLE, stored)

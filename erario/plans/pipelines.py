@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, is_dataclass
 from datetime import UTC, datetime
 
@@ -103,7 +103,11 @@ def run_daily(
 
 
 def run_bronze_to_gold(
-    bronze_dir: str, silver_dir: str, seed_path: str, warehouse: Warehouse
+    bronze_dir: str,
+    silver_dir: str,
+    seed_path: str,
+    warehouse: Warehouse,
+    checks: Sequence[data_checks.Check] = data_checks.DECLARED_CHECKS,
 ) -> bool:
     """Clean, load, seed, model and check, and tell whether every data check passed.
 
@@ -113,4 +117,4 @@ def run_bronze_to_gold(
     silver.clean_latest_batch(warehouse.spark, bronze_dir, silver_dir)
     loads.load_silver(silver_dir, warehouse)
     loads.load_seed(seed_path, warehouse)
-    return data_checks.run_checks(warehouse, marts.rebuild(warehouse))
+    return data_checks.run_checks(warehouse, marts.rebuild(warehouse), checks)

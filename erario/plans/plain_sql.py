@@ -104,6 +104,8 @@ SELECT nullif(nome_variante, '') AS nome_variante, nullif(nome_padrao, '') AS no
     count(*) AS copies
 FROM de_para_orgaos GROUP BY 1, 2"""
 
+STAGED_PAYMENTS_SQL = "SELECT orgao_superior, orgao, pago, ano FROM silver_gastos WHERE pago > 0"
+
 NORMALIZED_PAYMENTS_SQL = (
     f"WITH {MODEL_STEPS} SELECT orgao_superior, orgao, pago, ano FROM payments"
 )

@@ -76,6 +76,11 @@ def seed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pairs.agg(F.count("*").alias("copies"))
 
 
+def stg_positive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish and return the staging view: the silver rows that record a positive payment."""
+    return marts.publish_staging(inputs.warehouse(spark, sf_dir))
+
+
 def int_normalized(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish and return the view of positive payments under their canonical agency names."""
     return marts.publish_views(inputs.warehouse(spark, sf_dir))[marts.INTERMEDIATE]
@@ -132,7 +137,7 @@ def silver_year_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the years of silver that bronze has batches for, and return silver afterwards."""
     folder = fresh_folder(spark, "upsert")
     target = silver.silver_dataset(spark, f"{folder}/silver")
-    target.replace(tables.read(spark, sf_dir, tables.SILVER), silver.PARTITIONING)
+    target.replace(tables.read(spark, sf_dir, tables.SILVER))
     bronze = tables.read(spark, sf_dir, tables.BRONZE)
     silver.upsert_years(bronze, target.folder, f"{folder}/set_aside")
     return target.read()

@@ -11,13 +11,11 @@ from erario.functions.batch_names import batch_year
 from erario.plans import cleaning
 from erario.plans.batch_order import latest_batch_names
 from erario.sources import csv_batches
-from erario.sources.datasets import Dataset
+from erario.sources.datasets import Dataset, PartitionedDataset
 from erario.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-PARTITIONING = ("ano",)
-
 
 @dataclass(frozen=True)
 class CleanReport:
@@ -31,9 +29,9 @@ class CleanReport:
     kept_without_year: int
 
 
-def silver_dataset(spark: SparkSession, silver_dir: str) -> Dataset:
+def silver_dataset(spark: SparkSession, silver_dir: str) -> PartitionedDataset:
     """The silver dataset in a folder."""
-    return Dataset(spark, silver_dir, schemas.SILVER)
+    return PartitionedDataset(spark, silver_dir, schemas.SILVER, column="ano")
 
 
 def clean_latest_batch(
@@ -53,7 +51,7 @@ def clean_latest_batch(
     counts = Observation()
     tallied = cleaning.tally(csv_batches.read_batch(spark, path), strict=strict)
     rows = cleaning.kept_rows(tallied.observe(counts, *cleaning.row_counts()))
-    silver_dataset(spark, silver_dir).replace(rows, PARTITIONING)
+    silver_dataset(spark, silver_dir).replace(rows)
 
     report = CleanReport(name, **counts.get)
     if report.null_removed:
@@ -75,4 +73,4 @@ def upsert_years(bronze: DataFrame, silver_dir: str, set_aside_dir: str) -> None
     Dataset(spark, set_aside_dir).replace(cleaned.where(~F.col("in_year")).drop("in_year"))
 
     silver = silver_dataset(spark, silver_dir)
-    silver.replace_partitions(cleaned.where("in_year").select(*schemas.SILVER.names), PARTITIONING)
+    silver.replace_partitions(cleaned.where("in_year").select(*schemas.SILVER.names))

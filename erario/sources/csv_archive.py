@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario import schemas
+from erario.functions.paths import entry_under, unescape
 from erario.operators.skew import lookup_join
 from erario.sources import files
 from erario.sources.csv_batches import DIALECT
@@ -105,13 +106,8 @@ def _fields_by_position(spark: SparkSession, folder: str, width: int) -> DataFra
 
 
 def _file_name(spark: SparkSession, folder: str) -> Column:
-    """The entry of the folder that a path lies in, with URI and partition escapes undone."""
-
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    depth = sum(1 for segment in files.qualified(spark, folder).split("/") if segment)
-    entry = unescape(F.split("path", "/+")[depth])
+    """The name of the file that a path is, or is a restored part of."""
+    entry = entry_under(files.qualified(spark, folder), F.col("path"))
     restored = unescape(F.regexp_replace(entry, r"\Afile_name=", ""))
     return F.when(entry.startswith("file_name="), restored).otherwise(entry)
 

@@ -5,7 +5,6 @@ part files, so that no single task has to write a whole download.
 """
 
 import logging
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from erario import schemas
 from erario.functions import batch_names
+from erario.functions.paths import entry_under, unescape
 from erario.sources import files
 from erario.sources.datasets import no_rows
 
@@ -92,13 +92,18 @@ def read_batch(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*(found.get(name, absent).alias(name) for name in schemas.RAW_COLUMNS))
 
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of every batch in the folder, with their ``file_name``."""
-    batches = (
-        read_batch(spark, path).select(F.lit(name).alias("file_name"), "*")
-        for name, path in list_batches(spark, folder).items()
-    )
-    return reduce(DataFrame.union, batches, no_rows(spark, schemas.BRONZE))
+def read_written_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the batches that ``write_batches`` made, with their ``file_name``, in one scan.
+
+    Any other header fails the read; ``csv_archive`` reads files whose headers differ.
+    """
+    paths = [files.without_globs(path) for path in list_batches(spark, folder).values()]
+    if not paths:
+        return no_rows(spark, schemas.BRONZE)
+    layout = schemas.layout(**dict.fromkeys(schemas.RECORD_FIELDS, schemas.TEXT))
+    reader = spark.read.schema(layout).options(**DIALECT, multiLine=True, enforceSchema=False)
+    name = unescape(entry_under(files.qualified(spark, folder), F.col("_metadata.file_path")))
+    return reader.csv(paths).select(name, *layout.names).toDF(*schemas.BRONZE.names)
 
 
 def write_seed(lookup: DataFrame, path: str) -> None:

@@ -7,8 +7,9 @@ a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,10 +53,7 @@ class Dataset:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if self.layout is None:
-            return self.spark.read.parquet(self.current_path())
-        rows = self.spark.read.schema(self.layout).parquet(self.current_path())
-        return rows.select(*self.layout.names)
+        return self._scan(self.spark.read, self.current_path())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the current version once all are written, and return them as stored."""
@@ -63,16 +61,64 @@ class Dataset:
         files.publish_once(self.spark, path, rows.write.partitionBy(*partition_by).parquet)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Overwrite only the partitions that the rows fall in, within the current version."""
-        path = self.current_path()
-        if not files.exists(self.spark, path):
-            self.replace(rows, partition_by)
-            return
-        if not files.is_folder(self.spark, path) or files.matches(self.spark, f"{path}/*.parquet"):
-            raise ValueError(f"{path} is not partitioned by {', '.join(partition_by)}")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).parquet(path)
+    def _scan(self, reader: DataFrameReader, *paths: str) -> DataFrame:
+        if self.layout is None:
+            return reader.parquet(*paths)
+        return reader.schema(self.layout).parquet(*paths).select(*self.layout.names)
+
+
+@dataclass(frozen=True, kw_only=True)
+class PartitionedDataset(Dataset):
+    """A dataset stored by one column, whose partitions can also be replaced a few at a time.
+
+    Replacements for ``version=<n>`` are published as ``patch-<n>=<m>``, and each partition is read
+    from the last write that has it. Overwriting in place would instead lose a partition for as
+    long as a stopped job is not run again.
+    """
+
+    column: str
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        writes = [self.current_path(), *(self._patch_path(n) for n in self._patches())]
+        holder = {name: write for write in writes for name in self._partitions(write)}
+        if len(writes) == 1 or not holder:
+            return super().read()
+        scans = (
+            self._scan(
+                self.spark.read.option("basePath", write),
+                *(f"{write}/{name}" for name in holder if holder[name] == write),
+            )
+            for write in dict.fromkeys(holder.values())
+        )
+        return reduce(DataFrame.unionByName, scans)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make the rows the current version, stored by ``column`` and then by ``partition_by``."""
+        return super().replace(rows, [self.column, *partition_by])
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace, all at once, the partitions that the rows fall in. The others are not touched."""
+        if self.versions():
+            path = self._patch_path(max(self._patches(), default=0) + 1)
+            files.publish_once(self.spark, path, rows.write.partitionBy(self.column).parquet)
+        elif files.holds_data(self.spark, self.folder):
+            raise ValueError(f"{self.folder} is plain Parquet; copy it into a dataset first")
+        else:
+            self.replace(rows)
+
+    def _patch_label(self) -> str:
+        return f"patch-{max(self.versions(), default=0)}"
+
+    def _patches(self) -> list[int]:
+        return _numbers(self.spark, self.folder, self._patch_label())
+
+    def _patch_path(self, number: int) -> str:
+        return f"{self.folder}/{self._patch_label()}={number}"
+
+    def _partitions(self, path: str) -> list[str]:
+        names = files.list_names(self.spark, path)
+        return [name for name in names if name.startswith(f"{self.column}=")]
 
 
 @dataclass(frozen=True)

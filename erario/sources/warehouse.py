@@ -141,12 +141,16 @@ class Warehouse:
         return stored
 
     def _register(self, name: str, layout: StructType) -> None:
-        """Point the catalog's external table at the current version."""
+        """Point the catalog's entry at the current version. Dropping it must remove no files."""
         for schema in SCHEMAS:
             location = _sql_text(f"{self.folder}/{schema}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, self._stored(name).current_path(), "parquet", layout)
+        catalog = self.spark.catalog
+        if catalog.tableExists(name):
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"the catalog's {name} is not an external table; drop it first")
+            self.spark.sql(f"DROP TABLE {name}")
+        catalog.createTable(name, self._stored(name).current_path(), "parquet", layout)
 
 
 def _sql_text(text: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from erario.operators.skew import join_nulls_equal
 from erario.sources.datasets import AppendLog, KeyedTable
+from erario.sources.workspace import interim_copy
 
 # No record is ever too late, so state is never evicted and has to live on disk, not on the heap.
 STATE_ON_DISK = {
@@ -23,6 +24,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 DELIVERY_SALTS = 1024
 
@@ -81,12 +83,13 @@ class StatefulJob(StreamingJob):
             return super().start(source, every)
 
     def _handle(self, rows: DataFrame, batch_id: int) -> None:
-        try:
-            # Computing the batch commits its state: once, and even if a replay writes nothing.
-            rows.persist().write.format("noop").mode("append").save()
-            self.write_batch(rows, batch_id)
-        finally:
-            rows.unpersist()
+        """Work from a stored copy of the micro-batch.
+
+        Storing it commits the state exactly once, even in a replay that publishes nothing. The copy
+        is also planned adaptively, which Spark switches off inside a stateful stream.
+        """
+        with interim_copy(self.spark, rows) as stored:
+            self.write_batch(stored, batch_id)
 
 
 @contextmanager

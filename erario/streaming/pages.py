@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from erario import schemas
 from erario.functions import page_bodies
 from erario.ingestion.chains import EXPENSE_CHAIN, PageChains, judge_responses, latest_per_page
-from erario.operators.skew import lookup_join
 from erario.streaming.job import StatefulJob, StreamingJob
 
 CHAIN = schemas.layout(run_at=schemas.UTC_TIME, ano=schemas.INT, codigo=schemas.TEXT)
@@ -16,7 +15,8 @@ class PageAssembly(StreamingJob):
     """Track how far each download has an unbroken run of pages from page one.
 
     A late page, or a newer response to an early one, can move a chain's end either way. The job
-    keeps a verdict on every response, without its body, and works out the touched chains anew.
+    keeps a verdict on every response, without its body, works out the runs in progress anew, and
+    stores the chains that a micro-batch touched.
     """
 
     VERDICTS = schemas.extend(
@@ -47,8 +47,8 @@ class PageAssembly(StreamingJob):
         oldest_run = F.lit(landed.agg(F.min("run_at").cast("string")).first()[0])
         recent = self.verdicts.read().where(F.col("run_at") >= oldest_run.cast(schemas.UTC_TIME))
         touched = landed.select(*EXPENSE_CHAIN).distinct()
-        verdicts = lookup_join(recent, touched, EXPENSE_CHAIN, "left_semi")
-        chains = PageChains(latest_per_page(verdicts, EXPENSE_CHAIN), EXPENSE_CHAIN).summary()
+        summary = PageChains(latest_per_page(recent, EXPENSE_CHAIN), EXPENSE_CHAIN).summary()
+        chains = summary.join(touched, list(EXPENSE_CHAIN), "left_semi")
         is_complete = F.col("stop_reason") == page_bodies.COMPLETE
         self.progress.upsert(batch_id, chains.withColumn("is_complete", is_complete))
 
