@@ -31,6 +31,11 @@ def money_parse_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     return raw_files.malformed_amounts(tables.read(spark, sf_dir, tables.BRONZE))
 
 
+def misread_decimal_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """By how much each batch is overstated because some amounts came with a decimal point."""
+    return raw_files.inflated_amounts(tables.read(spark, sf_dir, tables.BRONZE))
+
+
 def clean_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of each batch that are read, removed for nulls, removed as repeats and kept."""
     return raw_files.cleaning_counts(tables.read(spark, sf_dir, tables.BRONZE))

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from erario import schemas
 from erario.functions import batch_names
-from erario.functions.money import cents, is_well_formed, lenient_amount, reais, sum_or_zero
+from erario.functions.money import (
+    cents,
+    cents_sum,
+    is_well_formed,
+    lenient_amount,
+    reais,
+    sum_or_zero,
+)
 from erario.functions.names import NORMALIZE_SQL_FUNCTION, register_sql_functions
 from erario.functions.sketches import distinct_sketch
 from erario.plans import cleaning
@@ -15,6 +22,9 @@ from erario.sources.workspace import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+# One or two digits after the only dot: that dot cannot be a thousands separator.
+POINT_DECIMAL = r"\A *-?[0-9]+\.[0-9]{1,2} *\z"
+
 
 def catalog(bronze: DataFrame) -> DataFrame:
     """One row per file: its size, what its name says, and whether it is the latest batch."""
@@ -79,6 +89,24 @@ def malformed_amounts(bronze: DataFrame) -> DataFrame:
     )
 
 
+def inflated_amounts(bronze: DataFrame) -> DataFrame:
+    """Per batch and amount: what cleaning adds by reading ``1234.56`` as 123456; repeats count."""
+    text = F.col("raw_text")
+    as_read, as_meant = cents_sum(lenient_amount(text)), cents_sum(text.cast("double"))
+    return (
+        bronze.where(batch_names.is_batch())
+        .unpivot("file_name", list(schemas.AMOUNTS), "column_name", "raw_text")
+        .where(~text.contains(",") & text.rlike(POINT_DECIMAL))
+        .groupBy("file_name", "column_name")
+        .agg(
+            F.count("*").alias("n_misread"),
+            reais(as_read).alias("total_as_read"),
+            reais(as_meant).alias("total_as_meant"),
+            reais(as_read - as_meant).alias("overstated"),
+        )
+    )
+
+
 def _tally_batches(bronze: DataFrame) -> DataFrame:
     return cleaning.tally(bronze.where(batch_names.is_batch()), by=["file_name"])
 

@@ -11,10 +11,10 @@ from erario import schemas
 from erario.functions import page_bodies
 from erario.functions.batch_names import batch_name
 from erario.functions.money import sum_or_zero
-from erario.ingestion.chains import EXPENSE_CHAIN, PageChains
+from erario.ingestion.chains import EXPENSE_CHAIN, PageChains, kept_responses
 from erario.ingestion.registry import Registry
+from erario.operators.skew import SideTable
 from erario.sources import csv_batches
-from erario.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +45,11 @@ def ingest_pages(
         responses = responses.where(F.col("ano") == year)
 
     registry = Registry(registry_pages)
-    valid = materialize(registry.valid_codes().select("run_at", "codigo"))
-    chains = PageChains.of(responses, EXPENSE_CHAIN)
-    blocks = chains.kept_blocks().join(valid, ["run_at", "codigo"], "left_semi")
-    records = _bronze_rows(chains.kept_bodies(responses, blocks).withColumn("file_name", file_name))
-    written = csv_batches.write_batches(records, bronze_dir)
+    chains = SideTable.store(_usable_chains(responses, registry.valid_codes()))
+    pages = kept_responses(responses, chains, EXPENSE_CHAIN).withColumn("file_name", file_name)
+    written = csv_batches.write_batches(_bronze_rows(pages), bronze_dir)
 
-    downloads = _per_download(chains.summary().withColumn("file_name", file_name), valid).collect()
+    downloads = _per_download(chains.rows.withColumn("file_name", file_name)).collect()
     new = sorted(download for download in downloads if download.file_name in written)
     runs = {run for download in downloads for run in download.runs}
     report = IngestReport(
@@ -63,24 +61,29 @@ def ingest_pages(
     return report
 
 
+def _usable_chains(responses: DataFrame, valid_codes: DataFrame) -> DataFrame:
+    """Every chain, with what it kept and why it stopped; those are null unless its code is valid."""
+    summary = PageChains.of(responses, EXPENSE_CHAIN).summary()
+    is_valid = F.col("listings").isNotNull()
+    findings = ("pages_kept", "records_kept", "stop_reason")
+    return summary.join(valid_codes, ["run_at", "codigo"], "left").select(
+        *EXPENSE_CHAIN, *(F.when(is_valid, F.col(name)).alias(name) for name in findings)
+    )
+
+
 def _bronze_rows(pages: DataFrame) -> DataFrame:
     records = pages.select("file_name", F.inline(page_bodies.page_records(RECORD_TYPE)))
     fields = [F.nullif(field, F.lit("")).alias(field.lower()) for field in schemas.RECORD_FIELDS]
     return records.select("file_name", *fields)
 
 
-def _per_download(chains: DataFrame, valid: DataFrame) -> DataFrame:
+def _per_download(chains: DataFrame) -> DataFrame:
     """One row per batch name. Its list of codes is no longer than the registry."""
-    is_valid = F.col("is_valid")
-    is_cut_short = is_valid & (F.col("stop_reason") != page_bodies.COMPLETE)
-    return (
-        chains.join(valid.withColumn("is_valid", F.lit(True)), ["run_at", "codigo"], "left")
-        .groupBy("file_name")
-        .agg(
-            sum_or_zero(F.when(is_valid, F.col("records_kept"))).alias("records"),
-            F.collect_set(F.when(is_cut_short, F.col("codigo"))).alias("cut_short"),
-            F.collect_set("run_at").alias("runs"),
-        )
+    is_cut_short = F.col("stop_reason") != page_bodies.COMPLETE
+    return chains.groupBy("file_name").agg(
+        sum_or_zero("records_kept").alias("records"),
+        F.collect_set(F.when(is_cut_short, F.col("codigo"))).alias("cut_short"),
+        F.collect_set("run_at").alias("runs"),
     )
 
 

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from erario.functions import page_bodies
 from erario.functions.money import sum_or_zero
-from erario.operators.skew import lookup_join
-from erario.sources.workspace import materialize
+from erario.operators.skew import SideTable, lookup_join
 
 REGISTRY_CHAIN = ("run_at",)
 EXPENSE_CHAIN = ("run_at", "ano", "codigo")
@@ -26,17 +25,40 @@ PAGES_PER_BLOCK = 1024
 MISSING = "missing"
 
 
-def judge_responses(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace each response's status and body by its ``state`` and ``n_records``."""
+def judge_responses(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns of each response, with its page, its id, its ``state`` and ``n_records``."""
     counted = responses.withColumn("n_records", page_bodies.record_count().cast("bigint"))
     state = page_bodies.page_state(F.col("n_records")).alias("state")
-    return counted.select(*keys, "pagina", "response_id", state, "n_records")
-
-
-def latest_per_page(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The judged response with the highest id for each page."""
-    latest = F.max(F.struct("response_id", "state", "n_records")).alias("latest")
-    return judged.groupBy(*keys, "pagina").agg(latest).select(*keys, "pagina", "latest.*")
+    return counted.select(*columns, "pagina", "response_id", state, "n_records")
+
+
+def latest_per_page(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The response with the highest id for each page."""
+    page = [*keys, "pagina"]
+    others = [name for name in responses.columns if name not in (*page, "response_id")]
+    latest = F.max(F.struct("response_id", *others)).alias("latest")
+    return responses.groupBy(*page).agg(latest).select(*page, "latest.*")
+
+
+def kept_responses(responses: DataFrame, summary: SideTable, keys: Sequence[str]) -> DataFrame:
+    """The response that counts for each of the first ``pages_kept`` pages of a summary's chains.
+
+    Only pages that landed more than once need a choice. They are found from the ids alone, and are
+    usually few enough to spare the bodies any shuffle.
+    """
+    page, response_id = [*keys, "pagina"], F.col("response_id")
+    repeated = (
+        responses.groupBy(*page)
+        .agg(F.max(response_id).alias("latest"), F.count("*").alias("landings"))
+        .where(F.col("landings") > 1)
+    )
+    with_stops = lookup_join(responses, summary.select(*keys, "pages_kept"), keys, "inner")
+    return (
+        lookup_join(with_stops, repeated, page)
+        .where(F.col("pagina").between(1, F.col("pages_kept")))
+        .where(response_id == F.coalesce("latest", response_id))
+        .select(*responses.columns)
+    )
 
 
 @dataclass(frozen=True)
@@ -49,8 +71,8 @@ class PageChains:
 
     @classmethod
     def of(cls, responses: DataFrame, keys: Sequence[str]) -> Self:
-        """Judge landed responses once, for any number of questions about their chains."""
-        return cls(materialize(latest_per_page(judge_responses(responses, keys), keys)), keys)
+        """The chains of landed responses."""
+        return cls(latest_per_page(judge_responses(responses, keys), keys), keys)
 
     def summary(self) -> DataFrame:
         """One row per chain: what it kept, why it stopped and what lies beyond the stop."""
@@ -75,25 +97,14 @@ class PageChains:
         kept = self._blocks().where(F.col("is_reached") & (F.col("unbroken_pages") > 0))
         return kept.select(*self.keys, "block", "block_records")
 
-    def kept_pages(self, blocks: DataFrame | None = None) -> DataFrame:
+    def kept_pages(self, blocks: DataFrame) -> DataFrame:
         """The kept pages, with ``block_running``: the records of their block up to and with them.
 
-        ``blocks`` may be ``kept_blocks()`` with rows removed or columns added. Joining there, and
-        not on the pages, keeps a long chain from becoming a hot join key.
+        ``blocks`` is ``kept_blocks()`` with any columns added. Joining by block keeps a long chain
+        from becoming a hot join key.
         """
-        blocks = self.kept_blocks() if blocks is None else blocks
         return self._pages_in_blocks().where("is_unbroken").join(blocks, [*self.keys, "block"])
 
-    def kept_bodies(self, responses: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
-        """The landed responses behind ``kept_pages``.
-
-        Most responses are kept, so the bodies are checked against the ids of the others, which are
-        usually few enough to spare the bodies a shuffle.
-        """
-        ids = responses.select("response_id")
-        discarded = ids.join(self.kept_pages(blocks), "response_id", "left_anti")
-        return lookup_join(responses, discarded, ["response_id"], "left_anti")
-
     def _pages_in_blocks(self) -> DataFrame:
         index = F.col("pagina") - 1
         block = Window.partitionBy(*self.keys, "block").orderBy("pagina")

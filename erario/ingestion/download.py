@@ -29,6 +29,7 @@ from erario.sources.workspace import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+DEFAULT_CONNECTIONS = 8
 FIRST_STRETCH_PAGES = 64
 LONGEST_STRETCH_PAGES = 4096
 PAGES_HELD_AT_ONCE = 64
@@ -68,7 +69,7 @@ class Download:
     remote: Service
     landing_dir: str
     run_at: datetime
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
     first_stretch_pages: int = FIRST_STRETCH_PAGES
 
     def run(self, year: int) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions import page_bodies
-from erario.ingestion.chains import EXPENSE_CHAIN, PageChains
-from erario.operators.skew import lookup_join
+from erario.ingestion.chains import EXPENSE_CHAIN, PageChains, kept_responses
+from erario.operators.skew import SideTable
 from erario.sources.datasets import Dataset
 from erario.sources.workspace import materialize
 
@@ -24,17 +24,16 @@ def unite_records(
     The stored table is partitioned by download. Should there be more fields than ``max_columns``,
     the rarest are kept in the map ``other_fields``.
     """
-    pages = PageChains.of(expense_pages, EXPENSE_CHAIN).kept_bodies(expense_pages)
+    summary = SideTable.store(PageChains.of(expense_pages, EXPENSE_CHAIN).summary())
+    pages = kept_responses(expense_pages, summary, EXPENSE_CHAIN)
     record = F.explode(page_bodies.page_records("map<string,string>")).alias("record")
     records = pages.select(*DOWNLOAD, record).withColumn("record", _last_wins(F.col("record")))
 
-    counts = materialize(_field_counts(records))
-    fields = counts.where(F.col("field_name").isNotNull())
-    target.replace(
-        _one_column_per_field(records, _most_common(fields, max_columns)), OWN_COLUMNS[:2]
-    )
-    sizes = counts.groupBy(*DOWNLOAD).agg(F.sum("n_first").alias("n_records"))
-    return lookup_join(fields.drop("n_first"), sizes, DOWNLOAD)
+    fields = materialize(_field_counts(records))
+    united = _one_column_per_field(records, _most_common(fields, max_columns))
+    target.replace(united, partition_by=OWN_COLUMNS[:2])
+    sizes = summary.rows.groupBy(*DOWNLOAD).agg(F.sum("records_kept").alias("n_records"))
+    return fields.join(sizes, list(DOWNLOAD))
 
 
 def _last_wins(record: Column) -> Column:
@@ -47,16 +46,10 @@ def _last_wins(record: Column) -> Column:
 
 
 def _field_counts(records: DataFrame) -> DataFrame:
-    """Counts per field. ``n_first`` counts each record once; empty ones under a null name."""
-    entry = F.posexplode_outer("record").alias("position", "field_name", "value")
     return (
-        records.select(*DOWNLOAD, entry)
+        records.select(*DOWNLOAD, F.explode("record").alias("field_name", "value"))
         .groupBy(*DOWNLOAD, "field_name")
-        .agg(
-            F.count("*").alias("n_present"),
-            F.count("value").alias("n_filled"),
-            F.count_if(F.zeroifnull("position") == 0).alias("n_first"),
-        )
+        .agg(F.count("*").alias("n_present"), F.count("value").alias("n_filled"))
     )
 
 

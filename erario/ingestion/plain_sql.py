@@ -75,6 +75,38 @@ SELECT run_at, ano, codigo, pagina, n_records,
     (sum(n_records) OVER (PARTITION BY run_at, ano ORDER BY codigo, pagina))::BIGINT AS run_running
 FROM (SELECT *, len(records) AS n_records FROM expense_kept)"""
 
+REFETCH_RANGES_SQL = f"""
+WITH {EXPENSE_STEPS},
+ends AS (
+    SELECT run_at, ano, codigo, min(pagina) FILTER (state = 'complete') AS end_page,
+        coalesce(max(pagina) FILTER (state = 'good'), 0) AS last_good
+    FROM expense_judged GROUP BY ALL),
+lacking AS (
+    SELECT run_at, ano, codigo, unnest(range(1, coalesce(end_page, last_good))) AS pagina FROM ends
+    EXCEPT SELECT run_at, ano, codigo, pagina FROM expense_judged WHERE state = 'good')
+SELECT run_at, ano, codigo, min(pagina)::INT AS from_page, max(pagina)::INT AS to_page
+FROM (
+    SELECT *, pagina - row_number() OVER (PARTITION BY run_at, ano, codigo ORDER BY pagina) AS run
+    FROM lacking)
+GROUP BY run_at, ano, codigo, run
+UNION ALL
+SELECT run_at, ano, codigo, last_good + 1, NULL FROM ends WHERE end_page IS NULL"""
+
+DOWNLOAD_COVERAGE_SQL = f"""
+WITH {VALID_CODES_STEPS}, {EXPENSE_STEPS},
+asked AS (
+    SELECT *, listings IS NOT NULL AS is_valid
+    FROM expense_stops LEFT JOIN valid_codes USING (run_at, codigo))
+SELECT run_at, ano,
+    count(*) FILTER (is_valid AND stop_reason = 'complete') AS codes_complete,
+    count(*) FILTER (is_valid AND stop_reason <> 'complete') AS codes_cut_short,
+    count(*) FILTER (NOT is_valid) AS codes_not_valid,
+    coalesce(sum(records_kept) FILTER (is_valid), 0)::BIGINT AS records_kept,
+    coalesce(sum(records_kept) FILTER (NOT is_valid), 0)::BIGINT AS records_left_out,
+    (SELECT count(*) FROM valid_codes WHERE run_at = asked.run_at) - count(*) FILTER (is_valid)
+        AS codes_never_asked
+FROM asked GROUP BY run_at, ano"""
+
 FIELD_COUNTS_SQL = f"""
 WITH {EXPENSE_STEPS},
 all_records AS (

@@ -1,10 +1,16 @@
-"""How far each download got: where its chains stopped and how its records added up."""
+"""How far each download got: where it stopped, how its records added up and what it still lacks."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.functions import page_bodies
+from erario.functions.money import sum_or_zero
 from erario.ingestion.chains import EXPENSE_CHAIN, PageChains
-from erario.operators.ordering import running_totals
+from erario.operators.ordering import running_totals, with_predecessor
+from erario.operators.skew import SideTable, lookup_join
+from erario.sources.workspace import materialize
 
 
 def chain_stops(chains: PageChains) -> DataFrame:
@@ -17,6 +23,7 @@ def chain_stops(chains: PageChains) -> DataFrame:
 
 def page_counts(chains: PageChains) -> DataFrame:
     """The records on each kept expense page, with running totals per agency and per download."""
+    chains = replace(chains, pages=materialize(chains.pages))
     records = F.col("block_records")
     agency = Window.partitionBy(*EXPENSE_CHAIN).orderBy("block")
     blocks = chains.kept_blocks().withColumn("agency_before", F.sum(records).over(agency) - records)
@@ -29,3 +36,53 @@ def page_counts(chains: PageChains) -> DataFrame:
         (F.col("agency_before") + in_block).alias("agency_running"),
         (F.col("download_running") - records + in_block).alias("run_running"),
     )
+
+
+def refetch_ranges(chains: PageChains) -> DataFrame:
+    """The runs of pages to request again, so that mending a chain does not repeat its good pages.
+
+    These are the missing and failed pages before the chain's first empty list. If it has none, the
+    last run starts after its last good page and has a null ``to_page``.
+    """
+    keys, page, end = chains.keys, F.col("pagina"), F.col("end_page")
+    is_good = F.col("state") == page_bodies.GOOD
+    pages = materialize(chains.pages.select(*keys, "pagina", "state"))
+    ends = SideTable.store(
+        pages.groupBy(*keys).agg(
+            F.min(F.when(F.col("state") == page_bodies.COMPLETE, page)).alias("end_page"),
+            F.max(F.when(is_good, page)).alias("last_good"),
+        )
+    )
+    is_needed = (page == end) | (is_good & (end.isNull() | (page < end)))
+    in_hand = lookup_join(pages, ends, keys).where(is_needed).select(*keys, "pagina")
+    gaps = with_predecessor(in_hand, keys, ["pagina"], "previous").select(
+        *keys, (F.zeroifnull("previous.pagina") + 1).alias("from_page"), (page - 1).alias("to_page")
+    )
+    tails = ends.rows.where(end.isNull()).select(*keys, F.zeroifnull("last_good") + 1, end)
+    return gaps.where(F.col("from_page") <= F.col("to_page")).union(tails)
+
+
+def coverage(chains: PageChains, valid_codes: DataFrame) -> DataFrame:
+    """Per download: how many valid codes it finished, cut short or never asked for.
+
+    Codes that its run's registry does not hold as valid are counted apart, with their records.
+    """
+    is_valid, records = F.col("listings").isNotNull(), F.col("records_kept")
+    is_complete = F.col("stop_reason") == page_bodies.COMPLETE
+    valid_codes = materialize(valid_codes)
+    downloads = (
+        chains.summary()
+        .join(valid_codes, ["run_at", "codigo"], "left")
+        .groupBy("run_at", "ano")
+        .agg(
+            F.count_if(is_valid & is_complete).alias("codes_complete"),
+            F.count_if(is_valid & ~is_complete).alias("codes_cut_short"),
+            F.count_if(~is_valid).alias("codes_not_valid"),
+            sum_or_zero(F.when(is_valid, records)).alias("records_kept"),
+            sum_or_zero(F.when(~is_valid, records)).alias("records_left_out"),
+        )
+    )
+    unasked = F.zeroifnull("count") - F.col("codes_complete") - F.col("codes_cut_short")
+    return downloads.join(valid_codes.groupBy("run_at").count(), "run_at", "left").select(
+        *downloads.columns, unasked.alias("codes_never_asked")
+    )

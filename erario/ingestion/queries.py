@@ -22,7 +22,7 @@ def ingest_pages_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     registry_pages = tables.read(spark, sf_dir, tables.REGISTRY_PAGES)
     expense_pages = tables.read(spark, sf_dir, tables.EXPENSE_PAGES)
     batches.ingest_pages(registry_pages, expense_pages, bronze_dir)
-    return csv_batches.read_batches(spark, bronze_dir)
+    return csv_batches.read_written_batches(spark, bronze_dir)
 
 
 def registry_valid_orgs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,6 +45,17 @@ def ingest_page_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return progress.page_counts(_expense_chains(spark, sf_dir))
 
 
+def refetch_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pages to request again so that every agency's download becomes whole."""
+    return progress.refetch_ranges(_expense_chains(spark, sf_dir))
+
+
+def download_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of its registry each download covered, including the codes it never asked for."""
+    valid_codes = Registry(tables.read(spark, sf_dir, tables.REGISTRY_PAGES)).valid_codes()
+    return progress.coverage(_expense_chains(spark, sf_dir), valid_codes)
+
+
 def ingest_union_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the records with every field they came with, and return how often each field came."""
     target = Dataset(spark, fresh_folder(spark, "united-records"))

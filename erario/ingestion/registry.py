@@ -2,12 +2,13 @@
 
 import logging
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from erario.functions import page_bodies
-from erario.ingestion.chains import REGISTRY_CHAIN, PageChains
+from erario.ingestion.chains import REGISTRY_CHAIN, PageChains, latest_per_page
 from erario.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -21,28 +22,34 @@ class Registry:
     """The landed registry pages of any number of runs."""
 
     def __init__(self, responses: DataFrame):
-        self._responses = responses
-        self._chains = PageChains.of(responses, REGISTRY_CHAIN)
-        self._stops = self._chains.summary().select("run_at", "pages_kept", "stop_reason").collect()
+        self._responses = responses.select("run_at", "pagina", "response_id", "body_text")
+        summary = PageChains.of(responses, REGISTRY_CHAIN).summary()
+        self._stops = materialize(summary.select("run_at", "pages_kept", "stop_reason"))
+
+    @cached_property
+    def _runs(self) -> list[Row]:
+        return sorted(self._stops.collect())
 
     def complete_runs(self) -> list[datetime]:
         """The runs whose download reached the empty page that ends the registry."""
-        return sorted(run.run_at for run in self._stops if run.stop_reason == page_bodies.COMPLETE)
+        return [run.run_at for run in self._runs if run.stop_reason == page_bodies.COMPLETE]
 
     def report_broken_runs(self) -> None:
         """Log where and why each of the other runs stopped."""
-        for run in sorted(self._stops):
+        for run in self._runs:
             if run.stop_reason != page_bodies.COMPLETE:
                 page, reason = run.pages_kept + 1, run.stop_reason
                 log.error("the registry of run %s broke at page %d: %s", run.run_at, page, reason)
 
     def valid_codes(self) -> DataFrame:
         """Each complete run's valid codes, with their ``listings`` and ``first_page``."""
-        runs = [F.lit(run.isoformat()).cast("timestamp_ntz") for run in self.complete_runs()]
-        pages = self._chains.kept_bodies(self._responses.where(F.col("run_at").isin(runs)))
-        entries = pages.select("run_at", "pagina", F.inline(page_bodies.page_records(ENTRY_TYPE)))
+        complete = self._stops.where(F.col("stop_reason") == page_bodies.COMPLETE)
         return (
-            entries.where(F.col("codigo").isNotNull() & ~F.upper("descricao").contains(VOID_MARK))
+            latest_per_page(self._responses, REGISTRY_CHAIN)
+            .join(complete, "run_at")
+            .where(F.col("pagina").between(1, F.col("pages_kept")))
+            .select("run_at", "pagina", F.inline(page_bodies.page_records(ENTRY_TYPE)))
+            .where(F.col("codigo").isNotNull() & ~F.upper("descricao").contains(VOID_MARK))
             .groupBy("run_at", "codigo")
             .agg(F.count("*").alias("listings"), F.min("pagina").alias("first_page"))
         )

@@ -9,11 +9,12 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.functions.money import sum_or_zero
 from erario.functions.names import fold_name
 from erario.sources.datasets import Dataset
 from erario.sources.workspace import materialize
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 CONNECTIVES = ["DA", "DAS", "DE", "DO", "DOS", "E"]
 MAX_ABBREVIATION_LETTERS = 6
 REGULARIZATION = 1e-3
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 
 
 def _words(name: str) -> Column:
@@ -87,8 +88,8 @@ def with_features(pairs: DataFrame) -> DataFrame:
     for side, _ in sides:
         flags = F.col(f"open_{side}")
         n_open = F.size(F.array_remove(flags, False))
-        first_open = F.array_position(flags, True)
-        features += [n_open > 0, F.try_divide(n_open, F.size(flags)), F.try_divide(F.lit(1), first_open)]
+        earliness = F.try_divide(F.lit(1), F.array_position(flags, True))
+        features += [n_open > 0, F.try_divide(n_open, F.size(flags)), earliness]
     values = (F.zeroifnull(feature.cast("double")) for feature in features)
     return rows.select(*pairs.columns, F.array(*values).alias("features"))
 
@@ -103,17 +104,22 @@ class NameMatcher:
     def fit(self, judged_pairs: DataFrame) -> None:
         """Learn from pairs whose ``same_agency`` is 0 or 1, and store the model.
 
-        Without examples of both kinds, every pair gets the smoothed share of matches.
+        Pairs with equal features are fitted as one weighted example, so the passes of the fit do
+        not grow with the pairs. Without both verdicts, every pair gets the smoothed share of matches.
         """
-        examples = materialize(with_features(judged_pairs).select("features", "same_agency"))
-        label = F.col("same_agency")
-        n_same, n_different = examples.agg(F.count_if(label == 1), F.count_if(label == 0)).first()
+        examples = with_features(judged_pairs).groupBy("features", "same_agency").count()
+        examples = materialize(examples).withColumn("features", array_to_vector("features"))
+        pairs_with = (F.when(F.col("same_agency") == verdict, F.col("count")) for verdict in (1, 0))
+        n_same, n_different = examples.agg(*map(sum_or_zero, pairs_with)).first()
         weights, intercept = [], math.log((n_same + 1) / (n_different + 1))
         if n_same and n_different:
-            regression = LogisticRegression(
-                labelCol="same_agency", regParam=REGULARIZATION, tol=TOLERANCE
-            )
-            fitted = regression.fit(examples.withColumn("features", array_to_vector("features")))
+            fitted = GeneralizedLinearRegression(
+                family="binomial",
+                labelCol="same_agency",
+                weightCol="count",
+                regParam=REGULARIZATION,
+                tol=TOLERANCE,
+            ).fit(examples)
             weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
         model = self.spark.range(1, numPartitions=1).select(
             F.lit(weights).cast("array<double>").alias("weights"),
@@ -135,6 +141,7 @@ def score_open_pairs(pairs: DataFrame, matcher: NameMatcher) -> tuple[DataFrame,
     is_example = ~F.col("holdout") & F.col("same_agency").isNotNull()
     matcher.fit(pairs.where(is_example))
     scored = materialize(matcher.score(pairs.where(~is_example)).drop("nome_a", "nome_b"))
-    accuracy = scored.agg(F.avg((F.col("predicted") == F.col("same_agency")).cast("int"))).first()[0]
+    is_right = F.col("predicted") == F.col("same_agency")
+    accuracy = scored.agg(F.avg(is_right.cast("int"))).first()[0]
     log.info("name matching: accuracy %s on the held-out pairs", accuracy)
     return scored.select("pair_id", "probability", "predicted"), accuracy

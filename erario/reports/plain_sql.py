@@ -86,6 +86,18 @@ SELECT orgao, ano, mes::INT AS mes,
     total_pago / sum(pago) AS share_of_year
 FROM (SELECT *, unnest(range(1, 13)) AS mes FROM entries) GROUP BY orgao, ano, mes"""
 
+PUBLICATION_LAG_SQL = f"""
+WITH {ENTRY_STEPS}
+SELECT date_trunc('month', data_referencia)::DATE AS month_start, orgao_superior,
+    count(*) AS n_entries, {PAID}::DOUBLE AS total_pago,
+    coalesce(sum(pago) FILTER (days <= 1), 0) / total_pago AS share_by_day_1,
+    coalesce(sum(pago) FILTER (days <= 7), 0) / total_pago AS share_by_day_7,
+    coalesce(sum(pago) FILTER (days <= 30), 0) / total_pago AS share_by_day_30,
+    coalesce(sum(pago) FILTER (days <= 90), 0) / total_pago AS share_by_day_90,
+    max(days)::INT AS longest_lag_days
+FROM (SELECT *, published_at::DATE - data_referencia AS days FROM entries)
+GROUP BY 1, 2"""
+
 RANKED_DIMENSION_SQL = f"""
 WITH {MODEL_STEPS}
 SELECT row_number() OVER by_total AS rnk, orgao, orgao_superior, total_historico,

@@ -72,6 +72,13 @@ def monthly_year_to_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.months_to_date(dated_feed.entries(feed, ["orgao", "data_referencia", "pago"]))
 
 
+def publication_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How soon each parent publishes its payments, and so when a month's total can be trusted."""
+    feed = tables.read(spark, sf_dir, tables.DATED_FEED)
+    columns = ["orgao_superior", "data_referencia", "published_at", "pago"]
+    return trends.publication_lag(dated_feed.entries(feed, columns))
+
+
 def dim_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All agencies by all-time total, with the running share of all payments."""
     return rankings.ranked_dimension(models.dimension(inputs.fact(spark, sf_dir)))
