@@ -12,7 +12,8 @@ WITH listed AS (
             '%Y%m%d_%H%M%S') AS saved_at
     FROM bronze_gastos GROUP BY file_name),
 dated AS (
-    SELECT *, CASE WHEN saved_at IS NOT NULL THEN file_name[8:11]::INT END AS batch_year FROM listed)
+    SELECT *, CASE WHEN saved_at IS NOT NULL THEN file_name[8:11]::INT END AS batch_year
+    FROM listed)
 SELECT file_name, n_rows, is_batch, batch_year, saved_at,
     is_batch AND file_name = (SELECT max(file_name) FROM dated WHERE is_batch) AS is_latest,
     batch_year IS NOT NULL AND file_name = max(file_name) OVER (PARTITION BY batch_year)
@@ -84,7 +85,8 @@ FROM layers"""
 RESTATEMENTS_SQL = f"""
 WITH {cleaning_steps()},
 totals AS (
-    SELECT file_name, orgao, {PAID} AS total FROM cleaned WHERE batch_year IS NOT NULL GROUP BY ALL),
+    SELECT file_name, orgao, {PAID} AS total
+    FROM cleaned WHERE batch_year IS NOT NULL GROUP BY ALL),
 newer AS (
     SELECT file_name, orgao, total AS new_total FROM totals JOIN batches USING (file_name)
     WHERE previous_file IS NOT NULL),

@@ -22,6 +22,7 @@ COMMANDS = {
     "check": commands.check,
     "daily": commands.daily,
     "gold": commands.gold,
+    "tabulate": commands.tabulate,
     "upsert-years": commands.upsert_years,
     "merge-fact": commands.merge_fact,
     "load-dated": commands.load_dated,

@@ -13,7 +13,7 @@ from erario.ingestion.download import Download
 from erario.plans import data_checks, loads, marts, pipelines, silver
 from erario.plans.fact_merge import MergedFact
 from erario.reports.dashboard import Dashboard, with_display_labels
-from erario.sources import tables
+from erario.sources import csv_batches, tables
 from erario.sources.service import HttpService
 from erario.sources.warehouse import DIMENSION_TABLE, Warehouse
 from erario.streaming.bronze import LatestSnapshot, SilverAppend
@@ -135,6 +135,11 @@ def gold(
         raise ChecksFailed
 
 
+def tabulate(spark: SparkSession, bronze_dir: str, tables_dir: str) -> None:
+    """Add new CSV batches to the table bronze_gastos, which audits, merges and streams read."""
+    csv_batches.add_to_table(spark, bronze_dir, tables.path(tables_dir, tables.BRONZE))
+
+
 def upsert_years(spark: SparkSession, tables_dir: str, silver_dir: str, set_aside_dir: str) -> None:
     """Replace the years of silver that bronze has batches for, and keep the others."""
     silver.upsert_years(tables.read(spark, tables_dir, tables.BRONZE), silver_dir, set_aside_dir)

@@ -65,7 +65,7 @@ OPTIONS = {
         type=float,
         default=RETRY_DELAY_SECONDS,
     ),
-    "strict": Option("--strict", "drop rows whose amounts are not well-formed", action="store_true"),
+    "strict": Option("--strict", "drop rows with malformed amounts", action="store_true"),
     "skipped_checks": Option(
         "--skip",
         "leave out a check, one of: %(choices)s",

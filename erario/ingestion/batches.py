@@ -4,13 +4,12 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from erario import schemas
 from erario.functions import page_bodies
 from erario.functions.batch_names import batch_name
-from erario.functions.money import sum_or_zero
 from erario.ingestion.chains import EXPENSE_CHAIN, PageChains, kept_responses
 from erario.ingestion.registry import Registry
 from erario.operators.skew import SideTable
@@ -23,7 +22,7 @@ RECORD_TYPE = f"struct<{','.join(f'{field}:string' for field in schemas.RECORD_F
 
 @dataclass(frozen=True)
 class IngestReport:
-    """Records and cut-short parent codes by new batch, and the runs without a whole registry."""
+    """Records and cut-short parent codes by batch name, and the runs without a whole registry."""
 
     records: dict[str, int]
     cut_short: dict[str, list[str]]
@@ -36,43 +35,52 @@ def ingest_pages(
     """Write the batches that the bronze folder does not have yet, optionally of one year only.
 
     A run without a complete registry fails and gives no batch; the other runs go on. An agency
-    whose download broke off keeps the pages before the break.
+    whose download broke off keeps the pages before the break. No batch is written without records.
     """
     present = list(csv_batches.list_batches(expense_pages.sparkSession, bronze_dir))
-    file_name = batch_name(F.col("ano"), F.col("run_at"))
-    responses = expense_pages.where(~file_name.isin(present))
+    pending = expense_pages.where(~_file_name().isin(present))
     if year is not None:
-        responses = responses.where(F.col("ano") == year)
+        pending = pending.where(F.col("ano") == year)
 
-    registry = Registry(registry_pages)
-    chains = SideTable.store(_usable_chains(responses, registry.valid_codes()))
-    pages = kept_responses(responses, chains, EXPENSE_CHAIN).withColumn("file_name", file_name)
-    written = csv_batches.write_batches(_bronze_rows(pages), bronze_dir)
+    registry, id_spans = Registry(registry_pages), _id_spans(pending)
+    usable_ids = [bound for run in registry.complete_runs() for bound in id_spans.get(run, ())]
+    new = []
+    if usable_ids:
+        # Parquet statistics cannot skip the bodies of earlier runs by name, but they can by id.
+        in_span = F.col("response_id").between(min(usable_ids), max(usable_ids))
+        new = _write_downloads(pending.where(in_span), registry.valid_codes(), bronze_dir)
 
-    downloads = _per_download(chains.rows.withColumn("file_name", file_name)).collect()
-    new = sorted(download for download in downloads if download.file_name in written)
-    runs = {run for download in downloads for run in download.runs}
     report = IngestReport(
         records={batch.file_name: batch.records for batch in new},
         cut_short={batch.file_name: sorted(batch.cut_short) for batch in new if batch.cut_short},
-        failed_runs=sorted(runs.difference(registry.complete_runs())),
+        failed_runs=sorted(id_spans.keys() - registry.complete_runs()),
     )
     _log(report)
     return report
 
 
-def _usable_chains(responses: DataFrame, valid_codes: DataFrame) -> DataFrame:
-    """Every chain, with what it kept and why it stopped; those are null unless its code is valid."""
+def _file_name() -> Column:
+    return batch_name(F.col("ano"), F.col("run_at"))
+
+
+def _id_spans(responses: DataFrame) -> dict[datetime, tuple[int, int]]:
+    """The least and greatest response id of each run, found without reading any body."""
+    spans = responses.groupBy("run_at").agg(F.min("response_id"), F.max("response_id"))
+    return {run_at: (first, last) for run_at, first, last in spans.collect()}
+
+
+def _write_downloads(responses: DataFrame, valid_codes: DataFrame, bronze_dir: str) -> list[Row]:
+    """Write the kept records of the valid codes, and return ``_per_download`` of all downloads."""
     summary = PageChains.of(responses, EXPENSE_CHAIN).summary()
-    is_valid = F.col("listings").isNotNull()
-    findings = ("pages_kept", "records_kept", "stop_reason")
-    return summary.join(valid_codes, ["run_at", "codigo"], "left").select(
-        *EXPENSE_CHAIN, *(F.when(is_valid, F.col(name)).alias(name) for name in findings)
-    )
+    chains = SideTable.store(summary.join(valid_codes, ["run_at", "codigo"], "left_semi"))
+    pages = kept_responses(responses, chains, EXPENSE_CHAIN)
+    csv_batches.write_batches(_bronze_rows(pages), bronze_dir)
+    return sorted(_per_download(chains.rows).collect())
 
 
 def _bronze_rows(pages: DataFrame) -> DataFrame:
-    records = pages.select("file_name", F.inline(page_bodies.page_records(RECORD_TYPE)))
+    record = F.inline(page_bodies.page_records(RECORD_TYPE))
+    records = pages.select(_file_name().alias("file_name"), record)
     fields = [F.nullif(field, F.lit("")).alias(field.lower()) for field in schemas.RECORD_FIELDS]
     return records.select("file_name", *fields)
 
@@ -80,10 +88,9 @@ def _bronze_rows(pages: DataFrame) -> DataFrame:
 def _per_download(chains: DataFrame) -> DataFrame:
     """One row per batch name. Its list of codes is no longer than the registry."""
     is_cut_short = F.col("stop_reason") != page_bodies.COMPLETE
-    return chains.groupBy("file_name").agg(
-        sum_or_zero("records_kept").alias("records"),
+    return chains.groupBy(_file_name().alias("file_name")).agg(
+        F.sum("records_kept").alias("records"),
         F.collect_set(F.when(is_cut_short, F.col("codigo"))).alias("cut_short"),
-        F.collect_set("run_at").alias("runs"),
     )
 
 
@@ -91,6 +98,6 @@ def _log(report: IngestReport) -> None:
     for run in report.failed_runs:
         log.error("run %s failed: its registry download is not complete", run)
     for name, records in report.records.items():
-        log.info("wrote %d records to %s", records, name)
+        log.info("%s: %d records", name, records)
     for name, codes in report.cut_short.items():
         log.warning("%s: the downloads of %s were cut short", name, ", ".join(codes))

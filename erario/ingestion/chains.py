@@ -26,7 +26,7 @@ MISSING = "missing"
 
 
 def judge_responses(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The given columns of each response, with its page, its id, its ``state`` and ``n_records``."""
+    """The given columns of each response, with its page, id, ``state`` and ``n_records``."""
     counted = responses.withColumn("n_records", page_bodies.record_count().cast("bigint"))
     state = page_bodies.page_state(F.col("n_records")).alias("state")
     return counted.select(*columns, "pagina", "response_id", state, "n_records")

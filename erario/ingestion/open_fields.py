@@ -17,7 +17,7 @@ MAX_FIELD_COLUMNS = 1000
 
 
 def unite_records(
-    expense_pages: DataFrame, target: Dataset, max_columns: int = MAX_FIELD_COLUMNS
+    expense_pages: DataFrame, folder: str, max_columns: int = MAX_FIELD_COLUMNS
 ) -> DataFrame:
     """Store the kept records with a text column per field, and return how often each field came.
 
@@ -31,7 +31,7 @@ def unite_records(
 
     fields = materialize(_field_counts(records))
     united = _one_column_per_field(records, _most_common(fields, max_columns))
-    target.replace(united, partition_by=OWN_COLUMNS[:2])
+    Dataset(united.sparkSession, folder, partition_by=OWN_COLUMNS[:2]).replace(united)
     sizes = summary.rows.groupBy(*DOWNLOAD).agg(F.sum("records_kept").alias("n_records"))
     return fields.join(sizes, list(DOWNLOAD))
 

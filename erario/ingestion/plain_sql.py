@@ -21,7 +21,8 @@ def _page_steps(name: str, table: str, chain: str) -> str:
     SELECT * FROM {name}_judged WHERE state = 'good'
     QUALIFY pagina = row_number() OVER (PARTITION BY {chain} ORDER BY pagina)),
 {name}_stops AS (
-    SELECT {chain}, pagina::INT AS stop_page, coalesce(state, 'missing') AS stop_reason, records_kept
+    SELECT {chain}, pagina::INT AS stop_page, coalesce(state, 'missing') AS stop_reason,
+        records_kept
     FROM (
         SELECT {chain}, count(pagina) + 1 AS pagina,
             coalesce(sum(len(records)), 0)::BIGINT AS records_kept
@@ -122,7 +123,7 @@ WITH split AS (
     SELECT file_name, line_no,
         [nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
          FOR f IN regexp_extract_all(
-             ',' || CASE WHEN line_no = 1 THEN lower(ltrim(line_text, chr(65279))) ELSE line_text END,
+             ',' || if(line_no = 1, lower(ltrim(line_text, chr(65279))), line_text),
              ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
     FROM bronze_csv_lines WHERE line_text <> '')
 SELECT file_name,

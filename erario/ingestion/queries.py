@@ -58,8 +58,8 @@ def download_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_union_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the records with every field they came with, and return how often each field came."""
-    target = Dataset(spark, fresh_folder(spark, "united-records"))
-    return open_fields.unite_records(tables.read(spark, sf_dir, tables.EXPENSE_PAGES), target)
+    expense_pages = tables.read(spark, sf_dir, tables.EXPENSE_PAGES)
+    return open_fields.unite_records(expense_pages, fresh_folder(spark, "united-records"))
 
 
 def bronze_csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

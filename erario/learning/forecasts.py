@@ -24,7 +24,7 @@ MONTHS = list(range(1, 13))
 
 @dataclass(frozen=True)
 class Errors:
-    """A model's error beside that of a naive baseline; both None if there was nothing to judge."""
+    """A model's error beside that of a naive baseline; both None if there was nothing to score."""
 
     model: float | None
     baseline: float | None

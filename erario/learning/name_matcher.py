@@ -104,8 +104,8 @@ class NameMatcher:
     def fit(self, judged_pairs: DataFrame) -> None:
         """Learn from pairs whose ``same_agency`` is 0 or 1, and store the model.
 
-        Pairs with equal features are fitted as one weighted example, so the passes of the fit do
-        not grow with the pairs. Without both verdicts, every pair gets the smoothed share of matches.
+        Pairs with equal features are fitted as one weighted example, so the fit's passes do
+        not grow with the pairs. Without both verdicts, all get the smoothed share of matches.
         """
         examples = with_features(judged_pairs).groupBy("features", "same_agency").count()
         examples = materialize(examples).withColumn("features", array_to_vector("features"))
@@ -128,7 +128,7 @@ class NameMatcher:
         Dataset(self.spark, self.folder).replace(model)
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``probability`` that both names mean one agency, and the verdict ``predicted``."""
+        """Add the ``probability`` that both names mean one agency, and ``predicted``, 0 or 1."""
         weights, intercept = Dataset(self.spark, self.folder).read().first()
         terms = (F.col("features")[at] * weight for at, weight in enumerate(weights))
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
@@ -137,7 +137,7 @@ class NameMatcher:
 
 
 def score_open_pairs(pairs: DataFrame, matcher: NameMatcher) -> tuple[DataFrame, float | None]:
-    """Fit on the judged pairs that are not held out; score all others and give held-out accuracy."""
+    """Fit on the judged pairs that are not held out; score the rest and give held-out accuracy."""
     is_example = ~F.col("holdout") & F.col("same_agency").isNotNull()
     matcher.fit(pairs.where(is_example))
     scored = materialize(matcher.score(pairs.where(~is_example)).drop("nome_a", "nome_b"))

@@ -13,6 +13,8 @@ from erario.sources.workspace import materialize_and_measure
 N_GROUPS = 4
 FEATURES = ("log_size", "liquidation_rate", "payment_rate")
 MAX_ITERATIONS = 100
+# One start of k-means often settles on clearly looser groups, so the best of several is kept.
+STARTS = 4
 # A spread this small is floating-point noise: the feature is constant.
 LEAST_SPREAD = 1e-12
 
@@ -42,9 +44,7 @@ def assign_peer_groups(profiles: DataFrame, model_dir: str, seed: int = 0) -> Da
     if not n_agencies:
         return profiles.withColumn("cluster_no", F.lit(0))
 
-    moments = (
-        F.struct(F.lit(name), F.avg(name), F.stddev_pop(name)) for name in FEATURES
-    )
+    moments = (F.struct(F.lit(name), F.avg(name), F.stddev_pop(name)) for name in FEATURES)
     scaling = profiles.agg(F.array(*moments).alias("moments")).select(
         F.inline("moments").alias("feature", "mean", "spread")
     )
@@ -53,8 +53,10 @@ def assign_peer_groups(profiles: DataFrame, model_dir: str, seed: int = 0) -> Da
         for name, mean, spread in Dataset(spark, f"{model_dir}/scaling").replace(scaling).collect()
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    k_means = KMeans(k=N_GROUPS, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="cluster_no")
-    grouped = k_means.fit(points).transform(points).select(*profiles.columns, "cluster_no")
+    k_means = KMeans(k=N_GROUPS, maxIter=MAX_ITERATIONS, predictionCol="cluster_no")
+    fits = k_means.fit(points, [{k_means.seed: seed + start} for start in range(STARTS)])
+    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+    grouped = tightest.transform(points).select(*profiles.columns, "cluster_no")
 
     means = (F.avg(name).alias(name) for name in FEATURES)
     clusters = grouped.groupBy("cluster_no").agg(F.count("*").alias("n_agencies"), *means)

@@ -50,5 +50,5 @@ def name_match_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def payment_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All records, ranked by how unusual their amounts are for their agency, its peers and the year."""
+    """All records, ranked by how unusual their amounts are for their agency, peers and year."""
     return anomalies.ranked(anomalies.anomaly_scores(tables.read(spark, sf_dir, tables.SILVER)))

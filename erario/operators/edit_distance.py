@@ -54,7 +54,7 @@ def _candidates(
 
 
 def _letter_parities() -> Column:
-    """One bit per letter, set if the text has it an odd number of times. An edit flips two at most."""
+    """A bit per letter, set if it occurs an odd number of times. One edit flips at most two."""
 
     def flip(bits: Column, letter: Column) -> Column:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter) % 64)

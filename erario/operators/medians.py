@@ -20,7 +20,7 @@ def medians(rows: DataFrame, key: str, value: Column) -> DataFrame:
 
 
 def _with_sorted_median(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    """Add the key's ``n_values`` and median by sorting, which can spill where ``median()`` cannot."""
+    """Add the key's ``n_values`` and median by a sort, which can spill; ``median()`` cannot."""
     in_order = Window.partitionBy(key).orderBy(value)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = rows.withColumns(

@@ -21,6 +21,5 @@ def latest_batch_names(bronze: DataFrame) -> dict[int, str]:
 def with_neighbours(batches: DataFrame) -> DataFrame:
     """Add the ``previous_file`` and ``next_file`` of the same year to ``yearly_batches``."""
     year = Window.partitionBy("batch_year").orderBy("file_name")
-    return batches.withColumns(
-        {"previous_file": F.lag("file_name").over(year), "next_file": F.lead("file_name").over(year)}
-    )
+    before, after = F.lag("file_name").over(year), F.lead("file_name").over(year)
+    return batches.withColumns({"previous_file": before, "next_file": after})

@@ -54,7 +54,7 @@ class MergedFact:
     def merge(
         self, bronze: DataFrame, lookup: DataFrame, batches_per_commit: int = BATCHES_PER_COMMIT
     ) -> list[str]:
-        """Merge the batches that are newer than their year's last merged one; return their names."""
+        """Merge the batches newer than their year's last merged one; return their names."""
         merged = []
         if interrupted := self._interrupted():
             merged += self._commit(bronze, lookup, interrupted)
@@ -65,7 +65,7 @@ class MergedFact:
         return merged
 
     def _interrupted(self) -> list[str]:
-        entries = self._ledger.history().where(F.col(COMMIT) == self.table.next_commit())
+        entries = self._ledger.history(since=self.table.next_commit())
         return sorted(entry.file_name for entry in entries.collect())
 
     def _pending(self, bronze: DataFrame, limit: int) -> list[str]:
@@ -103,7 +103,7 @@ def _steps(spark: SparkSession, names: list[str]) -> DataFrame:
 def _key_histories(
     stored: DataFrame, bronze: DataFrame, lookup: DataFrame, names: list[str], steps: DataFrame
 ) -> DataFrame:
-    """One row per key and state that has it, saying what the step did and what the next one does."""
+    """One row per key and state that has it, with what the step did and what the next does."""
     cleaned = cleaning.clean(bronze.where(F.col("file_name").isin(names)), by=["file_name"])
     paid = cleaned.where(F.col("pago") > 0)
     facts = models.paid_by(paid, lookup, ["orgao_superior", "ano", "file_name"])

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from erario.plans import models
 from erario.sources import tables
-from erario.sources.datasets import Dataset
 from erario.sources.warehouse import LOOKUP_TABLE, SILVER_TABLE, Warehouse
 
 
@@ -29,7 +28,6 @@ def yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """A fresh warehouse whose silver table and lookup are those of the folder, read in place."""
     fresh = Warehouse.fresh(spark)
-    for name, table in ((SILVER_TABLE, tables.SILVER), (LOOKUP_TABLE, tables.LOOKUP)):
-        source = Dataset(spark, tables.path(tables_dir, table), tables.LAYOUTS[table])
-        fresh.add_source(name, source)
+    fresh.add_source(SILVER_TABLE, tables.dataset(spark, tables_dir, tables.SILVER))
+    fresh.add_source(LOOKUP_TABLE, tables.dataset(spark, tables_dir, tables.LOOKUP))
     return fresh

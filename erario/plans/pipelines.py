@@ -1,10 +1,10 @@
 """The two chained jobs: the daily run up to the warehouse, and the route from bronze to gold."""
 
 import logging
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, is_dataclass
 from datetime import UTC, datetime
+from time import sleep
 
 from pyspark.sql import SparkSession
 
@@ -49,11 +49,12 @@ def run_in_order(
     """
     done = {task for task, outcome in journal.entries() if outcome == SUCCEEDED}
     pending = [name for name in tasks if name not in done]
+    log.info("tasks to run: %s", ", ".join(pending) or "none, the journal shows all as done")
     for position, name in enumerate(pending):
         error = _attempt(name, tasks[name], journal)
         if error is not None:
             log.warning("task %s failed (%s); trying again in %s s", name, error, retry_delay)
-            time.sleep(retry_delay)
+            sleep(retry_delay)
             error = _attempt(name, tasks[name], journal)
         if error is not None:
             for later in pending[position + 1 :]:

@@ -21,7 +21,8 @@ def cleaning_steps(raw: str = "bronze_gastos") -> str:
     """Defines ``batches``, ``typed`` and ``cleaned`` over a table of raw rows."""
     return rf"""
 batches AS (
-    SELECT *, lag(file_name) OVER of_year AS previous_file, lead(file_name) OVER of_year AS next_file
+    SELECT *, lag(file_name) OVER of_year AS previous_file,
+        lead(file_name) OVER of_year AS next_file
     FROM (
         SELECT DISTINCT file_name,
             TRY_CAST(regexp_extract(file_name, '^gastos_(\d{{4}})_', 1) AS INT) AS batch_year
@@ -181,7 +182,8 @@ states AS (
     FROM payments WHERE ano = batch_year GROUP BY ALL),
 changes AS (
     SELECT * FROM states
-    EXCEPT SELECT states.* REPLACE (next_file AS file_name) FROM states JOIN batches USING (file_name))
+    EXCEPT SELECT states.* REPLACE (next_file AS file_name)
+    FROM states JOIN batches USING (file_name))
 SELECT orgao, orgao_superior, ano, total::DOUBLE AS total_gastos, n AS qtd_pagamentos,
     (SELECT max(file_name) FROM changes
      WHERE changes.orgao = states.orgao AND changes.ano = states.ano

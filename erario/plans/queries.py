@@ -144,7 +144,7 @@ def silver_year_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fact_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge every batch into a stored fact, and return it with the batch that last changed a row."""
+    """Merge every batch into a stored fact, and return it with each row's last change."""
     merged = MergedFact(spark, fresh_folder(spark, "merged-fact"))
     bronze = tables.read(spark, sf_dir, tables.BRONZE)
     merged.merge(bronze, tables.read(spark, sf_dir, tables.LOOKUP))

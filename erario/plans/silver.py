@@ -11,7 +11,7 @@ from erario.functions.batch_names import batch_year
 from erario.plans import cleaning
 from erario.plans.batch_order import latest_batch_names
 from erario.sources import csv_batches
-from erario.sources.datasets import Dataset, PartitionedDataset
+from erario.sources.datasets import Dataset
 from erario.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -29,9 +29,9 @@ class CleanReport:
     kept_without_year: int
 
 
-def silver_dataset(spark: SparkSession, silver_dir: str) -> PartitionedDataset:
+def silver_dataset(spark: SparkSession, silver_dir: str) -> Dataset:
     """The silver dataset in a folder."""
-    return PartitionedDataset(spark, silver_dir, schemas.SILVER, column="ano")
+    return Dataset(spark, silver_dir, schemas.SILVER, partition_by=["ano"])
 
 
 def clean_latest_batch(

@@ -25,7 +25,7 @@ def agency_sketches(fact: DataFrame) -> DataFrame:
 
 
 def agency_counts(sketches: DataFrame) -> DataFrame:
-    """Estimated numbers of agencies overall, per year and per parent, for any choice of sketches."""
+    """Estimated numbers of agencies overall, per year and per parent, from any set of sketches."""
     counts = sketches.rollup(*CELL).agg(
         rollup_depth(len(CELL)),
         F.sum("qtd_pagamentos").alias("qtd_pagamentos"),

@@ -12,7 +12,8 @@ changes AS (
 
 RANKING_STEPS = f"""{MODEL_STEPS},
 ranking AS (
-    SELECT ano, (row_number() OVER (PARTITION BY ano ORDER BY total_gastos DESC, orgao))::INT AS rnk,
+    SELECT ano,
+        (row_number() OVER (PARTITION BY ano ORDER BY total_gastos DESC, orgao))::INT AS rnk,
         orgao, total_gastos
     FROM yearly)"""
 

@@ -5,7 +5,7 @@ part files, so that no single task has to write a whole download.
 """
 
 import logging
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,23 +57,26 @@ def write_batches(bronze: DataFrame, folder: str) -> list[str]:
     batch that exists is left as it is.
     """
     spark = bronze.sparkSession
-    draft = f"{files.session_folder(spark, folder, '_draft')}/batches"
     fields = [F.col(field.lower()).alias(field) for field in schemas.RECORD_FIELDS]
-    writer = bronze.select("file_name", *fields).write.options(**VERBATIM)
-    writer.partitionBy("file_name").csv(draft)
+    writer = bronze.select("file_name", *fields).write.options(**VERBATIM).partitionBy("file_name")
+    with files.scratch_folder(spark, folder, files.DRAFT) as draft:
+        writer.csv(f"{draft}/batches")
+        return _move_into_place(spark, f"{draft}/batches", folder)
 
+
+def _move_into_place(spark: SparkSession, partitioned: str, folder: str) -> list[str]:
     present = set(files.list_names(spark, folder))
-    written = []
-    for partition in files.list_names(spark, draft):
+    moved = []
+    for partition in files.list_names(spark, partitioned):
         column, _, entry = partition.partition("=")
         if column != "file_name":
             continue
         if entry in present:
             log.warning("batch %s exists and is kept as it is", entry)
         else:
-            files.move(spark, f"{draft}/{partition}", f"{folder}/{entry}")
-            written.append(unquote(entry))
-    return written
+            files.move(spark, f"{partitioned}/{partition}", f"{folder}/{entry}")
+            moved.append(unquote(entry))
+    return moved
 
 
 def read_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -106,6 +109,22 @@ def read_written_batches(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(paths).select(name, *layout.names).toDF(*schemas.BRONZE.names)
 
 
+def add_to_table(spark: SparkSession, folder: str, table_dir: str) -> list[str]:
+    """Copy each batch that a Parquet table of bronze rows lacks into it, and return their names.
+
+    A batch appears there whole, as a subfolder, so streams can follow the table.
+    """
+    present, added = set(files.list_names(spark, table_dir)), []
+    for name, path in list_batches(spark, folder).items():
+        entry = quote(name)
+        if entry not in present:
+            rows = read_batch(spark, path).select(F.lit(name).alias("file_name"), "*")
+            files.publish(spark, f"{table_dir}/{entry}", rows.write.parquet)
+            log.info("added %s to %s", name, table_dir)
+            added.append(name)
+    return added
+
+
 def write_seed(lookup: DataFrame, path: str) -> None:
     """Export the name lookup as a CSV seed, to a path that must not exist yet."""
     lookup.select(*schemas.LOOKUP.names).write.options(**VERBATIM).csv(path)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,92 +33,81 @@ def no_rows(spark: SparkSession, layout: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A dataset that is replaced as a whole; its newest ``version=<n>`` subfolder counts.
+    """Rows that are replaced as a whole, or a few partitions at a time.
 
-    A plain Parquet file or folder without versions can be read as a dataset too.
+    The newest ``version=<n>`` subfolder counts. Partitions replaced since then are published as
+    ``patch-<n>=<m>``, and each is read from the last write that has it. A plain Parquet file or
+    folder without versions can be read as a dataset too.
     """
 
     spark: SparkSession
     folder: str
     layout: StructType | None = None
+    partition_by: Sequence[str] = ()
 
-    def versions(self) -> list[int]:
-        """The stored versions, oldest first. All but the last may be expired at will."""
-        return _numbers(self.spark, self.folder, "version")
+    def version(self) -> int:
+        """The number of the current version, or 0. Older ones and their patches may be expired."""
+        return max(_numbers(self.spark, self.folder, "version"), default=0)
 
     def current_path(self) -> str:
-        """The folder that holds the current rows."""
-        versions = self.versions()
-        return f"{self.folder}/version={versions[-1]}" if versions else self.folder
+        """The folder of the current version."""
+        return self._writes()[0]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(self.spark.read, self.current_path())
+        writes = self._writes()
+        scans = self._patched_scans(writes) if len(writes) > 1 else []
+        if scans:
+            return reduce(DataFrame.unionByName, scans)
+        return self._scan(writes[:1], **files.listing_options(self.spark, writes[0]))
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the current version once all are written, and return them as stored."""
-        path = f"{self.folder}/version={max(self.versions(), default=0) + 1}"
-        files.publish_once(self.spark, path, rows.write.partitionBy(*partition_by).parquet)
+        path = self._publish(f"version={self.version() + 1}", rows)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    def _scan(self, reader: DataFrameReader, *paths: str) -> DataFrame:
-        if self.layout is None:
-            return reader.parquet(*paths)
-        return reader.schema(self.layout).parquet(*paths).select(*self.layout.names)
-
-
-@dataclass(frozen=True, kw_only=True)
-class PartitionedDataset(Dataset):
-    """A dataset stored by one column, whose partitions can also be replaced a few at a time.
-
-    Replacements for ``version=<n>`` are published as ``patch-<n>=<m>``, and each partition is read
-    from the last write that has it. Overwriting in place would instead lose a partition for as
-    long as a stopped job is not run again.
-    """
-
-    column: str
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        writes = [self.current_path(), *(self._patch_path(n) for n in self._patches())]
-        holder = {name: write for write in writes for name in self._partitions(write)}
-        if len(writes) == 1 or not holder:
-            return super().read()
-        scans = (
-            self._scan(
-                self.spark.read.option("basePath", write),
-                *(f"{write}/{name}" for name in holder if holder[name] == write),
-            )
-            for write in dict.fromkeys(holder.values())
-        )
-        return reduce(DataFrame.unionByName, scans)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make the rows the current version, stored by ``column`` and then by ``partition_by``."""
-        return super().replace(rows, [self.column, *partition_by])
-
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace, all at once, the partitions that the rows fall in. The others are not touched."""
-        if self.versions():
-            path = self._patch_path(max(self._patches(), default=0) + 1)
-            files.publish_once(self.spark, path, rows.write.partitionBy(self.column).parquet)
+        """Replace the outermost partitions that the rows fall in, all at once; keep the others.
+
+        An overwrite in place could instead lose a partition until a stopped job is run again.
+        """
+        if version := self.version():
+            label = f"patch-{version}"
+            last = max(_numbers(self.spark, self.folder, label), default=0)
+            self._publish(f"{label}={last + 1}", rows)
         elif files.holds_data(self.spark, self.folder):
             raise ValueError(f"{self.folder} is plain Parquet; copy it into a dataset first")
         else:
             self.replace(rows)
 
-    def _patch_label(self) -> str:
-        return f"patch-{max(self.versions(), default=0)}"
-
-    def _patches(self) -> list[int]:
-        return _numbers(self.spark, self.folder, self._patch_label())
-
-    def _patch_path(self, number: int) -> str:
-        return f"{self.folder}/{self._patch_label()}={number}"
-
-    def _partitions(self, path: str) -> list[str]:
-        names = files.list_names(self.spark, path)
-        return [name for name in names if name.startswith(f"{self.column}=")]
+    def _publish(self, name: str, rows: DataFrame) -> str:
+        path = f"{self.folder}/{name}"
+        files.publish(self.spark, path, rows.write.partitionBy(*self.partition_by).parquet)
+        return path
+
+    def _writes(self) -> list[str]:
+        """The folders of the current version and of its patches, oldest first."""
+        version = self.version()
+        if not version:
+            return [self.folder]
+        label = f"patch-{version}"
+        patches = [f"{label}={number}" for number in _numbers(self.spark, self.folder, label)]
+        return [f"{self.folder}/{name}" for name in [f"version={version}", *patches]]
+
+    def _patched_scans(self, writes: list[str]) -> list[DataFrame]:
+        scans, replaced = [], set()
+        for write in reversed(writes):
+            partitions = {name for name in files.list_names(self.spark, write) if "=" in name}
+            if in_force := sorted(partitions - replaced):
+                scans.append(self._scan([f"{write}/{name}" for name in in_force], basePath=write))
+            replaced |= partitions
+        return scans
+
+    def _scan(self, paths: list[str], **options) -> DataFrame:
+        reader = self.spark.read.options(**options)
+        if self.layout is None:
+            return reader.parquet(*paths)
+        return reader.schema(self.layout).parquet(*paths).select(*self.layout.names)
 
 
 @dataclass(frozen=True)
@@ -139,12 +128,13 @@ class AppendLog:
         files.publish_once(self.spark, path, rows.select(*self.layout.names).write.parquet)
         return self.spark.read.schema(self.layout).parquet(path)
 
-    def history(self) -> DataFrame:
-        """All rows, with the partition column ``commit_no``."""
+    def history(self, since: int = 0) -> DataFrame:
+        """The rows from a commit on, with their ``commit_no``. Earlier files are not listed."""
         layout = schemas.extend(self.layout, **{COMMIT: schemas.LONG})
-        if not self.commits():
+        paths = [f"{self.folder}/{COMMIT}={commit}" for commit in self.commits() if commit >= since]
+        if not paths:
             return no_rows(self.spark, layout)
-        return self.spark.read.schema(layout).parquet(self.folder)
+        return self.spark.read.schema(layout).option("basePath", self.folder).parquet(*paths)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -178,7 +168,7 @@ class KeyedTable:
         """The current rows."""
         commits = self._log.commits()
         snapshot = max((n for n in commits if n % self.snapshot_every == 0), default=0)
-        rows = self._log.history().where(F.col(COMMIT) >= snapshot)
+        rows = self._log.history(since=snapshot)
         if commits and commits[-1] > snapshot:
             rows = self._newest(rows)
         return rows.where(~F.col(DELETED)).select(*self.layout.names)

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+# Spark's readers skip names that start with an underscore.
+DRAFT = "_draft"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,10 +33,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+def listing_options(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Reader options that look into a folder's subfolders, unless they are partitions."""
+    file_system, partitions = _locate(spark, f"{path}/*=*")
+    return {"recursiveFileLookup": not file_system.globStatus(partitions)}
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -62,11 +65,6 @@ def without_globs(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def draft_in(folder: str) -> str:
-    """A fresh path inside the folder that readers skip, because it starts with an underscore."""
-    return posixpath.join(folder, f"_draft-{uuid.uuid4().hex}")
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must still be free."""
     file_system, origin = _locate(spark, source)
@@ -77,17 +75,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def publish_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Let ``write`` fill a draft and rename that to ``path``, unless ``path`` is already there.
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a draft and rename that to ``path``: readers see all of it or nothing."""
+    with scratch_folder(spark, posixpath.dirname(path), DRAFT) as folder:
+        draft = f"{folder}/output"
+        write(draft)
+        move(spark, draft, path)
+
 
-    Readers see all of the output or none of it, and repeating the call after a crash is harmless.
-    """
+def publish_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """``publish``, unless ``path`` is already there, so that a repeat after a crash is harmless."""
     if exists(spark, path):
         log.info("%s is already published", path)
-        return
-    draft = draft_in(posixpath.dirname(path))
-    write(draft)
-    move(spark, draft, path)
+    else:
+        publish(spark, path, write)
 
 
 def publish_json(spark: SparkSession, path: str, record: dict) -> None:
@@ -101,7 +102,7 @@ def publish_json(spark: SparkSession, path: str, record: dict) -> None:
         finally:
             stream.close()
 
-    publish_once(spark, path, write)
+    publish(spark, path, write)
 
 
 def _new_folder(spark: SparkSession, parent: str, prefix: str) -> str:

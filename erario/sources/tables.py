@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario import schemas
 from erario.sources import files
+from erario.sources.datasets import Dataset
 
 REGISTRY_PAGES = "registry_pages"
 EXPENSE_PAGES = "expense_pages"
@@ -33,16 +34,14 @@ def path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
 
-def _options(spark: SparkSession, location: str) -> dict[str, bool]:
-    """Look into subfolders, such as those of download runs, unless they are partitions."""
-    return {"recursiveFileLookup": not files.matches(spark, f"{location}/*=*")}
+def dataset(spark: SparkSession, folder: str, name: str) -> Dataset:
+    """A table's files, with its declared schema."""
+    return Dataset(spark, path(folder, name), LAYOUTS[name])
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    layout, source = LAYOUTS[name], path(folder, name)
-    reader = spark.read.schema(layout).options(**_options(spark, source))
-    return reader.parquet(source).select(*layout.names)
+    """A table's current rows."""
+    return dataset(spark, folder, name).read()
 
 
 def stream(
@@ -50,7 +49,7 @@ def stream(
 ) -> DataFrame:
     """A table with its declared schema, as a stream of the files that land in it."""
     layout, source = LAYOUTS[name], path(folder, name)
-    reader = spark.readStream.schema(layout).options(**_options(spark, source))
+    reader = spark.readStream.schema(layout).options(**files.listing_options(spark, source))
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if files.exists(spark, source) and not files.is_folder(spark, source):

@@ -112,7 +112,7 @@ class Warehouse:
     def replace_rows(self, name: str, rows: DataFrame, layout: StructType) -> DataFrame:
         """Replace a table's rows but keep its layout; an absent table gets the given one."""
         dataset = self._stored(name)
-        if dataset.versions():
+        if dataset.version():
             layout = dataset.read().schema
         return self._publish(name, rows.to(layout), keep_layout=True)
 
@@ -122,7 +122,7 @@ class Warehouse:
             f"{schema}.{table}"
             for schema in SCHEMAS
             for table in files.list_names(self.spark, f"{self.folder}/{schema}")
-            if self._stored(f"{schema}.{table}").versions()
+            if self._stored(f"{schema}.{table}").version()
         ]
         for name in names:
             self._register(name, self.read(name).schema)

@@ -13,7 +13,7 @@ from erario.functions.money import money_sum
 from erario.operators.skew import join_nulls_equal
 from erario.plans import cleaning
 from erario.plans.batch_order import latest_batch_names, yearly_batches
-from erario.sources.datasets import COMMIT, DELETED
+from erario.sources.datasets import DELETED
 from erario.streaming.job import StreamingJob, with_stored_rows
 
 
@@ -49,6 +49,7 @@ class SilverAppend(StreamingJob):
 class LatestSnapshot(StreamingJob):
     """Keep agency totals of each year's newest batch, whose pieces may arrive in any order."""
 
+    PAYMENTS = schemas.extend(schemas.SILVER, file_name=schemas.TEXT)
     TOTALS = schemas.layout(
         batch_year=schemas.INT,
         orgao=schemas.TEXT,
@@ -60,7 +61,7 @@ class LatestSnapshot(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.batches = self._log("batches", schemas.layout(file_name=schemas.TEXT))
-        self.payments = self._log("payments", schemas.extend(schemas.SILVER, file_name=schemas.TEXT))
+        self.payments = self._log("payments", self.PAYMENTS)
         self.totals = self._table("totals", self.TOTALS, ["file_name", "orgao"])
 
     def transform(self, source: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ class StreamingJob(ABC):
         """The job's main table as it stands."""
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job: once per interval like "5 minutes", or until it has caught up."""
+        """Start or resume the job: at an interval like "5 minutes", or until it has caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.transform(source)

@@ -13,7 +13,7 @@ from tests.support import arrow_table, write_tables
 
 REPOSITORY = Path(__file__).resolve().parents[1]
 
-# Small rows take the routes of large ones: nothing is broadcast, keys are soon hot, slices stay apart.
+# Few rows take the routes of many: nothing is broadcast, keys are soon hot and slices stay apart.
 AS_IF_LARGE = {
     "spark.erario.broadcastBytes": "0",
     "spark.erario.hotKeyRows": "5",
@@ -25,11 +25,10 @@ AS_IF_LARGE = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("session")
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
         .config("spark.executorEnv.PYTHONPATH", str(REPOSITORY))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")

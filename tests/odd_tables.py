@@ -17,7 +17,8 @@ LONG_NAME = "Núcleo " + "de Marés e Faróis " * 55 + "Final"
 AGENCIES = [
     *[HOT_AGENCY] * 8,
     *["fundo de águas", "  Fundo de Águas ", "Fundo  de\tÁguas", "Fundo de Aguas"],
-    *["Fundo de Águas", "Fundo de Águas", "Fundo de Éguas", 'Casa "Azul", Anexo\\'],
+    *["Fundo de\N{NO-BREAK SPACE}Águas", "Fundo de A\N{COMBINING ACUTE ACCENT}guas"],
+    *["Fundo de Éguas", 'Casa "Azul", Anexo\\'],
     *["Escola", "Escola Nova", "Instituto 🌊", "Zeladoria", LONG_NAME, "   ", "", None],
 ]
 PARENTS = ["Ministério das Dunas"] * 3 + [" ministério das dunas", "Chancelaria", " ", "", None]
@@ -123,8 +124,8 @@ def _csv_lines(chance: random.Random) -> list[tuple]:
     fields = list(schemas.RECORD_FIELDS)
     headers = {
         "plain.csv": line(fields),
-        "marked+sign 100%.csv": "﻿" + line(fields),
-        "reversed.csv": "﻿" + line(name.upper() for name in reversed(fields)),
+        "marked+sign 100%.csv": "\N{BYTE ORDER MARK}" + line(fields),
+        "reversed.csv": "\N{BYTE ORDER MARK}" + line(name.upper() for name in reversed(fields)),
         "drifting.csv": line(["nota, livre", *fields[:-1]]),
         "headless.csv": None,
     }

@@ -114,5 +114,6 @@ def edit_distance(left: str, right: str) -> int:
     for at, letter in enumerate(left, 1):
         previous, row = row, [at]
         for place, other in enumerate(right):
-            row.append(min(row[-1] + 1, previous[place + 1] + 1, previous[place] + (letter != other)))
+            replacing = previous[place] + (letter != other)
+            row.append(min(row[-1] + 1, previous[place + 1] + 1, replacing))
     return row[-1]
