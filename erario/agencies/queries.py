@@ -8,10 +8,10 @@ from erario.sources.datasets import Dataset
 from erario.sources.workspace import fresh_folder
 
 
-def agency_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+def agency_history(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Store and return the periods in which each agency code had a given name and parent."""
     versions = history.versions(tables.read(spark, sf_dir, tables.SILVER))
-    return Dataset(spark, fresh_folder(spark, "agency-history")).replace(versions)
+    return Dataset(spark, store or fresh_folder(spark, "agency-history")).replace(versions)
 
 
 def fill_missing_parent(spark: SparkSession, sf_dir: str) -> DataFrame:

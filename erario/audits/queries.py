@@ -41,10 +41,10 @@ def clean_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return raw_files.cleaning_counts(tables.read(spark, sf_dir, tables.BRONZE))
 
 
-def bronze_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bronze_quarantine(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Store and return the raw rows that cleaning drops, each with the column and the reason."""
     rejected = cleaning.rejected_rows(tables.read(spark, sf_dir, tables.BRONZE).where(is_batch()))
-    return Dataset(spark, fresh_folder(spark, "quarantine")).replace(rejected)
+    return Dataset(spark, store or fresh_folder(spark, "quarantine")).replace(rejected)
 
 
 def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:

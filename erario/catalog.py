@@ -1,4 +1,8 @@
-"""The named queries: every public function of a package's ``queries`` module."""
+"""The named queries: every public function of a package's ``queries`` module.
+
+A query takes a session and a folder of input tables. One that keeps a table or a model also takes
+``store``, the folder in which each run replaces it; without that, it uses a fresh shared folder.
+"""
 
 import inspect
 from collections.abc import Callable
@@ -12,7 +16,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def queries() -> dict[str, Query]:
-    """Each query by name. A query takes a session and a folder of input tables."""
+    """Each query by name."""
     modules = [import_module(f"erario.{package}.queries") for package in PACKAGES]
     return {
         name: member

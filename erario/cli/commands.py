@@ -212,12 +212,23 @@ def sql(
     _emit(spark.sql(statement), output, rows)
 
 
-def query(spark: SparkSession, name: str, tables_dir: str, output: str | None, rows: int) -> None:
+def query(
+    spark: SparkSession,
+    name: str,
+    tables_dir: str,
+    store: str | None,
+    output: str | None,
+    rows: int,
+) -> None:
     """Run a named query on a folder of input tables."""
-    queries = catalog.queries()
-    if name not in queries:
+    run = catalog.queries().get(name)
+    if run is None:
         raise ValueError(f"there is no query named {name}; `erario queries` lists them")
-    _emit(queries[name](spark, tables_dir), output, rows)
+    if store is not None:
+        if "store" not in inspect.signature(run).parameters:
+            raise ValueError(f"{name} does not take --store; --output writes its rows")
+        run = partial(run, store=store)
+    _emit(run(spark, tables_dir), output, rows)
 
 
 def list_queries() -> None:

@@ -40,6 +40,7 @@ OPTIONS = {
     "tables_dir": _path("--tables", "folder that holds each input table as <name>.parquet"),
     "set_aside_dir": _path("--set-aside", "folder for rows whose year is not their batch's"),
     "state_dir": _path("--state", "folder in which the job keeps its tables and its progress"),
+    "store": Option("--store", "folder for the table or model that it keeps", metavar="PATH"),
     "output": Option("--output", "write all rows to this new Parquet folder", metavar="PATH"),
     "rows": Option("--rows", "rows to print (default: %(default)s)", type=int, default=50),
     "year": Option("--year", "the year to work on (default: the latest)", type=int),

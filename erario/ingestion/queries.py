@@ -32,11 +32,11 @@ def registry_valid_orgs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return registry.valid_codes()
 
 
-def page_chain_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def page_chain_audit(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Where and why each agency's download stopped; the incomplete ones are stored for audit."""
     stops = materialize(progress.chain_stops(_expense_chains(spark, sf_dir)))
     incomplete = stops.where(F.col("stop_reason") != page_bodies.COMPLETE)
-    Dataset(spark, fresh_folder(spark, "incomplete-downloads")).replace(incomplete)
+    Dataset(spark, store or fresh_folder(spark, "incomplete-downloads")).replace(incomplete)
     return stops
 
 
@@ -56,16 +56,19 @@ def download_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return progress.coverage(_expense_chains(spark, sf_dir), valid_codes)
 
 
-def ingest_union_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_union_schema(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Store the records with every field they came with, and return how often each field came."""
     expense_pages = tables.read(spark, sf_dir, tables.EXPENSE_PAGES)
-    return open_fields.unite_records(expense_pages, fresh_folder(spark, "united-records"))
+    return open_fields.unite_records(expense_pages, store or fresh_folder(spark, "united-records"))
 
 
-def bronze_csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Restore the archived CSV files and read them, each by its own header, into one table."""
+def bronze_csv_scan(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
+    """Restore the archived CSV files and read them, each by its own header, into one table.
+
+    The list of files whose header lacks or adds columns is stored.
+    """
     folder = fresh_folder(spark, "archive")
     csv_archive.restore_files(tables.read(spark, sf_dir, tables.CSV_LINES), f"{folder}/files")
     scan = csv_archive.scan_files(spark, f"{folder}/files")
-    Dataset(spark, f"{folder}/header_drift").replace(scan.header_drift)
+    Dataset(spark, store or f"{folder}/header_drift").replace(scan.header_drift)
     return scan.rows

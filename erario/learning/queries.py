@@ -1,4 +1,4 @@
-"""The models, fitted on a folder of input tables and stored in the shared folder."""
+"""The models, fitted on a folder of input tables and kept in ``store`` or the shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +20,9 @@ def like_for_like_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return yearly_fits.like_for_like_index(tables.read(spark, sf_dir, tables.SILVER))
 
 
-def paid_amount_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def paid_amount_model(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """What each agency will pay of its newest year's commitments, learned from earlier years."""
-    model = forecasts.PaymentRateModel(spark, fresh_folder(spark, "payment-rates"))
+    model = forecasts.PaymentRateModel(spark, store or fresh_folder(spark, "payment-rates"))
     predictions, _ = forecasts.predict_newest_year(tables.read(spark, sf_dir, tables.SILVER), model)
     return predictions
 
@@ -35,15 +35,19 @@ def monthly_spend_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return months
 
 
-def agency_profile_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+def agency_profile_clusters(
+    spark: SparkSession, sf_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Agencies in four peer groups, by size of commitments and by how much of them is executed."""
     profiles = peer_groups.agency_profiles(tables.read(spark, sf_dir, tables.SILVER))
-    return peer_groups.assign_peer_groups(profiles, fresh_folder(spark, "peer-groups"))
+    return peer_groups.assign_peer_groups(profiles, store or fresh_folder(spark, "peer-groups"))
 
 
-def name_match_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+def name_match_classifier(
+    spark: SparkSession, sf_dir: str, *, store: str | None = None
+) -> DataFrame:
     """The chance that two spellings name one agency, for each held-out or unjudged pair."""
-    matcher = name_matcher.NameMatcher(spark, fresh_folder(spark, "name-matcher"))
+    matcher = name_matcher.NameMatcher(spark, store or fresh_folder(spark, "name-matcher"))
     pairs = tables.read(spark, sf_dir, tables.NAME_PAIRS)
     scores, _ = name_matcher.score_open_pairs(pairs, matcher)
     return scores

@@ -25,9 +25,9 @@ def yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.select("ano", "orgao", "total_gastos")
 
 
-def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """A fresh warehouse whose silver table and lookup are those of the folder, read in place."""
-    fresh = Warehouse.fresh(spark)
-    fresh.add_source(SILVER_TABLE, tables.dataset(spark, tables_dir, tables.SILVER))
-    fresh.add_source(LOOKUP_TABLE, tables.dataset(spark, tables_dir, tables.LOOKUP))
-    return fresh
+def warehouse(spark: SparkSession, tables_dir: str, folder: str | None = None) -> Warehouse:
+    """A warehouse, by default a fresh one, that reads the tables' silver and lookup in place."""
+    opened = Warehouse.fresh(spark) if folder is None else Warehouse(spark, folder)
+    opened.add_source(SILVER_TABLE, tables.dataset(spark, tables_dir, tables.SILVER))
+    opened.add_source(LOOKUP_TABLE, tables.dataset(spark, tables_dir, tables.LOOKUP))
+    return opened

@@ -128,9 +128,9 @@ def declared_schema_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(loads.DATED_TABLE)
 
 
-def conformed_star(spark: SparkSession, sf_dir: str) -> DataFrame:
+def conformed_star(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Build a fact and a dimension that share one agency key, and return them joined."""
-    return conformed.build_star(inputs.warehouse(spark, sf_dir))
+    return conformed.build_star(inputs.warehouse(spark, sf_dir, store))
 
 
 def silver_year_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -104,10 +104,12 @@ def ministry_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return totals.drill_down(inputs.fact(spark, sf_dir))
 
 
-def approx_kpi_distincts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_kpi_distincts(
+    spark: SparkSession, sf_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Store a mergeable sketch of the agencies per year and parent, and estimate their numbers."""
     sketches = estimates.agency_sketches(inputs.fact(spark, sf_dir))
-    stored = Dataset(spark, fresh_folder(spark, "agency-sketches")).replace(sketches)
+    stored = Dataset(spark, store or fresh_folder(spark, "agency-sketches")).replace(sketches)
     return estimates.agency_counts(stored)
 
 

@@ -9,8 +9,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-DELIVERY_SALTS = 1024
 
 
 class StreamingJob(ABC):
@@ -106,9 +105,19 @@ def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """The first delivery of each key. A salted pass thins out a flood of copies of one record."""
-    salted = stream.withColumn("_salt", F.spark_partition_id() % DELIVERY_SALTS)
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+    """The first delivery of each value of a non-null, numeric key.
+
+    Streaming deduplication combines nothing before its shuffle, so a flood of copies of one record
+    would meet in one task. Copies are therefore first removed within each Arrow batch, which costs
+    neither a shuffle nor any state.
+    """
+
+    def without_copies(batches):
+        for batch in batches:
+            _, first_places = np.unique(batch.column(key), return_index=True)
+            yield batch.take(first_places)
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
 
 
 def with_stored_rows(table: KeyedTable, additions: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from erario.plans import queries as plans
 from erario.reports import plain_sql as reports_sql
 from erario.reports import queries as reports
 from erario.sources.csv_batches import NoBatchError
+from erario.sources.datasets import Dataset
 from erario.streaming import plain_sql as streaming_sql
 from erario.streaming import queries as streaming
 from tests.support import assert_matches_sql
@@ -123,7 +124,22 @@ def test_copes_with_empty_tables(spark, empty_tables, query):
         assert query(spark, empty_tables).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("query", "stored_rows"),
+    [
+        (audits.bronze_quarantine, "true"),
+        (agencies.agency_history, "true"),
+        (ingestion.page_chain_audit, "stop_reason <> 'complete'"),
+    ],
+)
+def test_a_rerun_adds_no_copies_to_the_stored_table(spark, odd, tmp_path, query, stored_rows):
+    for _ in range(2):
+        query(spark, odd, store=str(tmp_path))
+    expected = f"FROM ({STATED_IN_SQL[query]}) WHERE {stored_rows}"
+    assert_matches_sql(Dataset(spark, str(tmp_path)).read(), odd, expected)
+
+
 def test_every_query_takes_a_folder_and_says_what_it_is_for():
     for query in catalog.queries().values():
-        assert list(inspect.signature(query).parameters) == ["spark", "sf_dir"]
+        assert inspect.getfullargspec(query).args == ["spark", "sf_dir"]
         assert inspect.getdoc(query)
