@@ -1,5 +1,6 @@
 """The agency results stated directly in DuckDB SQL. The tests compare the queries with them."""
 
+from erario.functions.plain_sql import fold_name
 from erario.plans.plain_sql import PAID
 
 
@@ -77,3 +78,15 @@ walks(origin, visited, target, is_circular) AS (
 SELECT origin AS nome_variante, CASE WHEN NOT is_circular THEN target END AS nome_final,
     CASE WHEN NOT is_circular THEN len(visited)::INT END AS hops, is_circular
 FROM walks QUALIFY len(visited) = max(len(visited)) OVER (PARTITION BY origin)"""
+
+# DuckDB counts edits in bytes, so for the suggestions it states only the two sides to compare.
+
+UNMAPPED_NAMES_SQL = f"""
+SELECT DISTINCT orgao, {fold_name("orgao")} AS folded
+FROM silver_gastos ANTI JOIN de_para_orgaos ON orgao = nome_variante WHERE folded <> ''
+"""
+
+CANONICAL_NAMES_SQL = f"""
+SELECT DISTINCT nome_padrao, {fold_name("nome_padrao")} AS folded
+FROM de_para_orgaos WHERE folded <> ''
+"""

@@ -20,6 +20,13 @@ SELECT file_name, n_rows, is_batch, batch_year, saved_at,
         AS is_latest_of_year
 FROM dated"""
 
+EXACT_PROFILE_SQL = """
+SELECT file_name, column_name, count(*) AS n_rows, count(*) - count(raw_text) AS n_null,
+    max(length(raw_text)) AS max_length, count(DISTINCT raw_text) AS n_distinct
+FROM bronze_gastos UNPIVOT INCLUDE NULLS (raw_text FOR column_name IN (
+    ano, orgao, codigoorgao, orgaosuperior, codigoorgaosuperior, empenhado, liquidado, pago))
+GROUP BY ALL"""
+
 SPELLINGS_SQL = f"""
 SELECT name AS orgao, count(DISTINCT spelling) AS n_spellings, count(*) AS n_rows
 FROM (SELECT orgao AS spelling, {normalize_name("orgao")} AS name FROM bronze_gastos)

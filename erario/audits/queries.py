@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from erario import schemas
 from erario.audits import batch_changes, keys, payments, raw_files
 from erario.functions.batch_names import is_batch
 from erario.ingestion.registry import Registry
@@ -76,7 +77,7 @@ def lookup_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fact_dim_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The agency names of the fact that a join to the dimension would lose."""
-    fact = materialize(inputs.fact(spark, sf_dir))
+    fact = materialize(inputs.fact(spark, sf_dir).select(*schemas.FACT_KEY, "total_gastos"))
     return keys.orphans(fact, models.dimension(fact))
 
 

@@ -1,6 +1,9 @@
 """Peer groups of agencies that commit similar amounts and execute them at a similar pace."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +56,19 @@ def assign_peer_groups(profiles: DataFrame, model_dir: str, seed: int = 0) -> Da
         for name, mean, spread in Dataset(spark, f"{model_dir}/scaling").replace(scaling).collect()
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    k_means = KMeans(k=N_GROUPS, maxIter=MAX_ITERATIONS, predictionCol="cluster_no")
-    fits = k_means.fit(points, [{k_means.seed: seed + start} for start in range(STARTS)])
-    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
-    grouped = tightest.transform(points).select(*profiles.columns, "cluster_no")
+    grouped = _tightest_fit(points, seed).transform(points).select(*profiles.columns, "cluster_no")
 
     means = (F.avg(name).alias(name) for name in FEATURES)
     clusters = grouped.groupBy("cluster_no").agg(F.count("*").alias("n_agencies"), *means)
     Dataset(spark, f"{model_dir}/clusters").replace(clusters)
     return grouped
+
+
+def _tightest_fit(points: DataFrame, seed: int) -> KMeansModel:
+    @inheritable_thread_target(points.sparkSession)
+    def fit(start: int) -> KMeansModel:
+        k_means = KMeans(k=N_GROUPS, maxIter=MAX_ITERATIONS, predictionCol="cluster_no")
+        return k_means.setSeed(seed + start).fit(points)
+
+    with ThreadPoolExecutor(STARTS) as pool:
+        return min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)

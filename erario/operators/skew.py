@@ -12,7 +12,7 @@ from erario.sources.workspace import materialize_and_measure
 # Session settings, and their defaults.
 BROADCAST_BYTES = "spark.erario.broadcastBytes"
 HOT_KEY_ROWS = "spark.erario.hotKeyRows"
-DEFAULTS = {BROADCAST_BYTES: 64 << 20, HOT_KEY_ROWS: 100_000}
+DEFAULTS = {BROADCAST_BYTES: 64 << 20, HOT_KEY_ROWS: 10_000}
 
 ROW_OVERHEAD_BYTES = 64
 SAMPLED_ROWS_PER_HOT_KEY = 200

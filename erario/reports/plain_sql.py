@@ -150,3 +150,21 @@ SELECT *,
         PARTITION BY depth_no, CASE WHEN depth_no > 1 THEN ano END,
             CASE WHEN depth_no > 2 THEN orgao_superior END) AS share_of_above
 FROM levels"""
+
+# The exact values that the estimates must come close to.
+
+EXACT_AGENCY_COUNTS_SQL = f"""
+WITH {MODEL_STEPS}
+SELECT 2 - bit_count(grouping(ano, orgao_superior)) AS depth_no, ano, orgao_superior,
+    count(*) AS qtd_pagamentos, count(DISTINCT orgao) AS orgaos
+FROM payments GROUP BY ROLLUP (ano, orgao_superior)"""
+
+SORTED_PAYMENTS_SQL = """
+SELECT ano, orgao_superior, list(pago ORDER BY pago) AS payments
+FROM silver_gastos WHERE pago > 0 GROUP BY ALL"""
+
+ROWS_PER_AGENCY_SQL = """
+SELECT codigoorgaosuperior, codigoorgao, count(*) AS n_rows,
+    sum(count(*)) OVER (PARTITION BY codigoorgaosuperior) AS parent_rows
+FROM bronze_gastos WHERE codigoorgaosuperior IS NOT NULL AND codigoorgao IS NOT NULL
+GROUP BY 1, 2"""

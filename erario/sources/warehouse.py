@@ -33,6 +33,7 @@ CONNECTION_SETTINGS = {
 }
 JDBC_DEFAULTS = {"numPartitions": "16", "batchsize": "10000"}
 JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+LOAD_ATTEMPTS = 3
 
 
 class Database:
@@ -53,18 +54,23 @@ class Database:
         """Replace a table, or only its rows, creating what is missing.
 
         A task that is lost just after it commits runs again and inserts its rows twice, so the load
-        fails unless the table ends with exactly as many rows as were sent.
+        is repeated unless the table ends with exactly as many rows as were sent.
         """
         for schema in SCHEMAS:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.catalog}.{schema}")
-        target = f"{self.catalog}.{name}"
-        if keep_layout and self.spark.catalog.tableExists(target):
-            rows.writeTo(target).overwrite(F.lit(True))
+        sent = rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            self._write(f"{self.catalog}.{name}", rows, keep_layout)
+            arrived = self.read(name).count()
+            if arrived == sent:
+                return
+        raise RuntimeError(f"{name} holds {arrived} rows after a load of {sent}")
+
+    def _write(self, table: str, rows: DataFrame, keep_layout: bool) -> None:
+        if keep_layout and self.spark.catalog.tableExists(table):
+            rows.writeTo(table).overwrite(F.lit(True))
         else:
-            rows.writeTo(target).createOrReplace()
-        sent, arrived = rows.count(), self.read(name).count()
-        if sent != arrived:
-            raise RuntimeError(f"{name} holds {arrived} rows after a load of {sent}")
+            rows.writeTo(table).createOrReplace()
 
 
 class Warehouse:

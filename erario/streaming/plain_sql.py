@@ -1,6 +1,6 @@
 """What each stream must end up with, in DuckDB SQL. The tests compare the jobs with it."""
 
-from erario.functions.plain_sql import exact
+from erario.functions.plain_sql import day_first_date, exact, plain_number
 from erario.ingestion.plain_sql import EXPENSE_STEPS
 from erario.plans.plain_sql import ENTRY_STEPS, PAID, SILVER_COLUMNS, cleaning_steps, payment_steps
 
@@ -31,6 +31,14 @@ FROM expense_pages GROUP BY 1, 2"""
 
 FEED_FACT_SQL = f"WITH {ENTRY_STEPS}, {payment_steps('entries')} SELECT * FROM fact"
 
+UNUSABLE_RECORD_IDS_SQL = f"""
+SELECT DISTINCT record_id FROM gastos_datados
+WHERE orgao IS NULL OR {day_first_date("datareferencia")} IS NULL
+    OR {plain_number("pago")} IS NULL"""
+
+LATE_RECORD_IDS_SQL = f"""
+WITH {ENTRY_STEPS} SELECT record_id FROM entries WHERE published_at::DATE - data_referencia > 30"""
+
 WEEKLY_TOTALS_SQL = f"""
 WITH {ENTRY_STEPS}
 SELECT date_trunc('week', data_referencia)::DATE AS week_start, orgao_superior,

@@ -64,9 +64,10 @@ def expense_body(*agencies: str) -> str:
 
 
 def _order(row: Sequence) -> list[str]:
-    """Exact columns first, so that rounding in the others cannot change the order."""
+    """Exact columns first and last digits last, so that float noise rarely changes the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact + [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+    floats = [value + 0.0 for value in row if isinstance(value, float)]
+    return exact + [f"{value:.{digits}e}" for digits in (6, 16) for value in floats]
 
 
 def _is_close(left: object, right: object) -> bool:

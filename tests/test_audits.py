@@ -7,8 +7,8 @@ import pytest
 
 from erario import schemas
 from erario.agencies import queries as agencies
+from erario.agencies.plain_sql import CANONICAL_NAMES_SQL, UNMAPPED_NAMES_SQL
 from erario.audits import payments, raw_files
-from erario.functions.plain_sql import fold_name
 from tests.support import assert_rows, bronze_row, edit_distance, silver_row, sql_rows
 
 BATCH = "gastos_2024_1.csv"
@@ -64,11 +64,7 @@ def test_a_sample_point_on_a_boundary_selects_the_payment_that_reaches_it(frame)
 @pytest.mark.parametrize("tables_fixture", ["odd", "small_tables"])
 def test_suggestions_are_all_pairs_within_two_edits(spark, request, tables_fixture):
     folder = request.getfixturevalue(tables_fixture)
-    unmapped = f"""SELECT DISTINCT orgao, {fold_name("orgao")} AS folded
-        FROM silver_gastos ANTI JOIN de_para_orgaos ON orgao = nome_variante WHERE folded <> ''"""
-    canonical = f"""SELECT DISTINCT nome_padrao, {fold_name("nome_padrao")} AS folded
-        FROM de_para_orgaos WHERE folded <> ''"""
-    pairs = product(sql_rows(folder, unmapped), sql_rows(folder, canonical))
+    pairs = product(sql_rows(folder, UNMAPPED_NAMES_SQL), sql_rows(folder, CANONICAL_NAMES_SQL))
     distances = [(name, target, edit_distance(a, b)) for (name, a), (target, b) in pairs]
     expected = [row for row in distances if row[2] <= 2]
     assert {edits for _, _, edits in expected} >= {0, 1}

@@ -9,19 +9,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.learning import anomalies, forecasts, name_matcher, peer_groups, queries, yearly_fits
+from erario.learning import (
+    anomalies,
+    forecasts,
+    name_matcher,
+    peer_groups,
+    plain_sql,
+    queries,
+    yearly_fits,
+)
 from erario.plans import dated_feed
-from erario.plans.plain_sql import ENTRY_STEPS
 from erario.sources import tables
 from erario.sources.datasets import Dataset
 from tests.support import assert_rows, silver_row, sql_rows
 
 
+def is_usable(prediction: str):
+    return (F.col(prediction) > 0) & (F.col(prediction) < math.inf)
+
+
 class TestLikeForLikeIndex:
     def test_equals_a_dense_least_squares_fit(self, spark, odd):
-        cells = """SELECT codigo_orgao, ano, ln(sum(pago)) FROM silver_gastos
-            WHERE pago > 0 AND codigo_orgao IS NOT NULL AND ano IS NOT NULL GROUP BY ALL"""
-        codes, years, levels = map(np.array, zip(*sql_rows(odd, cells)))
+        codes, years, levels = map(np.array, zip(*sql_rows(odd, plain_sql.LOG_TOTALS_SQL)))
         all_years, sizes = np.unique(years, return_counts=True)
         design = np.hstack([years[:, None] == all_years, codes[:, None] == np.unique(codes)])
         effects = np.linalg.lstsq(design.astype(float), levels)[0][: len(all_years)]
@@ -58,12 +67,8 @@ class TestPaidAmounts:
         assert_rows(scored.select("codigo_orgao", "predicted_pago"), [("A", 2.0), ("new", 10.0)])
 
     def test_predicts_every_cell_of_odd_rows(self, spark, odd):
-        cells = """SELECT codigo_orgao, ano, sum(empenhado), sum(pago), true FROM silver_gastos
-            WHERE least(empenhado, pago) > 0 AND codigo_orgao IS NOT NULL AND ano = 2023
-            GROUP BY ALL"""
-        is_usable = F.col("predicted_pago").between(1e-300, 1e300)
-        found = queries.paid_amount_model(spark, odd).withColumn("predicted_pago", is_usable)
-        assert_rows(found, sql_rows(odd, cells))
+        found = queries.paid_amount_model(spark, odd).where(is_usable("predicted_pago"))
+        assert_rows(found.drop("predicted_pago"), sql_rows(odd, plain_sql.NEWEST_COMMITMENTS_SQL))
 
 
 class TestMonthlyForecast:
@@ -89,15 +94,8 @@ class TestMonthlyForecast:
         assert forecast[12] > 4 * forecast[5]
 
     def test_forecasts_every_month_of_odd_rows(self, spark, odd):
-        months = f"""WITH {ENTRY_STEPS}
-            SELECT orgao_superior, mes,
-                coalesce(sum(pago) FILTER (ano = 2024 AND month(data_referencia) = mes), 0), true
-            FROM (SELECT *, unnest(range(1, 13)) AS mes FROM entries)
-            WHERE orgao_superior IN (SELECT orgao_superior FROM entries WHERE ano = 2023)
-            GROUP BY ALL"""
-        is_usable = F.col("forecast_pago").between(1e-300, 1e300)
-        found = queries.monthly_spend_forecast(spark, odd).withColumn("forecast_pago", is_usable)
-        assert_rows(found, sql_rows(odd, months))
+        found = queries.monthly_spend_forecast(spark, odd).where(is_usable("forecast_pago"))
+        assert_rows(found.drop("forecast_pago"), sql_rows(odd, plain_sql.ACTUAL_MONTHS_SQL))
 
 
 class TestPeerGroups:
@@ -118,12 +116,8 @@ class TestPeerGroups:
         assert_rows(Dataset(spark, f"{tmp_path}/clusters").read(), clusters)
 
     def test_profiles_of_odd_rows(self, spark, odd):
-        profiles = """SELECT codigo_orgao, ln(avg(empenhado)),
-                least(sum(liquidado) / sum(empenhado), 1), least(sum(pago) / sum(liquidado), 1)
-            FROM silver_gastos WHERE least(empenhado, liquidado, pago) > 0
-            GROUP BY ALL HAVING codigo_orgao IS NOT NULL"""
         found = queries.agency_profile_clusters(spark, odd).where("cluster_no BETWEEN 0 AND 3")
-        assert_rows(found.drop("cluster_no"), sql_rows(odd, profiles))
+        assert_rows(found.drop("cluster_no"), sql_rows(odd, plain_sql.AGENCY_PROFILES_SQL))
 
     def test_identical_agencies_share_one_group(self, frame, tmp_path):
         silver = frame(schemas.SILVER, [silver_row(code, 0.1) for code in "ABC"])
@@ -149,9 +143,8 @@ class TestNameMatcher:
         assert_rows(matcher.score(later).select("nome_a", "predicted"), verdicts.items())
 
     def test_equal_pairs_of_odd_names_score_equally(self, spark, odd):
-        names = """SELECT pair_id, upper(trim(nome_a, ' ')) || '|' || upper(trim(nome_b, ' '))
-            FROM name_pair_labels WHERE holdout OR same_agency IS NULL"""
-        open_pairs, seen = dict(sql_rows(odd, names)), {}
+        open_pairs = {row[0]: row[1:] for row in sql_rows(odd, plain_sql.OPEN_PAIRS_SQL)}
+        seen = {}
         for pair_id, probability, predicted in queries.name_match_classifier(spark, odd).collect():
             assert 0 <= probability <= 1 and predicted == (probability >= 0.5)
             assert seen.setdefault(open_pairs.pop(pair_id), probability) == probability
@@ -188,7 +181,8 @@ class TestAnomalies:
 
     def test_every_odd_row_is_scored_and_ranked(self, spark, odd, as_if_large):
         ranked = queries.payment_anomaly_scores(spark, odd)
-        assert_rows(ranked.select(*schemas.SILVER.names), sql_rows(odd, "FROM silver_gastos"))
+        silver = tables.read(spark, odd, tables.SILVER)
+        assert_rows(ranked.select(*silver.columns), silver.collect())
         places, scores = zip(*sorted(ranked.select("rnk", "score").collect()))
         assert places == tuple(range(1, len(places) + 1))
         assert all(map(math.isfinite, scores)) and list(scores) == sorted(scores, reverse=True)

@@ -2,16 +2,15 @@
 
 import random
 from bisect import bisect_left, bisect_right
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from erario import schemas
 from erario.audits import queries as audits
+from erario.audits.plain_sql import EXACT_PROFILE_SQL
 from erario.plans import models
-from erario.plans.plain_sql import MODEL_STEPS
-from erario.reports import estimates, queries, rankings
+from erario.reports import estimates, plain_sql, queries, rankings
 from erario.reports.dashboard import Dashboard, with_display_labels
 from erario.sources import tables
 from erario.sources.warehouse import FACT_TABLE, Warehouse
@@ -97,12 +96,8 @@ def assert_last_column_is_near(estimated, exact: list[tuple]) -> None:
 
 
 def test_numbers_of_agencies_are_within_five_percent(spark, folder):
-    exact = f"""
-        WITH {MODEL_STEPS}
-        SELECT 2 - bit_count(grouping(ano, orgao_superior)), ano, orgao_superior, count(*),
-            count(DISTINCT orgao)
-        FROM payments GROUP BY ROLLUP (ano, orgao_superior)"""
-    assert_last_column_is_near(queries.approx_kpi_distincts(spark, folder), sql_rows(folder, exact))
+    exact = sql_rows(folder, plain_sql.EXACT_AGENCY_COUNTS_SQL)
+    assert_last_column_is_near(queries.approx_kpi_distincts(spark, folder), exact)
 
 
 def test_any_choice_of_sketches_can_be_united(frame):
@@ -113,18 +108,12 @@ def test_any_choice_of_sketches_can_be_united(frame):
 
 
 def test_the_bronze_profile_is_exact_but_for_distinct_values(spark, folder):
-    exact = " UNION ALL ".join(
-        f"""SELECT file_name, '{name}', count(*), count(*) - count({name}), max(length({name})),
-            count(DISTINCT {name}) FROM bronze_gastos GROUP BY file_name"""
-        for name in schemas.RAW_COLUMNS
-    )
-    assert_last_column_is_near(audits.approx_bronze_profile(spark, folder), sql_rows(folder, exact))
+    exact = sql_rows(folder, EXACT_PROFILE_SQL)
+    assert_last_column_is_near(audits.approx_bronze_profile(spark, folder), exact)
 
 
 def test_quantiles_are_payments_of_nearly_the_right_rank(spark, folder):
-    exact = """SELECT ano, orgao_superior, list(pago ORDER BY pago)
-        FROM silver_gastos WHERE pago > 0 GROUP BY ALL"""
-    groups = {row[:2]: row[2] for row in sql_rows(folder, exact)}
+    groups = {row[:2]: row[2] for row in sql_rows(folder, plain_sql.SORTED_PAYMENTS_SQL)}
     for row in queries.approx_payment_quantiles(spark, folder).collect():
         values = groups.pop(row[:2])
         assert row.qtd_pagamentos == len(values) and row.p50 <= row.p90 <= row.p99
@@ -135,12 +124,11 @@ def test_quantiles_are_payments_of_nearly_the_right_rank(spark, folder):
 
 
 def test_heavy_agencies_include_all_above_one_percent_and_none_below_half(spark, folder):
-    exact = """SELECT * FROM (SELECT codigoorgaosuperior, codigoorgao FROM bronze_gastos)
-        WHERE COLUMNS(*) IS NOT NULL"""
-    pairs = Counter(sql_rows(folder, exact))
-    parents = Counter(parent for parent, _ in pairs.elements())
     found = {row[:2]: row for row in queries.approx_heavy_agencies(spark, folder).collect()}
-    assert {pair for pair, n in pairs.items() if n >= 0.01 * parents[pair[0]]} <= set(found)
-    for pair, row in found.items():
-        assert row.parent_rows == parents[pair[0]]
-        assert pairs[pair] >= 0.005 * row.parent_rows >= abs(row.estimated_rows - pairs[pair])
+    for parent, agency, n_rows, parent_rows in sql_rows(folder, plain_sql.ROWS_PER_AGENCY_SQL):
+        if reported := found.pop((parent, agency), None):
+            assert reported.parent_rows == parent_rows
+            assert n_rows >= 0.005 * parent_rows >= abs(reported.estimated_rows - n_rows)
+        else:
+            assert n_rows < 0.01 * parent_rows
+    assert not found

@@ -16,6 +16,8 @@ from tests.support import CSV_HEADER, assert_rows, bronze_row
 
 PAIRS = schemas.layout(key=schemas.INT, value=schemas.TEXT)
 JOB_FAILURE = (PySparkException, Py4JJavaError)
+# Derby ships with Spark, and runs inside the session's own process without any port.
+EMBEDDED_DATABASE = {"ERARIO_JDBC_URL": "jdbc:derby:memory:warehouse;create=true"}
 # Made-up texts that CSV quoting could get wrong.
 AWKWARD = [' a, "b" ', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf"]
 AWKWARD += ["#hash", "\t", "ção 🌊", None]
@@ -191,9 +193,7 @@ class TestWarehouse:
         assert_rows(spark.table("gold.managed"), [(1, "theirs")])
 
     def test_tables_are_copied_to_the_database_of_the_environment(self, spark, frame, tmp_path):
-        # Derby ships with Spark, and runs inside the session's own process without any port.
-        environment = {"ERARIO_JDBC_URL": "jdbc:derby:memory:warehouse;create=true"}
-        warehouse = Warehouse.from_environment(spark, str(tmp_path), environment)
+        warehouse = Warehouse.from_environment(spark, str(tmp_path), EMBEDDED_DATABASE)
         rows = list(enumerate([*AWKWARD, "x" * 1000]))
         warehouse.replace_table("silver.example", frame("other double", [(1.0,)]))
         warehouse.replace_table("silver.example", frame(PAIRS, rows))
@@ -201,6 +201,14 @@ class TestWarehouse:
         warehouse.replace_rows("silver.example", frame(PAIRS, rows[:2]), PAIRS)
         assert_rows(warehouse.database.read("silver.example"), rows[:2])
 
+    def test_a_load_whose_rows_arrived_twice_is_repeated(self, spark, frame, tmp_path, monkeypatch):
+        database = Warehouse.from_environment(spark, str(tmp_path), EMBEDDED_DATABASE).database
+        rows, write = frame(PAIRS, [(1, "a")]), database._write
+        arrivals = iter([rows.union(rows), rows])
+        monkeypatch.setattr(database, "_write", lambda to, _, keep: write(to, next(arrivals), keep))
+        database.load("silver.example", rows, keep_layout=False)
+        assert_rows(database.read("silver.example"), [(1, "a")])
+
 
 class TestWorkspace:
     def test_lineage_is_cut_into_the_shared_folder(self, spark):

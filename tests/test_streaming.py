@@ -8,15 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from erario.audits.plain_sql import REJECTED_ROWS_SQL
-from erario.functions.plain_sql import day_first_date, plain_number
-from erario.plans.plain_sql import ENTRY_STEPS
 from erario.sources import files, tables
 from erario.streaming import plain_sql
 from erario.streaming.bronze import LatestSnapshot, SilverAppend
 from erario.streaming.feed import FactUpsert, OverpaymentAlerts, WeeklyTotals
 from erario.streaming.pages import FetchHealth, PageAssembly
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, bronze_row, expense_body, land, sql_rows
+from tests.support import assert_matches_sql, assert_rows, bronze_row, expense_body, land
 
 # Each job's input, the table that it publishes last, and what it must end with.
 JOBS = {
@@ -28,10 +26,12 @@ JOBS = {
     WeeklyTotals: (tables.DATED_FEED, "weeks", plain_sql.WEEKLY_TOTALS_SQL),
     OverpaymentAlerts: (tables.DATED_FEED, "alerts", plain_sql.OVERPAYMENT_ALERTS_SQL),
 }
-UNUSABLE_IDS = f"""SELECT DISTINCT record_id FROM gastos_datados WHERE orgao IS NULL
-    OR {day_first_date("datareferencia")} IS NULL OR {plain_number("pago")} IS NULL"""
-LATE_IDS = f"""WITH {ENTRY_STEPS}
-    SELECT record_id FROM entries WHERE published_at::DATE - data_referencia > 30"""
+# What some jobs must also have set aside, and where.
+SIDE_TABLES = {
+    SilverAppend: ("rejected", "*", REJECTED_ROWS_SQL),
+    FactUpsert: ("quarantine", "record_id", plain_sql.UNUSABLE_RECORD_IDS_SQL),
+    WeeklyTotals: ("late_entries", "record_id", plain_sql.LATE_RECORD_IDS_SQL),
+}
 
 
 def stop_twice_at(table: str):
@@ -70,12 +70,9 @@ def test_portions_and_stops_do_not_change_the_result(spark, tmp_path, monkeypatc
     land(tmp_path, table, rows[3::4])
     assert_matches_sql(catch_up(), folder, sql)
 
-    if kind is SilverAppend:
-        assert_matches_sql(job.rejected.read(), folder, REJECTED_ROWS_SQL)
-    if kind is FactUpsert:
-        assert_rows(job.quarantine.read().select("record_id"), sql_rows(folder, UNUSABLE_IDS))
-    if kind is WeeklyTotals:
-        assert_rows(job.late_entries.read().select("record_id"), sql_rows(folder, LATE_IDS))
+    if kind in SIDE_TABLES:
+        name, columns, side_sql = SIDE_TABLES[kind]
+        assert_matches_sql(getattr(job, name).read().select(columns), folder, side_sql)
 
 
 @pytest.fixture
