@@ -5,6 +5,7 @@ from datetime import UTC, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erario import catalog
 from erario.functions.names import register_sql_functions
@@ -198,6 +199,8 @@ def dashboard(
                 shown = pages.trend(agencies).orderBy("ano", "orgao")
             case _:
                 shown = pages.filter_options().orderBy("list_name", "rnk")
+        if "total_gastos" in shown.columns:
+            shown = shown.withColumn("total_gastos", F.format_number("total_gastos", 2))
         _emit(with_display_labels(shown), None, rows)
 
 

@@ -20,7 +20,9 @@ LEAST_SPREAD = {"size": 0.25, "liquidation": 0.02, "payment": 0.02}
 # The peers weigh as much as this many of the agency's own records.
 PRIOR_RECORDS = 5
 INTERQUARTILE_DEVIATIONS = 1.349
-QUARTILE_ACCURACY = 1000
+# Quartiles are counted on a grid this much finer than the least spread. That bounds a group's
+# summary by the grid and, unlike a sketch, gives the same ranking however the rows are split.
+STEPS_PER_SPREAD = 10
 
 
 def _traits() -> dict[str, Column]:
@@ -39,8 +41,9 @@ def _traits() -> dict[str, Column]:
 def _with_norms(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a struct of the group's ``n`` and each trait's ``middle`` and ``spread``."""
     norms = []
-    for trait in LEAST_SPREAD:
-        quartiles = F.percentile_approx(trait, [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
+    for trait, least in LEAST_SPREAD.items():
+        step = least / STEPS_PER_SPREAD
+        quartiles = F.percentile(F.rint(F.col(trait) / step) * step, [0.25, 0.5, 0.75])
         spread = (quartiles[2] - quartiles[0]) / INTERQUARTILE_DEVIATIONS
         norms.append(F.struct(quartiles[1].alias("middle"), spread.alias("spread")).alias(trait))
     groups = rows.groupBy(*keys).agg(F.struct(F.count("*").alias("n"), *norms).alias(name))

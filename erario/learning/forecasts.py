@@ -14,6 +14,7 @@ log = logging.getLogger(__name__)
 
 # The overall rate weighs as much as this many years of an agency's own history.
 PRIOR_YEARS = 0.25
+RATE_BIN_WIDTH = 0.001
 # A flat season weighs as much as this many observed months, and no growth as this many parents.
 PRIOR_MONTHS = 4
 PRIOR_PARENTS = 20
@@ -44,6 +45,14 @@ def commitment_cells(silver: DataFrame) -> DataFrame:
     )
 
 
+def _overall_rate(rates: DataFrame) -> DataFrame:
+    """The median ``log_rate`` from a histogram, which unlike a sketch is the same in every run."""
+    bins = rates.groupBy(F.floor(F.col("log_rate") / RATE_BIN_WIDTH)).agg(
+        F.min("log_rate").alias("least"), F.count("*").alias("n")
+    )
+    return bins.agg(F.zeroifnull(F.percentile("least", 0.5, F.col("n"))).alias("log_rate"))
+
+
 @dataclass(frozen=True)
 class PaymentRateModel:
     """The share of its commitments that each agency pays, stored in a folder.
@@ -59,7 +68,7 @@ class PaymentRateModel:
     def fit(self, cells: DataFrame) -> None:
         """Learn the rates from ``commitment_cells`` and store them."""
         rates = cells.withColumn("log_rate", F.log("pago") - F.log("empenhado"))
-        overall = rates.agg(F.zeroifnull(F.percentile_approx("log_rate", 0.5)).alias("log_rate"))
+        overall = _overall_rate(rates)
         own = rates.groupBy("codigo_orgao").agg(
             F.median("log_rate").alias("own"), F.count("*").alias("n_years")
         )

@@ -146,7 +146,7 @@ class KeyedTable:
     """A table of one row per key that is kept current by writing only the rows that change.
 
     Commits are numbered 0, 1, 2, ... Every ``snapshot_every``-th holds the whole table, so that a
-    read never merges more commits than that.
+    read never merges more commits than that, and those before it may be expired.
     """
 
     spark: SparkSession

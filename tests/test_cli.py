@@ -47,7 +47,7 @@ def test_from_a_csv_batch_to_the_dashboard(spark, tmp_path, capsys):
     seed.write_text("nome_variante,nome_padrao\nFDO,Fundo Novo\n")
     assert run("seed", seed=seed, warehouse=warehouse) == cli.SUCCESS
     assert run("build", warehouse=warehouse) == cli.SUCCESS
-    shown = {"kpis": "R$ 2,250.00", "top": "1250.0", "trend": "25.0", "options": "Fundo Novo"}
+    shown = {"kpis": "R$ 2,250.00", "top": "1,250.00", "trend": "25.0", "options": "Fundo Novo"}
     for page, text in shown.items():
         assert run("dashboard", page, warehouse=warehouse) == cli.SUCCESS
         assert text in capsys.readouterr().out

@@ -179,6 +179,11 @@ class TestAnomalies:
             [("SMALL", "size"), ("MIDDLE", "liquidation"), ("LARGE", "payment")],
         )
 
+    def test_scores_do_not_depend_on_the_partitioning(self, spark, medium_tables):
+        silver = tables.read(spark, medium_tables, tables.SILVER)
+        expected = anomalies.anomaly_scores(silver).collect()
+        assert_rows(anomalies.anomaly_scores(silver.repartition(7)), expected)
+
     def test_every_odd_row_is_scored_and_ranked(self, spark, odd, as_if_large):
         ranked = queries.payment_anomaly_scores(spark, odd)
         silver = tables.read(spark, odd, tables.SILVER)
