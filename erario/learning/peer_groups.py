@@ -65,10 +65,13 @@ def assign_peer_groups(profiles: DataFrame, model_dir: str, seed: int = 0) -> Da
 
 
 def _tightest_fit(points: DataFrame, seed: int) -> KMeansModel:
-    @inheritable_thread_target(points.sparkSession)
+    """Fit all starts side by side, each thread with its own copy of the caller's job settings."""
+
     def fit(start: int) -> KMeansModel:
         k_means = KMeans(k=N_GROUPS, maxIter=MAX_ITERATIONS, predictionCol="cluster_no")
         return k_means.setSeed(seed + start).fit(points)
 
     with ThreadPoolExecutor(STARTS) as pool:
-        return min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+        spark = points.sparkSession
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), n) for n in range(STARTS)]
+    return min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
