@@ -81,7 +81,8 @@ class MergedFact:
     def _commit(self, bronze: DataFrame, lookup: DataFrame, names: list[str]) -> list[str]:
         commit = self.table.next_commit()
         steps = _steps(self.spark, names)
-        history = materialize(_key_histories(self.table.read(), bronze, lookup, names, steps))
+        stored = self.table.read(among=steps.select("ano"))
+        history = materialize(_key_histories(stored, bronze, lookup, names, steps))
         entries = self._ledger.append(commit, _action_counts(history, steps))
         self.table.upsert(commit, _net_changes(history))
         for entry in sorted(entries.collect()):

@@ -5,7 +5,7 @@ crash leaves the last good state and running readers keep their files. A folder
 a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario import schemas
+from erario.operators.skew import join_nulls_equal
 from erario.sources import files
+from erario.sources.workspace import interim_copy
 
 COMMIT = "commit_no"
 DELETED = "is_deleted"
@@ -164,11 +166,16 @@ class KeyedTable:
         """The number after that of the last commit."""
         return max(self._log.commits(), default=-1) + 1
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those matching a row of ``among``, which has key columns.
+
+        They are picked before the commits are merged, so the other rows need not be shuffled.
+        """
         commits = self._log.commits()
         snapshot = max((n for n in commits if n % self.snapshot_every == 0), default=0)
         rows = self._log.history(since=snapshot)
+        if among is not None:
+            rows = join_nulls_equal(rows, among, among.columns, "left_semi")
         if commits and commits[-1] > snapshot:
             rows = self._newest(rows)
         return rows.where(~F.col(DELETED)).select(*self.layout.names)
@@ -183,6 +190,18 @@ class KeyedTable:
             changes = self._newest(stored.unionByName(changes)).where(~F.col(DELETED))
         self._log.append(commit, changes)
 
+    def merge(
+        self, commit: int, additions: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Upsert what ``combine`` makes of additions, one per key, and their keys' stored rows."""
+        if commit == 0:
+            self.upsert(commit, additions)
+            return
+        # Once stored, the additions are computed once, and Spark knows whether they are few.
+        with interim_copy(self.spark, additions) as added:
+            stored = self.read(among=added.select(*self.keys))
+            self.upsert(commit, combine(added.unionByName(stored)))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(COMMIT)))
         return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")

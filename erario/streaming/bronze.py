@@ -4,7 +4,9 @@ Batches repeat most rows of a year. Holding every row in the state store would c
 silver there, so these jobs tell new rows from known ones by the Parquet they have written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import schemas
@@ -14,7 +16,7 @@ from erario.operators.skew import join_nulls_equal
 from erario.plans import cleaning
 from erario.plans.batch_order import latest_batch_names, yearly_batches
 from erario.sources.datasets import DELETED
-from erario.streaming.job import StreamingJob, with_stored_rows
+from erario.streaming.job import StreamingJob
 
 
 class SilverAppend(StreamingJob):
@@ -75,21 +77,22 @@ class LatestSnapshot(StreamingJob):
         known = self.payments.read().where(is_newest)
         unseen = join_nulls_equal(paid, known, paid.columns, "left_anti")
 
-        keys = self.TOTALS.names[:3]
         additions = (
             self.payments.append(batch_id, unseen)
             .groupBy("file_name", "orgao")
             .agg(money_sum("pago").alias("total_gastos"), F.count("*").alias("qtd_pagamentos"))
             .withColumn("batch_year", batch_year())
         )
-        grown = (
-            with_stored_rows(self.totals, additions)
-            .groupBy(*keys)
-            .agg(money_sum("total_gastos"), F.sum("qtd_pagamentos"))
-            .toDF(*self.TOTALS.names)
-        )
-        changes = grown.unionByName(self.totals.read().where(~is_newest))
-        self.totals.upsert(batch_id, changes.withColumn(DELETED, ~is_newest))
+        self.totals.merge(batch_id, additions, partial(self._changes, is_newest))
 
     def result(self) -> DataFrame:
         return self.totals.read()
+
+    def _changes(self, is_newest: Column, parts: DataFrame) -> DataFrame:
+        """The totals of the parts, and the deletion of those that a newer batch supersedes."""
+        grown = parts.groupBy("batch_year", "orgao", "file_name").agg(
+            money_sum("total_gastos").alias("total_gastos"),
+            F.sum("qtd_pagamentos").alias("qtd_pagamentos"),
+        )
+        superseded = self.totals.read().where(~is_newest)
+        return grown.unionByName(superseded).withColumn(DELETED, ~is_newest)

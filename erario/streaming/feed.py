@@ -4,6 +4,8 @@ The state store holds only the ids delivered so far. Each micro-batch of new rec
 merged into the stored rows of the groups it touches, however old those groups are.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from erario import schemas
 from erario.functions.money import cents, money_sum, reais
 from erario.plans import dated_feed, models
 from erario.sources.datasets import DELETED
-from erario.streaming.job import StatefulJob, first_deliveries, with_stored_rows
+from erario.streaming.job import StatefulJob, first_deliveries
 
 LATE_AFTER_DAYS = 30
 
@@ -31,8 +33,8 @@ class FactUpsert(StatefulJob):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch_id, dated_feed.unusable_records(rows))
         entries = dated_feed.as_entries(rows).withColumn("ano", F.year("data_referencia"))
-        groups = with_stored_rows(self.fact, models.fact(entries, self.lookup))
-        self.fact.upsert(batch_id, models.combine_measures(groups, schemas.FACT_KEY))
+        combine = partial(models.combine_measures, keys=schemas.FACT_KEY)
+        self.fact.merge(batch_id, models.fact(entries, self.lookup), combine)
 
     def result(self) -> DataFrame:
         return self.fact.read()
@@ -78,8 +80,9 @@ class WeeklyTotals(StatefulJob):
             paid = F.when(belongs, F.col("pago"))
             added += [F.count_if(belongs).alias(count), money_sum(paid).alias(total)]
             merged += [F.sum(count).alias(count), money_sum(total).alias(total)]
-        weeks = with_stored_rows(self.weeks, rows.groupBy(*self.weeks.keys).agg(*added))
-        self.weeks.upsert(batch_id, weeks.groupBy(*self.weeks.keys).agg(*merged))
+        keys = self.weeks.keys
+        additions = rows.groupBy(*keys).agg(*added)
+        self.weeks.merge(batch_id, additions, lambda weeks: weeks.groupBy(*keys).agg(*merged))
 
     def result(self) -> DataFrame:
         return self.weeks.read()
@@ -113,9 +116,8 @@ class OverpaymentAlerts(StatefulJob):
         return first_deliveries(entries.select("record_id", *self.DAYS.names), "record_id")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.days.upsert(batch_id, self._by_day(with_stored_rows(self.days, self._by_day(rows))))
-        touched = rows.select(*self.alerts.keys).distinct()
-        days = self.days.read().join(touched, self.alerts.keys, "left_semi")
+        self.days.merge(batch_id, self._by_day(rows), self._by_day)
+        days = self.days.read(among=rows.select(*self.alerts.keys).distinct())
         self.alerts.upsert(batch_id, self._first_overpayments(days))
 
     def result(self) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from erario.operators.skew import join_nulls_equal
 from erario.sources.datasets import AppendLog, KeyedTable
 from erario.sources.workspace import interim_copy
 
@@ -118,9 +117,3 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
             yield batch.take(first_places)
 
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
-
-
-def with_stored_rows(table: KeyedTable, additions: DataFrame) -> DataFrame:
-    """The additions together with the table's rows of the same keys, ready to be merged."""
-    stored = join_nulls_equal(table.read(), additions, table.keys, "left_semi")
-    return additions.unionByName(stored)

@@ -11,6 +11,7 @@ from erario.plans import cleaning, inputs, models
 from erario.plans.silver import silver_dataset
 from erario.reports import queries as reports
 from erario.sources import tables
+from erario.sources.datasets import KeyedTable
 
 
 @pytest.fixture
@@ -68,3 +69,12 @@ def test_one_year_of_silver_is_read_without_the_others(spark, odd, plan_of, tmp_
     silver.replace(tables.read(spark, odd, tables.SILVER))
     plan = plan_of(models.staging(silver.read()).where(F.col("ano") == 2023))
     assert re.search(r"PartitionFilters: \[[^]]*= 2023", plan)
+
+
+def test_a_keyed_table_picks_the_wanted_keys_before_its_shuffle(spark, plan_of, tmp_path):
+    rows = spark.range(10)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    for commit in range(2):
+        table.upsert(commit, rows)
+    plan = plan_of(table.read(among=spark.range(2)))
+    assert n_shuffles(plan) == 1 and "LeftSemi" in plan.split("Exchange ", 1)[1]
