@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.operators.skew import lookup_join
-from erario.sources.workspace import materialize, materialize_and_measure
+from erario.sources.workspace import Passes
 
 HUB_SALTS = 1024
 
@@ -19,9 +19,10 @@ def linked_groups(pairs: DataFrame, member: str, via: str, name: str) -> DataFra
     Components in MapReduce and Beyond" (2014), in which the number of edges never grows.
     """
     members = pairs.select(F.col(via).alias("node"), F.col(member).alias("other"))
-    edges = materialize(_others_to_least(_with_least(members)))
+    passes = Passes()
+    edges = passes.store(_others_to_least(_with_least(members)))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.store(_small_star(_large_star(edges)))
     return edges.select(F.col("node").alias(member), F.col("other").alias(name))
 
 
@@ -72,7 +73,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
     """
     is_open = F.col("successor").isNotNull()
     start = links.select("node", "successor", "label", F.lit(1).alias("length"))
-    walks, n_open = materialize_and_measure(start, F.count_if(is_open))
+    passes = Passes()
+    walks, n_open = passes.store_and_measure(start, F.count_if(is_open))
     while n_open:
         onward = walks.select(
             F.col("node").alias("successor"), F.struct("successor", "label", "length").alias("next")
@@ -81,7 +83,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
             "node", "next.successor", "next.label", F.col("length") + F.col("next.length")
         )
         was_open = n_open
-        walks, n_open = materialize_and_measure(
+        walks, n_open = passes.store_and_measure(
             walks.where(~is_open).union(longer), F.count_if(is_open)
         )
         if n_open == was_open:

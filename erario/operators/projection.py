@@ -13,3 +13,11 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     others = [name for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(values)))
+
+
+def unused_name(rows: DataFrame, hint: str) -> str:
+    """A name for a working column that none of the rows' columns has, in any case."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{hint}"
+    while name in taken:
+        name += "_"
+    return name

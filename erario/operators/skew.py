@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.operators.projection import unused_name
 from erario.sources.workspace import materialize_and_measure
 
 # Session settings, and their defaults.
@@ -16,7 +17,6 @@ DEFAULTS = {BROADCAST_BYTES: 64 << 20, HOT_KEY_ROWS: 10_000}
 
 ROW_OVERHEAD_BYTES = 64
 SAMPLED_ROWS_PER_HOT_KEY = 200
-SALT = "_salt"
 KEY = "_key"
 
 
@@ -98,8 +98,9 @@ def lookup_join(
     # A retried task reads the same partition, so this salt is stable where a random one is not.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copied = side.rows.withColumn(SALT, every_salt).hint("merge")
-    return rows.withColumn(SALT, salt).join(copied, [*keys, SALT], how).drop(SALT)
+    name = unused_name(rows, "salt")
+    copied = side.rows.withColumn(name, every_salt).hint("merge")
+    return rows.withColumn(name, salt).join(copied, [*keys, name], how).drop(name)
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -91,41 +91,48 @@ def publish_once(spark: SparkSession, path: str, write: Callable[[str], None]) -
         publish(spark, path, write)
 
 
-def publish_json(spark: SparkSession, path: str, record: dict) -> None:
-    """Publish a small record as a file of one JSON line."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file at a path that must still be free."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
-    def write(draft: str) -> None:
-        file_system, location = _locate(spark, draft)
-        stream = file_system.create(location, False)
-        try:
-            stream.write(json.dumps(record, default=str).encode() + b"\n")
-        finally:
-            stream.close()
 
-    publish(spark, path, write)
+def publish_json(spark: SparkSession, path: str, record: dict) -> None:
+    """Publish a small record as a file of one JSON line."""
+    line = json.dumps(record, default=str).encode() + b"\n"
+    publish(spark, path, lambda draft: write_bytes(spark, draft, line))
 
 
-def _new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def releasable_folder(
+    spark: SparkSession, parent: str, prefix: str
+) -> tuple[str, Callable[[], None]]:
+    """Make a new, uniquely named folder, and a call that removes it before the application exits."""
     folder = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    return folder
+    file_system.deleteOnExit(location)
+
+    def release() -> None:
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+    return folder, release
 
 
 def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder that goes away when the application exits."""
-    folder = _new_folder(spark, parent, prefix)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return folder
+    return releasable_folder(spark, parent, prefix)[0]
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Make a new, uniquely named folder that goes away at the end of the ``with`` block."""
-    folder = _new_folder(spark, parent, prefix)
-    file_system, location = _locate(spark, folder)
+    folder, release = releasable_folder(spark, parent, prefix)
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        release()

@@ -1,12 +1,16 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import io
 import logging
 import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+import zipfile
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,6 +19,10 @@ from erario.sources import files
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PACKAGE = Path(__file__).parents[1]
+
+_contexts_with_package = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,27 +44,75 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, whether or not it is installed."""
+    context = spark.sparkContext
+    # A library that was itself imported from an archive came with --py-files.
+    if context in _contexts_with_package or not PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in PACKAGE.rglob("*.py"):
+            archive.writestr(str(source.relative_to(PACKAGE.parent)), source.read_bytes())
+    path = f"{files.session_folder(spark, shared_folder(spark), 'code')}/{uuid.uuid4().hex}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(files.qualified(spark, path))
+    _contexts_with_package.add(context)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.parquet(path)
+    # Nothing reads the shuffle files behind stored rows again, so they need not wait for a GC.
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Passes:
+    """The stored state of a loop. Each pass releases the files of the one before it."""
+
+    def __init__(self) -> None:
+        self._release: Callable[[], object] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows into the shared folder. They may derive from the previous pass."""
+        spark = rows.sparkSession
+        folder, release = files.releasable_folder(spark, shared_folder(spark), "interim")
+        stored = _store(spark, rows, folder)
+        self._release()
+        self._release = release
+        return stored
+
+    def store_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+        """``store`` the rows and take a whole-number aggregate of them on the way."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, measure.alias("measure")))
+        return stored, observation.get["measure"] or 0
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they stay until the application exits.
 
     This cuts the lineage in a way that outlives any executor. Unlike ``checkpoint()`` it gives the
     optimizer true sizes, where inherited estimates would multiply with each pass of a loop.
     """
-    spark = rows.sparkSession
-    return _store(spark, rows, files.session_folder(spark, shared_folder(spark), "interim"))
+    return Passes().store(rows)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """``materialize`` the rows and take a whole-number aggregate of them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"] or 0
+    return Passes().store_and_measure(rows, measure)
 
 
 @contextmanager
