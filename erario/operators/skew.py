@@ -24,6 +24,11 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The largest measured size in bytes that the rows' session lets be broadcast."""
+    return _setting(rows, BROADCAST_BYTES)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -88,7 +93,7 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of type {how}")
     side = table if isinstance(table, SideTable) else SideTable.store(table)
-    if side.n_bytes <= _setting(rows, BROADCAST_BYTES):
+    if side.n_bytes <= broadcast_limit(rows):
         return rows.join(F.broadcast(side.rows), list(keys), how)
 
     is_hot = hot_key_test(rows, keys)
