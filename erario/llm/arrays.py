@@ -73,6 +73,12 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def first_equal(values: np.ndarray) -> np.ndarray:
+    """For each value, the place at which it first occurs."""
+    codes = factorize(values)[1]
+    return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[codes]
+
+
 def find(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Each value's place among the keys, or -1."""
     return pc.index_in(pa.array(values), pa.array(keys)).fill_null(-1).to_numpy()

@@ -34,10 +34,12 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"))
 
 
-def in_portions(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
-    """Cut a column of texts, and columns beside it, into portions of about ``PORTION_BYTES``."""
+def in_portions(
+    texts: pa.Array, *others: pa.Array, n_bytes: int = PORTION_BYTES
+) -> Iterator[list[pa.Array]]:
+    """Cut a column of texts, and columns beside it, into portions of about ``n_bytes``."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-    for rows in arrays.portions(sizes, PORTION_BYTES):
+    for rows in arrays.portions(sizes, n_bytes):
         yield [column[rows] for column in (texts, *others)]
 
 

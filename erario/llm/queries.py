@@ -3,11 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import language_id, packing, quality, simhash
+from erario.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    packing,
+    quality,
+    simhash,
+    style_tree,
+    substrings,
+    suffixes,
+)
 from erario.llm.token_counts import count_tokens
 from erario.sources import tables
 
 CONTEXT_TOKENS = 4096
+IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -24,6 +35,51 @@ def _held_out(n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(2)
 
 
+def benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The items of a folder's benchmark, as questions and answers."""
+    return decontamination.questions_and_answers(read(spark, sf_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which."""
+    marked = decontamination.mark_leaks(_texts(spark, sf_dir), benchmark_items(spark, sf_dir))
+    return marked.drop("text")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of them, and a baseline."""
+    docs = _texts(spark, sf_dir).withColumn("held_out", _held_out(7))
+    scored = language_model.fit(docs.where(~F.col("held_out"))).score(docs, baseline=True)
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", perplexity)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that each document loses as repeats of earlier ones, and a digest of the rest."""
+    words = F.trim(F.regexp_replace("clean_text", IRREGULAR_SPACE, " "))
+    return substrings.remove_repeats(_texts(spark, sf_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256")
+    )
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bytes that each document loses as repeats of earlier ones, and a digest of the rest."""
+    return suffixes.remove_repeats(_texts(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("clean_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read(spark, sf_dir, "pages").select("page_id", "url", "html")
+    return style_tree.extract_text(pages).drop("html")
+
+
 def length_bucket_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's tokens, assigned to length buckets and batches with the least padding."""
     return packing.pack(count_tokens(_texts(spark, sf_dir)), CONTEXT_TOKENS)
