@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from erario import schemas
 from erario.functions.batch_names import is_batch
-from erario.functions.money import cents_sum, reais, sum_or_zero
+from erario.functions.money import as_double, exact_sum, sum_or_zero, to_the_cent
 from erario.operators.skew import lookup_join
 from erario.plans import cleaning
 from erario.plans.batch_order import with_neighbours, yearly_batches
@@ -40,7 +40,7 @@ def restatements(bronze: DataFrame) -> DataFrame:
     totals = (
         cleaning.clean(bronze.where(is_batch()), by=["file_name"])
         .groupBy("file_name", "orgao")
-        .agg(F.zeroifnull(cents_sum("pago")).alias("total"))
+        .agg(exact_sum("pago").alias("total"))
     )
     old, new, is_old = F.col("old"), F.col("new"), F.col("is_old")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("restated")
@@ -52,13 +52,13 @@ def restatements(bronze: DataFrame) -> DataFrame:
             F.max(F.when(is_old, F.col("total"))).alias("old"),
             F.max(F.when(~is_old, F.col("total"))).alias("new"),
         )
-        .where(~old.eqNullSafe(new))
+        .where(old.isNull() | new.isNull() | (to_the_cent(old) != to_the_cent(new)))
         .select(
             "file_name",
             "orgao",
             kind.alias("change_kind"),
-            reais(old).alias("old_total"),
-            reais(new).alias("new_total"),
+            as_double(old).alias("old_total"),
+            as_double(new).alias("new_total"),
         )
     )
 

@@ -6,7 +6,7 @@ Payments are added up per name or code before any join, so no join sees a hot ke
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.money import cents_sum, money_sum, reais
+from erario.functions.money import as_double, exact_sum, money_sum, times
 from erario.functions.names import fold_name, normalize_name
 from erario.plans import models
 
@@ -14,13 +14,13 @@ from erario.plans import models
 def double_counting(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     """The variants listed more than once, and the money that the marts count again for each."""
     payments = staged.groupBy(F.col("orgao").alias("nome_variante")).agg(
-        F.count("*").alias("n_payments"), cents_sum("pago").alias("paid")
+        F.count("*").alias("n_payments"), exact_sum("pago").alias("paid")
     )
     repeated = models.repeated_variants(lookup)
     return repeated.join(payments, "nome_variante", "left").select(
         *repeated.columns,
         F.zeroifnull("n_payments").alias("n_payments"),
-        reais(F.zeroifnull("paid") * (F.col("n_entries") - 1)).alias("overcounted"),
+        F.zeroifnull(as_double(times("paid", F.col("n_entries") - 1))).alias("overcounted"),
     )
 
 

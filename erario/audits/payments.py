@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.functions.money import cents_sum, reais, whole_cents
+from erario.functions.money import exact_sum, rounded_cents, whole_cents
 from erario.operators.medians import with_median_and_spread
 from erario.operators.ordering import running_totals, with_predecessor
 from erario.operators.skew import lookup_join
@@ -20,17 +20,17 @@ SAMPLE_HITS = 200
 
 def order_violations(silver: DataFrame) -> DataFrame:
     """One row per record and broken rule: no stage may exceed the one before, or be negative."""
-    committed, liquidated, paid = (whole_cents(amount) for amount in schemas.AMOUNTS)
+    committed, liquidated, paid = schemas.AMOUNTS
     excesses = {
-        "liquidado_over_empenhado": liquidated - committed,
-        "pago_over_liquidado": paid - liquidated,
-        "negative_amount": -F.least(committed, liquidated, paid),
+        "liquidado_over_empenhado": whole_cents(liquidated, less=committed),
+        "pago_over_liquidado": whole_cents(paid, less=liquidated),
+        "negative_amount": -whole_cents(F.least(committed, liquidated, paid)),
     }
     return (
         silver.withColumns(excesses)
         .unpivot(["ano", "orgao", "codigo_orgao"], list(excesses), "rule_name", "excess")
         .where(F.col("excess") > 0)
-        .withColumn("excess", reais("excess"))
+        .withColumn("excess", F.col("excess") / 100)
     )
 
 
@@ -63,7 +63,7 @@ def outliers(silver: DataFrame, min_score: float = OUTLIER_SCORE) -> DataFrame:
     return (
         with_median_and_spread(payments, "codigo_orgao", "paid")
         .where((F.col("n_values") >= OUTLIER_MIN_PAYMENTS) & (score > min_score))
-        .withColumns({"median_pago": reais("median"), "score": score})
+        .withColumns({"median_pago": F.col("median") / 100, "score": score})
         .select("codigo_orgao", "ano", "pago", "median_pago", "score")
     )
 
@@ -100,7 +100,8 @@ def monetary_unit_sample(staged: DataFrame, n_hits: int = SAMPLE_HITS) -> DataFr
     sorted. Equal payments of an agency are interchangeable and are laid out as one stretch.
     """
     payments = staged.where(F.col("ano").isNotNull()).select("ano", "orgao", "pago")
-    stretch = cents_sum("pago").alias("stretch")
+    endless = F.raise_error("no sample can be laid over a payment that is NaN or above 1e24")
+    stretch = F.coalesce(rounded_cents(exact_sum("pago")), endless).alias("stretch")
 
     def hit_stretches(rows: DataFrame, end: Column) -> DataFrame:
         start = end - F.col("stretch")

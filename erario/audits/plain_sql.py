@@ -42,14 +42,18 @@ WHERE NOT regexp_full_match(raw_text, '-?\d{{1,3}}(\.\d{{3}})*,\d\d')
 GROUP BY column_name, raw_text"""
 
 INFLATED_AMOUNTS_SQL = rf"""
-SELECT file_name, column_name, count(*) AS n_misread, sum(as_read)::DOUBLE AS total_as_read,
-    sum(as_meant)::DOUBLE AS total_as_meant, sum(as_read - as_meant)::DOUBLE AS overstated
-FROM (
-    SELECT *, {exact("replace(raw_text, '.', '')")} AS as_read, {exact("raw_text")} AS as_meant
-    FROM (UNPIVOT bronze_gastos ON empenhado, liquidado, pago INTO NAME column_name VALUE raw_text)
-    WHERE regexp_full_match(raw_text, ' *-?\d+\.\d\d? *'))
-WHERE starts_with(file_name, 'gastos_') AND ends_with(file_name, '.csv')
-GROUP BY ALL"""
+WITH {cleaning_steps(carried="[empenhado, liquidado, pago] AS texts,")},
+readings AS (
+    SELECT * EXCLUDE (raw_text), min({exact("raw_text")}) AS as_meant
+    FROM (
+        SELECT * EXCLUDE (texts), unnest(['empenhado', 'liquidado', 'pago']) AS column_name,
+            unnest(texts) AS raw_text, unnest([empenhado, liquidado, pago]) AS as_read
+        FROM cleaned)
+    WHERE regexp_full_match(raw_text, ' *-?\d+\.\d\d? *') GROUP BY ALL)
+SELECT file_name, column_name, count(*) AS n_misread,
+    sum({exact("as_read")})::DOUBLE AS total_as_read, sum(as_meant)::DOUBLE AS total_as_meant,
+    sum({exact("as_read")} - as_meant)::DOUBLE AS overstated
+FROM readings GROUP BY ALL"""
 
 CLEANING_COUNTS_SQL = f"""
 WITH {cleaning_steps()}

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from erario import schemas
 from erario.functions import batch_names
 from erario.functions.money import (
-    cents,
-    cents_sum,
+    as_double,
+    difference,
+    exact_sum,
     is_well_formed,
     lenient_amount,
-    reais,
-    sum_or_zero,
+    total,
 )
 from erario.functions.names import NORMALIZE_SQL_FUNCTION, register_sql_functions
 from erario.functions.sketches import distinct_sketch
@@ -90,19 +90,33 @@ def malformed_amounts(bronze: DataFrame) -> DataFrame:
 
 
 def inflated_amounts(bronze: DataFrame) -> DataFrame:
-    """Per batch and amount: what cleaning adds by reading ``1234.56`` as 123456; repeats count."""
-    text = F.col("raw_text")
-    as_read, as_meant = cents_sum(lenient_amount(text)), cents_sum(text.cast("double"))
+    """Per batch and amount: what silver gains because cleaning reads ``1234.56`` as 123456.
+
+    Only the rows that cleaning keeps count, and rows that it collapses count once.
+    """
+    meant = {
+        name: F.when(~text.contains(",") & text.rlike(POINT_DECIMAL), text.cast("double"))
+        for name, text in zip(schemas.AMOUNTS, map(F.col, schemas.AMOUNTS))
+    }
+    suspects = bronze.where(batch_names.is_batch() & F.coalesce(*meant.values()).isNotNull())
+    typed = cleaning.typed(suspects, "file_name", F.array(*meant.values()).alias("meant"))
+    readings = (
+        F.struct(F.lit(name), F.col(name).alias("as_read"), F.min(F.col("meant")[at]))
+        for at, name in enumerate(meant)
+    )
+    as_read, as_meant = exact_sum("as_read"), exact_sum("as_meant")
     return (
-        bronze.where(batch_names.is_batch())
-        .unpivot("file_name", list(schemas.AMOUNTS), "column_name", "raw_text")
-        .where(~text.contains(",") & text.rlike(POINT_DECIMAL))
+        typed.where(cleaning.is_complete())
+        .groupBy("file_name", *schemas.SILVER.names)
+        .agg(F.array(*readings).alias("readings"))
+        .select("file_name", F.inline("readings").alias("column_name", "as_read", "as_meant"))
+        .where(F.col("as_meant").isNotNull())
         .groupBy("file_name", "column_name")
         .agg(
             F.count("*").alias("n_misread"),
-            reais(as_read).alias("total_as_read"),
-            reais(as_meant).alias("total_as_meant"),
-            reais(as_read - as_meant).alias("overstated"),
+            as_double(as_read).alias("total_as_read"),
+            as_double(as_meant).alias("total_as_meant"),
+            as_double(difference(as_read, as_meant)).alias("overstated"),
         )
     )
 
@@ -121,29 +135,30 @@ def cleaning_counts(bronze: DataFrame) -> DataFrame:
 
 
 def reconciliation(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Where every cent paid in a batch goes on the way to the fact that is built from it."""
-    paid, copies, kept = cents("pago"), F.col("copies"), F.col("is_kept")
+    """Where every cent paid in a batch goes on the way to the fact that is built from it.
+
+    NaN and infinities count, as in double arithmetic, and NaN counts as positive.
+    """
+    paid, copies, kept = F.col("pago"), F.col("copies"), F.col("is_kept")
     flows = {
-        "bronze_total": paid * copies,
-        "lost_to_nulls": F.when(~kept, paid * copies),
-        "lost_to_repeats": F.when(kept, paid * (copies - 1)),
-        "non_positive": F.when(kept & (F.col("pago") <= 0), paid),
+        "bronze_total": exact_sum(paid, copies),
+        "lost_to_nulls": exact_sum(F.when(~kept, paid), copies),
+        "lost_to_repeats": exact_sum(F.when(kept & (copies > 1), paid), copies - 1),
+        "non_positive": exact_sum(F.when(kept & (paid <= 0), paid)),
     }
-    staged = F.when(kept & (F.col("pago") > 0), paid)
-    agencies = (
-        _tally_batches(bronze)
-        .groupBy("file_name", "orgao")
-        .agg(*(F.sum(flow).alias(name) for name, flow in {**flows, "staged": staged}.items()))
-    )
+    staged = exact_sum(F.when(kept & (paid > 0), paid)).alias("staged")
     listings = lookup.groupBy(F.col("nome_variante").alias("orgao")).count()
-    times_counted = F.coalesce("count", F.lit(1))
-    totals = {
-        **{name: F.col(name) for name in flows},
-        "added_by_lookup": F.col("staged") * (times_counted - 1),
-        "fact_total": F.col("staged") * times_counted,
-    }
+    in_fact = total("staged", F.coalesce("count", F.lit(1))).alias("fact_total")
     return (
-        agencies.join(listings, "orgao", "left")
+        _tally_batches(bronze)
+        .groupBy("file_name", "orgao")
+        .agg(*(flow.alias(name) for name, flow in flows.items()), staged)
+        .join(listings, "orgao", "left")
         .groupBy("file_name")
-        .agg(*(reais(sum_or_zero(total)).alias(name) for name, total in totals.items()))
+        .agg(*(total(name).alias(name) for name in flows), in_fact)
+        .withColumn("added_by_lookup", difference("fact_total", difference(*flows)))
+        .select(
+            "file_name",
+            *(as_double(name).alias(name) for name in (*flows, "added_by_lookup", "fact_total")),
+        )
     )

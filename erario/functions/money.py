@@ -1,17 +1,24 @@
 """Reading Brazilian money text and adding amounts without drift.
 
-Amounts are stored as doubles, but a sum of doubles depends on the order of its terms and so on
-the partitioning. Sums are therefore taken in whole cents.
+Amounts are stored as doubles, but a sum of doubles depends on the order of its terms, and a large
+one has no room for cents. Totals are therefore carried as *exact values* and become doubles only
+when they are shown. An exact value has a whole number of ``cents`` and a floating ``rest`` for what
+cents cannot hold: fractions of a cent, NaN, infinities and single amounts above 1e24. No amount is
+ever left out of a total.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from erario.schemas import EXACT_TOTAL
+
 WELL_FORMED_MONEY = r"\A-?[0-9]{1,3}(?:\.[0-9]{3})*+,[0-9]{2}\z"
 PLAIN_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
-LARGEST_AMOUNT = 9e16
-CENTS = "decimal(19,0)"
-LOW_BITS = 20
+CENTS = "decimal(38,0)"
+# Below the first bound a double holds every number of cents. From the second on, the cents of a
+# trillion amounts would overflow any decimal, so such an amount is carried in the rest.
+SMALL, FLOATING = 2**46, 2.0**80
+LOW_BITS = 22
 
 
 def _column(value: Column | str) -> Column:
@@ -47,58 +54,121 @@ def strict_amount(text: Column | str) -> Column:
     return F.when(is_well_formed(text), lenient_amount(text))
 
 
-def whole_cents(amount: Column | str) -> Column:
-    """The nearest number of cents as a bigint; null for NaN and amounts too large for one."""
-    amount = _column(amount)
-    units = amount.cast("bigint")
-    fraction = F.rint((amount - units) * 100).cast("bigint")
-    return F.when(F.abs(amount) < LARGEST_AMOUNT, units * 100 + fraction)
+def sum_or_zero(value: Column | str) -> Column:
+    """Aggregate: the sum, or 0 where there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
-def cents(amount: Column | str) -> Column:
-    """The nearest number of cents, in a type that is safe to add up over any number of rows."""
-    return whole_cents(amount).cast(CENTS)
+def whole_cents(amount: Column | str, less: Column | str | None = None) -> Column:
+    """The nearest number of cents as a double, optionally less those of another amount."""
+    units, cents = _units_and_cents(_column(amount))
+    if less is not None:
+        fewer_units, fewer_cents = _units_and_cents(_column(less))
+        units, cents = units - fewer_units, cents - fewer_cents
+    return units * 100 + F.nanvl(cents, F.lit(0.0))
 
 
-def reais(amount_in_cents: Column | str) -> Column:
-    """Cents as a double amount."""
-    return _column(amount_in_cents).cast("double") / 100
+def _units_and_cents(amount: Column) -> tuple[Column, Column]:
+    units = F.rint(amount)
+    return units, F.rint((amount - units) * 100)
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """Aggregate: the sum, or 0 where there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+def _parts(amount: Column | str) -> tuple[Column, Column, Column]:
+    """An amount as whole multiples of ``SMALL``, further cents, and the rest."""
+    amount = _column(amount)
+    is_fixed, small = F.abs(amount) < FLOATING, amount % SMALL
+    units, cents = _units_and_cents(small)
+    cents = units * 100 + cents
+    return (
+        F.when(is_fixed, amount / SMALL).cast("bigint"),
+        F.when(is_fixed, cents).cast("bigint"),
+        F.when(is_fixed, small - cents / 100).otherwise(amount),
+    )
 
 
-def cents_sum(amount: Column | str, copies: Column | str | None = None) -> Column:
-    """Aggregate: the exact sum in cents, each amount counting ``copies`` times; null of nothing.
+def exact_value(cents: Column | str, rest: Column | str) -> Column:
+    """The exact value with these fields."""
+    return F.struct(_column(cents).cast(CENTS).alias("cents"), _column(rest).alias("rest"))
 
-    Spark adds wide decimals slowly, so the high and low bits of the cents are added apart as
-    bigints, which leaves room for trillions of rows, and are joined once per group.
-    """
-    value = whole_cents(amount)
-    high = F.sum(_times(F.shiftright(value, LOW_BITS), copies))
-    low = F.sum(_times(value.bitwiseAND(2**LOW_BITS - 1), copies))
-    return high.cast(CENTS) * 2**LOW_BITS + low
+
+def exact(amount: Column | str) -> Column:
+    """A double amount as an exact value; null is 0."""
+    large, cents, rest = map(F.zeroifnull, _parts(amount))
+    return exact_value(large.cast(CENTS) * (100 * SMALL) + cents, rest)
+
+
+def _sums(amount: Column | str, copies: Column | str | None) -> tuple[Column, Column]:
+    """Spark adds wide decimals slowly, so cents are added as three bigints and joined per group."""
+    large, cents, rest = _parts(amount)
+    terms = large, F.shiftright(cents, LOW_BITS), cents.bitwiseAND(2**LOW_BITS - 1), rest
+    large, high, low, rest = (sum_or_zero(_times(term, copies)) for term in terms)
+    return large.cast(CENTS) * (100 * SMALL) + high.cast(CENTS) * 2**LOW_BITS + low, rest
+
+
+def exact_sum(amount: Column | str, copies: Column | str | None = None) -> Column:
+    """Aggregate: the exact value of double amounts, each counting ``copies`` times; 0 of none."""
+    return exact_value(*_sums(amount, copies))
 
 
 def money_sum(amount: Column | str, copies: Column | str | None = None) -> Column:
-    """Aggregate: the sum as a double, exact to the cent and 0 where there is nothing to add.
+    """Aggregate: the ``exact_sum`` as a double."""
+    cents, rest = _sums(amount, copies)
+    return cents.cast("double") / 100 + rest
 
-    Each amount counts ``copies`` times. What whole cents cannot hold (fractions of a cent, NaN,
-    absurd magnitudes) is added in floating point, so that it shows in the result.
-    """
-    remainder = _column(amount) - F.zeroifnull(reais(whole_cents(amount)))
-    return F.zeroifnull(reais(cents_sum(amount, copies))) + sum_or_zero(_times(remainder, copies))
+
+def total(
+    value: Column | str, copies: Column | str | None = None, over: WindowSpec | None = None
+) -> Column:
+    """Aggregate or window: the sum of exact values, each counting ``copies`` times; 0 of none."""
+    sums = [F.sum(_times(_column(value)[field], copies)) for field in ("cents", "rest")]
+    return exact_value(*(F.zeroifnull(part.over(over) if over else part) for part in sums))
+
+
+def times(value: Column | str, factor: Column | int) -> Column:
+    """An exact value multiplied by a whole number."""
+    return exact_value(_column(value).cents * factor, _column(value).rest * factor)
+
+
+def difference(value: Column | str, *others: Column | str) -> Column:
+    """An exact value less some others."""
+    cents, rest = _column(value).cents, _column(value).rest
+    for other in map(_column, others):
+        cents, rest = cents - other.cents, rest - other.rest
+    return exact_value(cents, rest)
+
+
+def as_double(value: Column | str) -> Column:
+    """An exact value as a double amount."""
+    return _column(value).cents.cast("double") / 100 + _column(value).rest
+
+
+def exact_column(rows: DataFrame, name: str = "total_gastos") -> Column:
+    """The exact value behind the rows' total, or the nearest one if they carry only the double."""
+    return F.col(EXACT_TOTAL) if EXACT_TOTAL in rows.columns else exact(name)
+
+
+def rounded_cents(value: Column | str) -> Column:
+    """An exact value as a decimal number of cents; null if its rest is too large for one."""
+    cents, rest = _column(value).cents, _column(value).rest
+    return cents + F.when(F.abs(rest) < SMALL, F.rint(rest * 100)).cast("bigint")
+
+
+def to_the_cent(value: Column | str) -> Column:
+    """A key that sorts and compares exact values to the cent. NaN equals NaN and is greatest."""
+    value, cents = _column(value), rounded_cents(value)
+    size = F.coalesce(cents.cast("double") / 100, as_double(value))
+    finer = F.coalesce(cents, F.when(~F.isnan(value.rest * 0), value.cents), F.lit(0))
+    return F.struct(size.alias("size"), finer.alias("cents"))
 
 
 def _times(value: Column, copies: Column | str | None) -> Column:
     return value if copies is None else value * _column(copies)
 
 
-def currency_text(amount_in_cents: Column) -> Column:
-    """Cents written for display, like ``R$ 1,234,567.80``."""
-    return F.concat(F.lit("R$ "), F.format_number(amount_in_cents / 100, 2))
+def currency_text(value: Column | str) -> Column:
+    """An exact value written for display, like ``R$ 1,234,567.80``."""
+    numbers = rounded_cents(value) * F.lit("0.01").cast("decimal(2,2)"), as_double(value)
+    return F.concat(F.lit("R$ "), F.coalesce(*(F.format_number(number, 2) for number in numbers)))
 
 
 def percent_change(value: Column, previous: Column) -> Column:

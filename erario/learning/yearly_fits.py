@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from erario.functions.money import cents, money_sum, reais
+from erario.functions import money
 from erario.sources.workspace import materialize
 
 MIN_TREND_YEARS = 3
@@ -14,20 +14,26 @@ MIN_TREND_YEARS = 3
 
 def trend_lines(yearly: DataFrame) -> DataFrame:
     """A straight line through each agency's yearly totals, extended to the year after its last."""
-    year, total, n = F.col("ano").cast("decimal(10,0)"), cents("total_gastos"), F.count("*")
-    slope = F.try_divide(
-        reais(n * F.sum(year * total) - F.sum(year) * F.sum(total)),
-        n * F.sum(year * year) - F.sum(year) * F.sum(year),
+    year, paid = F.col("ano").cast("decimal(10,0)"), money.exact_column(yearly)
+    sums = yearly.groupBy("orgao").agg(
+        F.count("*").alias("n_years"),
+        F.sum(year).alias("years"),
+        F.sum(year * year).alias("squares"),
+        money.total(paid).alias("paid"),
+        money.total(paid, "ano").alias("products"),
+        (F.max("ano") + 1).alias("forecast_ano"),
     )
-    next_year = F.max("ano") + 1
-    forecast = (reais(F.sum(total)) + slope * (n * next_year - F.sum(year))) / n
-    lines = yearly.groupBy("orgao").agg(
-        n.alias("n_years"),
+    n, years = F.col("n_years"), F.col("years")
+    covariation = money.difference(money.times("products", n), money.times("paid", years))
+    slope = F.try_divide(money.as_double(covariation), n * F.col("squares") - years * years)
+    forecast = (money.as_double("paid") + slope * (n * F.col("forecast_ano") - years)) / n
+    return sums.where(n >= MIN_TREND_YEARS).select(
+        "orgao",
+        n,
         slope.alias("slope"),
-        next_year.alias("forecast_ano"),
+        "forecast_ano",
         F.greatest(forecast, F.lit(0.0)).alias("forecast_total"),
     )
-    return lines.where(F.col("n_years") >= MIN_TREND_YEARS)
 
 
 def like_for_like_index(silver: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def _year_equations(silver: DataFrame) -> DataFrame:
         silver.where(F.col("pago") > 0)
         .dropna(subset=["codigo_orgao", "ano"])
         .groupBy("codigo_orgao", "ano")
-        .agg(F.log(money_sum("pago")).alias("level"))
+        .agg(F.log(money.money_sum("pago")).alias("level"))
         .withColumns(
             {
                 "years": F.array_sort(F.collect_list("ano").over(agency)),

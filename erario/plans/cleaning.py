@@ -18,9 +18,10 @@ def _text(column: str) -> Column:
     return F.nullif(column, F.lit(""))
 
 
-def _silver_columns(strict: bool = False) -> dict[str, Column]:
+def typed(raw: DataFrame, *others: Column | str, strict: bool = False) -> DataFrame:
+    """Some other columns of each raw row, and then silver's columns."""
     read_amount = strict_amount if strict else lenient_amount
-    return {
+    columns = {
         "ano": F.col("ano").try_cast("int"),
         "orgao": clean_name(_text("orgao")),
         "codigo_orgao": _text("codigoorgao"),
@@ -28,6 +29,7 @@ def _silver_columns(strict: bool = False) -> dict[str, Column]:
         "codigo_orgao_superior": _text("codigoorgaosuperior"),
         **{amount: read_amount(amount) for amount in schemas.AMOUNTS},
     }
+    return raw.select(*others, *(value.alias(name) for name, value in columns.items()))
 
 
 def is_complete() -> Column:
@@ -42,9 +44,8 @@ def tally(raw: DataFrame, by: Sequence[str] = (), strict: bool = False) -> DataF
     so a much-repeated row makes no hot partition. Being an aggregate, ``is_kept`` also stays above
     the shuffle, where a filter would parse every amount again.
     """
-    columns = _silver_columns(strict)
-    typed = raw.select(*by, *(value.alias(name) for name, value in columns.items()))
-    return typed.groupBy(*typed.columns).agg(
+    rows = typed(raw, *by, strict=strict)
+    return rows.groupBy(*rows.columns).agg(
         F.count("*").alias("copies"), F.every(is_complete()).alias("is_kept")
     )
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from erario import schemas
 from erario.functions.batch_names import batch_year
-from erario.functions.money import whole_cents
+from erario.functions.money import to_the_cent
 from erario.plans import cleaning, models
 from erario.plans.batch_order import yearly_batches
+from erario.schemas import EXACT_TOTAL
 from erario.sources.datasets import COMMIT, DELETED, AppendLog, KeyedTable
 from erario.sources.workspace import materialize
 
@@ -23,8 +24,11 @@ log = logging.getLogger(__name__)
 
 BATCHES_PER_COMMIT = 32
 ACTIONS = ("inserted", "updated", "deleted")
-MERGED_FACT = schemas.extend(schemas.FACT[:5], changed_in=schemas.TEXT)
+MERGED_FACT = schemas.extend(
+    schemas.FACT[:5], changed_in=schemas.TEXT, **{EXACT_TOTAL: schemas.EXACT}
+)
 LEDGER = schemas.layout(file_name=schemas.TEXT, **dict.fromkeys(ACTIONS, schemas.LONG))
+SKIPPED = schemas.layout(file_name=schemas.TEXT, superseded_by=schemas.TEXT)
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,18 @@ class MergedFact:
     def _ledger(self) -> AppendLog:
         return AppendLog(self.spark, f"{self.folder}/ledger", LEDGER)
 
+    @property
+    def _skipped(self) -> AppendLog:
+        return AppendLog(self.spark, f"{self.folder}/skipped", SKIPPED)
+
+    def read(self) -> DataFrame:
+        """The fact's current rows, each with the batch that last changed it."""
+        return self.table.read().drop(EXACT_TOTAL)
+
+    def skipped_batches(self) -> DataFrame:
+        """Each batch that arrived after a newer one of its year was merged, and that newer one."""
+        return self._skipped.read()
+
     def applied_batches(self) -> DataFrame:
         """Each merged batch, with the rows that it inserted, updated and deleted."""
         return self._ledger.history().where(F.col(COMMIT) < self.table.next_commit()).drop(COMMIT)
@@ -54,10 +70,15 @@ class MergedFact:
     def merge(
         self, bronze: DataFrame, lookup: DataFrame, batches_per_commit: int = BATCHES_PER_COMMIT
     ) -> list[str]:
-        """Merge the batches newer than their year's last merged one; return their names."""
+        """Merge the batches newer than their year's last merged one; return their names.
+
+        A late batch with an older name would undo newer data, so it is only recorded as skipped.
+        """
         merged = []
         if interrupted := self._interrupted():
             merged += self._commit(bronze, lookup, interrupted)
+        if self.table.next_commit():
+            self._record_skipped(bronze)
         while names := self._pending(bronze, batches_per_commit):
             merged += self._commit(bronze, lookup, names)
             if len(names) < batches_per_commit:
@@ -68,16 +89,28 @@ class MergedFact:
         entries = self._ledger.history(since=self.table.next_commit())
         return sorted(entry.file_name for entry in entries.collect())
 
-    def _pending(self, bronze: DataFrame, limit: int) -> list[str]:
+    def _with_last_merged(self, bronze: DataFrame) -> DataFrame:
         applied = self.applied_batches().groupBy(batch_year().alias("batch_year"))
         last = applied.agg(F.max("file_name").alias("last"))
-        pending = (
-            yearly_batches(bronze)
-            .join(last, "batch_year", "left")
-            .where(F.col("last").isNull() | (F.col("file_name") > F.col("last")))
-        )
+        return yearly_batches(bronze).join(last, "batch_year", "left")
+
+    def _pending(self, bronze: DataFrame, limit: int) -> list[str]:
+        is_newer = F.col("last").isNull() | (F.col("file_name") > F.col("last"))
+        pending = self._with_last_merged(bronze).where(is_newer)
         return [batch.file_name for batch in pending.orderBy("file_name").take(limit)]
 
+    def _record_skipped(self, bronze: DataFrame) -> None:
+        late = (
+            self._with_last_merged(bronze)
+            .where(F.col("file_name") < F.col("last"))
+            .join(self.applied_batches(), "file_name", "left_anti")
+            .join(self.skipped_batches(), "file_name", "left_anti")
+            .withColumnRenamed("last", "superseded_by")
+        )
+        if not late.isEmpty():
+            for batch in self._skipped.append(len(self._skipped.commits()), late).toLocalIterator():
+                log.warning("%s is skipped: the newer %s is already merged", *batch)
+
     def _commit(self, bronze: DataFrame, lookup: DataFrame, names: list[str]) -> list[str]:
         commit = self.table.next_commit()
         steps = _steps(self.spark, names)
@@ -118,7 +151,7 @@ def _key_histories(
 
     key = Window.partitionBy(*schemas.FACT_KEY).orderBy("step")
     step = F.col("step")
-    measures = F.struct(whole_cents("total_gastos"), "qtd_pagamentos")
+    measures = F.struct(to_the_cent(EXACT_TOTAL), "qtd_pagamentos")
     action = (
         F.when(step == 0, None)
         .when(~F.lag(step).over(key).eqNullSafe(step - 1), "inserted")
@@ -142,7 +175,8 @@ def _key_histories(
 
 def _written_row() -> Column:
     is_written = (F.col("step") == 0) | F.col("action").isNotNull()
-    return F.when(is_written, F.struct("step", "total_gastos", "qtd_pagamentos", "changed_in"))
+    measures = [name for name in MERGED_FACT.names if name not in schemas.FACT_KEY]
+    return F.when(is_written, F.struct("step", *measures))
 
 
 def _net_changes(history: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.plans import models
+from erario.schemas import EXACT_TOTAL
 from erario.sources import tables
 from erario.sources.warehouse import LOOKUP_TABLE, SILVER_TABLE, Warehouse
 
@@ -22,7 +23,7 @@ def yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact's ``yearly_totals``, taken straight from silver without reading the parents."""
     dated = staged(spark, tables_dir).where(F.col("ano").isNotNull())
     totals = models.paid_by(dated, tables.read(spark, tables_dir, tables.LOOKUP), ["ano"])
-    return totals.select("ano", "orgao", "total_gastos")
+    return totals.select("ano", "orgao", "total_gastos", EXACT_TOTAL)
 
 
 def warehouse(spark: SparkSession, tables_dir: str, folder: str | None = None) -> Warehouse:

@@ -2,18 +2,20 @@
 
 A payment counts once for each lookup row that lists its name, as in a plain left join. The
 aggregated models add payments up by their raw name first and join only those totals to the lookup.
-A dominant agency is then a handful of rows, and the lookup may be of any size.
+A dominant agency is then a handful of rows, and the lookup may be of any size. Their last column is
+the exact value of their total, from which any further total is taken.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.functions.money import money_sum
+from erario.functions import money
 from erario.functions.names import normalize_name
 from erario.operators.skew import lookup_join
+from erario.schemas import EXACT_TOTAL
 
 
 def staging(silver: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def normalized(staged: DataFrame, lookup: DataFrame) -> DataFrame:
 def paid_by(staged: DataFrame, lookup: DataFrame, by: Sequence[str]) -> DataFrame:
     """The fact's measures per canonical ``orgao`` and the columns in ``by``."""
     by_raw_name = staged.groupBy("orgao", *by).agg(
-        money_sum("pago").alias("total_gastos"),
+        money.exact_sum("pago").alias(EXACT_TOTAL),
         F.count("*").alias("qtd_pagamentos"),
         F.min("pago").alias("menor_pagamento"),
         F.max("pago").alias("maior_pagamento"),
@@ -46,14 +48,28 @@ def paid_by(staged: DataFrame, lookup: DataFrame, by: Sequence[str]) -> DataFram
 def combine_measures(rows: DataFrame, keys: Sequence[str], copies: str | None = None) -> DataFrame:
     """Merge rows of the fact's measures that share their keys, counting each ``copies`` times."""
     payments = F.col("qtd_pagamentos") * (F.lit(1) if copies is None else F.col(copies))
-    total, count = money_sum("total_gastos", copies), F.sum(payments)
-    return rows.groupBy(*keys).agg(
-        total.alias("total_gastos"),
-        count.alias("qtd_pagamentos"),
-        (total / count).alias("ticket_medio"),
+    merged = rows.groupBy(*keys).agg(
+        money.total(EXACT_TOTAL, copies).alias(EXACT_TOTAL),
+        F.sum(payments).alias("qtd_pagamentos"),
         F.min("menor_pagamento").alias("menor_pagamento"),
         F.max("maior_pagamento").alias("maior_pagamento"),
     )
+    total = money.as_double(EXACT_TOTAL)
+    return merged.select(
+        *keys,
+        total.alias("total_gastos"),
+        "qtd_pagamentos",
+        (total / F.col("qtd_pagamentos")).alias("ticket_medio"),
+        "menor_pagamento",
+        "maior_pagamento",
+        EXACT_TOTAL,
+    )
+
+
+def summed_total(fact_rows: DataFrame, name: str = "total_gastos") -> list[Column]:
+    """Aggregates: the sum of the rows' totals, as a double of that name and as an exact value."""
+    total = money.total(money.exact_column(fact_rows))
+    return [money.as_double(total).alias(name), total.alias(EXACT_TOTAL)]
 
 
 def fact(staged: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -67,14 +83,14 @@ def dimension(fact_rows: DataFrame) -> DataFrame:
         F.count_distinct("ano").alias("anos_com_dados"),
         F.min("ano").alias("primeiro_ano"),
         F.max("ano").alias("ultimo_ano"),
-        money_sum("total_gastos").alias("total_historico"),
+        *summed_total(fact_rows, "total_historico"),
     )
 
 
 def yearly_totals(fact_rows: DataFrame) -> DataFrame:
     """Each agency's ``total_gastos`` per known year, across its parents."""
     dated = fact_rows.where(F.col("ano").isNotNull())
-    return dated.groupBy("ano", "orgao").agg(money_sum("total_gastos").alias("total_gastos"))
+    return dated.groupBy("ano", "orgao").agg(*summed_total(dated))
 
 
 def repeated_variants(lookup: DataFrame) -> DataFrame:

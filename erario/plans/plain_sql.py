@@ -17,7 +17,7 @@ SILVER_COLUMNS = (
 PAID = f"sum({exact('pago')})"
 
 
-def cleaning_steps(raw: str = "bronze_gastos") -> str:
+def cleaning_steps(raw: str = "bronze_gastos", carried: str = "") -> str:
     """Defines ``batches``, ``typed`` and ``cleaned`` over a table of raw rows."""
     return rf"""
 batches AS (
@@ -31,7 +31,7 @@ batches AS (
 typed AS (
     SELECT *, orgao IS NOT NULL AND empenhado + liquidado + pago IS NOT NULL AS is_complete
     FROM (
-        SELECT file_name, batch_year, TRY_CAST(ano AS INT) AS ano,
+        SELECT {carried} file_name, batch_year, TRY_CAST(ano AS INT) AS ano,
             {clean_name("nullif(orgao, '')")} AS orgao,
             nullif(codigoorgao, '') AS codigo_orgao,
             {clean_name("nullif(orgaosuperior, '')")} AS orgao_superior,
@@ -117,12 +117,13 @@ DIMENSION_SQL = f"WITH {MODEL_STEPS} SELECT * FROM dimension"
 
 MODEL_SUMMARY_SQL = f"""
 WITH {MODEL_STEPS}
-SELECT model_name, stored_as, n_rows, coalesce(total, 0) AS total
+SELECT model_name, stored_as, n_rows, coalesce(total, 0)::DOUBLE AS total
 FROM (
-    SELECT 'stg_gastos', 'view', count(*), sum(pago) FROM silver_gastos WHERE pago > 0
-    UNION ALL SELECT 'int_gastos_normalizado', 'view', count(*), sum(pago) FROM payments
-    UNION ALL SELECT 'fato_gastos_por_orgao_ano', 'table', count(*), sum(total_gastos) FROM fact
-    UNION ALL SELECT 'dim_orgaos', 'table', count(*), sum(total_historico) FROM dimension
+    SELECT 'stg_gastos', 'view', count(*), {PAID} FROM silver_gastos WHERE pago > 0
+    UNION ALL SELECT 'int_gastos_normalizado', 'view', count(*), {PAID} FROM payments
+    UNION ALL SELECT 'fato_gastos_por_orgao_ano', 'table', count(*), sum({exact("total_gastos")})
+        FROM fact
+    UNION ALL SELECT 'dim_orgaos', 'table', count(*), sum({exact("total_historico")}) FROM dimension
 ) AS models(model_name, stored_as, n_rows, total)"""
 
 CHECK_OUTCOMES_SQL = f"""

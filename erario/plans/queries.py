@@ -90,12 +90,13 @@ def fact_org_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and return the fact table: payments per canonical agency, parent and year."""
     warehouse = inputs.warehouse(spark, sf_dir)
     marts.report_repeated_variants(warehouse.read(LOOKUP_TABLE))
-    return marts.build_fact(warehouse)
+    return marts.build_fact(warehouse).drop(schemas.EXACT_TOTAL)
 
 
 def dim_org(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and return the dimension: years covered and all-time total per agency and parent."""
-    return marts.build_dimension(Warehouse.fresh(spark), inputs.fact(spark, sf_dir))
+    dimension = marts.build_dimension(Warehouse.fresh(spark), inputs.fact(spark, sf_dir))
+    return dimension.drop(schemas.EXACT_TOTAL)
 
 
 def mart_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def bronze_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     bronze_dir, silver_dir = _bronze_folder(spark, sf_dir), fresh_folder(spark, "silver")
     pipelines.run_bronze_to_gold(bronze_dir, silver_dir, _seed(spark, sf_dir), warehouse)
-    return warehouse.read(FACT_TABLE)
+    return warehouse.read(FACT_TABLE).drop(schemas.EXACT_TOTAL)
 
 
 def declared_schema_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -148,4 +149,4 @@ def fact_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     merged = MergedFact(spark, fresh_folder(spark, "merged-fact"))
     bronze = tables.read(spark, sf_dir, tables.BRONZE)
     merged.merge(bronze, tables.read(spark, sf_dir, tables.LOOKUP))
-    return merged.table.read()
+    return merged.read()

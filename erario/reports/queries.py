@@ -48,7 +48,8 @@ def top_agencies_every_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 def trend_selected(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Yearly totals of all agencies that have a canonical name in the lookup."""
     canonical_names = tables.read(spark, sf_dir, tables.LOOKUP).select("nome_padrao")
-    return trends.select_agencies(inputs.yearly_totals(spark, sf_dir), canonical_names)
+    yearly = inputs.yearly_totals(spark, sf_dir).select("ano", "orgao", "total_gastos")
+    return trends.select_agencies(yearly, canonical_names)
 
 
 def yoy_change(spark: SparkSession, sf_dir: str) -> DataFrame:

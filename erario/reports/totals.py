@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.functions.money import cents_sum, money_sum, reais
+from erario.functions.money import as_double, difference, exact_column, exact_sum, total
 from erario.operators.skew import lookup_join
 from erario.sources.workspace import materialize
 
@@ -14,16 +14,16 @@ HIERARCHY = ("ano", "orgao_superior", "orgao")
 def execution(silver: DataFrame) -> DataFrame:
     """What each agency committed, liquidated and paid in a year, and what is open between those."""
     sums = silver.groupBy(*HIERARCHY).agg(
-        *(cents_sum(amount).alias(amount) for amount in schemas.AMOUNTS)
+        *(exact_sum(amount).alias(amount) for amount in schemas.AMOUNTS)
     )
-    committed, liquidated, paid = (F.col(amount) for amount in schemas.AMOUNTS)
+    committed, liquidated, paid = schemas.AMOUNTS
     return sums.select(
         *HIERARCHY,
-        *(reais(amount).alias(amount) for amount in schemas.AMOUNTS),
-        reais(committed - liquidated).alias("to_liquidate"),
-        reais(liquidated - paid).alias("to_pay"),
-        F.try_divide(reais(liquidated), reais(committed)).alias("liquidation_rate"),
-        F.try_divide(reais(paid), reais(liquidated)).alias("payment_rate"),
+        *(as_double(amount).alias(amount) for amount in schemas.AMOUNTS),
+        as_double(difference(committed, liquidated)).alias("to_liquidate"),
+        as_double(difference(liquidated, paid)).alias("to_pay"),
+        F.try_divide(as_double(liquidated), as_double(committed)).alias("liquidation_rate"),
+        F.try_divide(as_double(paid), as_double(liquidated)).alias("payment_rate"),
     )
 
 
@@ -43,12 +43,12 @@ def drill_down(fact: DataFrame) -> DataFrame:
     groups = materialize(
         fact.rollup(*HIERARCHY).agg(
             rollup_depth(len(HIERARCHY)),
-            money_sum("total_gastos").alias("total_gastos"),
+            as_double(total(exact_column(fact))).alias("total_gastos"),
             F.sum("qtd_pagamentos").alias("qtd_pagamentos"),
         )
     ).where(F.col("qtd_pagamentos") > 0)
-    depth, total = F.col("depth_no"), F.col("total_gastos")
-    subtotals = groups.where(depth < len(HIERARCHY)).select(_group_at(depth), total.alias("above"))
+    depth, paid = F.col("depth_no"), F.col("total_gastos")
+    subtotals = groups.where(depth < len(HIERARCHY)).select(_group_at(depth), paid.alias("above"))
     shared = lookup_join(groups.select("*", _group_at(depth - 1)), subtotals, ["enclosing"])
-    share = (total / F.coalesce("above", total)).alias("share_of_above")
+    share = (paid / F.coalesce("above", paid)).alias("share_of_above")
     return shared.select("depth_no", *HIERARCHY, "total_gastos", "qtd_pagamentos", share)

@@ -77,6 +77,10 @@ FACT = layout(
     menor_pagamento=DOUBLE,
     maior_pagamento=DOUBLE,
 )
+# Beside its total as a double, a stored mart keeps the exact value in this helper column.
+EXACT_TOTAL = "total_exato"
+EXACT = layout(cents=T.DecimalType(38, 0), rest=DOUBLE)
+EXACT_FACT = extend(FACT, **{EXACT_TOTAL: EXACT})
 FACT_KEY = ("orgao", "orgao_superior", "ano")
 DATED_FEED = layout(
     record_id=LONG,

@@ -4,13 +4,14 @@ The state store holds only the ids delivered so far. Each micro-batch of new rec
 merged into the stored rows of the groups it touches, however old those groups are.
 """
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.functions.money import cents, money_sum, reais
+from erario.functions.money import as_double, exact_sum, money_sum, to_the_cent, total
 from erario.plans import dated_feed, models
 from erario.sources.datasets import DELETED
 from erario.streaming.job import StatefulJob, first_deliveries
@@ -25,7 +26,7 @@ class FactUpsert(StatefulJob):
         super().__init__(spark, folder)
         self.lookup = lookup
         self.quarantine = self._log("quarantine", dated_feed.REJECTED_LAYOUT)
-        self.fact = self._table("fact", schemas.FACT, schemas.FACT_KEY)
+        self.fact = self._table("fact", schemas.EXACT_FACT, schemas.FACT_KEY)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return first_deliveries(source, "record_id")
@@ -37,7 +38,7 @@ class FactUpsert(StatefulJob):
         self.fact.merge(batch_id, models.fact(entries, self.lookup), combine)
 
     def result(self) -> DataFrame:
-        return self.fact.read()
+        return self.fact.read().drop(schemas.EXACT_TOTAL)
 
 
 class WeeklyTotals(StatefulJob):
@@ -76,10 +77,10 @@ class WeeklyTotals(StatefulJob):
         self.late_entries.append(batch_id, rows.where("is_late"))
         added, merged = [], []
         for kind, belongs in (("on_time", ~F.col("is_late")), ("late", F.col("is_late"))):
-            count, total = f"n_{kind}", f"total_{kind}"
+            count, amount = f"n_{kind}", f"total_{kind}"
             paid = F.when(belongs, F.col("pago"))
-            added += [F.count_if(belongs).alias(count), money_sum(paid).alias(total)]
-            merged += [F.sum(count).alias(count), money_sum(total).alias(total)]
+            added += [F.count_if(belongs).alias(count), money_sum(paid).alias(amount)]
+            merged += [F.sum(count).alias(count), money_sum(amount).alias(amount)]
         keys = self.weeks.keys
         additions = rows.groupBy(*keys).agg(*added)
         self.weeks.merge(batch_id, additions, lambda weeks: weeks.groupBy(*keys).agg(*merged))
@@ -96,7 +97,7 @@ class OverpaymentAlerts(StatefulJob):
 
     AGENCY_YEAR = schemas.layout(orgao=schemas.TEXT, ano=schemas.INT)
     DAYS = schemas.extend(
-        AGENCY_YEAR, data_referencia=schemas.DATE, pago=schemas.DOUBLE, liquidado=schemas.DOUBLE
+        AGENCY_YEAR, data_referencia=schemas.DATE, pago=schemas.EXACT, liquidado=schemas.EXACT
     )
     ALERTS = schemas.extend(
         AGENCY_YEAR,
@@ -116,29 +117,29 @@ class OverpaymentAlerts(StatefulJob):
         return first_deliveries(entries.select("record_id", *self.DAYS.names), "record_id")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.days.merge(batch_id, self._by_day(rows), self._by_day)
+        self.days.merge(batch_id, self._by_day(rows, exact_sum), self._by_day)
         days = self.days.read(among=rows.select(*self.alerts.keys).distinct())
         self.alerts.upsert(batch_id, self._first_overpayments(days))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        sums = [money_sum(amount).alias(amount) for amount in ("pago", "liquidado")]
+    def _by_day(self, rows: DataFrame, add: Callable[[str], Column] = total) -> DataFrame:
+        sums = [add(amount).alias(amount) for amount in ("pago", "liquidado")]
         return rows.groupBy(*self.days.keys).agg(*sums)
 
     def _first_overpayments(self, days: DataFrame) -> DataFrame:
         """One row per agency and year: its alert, or the deletion of any earlier one."""
         so_far = Window.partitionBy(*self.alerts.keys).orderBy("data_referencia")
         running = days.withColumns(
-            {amount: F.sum(cents(amount)).over(so_far) for amount in ("pago", "liquidado")}
+            {amount: total(amount, over=so_far) for amount in ("pago", "liquidado")}
         )
         alert = F.struct(
             F.col("data_referencia").alias("alert_date"),
-            reais("pago").alias("pago_to_date"),
-            reais("liquidado").alias("liquidado_to_date"),
+            as_double("pago").alias("pago_to_date"),
+            as_double("liquidado").alias("liquidado_to_date"),
         )
-        first = F.min(F.when(F.col("pago") > F.col("liquidado"), alert)).alias("first")
+        first = F.min(F.when(to_the_cent("pago") > to_the_cent("liquidado"), alert)).alias("first")
         return (
             running.groupBy(*self.alerts.keys)
             .agg(first)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from erario import schemas
 from erario.sources import tables
 
+HALF_A_CENT = 0.005
 CSV_HEADER = ",".join(schemas.RECORD_FIELDS)
 
 # The Spark type that each DuckDB type stands for, where their names differ.
@@ -73,7 +74,8 @@ def _order(row: Sequence) -> list[str]:
 def _is_close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+        is_near = math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+        return both_nan or is_near and math.isclose(left, right, rel_tol=1e-15, abs_tol=HALF_A_CENT)
     return left == right
 
 

@@ -36,6 +36,12 @@ def test_only_a_dot_that_cannot_group_thousands_counts_as_misread(frame):
     assert_rows(raw_files.inflated_amounts(frame(schemas.BRONZE, rows)), [expected])
 
 
+def test_only_kept_distinct_rows_count_as_misread(frame):
+    rows = [bronze_row(BATCH, name, "12.34") for name in ("A", "A", "a ", None)]
+    expected = (BATCH, "pago", 1, 1234.0, 12.34, 1221.66)
+    assert_rows(raw_files.inflated_amounts(frame(schemas.BRONZE, rows)), [expected])
+
+
 def test_a_double_payment_is_another_record_within_a_week(frame, any_size):
     days = {1: 1, 2: 8, 3: 16, 4: 16}
     rows = [(record, "A", 5.0, date(2024, 1, day)) for record, day in days.items()] * 3

@@ -71,7 +71,7 @@ def test_the_daily_run_equals_its_steps(spark, odd, tmp_path):
 
 def test_the_incremental_loads(spark, odd, tmp_path):
     assert run("merge-fact", tables=odd, state=tmp_path / "fact") == cli.SUCCESS
-    merged = MergedFact(spark, f"{tmp_path}/fact").table.read()
+    merged = MergedFact(spark, f"{tmp_path}/fact").read()
     assert_matches_sql(merged, odd, plain_sql.MERGED_FACT_SQL)
 
     silver, set_aside = tmp_path / "years", tmp_path / "aside"

@@ -61,8 +61,8 @@ def test_money_sum_is_exact_however_the_rows_are_split(frame, partitions):
     assert rows.agg(money.money_sum("amount")).first()[0] == sum(cents) / 100
 
 
-def test_cents_sum_goes_beyond_the_range_of_a_bigint(spark):
-    total = spark.range(1000).agg(money.cents_sum(F.lit(8e16))).first()[0]
+def test_an_exact_sum_goes_beyond_the_range_of_a_bigint(spark):
+    total = spark.range(1000).agg(money.exact_sum(F.lit(8e16))).first()[0].cents
     assert total == 1000 * 8 * 10**18
 
 
@@ -74,7 +74,7 @@ def test_money_sum_shows_what_cents_cannot_hold(frame):
 
 def test_currency_text(assert_maps):
     cases = {0.0: "R$ 0.00", 1234.8: "R$ 1,234.80", 9876543210987.65: "R$ 9,876,543,210,987.65"}
-    assert_maps(money.currency_text(money.cents("value")), cases, "double")
+    assert_maps(money.currency_text(money.exact("value")), cases, "double")
 
 
 def test_percent_change_rounds_as_numpy_does(assert_maps):

@@ -133,7 +133,7 @@ class TestModels:
         staged = models.staging(frame(schemas.SILVER, [*payments, silver_row("Á", 2.0, None)]))
         lookup = frame(schemas.LOOKUP, [("A", "Alfa"), ("A", "Alfa"), ("Alfa", "Not again")])
         assert_rows(
-            models.fact(staged, lookup).drop("orgao_superior"),
+            models.fact(staged, lookup).drop("orgao_superior", schemas.EXACT_TOTAL),
             [("Alfa", 2023, 10.0, 4, 2.5, 1.0, 4.0), ("Á", None, 2.0, 1, 2.0, 2.0, 2.0)],
         )
         assert marts.report_repeated_variants(lookup) == 1
@@ -202,6 +202,15 @@ class TestFactMerge:
         assert merged.merge(*sources) == []
         self.assert_is_final(merged)
 
+    def test_a_late_older_batch_is_recorded_once(self, spark, sources, tmp_path, caplog):
+        (bronze, lookup), (_, late, newest) = sources, self.PAID
+        merged = MergedFact(spark, str(tmp_path))
+        merged.merge(bronze.where(F.col("file_name") != late), lookup)
+        for _ in range(2):
+            assert merged.merge(bronze, lookup) == []
+        assert_rows(merged.skipped_batches(), [(late, newest)])
+        assert caplog.text.count(f"{late} is skipped") == 1
+
     def test_after_a_stop_only_the_rest_is_applied(self, spark, sources, tmp_path, monkeypatch):
         bronze, lookup = sources
         merged = MergedFact(spark, str(tmp_path))
