@@ -20,6 +20,7 @@ COMMANDS = {
     "seed": commands.load_seed,
     "build": commands.build,
     "check": commands.check,
+    "describe": commands.describe,
     "daily": commands.daily,
     "gold": commands.gold,
     "tabulate": commands.tabulate,
@@ -32,7 +33,7 @@ COMMANDS = {
     "query": commands.query,
     "queries": commands.list_queries,
 }
-SUCCESS, CHECKS_FAILED, JOB_FAILED = 0, 1, 2
+SUCCESS, CHECKS_FAILED, JOB_FAILED, NOTHING_TO_LOAD = 0, 1, 2, 3
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -61,6 +62,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except commands.ChecksFailed as failure:
         log.error("%s", failure)
         return CHECKS_FAILED
+    except commands.NothingToLoad:
+        return NOTHING_TO_LOAD
     except (OSError, ValueError) as error:
         log.error("%s", error)
         return JOB_FAILED

@@ -11,17 +11,18 @@ from erario import catalog
 from erario.functions.names import register_sql_functions
 from erario.ingestion.batches import ingest_pages
 from erario.ingestion.download import Download
-from erario.plans import data_checks, loads, marts, pipelines, silver
+from erario.plans import data_checks, dictionary, loads, marts, pipelines, silver
 from erario.plans.fact_merge import MergedFact
 from erario.reports.dashboard import Dashboard, with_display_labels
 from erario.sources import csv_batches, tables
+from erario.sources.database import CONNECTION_SETTINGS, Database
 from erario.sources.service import HttpService
 from erario.sources.warehouse import DIMENSION_TABLE, Warehouse
 from erario.streaming.bronze import LatestSnapshot, SilverAppend
 from erario.streaming.feed import FactUpsert, OverpaymentAlerts, WeeklyTotals
 from erario.streaming.pages import FetchHealth, PageAssembly
 
-DASHBOARD_PAGES = ("kpis", "top", "trend", "options")
+DASHBOARD_PAGES = ("kpis", "top", "trend", "options", "all")
 
 # Each streaming job, and the table that it follows.
 STREAMS = {
@@ -42,6 +43,10 @@ class ChecksFailed(Exception):
         super().__init__(f"not every check passed; see the table {data_checks.REPORT_TABLE}")
 
 
+class NothingToLoad(Exception):
+    """No task failed, but there was no batch to load."""
+
+
 def download(
     spark: SparkSession,
     landing_dir: str,
@@ -56,10 +61,11 @@ def download(
 
 
 def ingest(spark: SparkSession, landing_dir: str, bronze_dir: str, only_year: int | None) -> None:
-    """Write a bronze batch for each landed download that has none yet."""
+    """Write a bronze batch for each landed download that has none; exit with 2 if a run failed."""
     registry_pages = tables.read(spark, landing_dir, tables.REGISTRY_PAGES)
     expense_pages = tables.read(spark, landing_dir, tables.EXPENSE_PAGES)
-    ingest_pages(registry_pages, expense_pages, bronze_dir, only_year)
+    if failed := ingest_pages(registry_pages, expense_pages, bronze_dir, only_year).failed_runs:
+        raise ValueError(f"these runs gave no batch: {', '.join(map(str, failed))}")
 
 
 def clean(
@@ -91,6 +97,13 @@ def check(spark: SparkSession, warehouse_dir: str, skipped_checks: list[str]) ->
         raise ChecksFailed
 
 
+def describe(spark: SparkSession, warehouse_dir: str, rows: int) -> None:
+    """Publish and print the data dictionary of the sources and the built models."""
+    warehouse = Warehouse.from_environment(spark, warehouse_dir)
+    marts.publish_views(warehouse)
+    _emit(dictionary.publish(warehouse).orderBy("relation_name", "column_name"), None, rows)
+
+
 def daily(
     spark: SparkSession,
     landing_dir: str,
@@ -108,9 +121,10 @@ def daily(
     """Ingest, clean and load, retrying a failed task once and resuming an unfinished run."""
     if with_download and year is None:
         raise ValueError("--download needs --year")
-    run_at = _run_time(run_at)
+    # By default there is one run a day, so that starting it again resumes it.
+    run_at = _run_time(run_at or datetime.combine(datetime.now(UTC).date(), time.min))
     fetch = partial(download, spark, landing_dir, year, run_at, connections, pause)
-    pipelines.run_daily(
+    outcome = pipelines.run_daily(
         landing_dir,
         bronze_dir,
         silver_dir,
@@ -120,6 +134,8 @@ def daily(
         retry_delay,
         fetch if with_download else None,
     )
+    if outcome == pipelines.NOTHING_TO_LOAD:
+        raise NothingToLoad
 
 
 def gold(
@@ -182,14 +198,17 @@ def stream(
 def dashboard(
     spark: SparkSession,
     page: str,
-    warehouse_dir: str,
+    served_dir: str | None,
     year: int | None,
     top: int,
     agencies: list[str] | None,
     rows: int,
 ) -> None:
-    """Print a page of the dashboard."""
-    with Dashboard(Warehouse(spark, warehouse_dir)) as pages:
+    """Print a page of the dashboard, from a warehouse or from the database of the environment."""
+    source = Warehouse(spark, served_dir) if served_dir else Database.from_environment(spark)
+    if source is None:
+        raise ValueError(f"give --warehouse, or set {CONNECTION_SETTINGS['url']}")
+    with Dashboard(source) as pages:
         match page:
             case "kpis":
                 shown = pages.kpis().drop("total_gasto")
@@ -197,6 +216,8 @@ def dashboard(
                 shown = pages.top_agencies(year, top).orderBy("rnk").drop("chart_order")
             case "trend":
                 shown = pages.trend(agencies).orderBy("ano", "orgao")
+            case "all":
+                shown = pages.opening_view().orderBy("panel", "rnk", "ano", "orgao")
             case _:
                 shown = pages.filter_options().orderBy("list_name", "rnk")
         if "total_gastos" in shown.columns:
@@ -241,9 +262,8 @@ def list_queries() -> None:
 
 
 def _run_time(run_at: datetime | None) -> datetime:
-    """The zoneless UTC time of a run; by default the start of today, so that a rerun resumes."""
-    if run_at is None:
-        return datetime.combine(datetime.now(UTC).date(), time.min)
+    """The zoneless UTC time of a run, by default the present second."""
+    run_at = run_at or datetime.now(UTC).replace(microsecond=0)
     return run_at.astimezone(UTC).replace(tzinfo=None) if run_at.tzinfo else run_at
 
 

@@ -34,6 +34,7 @@ OPTIONS = {
     "bronze_dir": _path("--bronze", "folder of the bronze CSV batches"),
     "silver_dir": _path("--silver", "folder of the silver dataset"),
     "warehouse_dir": _path("--warehouse", "folder of the warehouse"),
+    "served_dir": Option("--warehouse", "folder of the warehouse to serve", metavar="PATH"),
     "journal_dir": _path("--journal", "folder that records the outcomes of each run's tasks"),
     "seed_path": _path("--seed", "CSV file with the columns nome_variante and nome_padrao"),
     "feed_path": _path("--feed", "Parquet file or folder of raw dated records"),
@@ -48,7 +49,7 @@ OPTIONS = {
     "asked_year": Option("--year", "the year to ask for", type=int, required=True, metavar="YEAR"),
     "run_at": Option(
         "--run-at",
-        "UTC time that names the run; the same time resumes it (default: today at 00:00)",
+        "UTC time that names the run; the same time resumes it (default: now; daily: 00:00 today)",
         type=datetime.fromisoformat,
         metavar="TIME",
     ),

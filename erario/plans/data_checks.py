@@ -1,19 +1,27 @@
 """The data checks declared on the models. All checks of a model are counted in one pass."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from erario.plans import marts
+from erario import schemas
+from erario.functions.money import sum_or_zero
+from erario.plans import marts, models
+from erario.sources.datasets import few_rows
 from erario.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 REPORT_TABLE = "gold.resultado_testes"
+REPORT = schemas.layout(
+    **dict.fromkeys(["model_name", "check_name", "column_name", "status"], schemas.TEXT),
+    failures=schemas.LONG,
+)
 PASS, FAIL, MISSING_COLUMN = "pass", "fail", "missing_column"
 
 VIOLATIONS: dict[str, Callable[[Column], Column]] = {
@@ -57,32 +65,45 @@ DECLARED_CHECKS = (
 )
 
 
-def outcomes(
-    built: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS
-) -> DataFrame:
-    """One row per check with its status and failures; a lacking column stops no other check."""
-    per_model = (
-        built[model]
-        .agg(F.array(*(_outcome(c, built[model]) for c in checks if c.model == model)).alias("all"))
-        .select(F.inline("all"))
-        for model in dict.fromkeys(check.model for check in checks)
-    )
-    return reduce(DataFrame.union, per_model)
-
-
-def _outcome(check: Check, model: DataFrame) -> Column:
-    if check.column in model.columns:
-        failures = F.count_if(check.is_violated())
-        status = F.when(failures == 0, PASS).otherwise(FAIL)
-    else:
-        failures, status = F.lit(None).cast("bigint"), F.lit(MISSING_COLUMN)
-    return F.struct(
-        F.lit(check.model).alias("model_name"),
-        F.lit(check.kind).alias("check_name"),
-        F.lit(check.column).alias("column_name"),
-        status.alias("status"),
-        failures.alias("failures"),
-    )
+class FactWatch:
+    """Counts the failures of the staging view while the fact is built, which spares a scan."""
+
+    def __init__(self, checks: Sequence[Check] = DECLARED_CHECKS):
+        self._observation = Observation()
+        self._checks = [
+            check
+            for check in checks
+            if check.model == marts.STAGING and check.column in models.PAYMENT_COLUMNS
+        ]
+
+    def __call__(self, staged: DataFrame) -> DataFrame:
+        counts = (F.count_if(check.is_violated()).alias(check.name) for check in self._checks)
+        return staged.observe(self._observation, F.count("*").alias("n_rows"), *counts)
+
+    def failures(self, fact: DataFrame) -> dict[Check, int]:
+        """The counts, once the fact is stored. Spark reports none for a scan that found nothing."""
+        counts = self._observation.get if fact.inputFiles() else {}
+        return {check: counts.get(check.name, 0) for check in self._checks}
+
+
+def count_failures(
+    built: Mapping[str, DataFrame], checks: Sequence[Check], fact_is_fresh: bool = False
+) -> dict[Check, int]:
+    """The failing rows of each check whose column exists, counted in one pass per model.
+
+    A fresh fact knows how many payments have each of its keys, so it answers for those columns of
+    the intermediate view.
+    """
+    per_model = defaultdict(list)
+    for number, check in enumerate(checks):
+        model, rows = check.model, F.lit(1)
+        if fact_is_fresh and model == marts.INTERMEDIATE and check.column in schemas.FACT_KEY:
+            model, rows = marts.FACT, F.col("qtd_pagamentos")
+        if check.column in built[model].columns:
+            per_model[model] += [F.lit(number), sum_or_zero(F.when(check.is_violated(), rows))]
+    counts = [built[model].agg(F.create_map(*pairs)) for model, pairs in per_model.items()]
+    found = reduce(DataFrame.union, counts).collect() if counts else []
+    return {checks[number]: n for (of_model,) in found for number, n in of_model.items()}
 
 
 def failing_rows(
@@ -105,13 +126,27 @@ def publish_failing_rows(
 
 
 def run_checks(
-    warehouse: Warehouse, built: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS
+    warehouse: Warehouse,
+    built: Mapping[str, DataFrame],
+    checks: Sequence[Check] = DECLARED_CHECKS,
+    watch: FactWatch | None = None,
 ) -> bool:
-    """Store the outcomes, publish each check's failing rows as a view, and tell if all passed."""
+    """Store the outcomes, publish each check's failing rows as a view, and tell if all passed.
+
+    A lacking column stops no other check. ``watch`` must have seen the fact being built just now.
+    """
     publish_failing_rows(built, checks)
-    report = warehouse.replace_table(REPORT_TABLE, outcomes(built, checks))
-    problems = report.where(F.col("status") != PASS).collect()
-    for model, kind, column, status, failures in problems:
-        found = "the column is missing" if status == MISSING_COLUMN else f"{failures} rows fail"
-        log.warning("check %s on %s.%s: %s", kind, model, column, found)
-    return not problems
+    failures = watch.failures(built[marts.FACT]) if watch else {}
+    pending = [check for check in checks if check not in failures]
+    failures |= count_failures(built, pending, fact_is_fresh=watch is not None)
+
+    outcomes = []
+    for check in checks:
+        n = failures.get(check)
+        status = MISSING_COLUMN if n is None else FAIL if n else PASS
+        outcomes.append((check.model, check.kind, check.column, status, n))
+        if status != PASS:
+            found = "the column is missing" if n is None else f"{n} rows fail"
+            log.warning("check %s on %s.%s: %s", check.kind, check.model, check.column, found)
+    warehouse.replace_table(REPORT_TABLE, few_rows(warehouse.spark, outcomes, REPORT))
+    return all(failures.get(check) == 0 for check in checks)

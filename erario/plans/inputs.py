@@ -28,7 +28,7 @@ def yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse(spark: SparkSession, tables_dir: str, folder: str | None = None) -> Warehouse:
     """A warehouse, by default a fresh one, that reads the tables' silver and lookup in place."""
-    opened = Warehouse.fresh(spark) if folder is None else Warehouse(spark, folder)
+    opened = Warehouse.open(spark, folder)
     opened.add_source(SILVER_TABLE, tables.dataset(spark, tables_dir, tables.SILVER))
     opened.add_source(LOOKUP_TABLE, tables.dataset(spark, tables_dir, tables.LOOKUP))
     return opened

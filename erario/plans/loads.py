@@ -2,8 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erario import schemas
 from erario.functions.money import money_sum
@@ -19,8 +20,15 @@ DATED_TABLE = "silver.gastos_datados"
 DATED_QUARANTINE_TABLE = "silver.gastos_datados_quarentena"
 
 
-def _report(name: str, stored: DataFrame) -> int:
-    n_rows = stored.count()
+def _load(warehouse: Warehouse, name: str, rows: DataFrame, layout: StructType | None = None) -> int:
+    """Replace a table, or with a layout only its rows, and count them on the way."""
+    observation = Observation()
+    counted = rows.observe(observation, F.count("*").alias("n_rows"))
+    if layout is None:
+        warehouse.replace_table(name, counted)
+    else:
+        warehouse.replace_rows(name, counted, layout)
+    n_rows = observation.get["n_rows"]
     log.info("loaded %d rows into %s", n_rows, name)
     return n_rows
 
@@ -28,7 +36,7 @@ def _report(name: str, stored: DataFrame) -> int:
 def load_silver(silver_dir: str, warehouse: Warehouse) -> int:
     """Replace ``silver.gastos`` with the silver dataset, and return the number of rows loaded."""
     rows = silver_dataset(warehouse.spark, silver_dir).read()
-    return _report(SILVER_TABLE, warehouse.replace_table(SILVER_TABLE, rows))
+    return _load(warehouse, SILVER_TABLE, rows)
 
 
 def control_totals(silver: DataFrame) -> DataFrame:
@@ -41,7 +49,7 @@ def control_totals(silver: DataFrame) -> DataFrame:
 def load_seed(seed_path: str, warehouse: Warehouse) -> int:
     """Replace the rows of the name lookup with a CSV seed's, and return their number."""
     rows = csv_batches.read_seed(warehouse.spark, seed_path)
-    return _report(LOOKUP_TABLE, warehouse.replace_rows(LOOKUP_TABLE, rows, schemas.LOOKUP))
+    return _load(warehouse, LOOKUP_TABLE, rows, schemas.LOOKUP)
 
 
 def load_dated_payments(feed: DataFrame, warehouse: Warehouse) -> int:
@@ -50,5 +58,4 @@ def load_dated_payments(feed: DataFrame, warehouse: Warehouse) -> int:
     is_rejected = F.col("rejection").isNotNull()
     warehouse.replace_table(DATED_QUARANTINE_TABLE, judged.where(is_rejected).select("rejection.*"))
     accepted = judged.where(~is_rejected).drop("rejection")
-    stored = warehouse.replace_rows(DATED_TABLE, accepted, schemas.DATED_PAYMENTS)
-    return _report(DATED_TABLE, stored)
+    return _load(warehouse, DATED_TABLE, accepted, schemas.DATED_PAYMENTS)

@@ -1,13 +1,15 @@
 """The job that builds the models in the warehouse: two views and two gold tables."""
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.money import money_sum
+from erario.functions import money
 from erario.plans import models
+from erario.schemas import EXACT_TOTAL
 from erario.sources.warehouse import (
     DIMENSION_TABLE,
     FACT_TABLE,
@@ -23,27 +25,35 @@ INTERMEDIATE = "int_gastos_normalizado"
 FACT = FACT_TABLE.removeprefix("gold.")
 DIMENSION = DIMENSION_TABLE.removeprefix("gold.")
 
-# How each model is stored, and the column that holds its money.
-MODELS = {
-    STAGING: ("view", "pago"),
-    INTERMEDIATE: ("view", "pago"),
-    FACT: ("table", "total_gastos"),
-    DIMENSION: ("table", "total_historico"),
-}
+STORED_AS = {STAGING: "view", INTERMEDIATE: "view", FACT: "table", DIMENSION: "table"}
 REPEATED_VARIANTS_VIEW = "de_para_orgaos_repetidos"
 
+Watch = Callable[[DataFrame], DataFrame]
+
+
+def view_name(warehouse: Warehouse, view: str) -> str:
+    """The full name of one of the warehouse's views."""
+    return f"{warehouse.prefix}gold.{view}"
+
 
 def publish_staging(warehouse: Warehouse) -> DataFrame:
-    """Publish the staging view in the current session, and return it."""
-    models.staging(warehouse.read(SILVER_TABLE)).createOrReplaceTempView(STAGING)
-    return warehouse.spark.table(STAGING)
+    """Publish the view of positive payments, which follows every later load, and return it."""
+    columns, silver = models.PAYMENT_COLUMNS, warehouse.catalog_name(SILVER_TABLE)
+    query = f"SELECT {', '.join(columns)} FROM {silver} WHERE {models.IS_PAYMENT}"
+    return warehouse.replace_view(STAGING, columns, query)
 
 
 def publish_intermediate(warehouse: Warehouse) -> DataFrame:
-    """Publish the view of payments under canonical names over the staging view, and return it."""
-    payments = models.normalized(warehouse.spark.table(STAGING), warehouse.read(LOOKUP_TABLE))
-    payments.createOrReplaceTempView(INTERMEDIATE)
-    return warehouse.spark.table(INTERMEDIATE)
+    """Publish the view of payments under canonical names over the staging view, and return it.
+
+    The join is planned whenever the view is read: Spark broadcasts the lookup while its files are
+    small, and beyond that splits the partitions of a dominant agency as a skewed join.
+    """
+    query = f"""
+        SELECT orgao_superior, coalesce(nome_padrao, orgao) AS orgao, pago, ano
+        FROM {view_name(warehouse, STAGING)}
+        LEFT JOIN {warehouse.catalog_name(LOOKUP_TABLE)} ON orgao = nome_variante"""
+    return warehouse.replace_view(INTERMEDIATE, models.PAYMENT_COLUMNS, query)
 
 
 def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -66,9 +76,9 @@ def report_repeated_variants(lookup: DataFrame) -> int:
     return n_variants
 
 
-def build_fact(warehouse: Warehouse) -> DataFrame:
-    """Replace the fact table, and return it as stored."""
-    staged = models.staging(warehouse.read(SILVER_TABLE))
+def build_fact(warehouse: Warehouse, watch: Watch = lambda staged: staged) -> DataFrame:
+    """Replace the fact table, and return it as stored. ``watch`` may observe the staged rows."""
+    staged = watch(models.staging(warehouse.read(SILVER_TABLE)))
     return warehouse.replace_table(FACT_TABLE, models.fact(staged, warehouse.read(LOOKUP_TABLE)))
 
 
@@ -77,7 +87,7 @@ def build_dimension(warehouse: Warehouse, fact_rows: DataFrame) -> DataFrame:
     return warehouse.replace_table(DIMENSION_TABLE, models.dimension(fact_rows))
 
 
-def rebuild(warehouse: Warehouse) -> dict[str, DataFrame]:
+def rebuild(warehouse: Warehouse, watch: Watch = lambda staged: staged) -> dict[str, DataFrame]:
     """Build all models from the warehouse's silver table and lookup, and return them by name.
 
     Each model depends on the one before, so the first failure raises and skips the rest, whose
@@ -87,7 +97,7 @@ def rebuild(warehouse: Warehouse) -> dict[str, DataFrame]:
     builders = {
         STAGING: lambda: publish_staging(warehouse),
         INTERMEDIATE: lambda: publish_intermediate(warehouse),
-        FACT: lambda: build_fact(warehouse),
+        FACT: lambda: build_fact(warehouse, watch),
         DIMENSION: lambda: build_dimension(warehouse, built[FACT]),
     }
     for name, build in builders.items():
@@ -109,13 +119,14 @@ def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def summary(built: dict[str, DataFrame]) -> DataFrame:
     """The rows and money in each model; all totals after staging must agree."""
+    exact_total = money.as_double(money.total(EXACT_TOTAL))
     rows = (
         built[name].agg(
             F.lit(name).alias("model_name"),
             F.lit(stored_as).alias("stored_as"),
             F.count("*").alias("n_rows"),
-            money_sum(amount).alias("total"),
+            (money.money_sum("pago") if stored_as == "view" else exact_total).alias("total"),
         )
-        for name, (stored_as, amount) in MODELS.items()
+        for name, stored_as in STORED_AS.items()
     )
     return reduce(DataFrame.union, rows)

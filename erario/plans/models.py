@@ -1,4 +1,4 @@
-"""The models over silver: staging, payments under canonical names, the fact and the dimension.
+"""The models over silver: the positive payments, the fact and the dimension.
 
 A payment counts once for each lookup row that lists its name, as in a plain left join. The
 aggregated models add payments up by their raw name first and join only those totals to the lookup.
@@ -14,20 +14,15 @@ from pyspark.sql import functions as F
 from erario import schemas
 from erario.functions import money
 from erario.functions.names import normalize_name
-from erario.operators.skew import lookup_join
 from erario.schemas import EXACT_TOTAL
 
+PAYMENT_COLUMNS = ("orgao_superior", "orgao", "pago", "ano")
+IS_PAYMENT = "pago > 0"
+
 
 def staging(silver: DataFrame) -> DataFrame:
     """The silver rows that record a positive payment."""
-    return silver.where(F.col("pago") > 0).select("orgao_superior", "orgao", "pago", "ano")
-
-
-def normalized(staged: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The staged payments, row by row, under their canonical agency names."""
-    variants = lookup.withColumnRenamed("nome_variante", "orgao")
-    renamed = lookup_join(staged, variants, ["orgao"])
-    return renamed.withColumn("orgao", F.coalesce("nome_padrao", "orgao")).select(*staged.columns)
+    return silver.where(IS_PAYMENT).select(*PAYMENT_COLUMNS)
 
 
 def paid_by(staged: DataFrame, lookup: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import SparkSession
 
 from erario.ingestion.batches import IngestReport, ingest_pages
 from erario.plans import data_checks, loads, marts, silver
-from erario.sources import files, tables
+from erario.sources import csv_batches, files, tables
 from erario.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 RETRY_DELAY_SECONDS = 300
 SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
+NOTHING_TO_LOAD = "nothing_to_load"
 
 
 @dataclass(frozen=True)
@@ -42,34 +43,40 @@ class Journal:
 
 def run_in_order(
     tasks: Mapping[str, Callable[[], object]], journal: Journal, retry_delay: float
-) -> None:
+) -> str:
     """Run the tasks that the journal does not show as done, giving each one more try if it fails.
 
-    A second failure is raised, and the tasks after it are recorded as skipped.
+    A second failure is raised. A task that returns ``NOTHING_TO_LOAD`` ends the run with that
+    outcome instead of ``SUCCEEDED``. Either way, the tasks after it are recorded as skipped.
     """
     done = {task for task, outcome in journal.entries() if outcome == SUCCEEDED}
     pending = [name for name in tasks if name not in done]
     log.info("tasks to run: %s", ", ".join(pending) or "none, the journal shows all as done")
     for position, name in enumerate(pending):
-        error = _attempt(name, tasks[name], journal)
+        outcome, error = _attempt(name, tasks[name], journal)
         if error is not None:
             log.warning("task %s failed (%s); trying again in %s s", name, error, retry_delay)
             sleep(retry_delay)
-            error = _attempt(name, tasks[name], journal)
-        if error is not None:
+            outcome, error = _attempt(name, tasks[name], journal)
+        if outcome != SUCCEEDED:
             for later in pending[position + 1 :]:
                 journal.record(later, SKIPPED)
-            raise error
+            if error is not None:
+                raise error
+            log.warning("task %s found nothing to load; the warehouse stays as it was", name)
+            return outcome
+    return SUCCEEDED
 
 
-def _attempt(name: str, task: Callable[[], object], journal: Journal) -> Exception | None:
+def _attempt(name: str, task: Callable[[], object], journal: Journal) -> tuple[str, Exception | None]:
     try:
         result = task()
     except Exception as error:
         journal.record(name, FAILED, f"{type(error).__name__}: {error}")
-        return error
-    journal.record(name, SUCCEEDED, result)
-    return None
+        return FAILED, error
+    outcome = NOTHING_TO_LOAD if result == NOTHING_TO_LOAD else SUCCEEDED
+    journal.record(name, outcome, result)
+    return outcome, None
 
 
 def run_daily(
@@ -81,9 +88,10 @@ def run_daily(
     year: int | None = None,
     retry_delay: float = RETRY_DELAY_SECONDS,
     download: Callable[[], object] | None = None,
-) -> None:
+) -> str:
     """Ingest the landed pages, clean the latest batch and load the warehouse.
 
+    Returns ``SUCCEEDED``, or ``NOTHING_TO_LOAD`` if bronze has no batch even after the ingest.
     ``download``, if given, is a first task that lands the pages. The tasks share nothing but the
     folders, so calling this again with the same journal resumes at the first unfinished one.
     """
@@ -94,13 +102,18 @@ def run_daily(
         expense_pages = tables.read(spark, landing_dir, tables.EXPENSE_PAGES)
         return ingest_pages(registry_pages, expense_pages, bronze_dir, year)
 
+    def clean() -> silver.CleanReport | str:
+        if not csv_batches.list_batches(spark, bronze_dir, year):
+            return NOTHING_TO_LOAD
+        return silver.clean_latest_batch(spark, bronze_dir, silver_dir, year)
+
     tasks = {
         **({} if download is None else {"download": download}),
         "ingest": ingest,
-        "clean": lambda: silver.clean_latest_batch(spark, bronze_dir, silver_dir, year),
+        "clean": clean,
         "load": lambda: loads.load_silver(silver_dir, warehouse),
     }
-    run_in_order(tasks, journal, retry_delay)
+    return run_in_order(tasks, journal, retry_delay)
 
 
 def run_bronze_to_gold(
@@ -118,4 +131,5 @@ def run_bronze_to_gold(
     silver.clean_latest_batch(warehouse.spark, bronze_dir, silver_dir)
     loads.load_silver(silver_dir, warehouse)
     loads.load_seed(seed_path, warehouse)
-    return data_checks.run_checks(warehouse, marts.rebuild(warehouse), checks)
+    watch = data_checks.FactWatch(checks)
+    return data_checks.run_checks(warehouse, marts.rebuild(warehouse, watch), checks, watch)

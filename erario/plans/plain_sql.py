@@ -190,3 +190,26 @@ SELECT orgao, orgao_superior, ano, total::DOUBLE AS total_gastos, n AS qtd_pagam
      WHERE changes.orgao = states.orgao AND changes.ano = states.ano
          AND changes.orgao_superior IS NOT DISTINCT FROM states.orgao_superior) AS changed_in
 FROM states JOIN batches USING (file_name) WHERE next_file IS NULL"""
+
+
+def _column_profile(name: str, stored_as: str, query: str) -> str:
+    return f"""
+SELECT '{name}' AS relation_name, column_name, '{stored_as}' AS stored_as,
+    replace(replace(lower(column_type), 'varchar', 'string'), 'integer', 'int') AS data_type,
+    (SELECT count(*) FROM ({query})) AS n_rows, (SELECT count(*) FROM ({query})) - n_filled AS n_null
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM ({query}))
+      ON COLUMNS(*) INTO NAME column_name VALUE n_filled)
+JOIN (DESCRIBE {query}) USING (column_name)"""
+
+
+# The wording of the descriptions is free, so this states only the other columns of the dictionary.
+COLUMN_PROFILES_SQL = " UNION ALL ".join(
+    [
+        _column_profile("gastos", "table", "FROM silver_gastos"),
+        _column_profile("de_para_orgaos", "table", "FROM de_para_orgaos"),
+        _column_profile("stg_gastos", "view", STAGED_PAYMENTS_SQL),
+        _column_profile("int_gastos_normalizado", "view", NORMALIZED_PAYMENTS_SQL),
+        _column_profile("fato_gastos_por_orgao_ano", "table", FACT_SQL),
+        _column_profile("dim_orgaos", "table", DIMENSION_SQL),
+    ]
+)

@@ -1,20 +1,19 @@
-"""The pipeline's jobs, run on a folder of input tables with their outputs in the shared folder."""
+"""The pipeline's jobs, run on a folder of input tables.
 
-import logging
+Those that build warehouse tables do so in the warehouse that ``store`` names, or in a scratch one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.plans import conformed, data_checks, inputs, loads, marts, pipelines, silver
+from erario.plans import conformed, data_checks, dictionary, inputs, loads, marts, pipelines, silver
 from erario.plans.fact_merge import MergedFact
 from erario.sources import csv_batches, tables
 from erario.sources.datasets import no_rows
 from erario.sources.warehouse import FACT_TABLE, LOOKUP_TABLE, SILVER_TABLE, Warehouse
 from erario.sources.workspace import fresh_folder
 
-log = logging.getLogger(__name__)
-
 ATTENDED_RETRY_SECONDS = 1
 
 
@@ -39,90 +38,96 @@ def bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     return silver.silver_dataset(spark, silver_dir).read()
 
 
-def silver_to_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+def silver_to_warehouse(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Load silver into the warehouse, and return control totals of the loaded table."""
-    warehouse = Warehouse.from_environment(spark, fresh_folder(spark, "warehouse"))
+    warehouse = Warehouse.from_environment(spark, store)
     loads.load_silver(tables.path(sf_dir, tables.SILVER), warehouse)
     return loads.control_totals(warehouse.read(SILVER_TABLE))
 
 
-def daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def daily_run(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Ingest, clean and load the landed pages, and return the warehouse table.
 
-    If no download was usable, the chain stops at the cleaning task and the table has no rows.
+    If no download was usable, the journal says that there was nothing to load, and no rows return.
     """
-    folder = fresh_folder(spark, "daily")
-    warehouse = Warehouse(spark, f"{folder}/warehouse")
-    try:
-        pipelines.run_daily(
-            sf_dir,
-            f"{folder}/bronze",
-            f"{folder}/silver",
-            warehouse,
-            pipelines.Journal(spark, f"{folder}/journal"),
-            retry_delay=ATTENDED_RETRY_SECONDS,
-        )
-    except csv_batches.NoBatchError as error:
-        log.error("nothing was loaded: %s", error)
+    folder, warehouse = fresh_folder(spark, "daily"), Warehouse.open(spark, store)
+    outcome = pipelines.run_daily(
+        sf_dir,
+        f"{folder}/bronze",
+        f"{folder}/silver",
+        warehouse,
+        pipelines.Journal(spark, f"{folder}/journal"),
+        retry_delay=ATTENDED_RETRY_SECONDS,
+    )
+    if outcome == pipelines.NOTHING_TO_LOAD:
         return no_rows(spark, schemas.SILVER)
     return warehouse.read(SILVER_TABLE)
 
 
-def seed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def seed_load(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Load the name lookup from its CSV seed, and return how often each pair is listed."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse.open(spark, store)
     loads.load_seed(_seed(spark, sf_dir), warehouse)
     pairs = warehouse.read(LOOKUP_TABLE).groupBy(*schemas.LOOKUP.names)
     return pairs.agg(F.count("*").alias("copies"))
 
 
-def stg_positive(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stg_positive(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Publish and return the staging view: the silver rows that record a positive payment."""
-    return marts.publish_staging(inputs.warehouse(spark, sf_dir))
+    return marts.publish_staging(inputs.warehouse(spark, sf_dir, store))
 
 
-def int_normalized(spark: SparkSession, sf_dir: str) -> DataFrame:
+def int_normalized(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Publish and return the view of positive payments under their canonical agency names."""
-    return marts.publish_views(inputs.warehouse(spark, sf_dir))[marts.INTERMEDIATE]
+    return marts.publish_views(inputs.warehouse(spark, sf_dir, store))[marts.INTERMEDIATE]
 
 
-def fact_org_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fact_org_year(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Build and return the fact table: payments per canonical agency, parent and year."""
-    warehouse = inputs.warehouse(spark, sf_dir)
+    warehouse = inputs.warehouse(spark, sf_dir, store)
     marts.report_repeated_variants(warehouse.read(LOOKUP_TABLE))
     return marts.build_fact(warehouse).drop(schemas.EXACT_TOTAL)
 
 
-def dim_org(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dim_org(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Build and return the dimension: years covered and all-time total per agency and parent."""
-    dimension = marts.build_dimension(Warehouse.fresh(spark), inputs.fact(spark, sf_dir))
+    dimension = marts.build_dimension(Warehouse.open(spark, store), inputs.fact(spark, sf_dir))
     return dimension.drop(schemas.EXACT_TOTAL)
 
 
-def mart_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
+def mart_rebuild(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Build all four models, and return the rows and money that each holds."""
-    return marts.summary(marts.rebuild(inputs.warehouse(spark, sf_dir)))
+    return marts.summary(marts.rebuild(inputs.warehouse(spark, sf_dir, store)))
+
+
+def data_dictionary(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
+    """Build the models, and return every column of them and their sources with its meaning."""
+    warehouse = inputs.warehouse(spark, sf_dir, store)
+    marts.rebuild(warehouse)
+    return dictionary.publish(warehouse)
 
 
-def model_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
+def model_tests(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Run the data checks declared on the models, and return their stored outcomes."""
-    warehouse = inputs.warehouse(spark, sf_dir)
-    built = {**marts.publish_views(warehouse), marts.FACT: marts.build_fact(warehouse)}
-    data_checks.run_checks(warehouse, built)
+    warehouse, watch = inputs.warehouse(spark, sf_dir, store), data_checks.FactWatch()
+    built = {**marts.publish_views(warehouse), marts.FACT: marts.build_fact(warehouse, watch)}
+    data_checks.run_checks(warehouse, built, watch=watch)
     return warehouse.read(data_checks.REPORT_TABLE)
 
 
-def bronze_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bronze_to_gold(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Take the latest bronze batch all the way to checked marts, and return the stored fact."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse.open(spark, store)
     bronze_dir, silver_dir = _bronze_folder(spark, sf_dir), fresh_folder(spark, "silver")
     pipelines.run_bronze_to_gold(bronze_dir, silver_dir, _seed(spark, sf_dir), warehouse)
     return warehouse.read(FACT_TABLE).drop(schemas.EXACT_TOTAL)
 
 
-def declared_schema_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def declared_schema_load(
+    spark: SparkSession, sf_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Load the dated records that meet the declared layout, and return the loaded table."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse.open(spark, store)
     # Read with the files' own schema: a declared one would fill a lacking column with nulls.
     feed = spark.read.parquet(tables.path(sf_dir, tables.DATED_FEED))
     loads.load_dated_payments(feed, warehouse)

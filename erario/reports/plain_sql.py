@@ -168,3 +168,20 @@ SELECT codigoorgaosuperior, codigoorgao, count(*) AS n_rows,
     sum(count(*)) OVER (PARTITION BY codigoorgaosuperior) AS parent_rows
 FROM bronze_gastos WHERE codigoorgaosuperior IS NOT NULL AND codigoorgao IS NOT NULL
 GROUP BY 1, 2"""
+
+OPENING_VIEW_SQL = f"""
+SELECT panel, ano, orgao, rnk, figure, variacao_pct
+FROM (
+    SELECT unnest(['total_gasto', 'orgaos', 'anos_com_dados']) AS panel,
+        unnest([total_gasto, orgaos, anos_com_dados]) AS figure
+    FROM ({HEADLINE_FIGURES_SQL})
+    UNION ALL BY NAME
+    SELECT 'ranking' AS panel, total_gastos AS figure, * FROM ({NEWEST_TOP_TEN_SQL})
+    UNION ALL BY NAME
+    SELECT 'trend' AS panel, total_gastos AS figure, * FROM ({DEFAULT_TREND_SQL})
+    UNION ALL BY NAME
+    SELECT 'year_option' AS panel, TRY_CAST(option_value AS INT) AS ano, rnk
+    FROM ({FILTER_OPTIONS_SQL}) WHERE list_name = 'ano'
+    UNION ALL BY NAME
+    SELECT 'agency_option' AS panel, option_value AS orgao, rnk
+    FROM ({FILTER_OPTIONS_SQL}) WHERE list_name = 'orgao')"""

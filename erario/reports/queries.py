@@ -2,37 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from erario import schemas
 from erario.plans import dated_feed, inputs, marts, models
 from erario.reports import dashboard, estimates, rankings, totals, trends
 from erario.reports.dashboard import Dashboard
 from erario.sources import tables
+from erario.sources.database import Database
 from erario.sources.datasets import Dataset
-from erario.sources.workspace import fresh_folder
+from erario.sources.warehouse import FACT_TABLE, Warehouse
+from erario.sources.workspace import fresh_folder, materialize
+
+# A query's page is computed after the query returns, so its dashboard stays open until the next.
+_open_dashboards: dict[SparkSession, Dashboard] = {}
+
+
+def _serve(source: Warehouse | Database) -> Dashboard:
+    if previous := _open_dashboards.get(source.spark):
+        previous.release()
+    _open_dashboards[source.spark] = Dashboard(source)
+    return _open_dashboards[source.spark]
 
 
 def _dashboard(spark: SparkSession, sf_dir: str) -> Dashboard:
     """The dashboard over a fact table freshly stored from the folder's silver and lookup."""
     warehouse = inputs.warehouse(spark, sf_dir)
     marts.build_fact(warehouse)
-    return Dashboard(warehouse)
+    return _serve(warehouse)
 
 
 def dashboard_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard's headline figures: total paid, number of agencies and number of years."""
-    with _dashboard(spark, sf_dir) as pages:
-        return pages.kpis()
+    return _dashboard(spark, sf_dir).kpis()
 
 
 def dashboard_top_agencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranking page as it opens: the ten agencies that paid most in the newest year."""
-    with _dashboard(spark, sf_dir) as pages:
-        return pages.top_agencies()
+    return _dashboard(spark, sf_dir).top_agencies()
 
 
 def dashboard_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trend page as it opens: totals and changes of the first five agencies."""
-    with _dashboard(spark, sf_dir) as pages:
-        return pages.trend()
+    return _dashboard(spark, sf_dir).trend()
 
 
 def dashboard_filter_options(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,6 +50,13 @@ def dashboard_filter_options(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dashboard.filter_options(inputs.fact(spark, sf_dir))
 
 
+def serve_from_database(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the fact into a relational database, and return the dashboard as served from there."""
+    database = Database.from_environment(spark) or Database.embedded(spark)
+    database.load(FACT_TABLE, materialize(inputs.fact(spark, sf_dir).select(schemas.FACT.names)))
+    return _serve(database).opening_view()
+
+
 def top_agencies_every_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The longest ranking that the dashboard offers, for every year at once."""
     return rankings.top_per_year(inputs.yearly_totals(spark, sf_dir), dashboard.MAX_TOP_N)

@@ -32,22 +32,24 @@ class NoBatchError(FileNotFoundError):
     """The bronze folder holds no batch to work on."""
 
 
-def list_batches(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The path of every batch in the folder, by name. Other files are left out."""
+def list_batches(spark: SparkSession, folder: str, year: int | None = None) -> dict[str, str]:
+    """The path of every batch in the folder, or of a year's, by name. Other files are left out."""
     return {
         unquote(entry): f"{folder}/{entry}"
         for entry in files.list_names(spark, folder)
-        if entry.startswith(batch_names.PREFIX) and entry.endswith(batch_names.SUFFIX)
+        if entry.startswith(_prefix(year)) and entry.endswith(batch_names.SUFFIX)
     }
 
 
+def _prefix(year: int | None) -> str:
+    return batch_names.PREFIX if year is None else f"{batch_names.PREFIX}{year}_"
+
+
 def latest_batch(spark: SparkSession, folder: str, year: int | None = None) -> tuple[str, str]:
     """The name and path of the batch with the greatest name, optionally among those of a year."""
-    prefix = batch_names.PREFIX if year is None else f"{batch_names.PREFIX}{year}_"
-    batches = [item for item in list_batches(spark, folder).items() if item[0].startswith(prefix)]
-    if not batches:
-        raise NoBatchError(f"no batch named {prefix}*{batch_names.SUFFIX} in {folder}")
-    return max(batches)
+    if not (batches := list_batches(spark, folder, year)):
+        raise NoBatchError(f"no batch named {_prefix(year)}*{batch_names.SUFFIX} in {folder}")
+    return max(batches.items())
 
 
 def write_batches(bronze: DataFrame, folder: str) -> list[str]:

@@ -5,12 +5,15 @@ crash leaves the last good state and running readers keep their files. A folder
 a time.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from erario import schemas
@@ -20,6 +23,8 @@ from erario.sources.workspace import interim_copy
 
 COMMIT = "commit_no"
 DELETED = "is_deleted"
+PART = "part"
+LAYOUT_FILE = "_layout.json"
 
 
 def _numbers(spark: SparkSession, folder: str, label: str) -> list[int]:
@@ -33,6 +38,12 @@ def no_rows(spark: SparkSession, layout: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def few_rows(spark: SparkSession, rows: Sequence[tuple], layout: StructType) -> DataFrame:
+    """Local rows as a DataFrame of one partition, which Spark reads without any Python worker."""
+    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout))).coalesce(1)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Rows that are replaced as a whole, or a few partitions at a time.
@@ -55,6 +66,19 @@ class Dataset:
         """The folder of the current version."""
         return self._writes()[0]
 
+    def is_patched(self) -> bool:
+        """Whether some current rows lie outside the folder of the current version."""
+        return len(self._writes()) > 1
+
+    def schema(self) -> StructType:
+        """The declared layout, or else that of the rows as they were written."""
+        if self.layout is not None:
+            return self.layout
+        path = self.current_path()
+        if files.exists(self.spark, note := f"{path}/{LAYOUT_FILE}"):
+            return StructType.fromJson(json.loads(files.read_bytes(self.spark, note)))
+        return self.spark.read.parquet(path, **files.listing_options(self.spark, path)).schema
+
     def read(self) -> DataFrame:
         """The current rows."""
         writes = self._writes()
@@ -83,8 +107,13 @@ class Dataset:
             self.replace(rows)
 
     def _publish(self, name: str, rows: DataFrame) -> str:
+        def write(draft: str) -> None:
+            rows.write.partitionBy(*self.partition_by).parquet(draft)
+            # Folder names keep neither the type nor the place of a partition's column.
+            files.write_bytes(self.spark, f"{draft}/{LAYOUT_FILE}", rows.schema.json().encode())
+
         path = f"{self.folder}/{name}"
-        files.publish(self.spark, path, rows.write.partitionBy(*self.partition_by).parquet)
+        files.publish(self.spark, path, write)
         return path
 
     def _writes(self) -> list[str]:
@@ -106,19 +135,22 @@ class Dataset:
         return scans
 
     def _scan(self, paths: list[str], **options) -> DataFrame:
-        reader = self.spark.read.options(**options)
-        if self.layout is None:
-            return reader.parquet(*paths)
-        return reader.schema(self.layout).parquet(*paths).select(*self.layout.names)
+        layout = self.schema()
+        reader = self.spark.read.options(**options).schema(layout)
+        return reader.parquet(*paths).select(*layout.names)
 
 
 @dataclass(frozen=True)
 class AppendLog:
-    """A dataset that grows by numbered commits; writing a number again changes nothing."""
+    """A dataset that grows by numbered commits; writing a number again changes nothing.
+
+    With ``part``, a whole-number expression of a row, each commit has a folder per value of it.
+    """
 
     spark: SparkSession
     folder: str
     layout: StructType
+    part: Column | None = None
 
     def commits(self) -> list[int]:
         """The numbers written so far, in order."""
@@ -127,8 +159,22 @@ class AppendLog:
     def append(self, commit: int, rows: DataFrame) -> DataFrame:
         """Add the rows under a number, such as a micro-batch's id, and return that commit."""
         path = f"{self.folder}/{COMMIT}={commit}"
-        files.publish_once(self.spark, path, rows.select(*self.layout.names).write.parquet)
-        return self.spark.read.schema(self.layout).parquet(path)
+        rows = rows.select(*self.layout.names)
+        writer = rows.write
+        if self.part is not None:
+            writer = rows.withColumn(PART, self.part).hint("rebalance", PART).write.partitionBy(PART)
+        files.publish_once(self.spark, path, writer.parquet)
+        return self._scan([path])
+
+    def parts_like(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the parts that some rows fall in. No other part's files are listed."""
+        parts = ",".join(str(row[0]) for row in rows.select(self.part).distinct().collect())
+        return self._scan(files.matching(self.spark, f"{self.folder}/{COMMIT}=*/{PART}={{{parts}}}"))
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.layout)
+        return self.spark.read.schema(self.layout).parquet(*paths, recursiveFileLookup=True)
 
     def history(self, since: int = 0) -> DataFrame:
         """The rows from a commit on, with their ``commit_no``. Earlier files are not listed."""
@@ -140,7 +186,7 @@ class AppendLog:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.history().drop(COMMIT)
+        return self._scan([f"{self.folder}/{COMMIT}={commit}" for commit in self.commits()])
 
 
 @dataclass(frozen=True)

@@ -33,10 +33,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
+def partition_column(spark: SparkSession, path: str) -> str | None:
+    """The column by which a folder's subfolders are named, if they are partitions."""
+    file_system, location = _locate(spark, f"{path}/*=*")
+    partitions = file_system.globStatus(location)
+    return partitions[0].getPath().getName().partition("=")[0] if partitions else None
+
+
 def listing_options(spark: SparkSession, path: str) -> dict[str, bool]:
     """Reader options that look into a folder's subfolders, unless they are partitions."""
-    file_system, partitions = _locate(spark, f"{path}/*=*")
-    return {"recursiveFileLookup": not file_system.globStatus(partitions)}
+    return {"recursiveFileLookup": partition_column(spark, path) is None}
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -91,6 +103,16 @@ def publish_once(spark: SparkSession, path: str, write: Callable[[str], None]) -
         publish(spark, path, write)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file at a path that must still be free."""
     file_system, location = _locate(spark, path)

@@ -6,14 +6,17 @@ the tools that read it, while Spark jobs keep reading the Parquet files in paral
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from erario import descriptions
+from erario.schemas import EXACT_TOTAL
 from erario.sources import files
+from erario.sources.database import Database
 from erario.sources.datasets import Dataset
 from erario.sources.workspace import fresh_folder
 
@@ -24,93 +27,69 @@ LOOKUP_TABLE = "gold.de_para_orgaos"
 FACT_TABLE = "gold.fato_gastos_por_orgao_ano"
 DIMENSION_TABLE = "gold.dim_orgaos"
 
-# The environment variable behind each JDBC option.
-CONNECTION_SETTINGS = {
-    "url": "ERARIO_JDBC_URL",
-    "user": "ERARIO_JDBC_USER",
-    "password": "ERARIO_JDBC_PASSWORD",
-    "numPartitions": "ERARIO_JDBC_CONNECTIONS",
-}
-JDBC_DEFAULTS = {"numPartitions": "16", "batchsize": "10000"}
-JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
-LOAD_ATTEMPTS = 3
-
-
-class Database:
-    """A database reached over JDBC, mounted as a Spark catalog."""
-
-    def __init__(self, spark: SparkSession, options: Mapping[str, str]):
-        self.spark = spark
-        self.catalog = f"database_{uuid.uuid4().hex}"
-        spark.conf.set(f"spark.sql.catalog.{self.catalog}", JDBC_CATALOG)
-        for option, value in {**JDBC_DEFAULTS, **options}.items():
-            spark.conf.set(f"spark.sql.catalog.{self.catalog}.{option}", value)
-
-    def read(self, name: str) -> DataFrame:
-        """A table of the database; filters and aggregates are pushed down to it."""
-        return self.spark.table(f"{self.catalog}.{name}")
-
-    def load(self, name: str, rows: DataFrame, keep_layout: bool) -> None:
-        """Replace a table, or only its rows, creating what is missing.
-
-        A task that is lost just after it commits runs again and inserts its rows twice, so the load
-        is repeated unless the table ends with exactly as many rows as were sent.
-        """
-        for schema in SCHEMAS:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.catalog}.{schema}")
-        sent = rows.count()
-        for _ in range(LOAD_ATTEMPTS):
-            self._write(f"{self.catalog}.{name}", rows, keep_layout)
-            arrived = self.read(name).count()
-            if arrived == sent:
-                return
-        raise RuntimeError(f"{name} holds {arrived} rows after a load of {sent}")
-
-    def _write(self, table: str, rows: DataFrame, keep_layout: bool) -> None:
-        if keep_layout and self.spark.catalog.tableExists(table):
-            rows.writeTo(table).overwrite(F.lit(True))
-        else:
-            rows.writeTo(table).createOrReplace()
+YEAR = "ano"
+STORED_BY_YEAR = (SILVER_TABLE, FACT_TABLE)
 
 
 class Warehouse:
-    """Tables named ``<schema>.<table>``, stored in ``<folder>/<schema>/<table>``."""
+    """Tables named ``<schema>.<table>``, stored in ``<folder>/<schema>/<table>``.
 
-    def __init__(self, spark: SparkSession, folder: str, database: Database | None = None):
+    In the catalog, ``prefix`` comes before each schema's name. Neither the catalog nor the database
+    shows the helper column that holds a mart's exact totals.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, database: Database | None = None, prefix: str = ""
+    ):
         self.spark = spark
         self.folder = files.qualified(spark, folder)
         self.database = database
+        self.prefix = prefix
         self._sources: dict[str, Dataset] = {}
+        self._registered: set[str] = set()
 
     @classmethod
     def from_environment(
-        cls, spark: SparkSession, folder: str, environment: Mapping[str, str] = os.environ
+        cls, spark: SparkSession, folder: str | None, environment: Mapping[str, str] = os.environ
     ) -> Self:
-        """The warehouse in the folder, with the database that the environment names, if any."""
-        options = {
-            option: environment[variable]
-            for option, variable in CONNECTION_SETTINGS.items()
-            if environment.get(variable)
-        }
-        return cls(spark, folder, Database(spark, options) if "url" in options else None)
+        """The warehouse that ``open`` gives, with the database of the environment, if any."""
+        return cls.open(spark, folder, Database.from_environment(spark, environment))
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Self:
-        """An empty warehouse in the session's shared folder."""
-        return cls(spark, fresh_folder(spark, "warehouse"))
+    def open(cls, spark: SparkSession, folder: str | None, database: Database | None = None) -> Self:
+        """The warehouse in a folder, or else an empty one in the session's shared folder.
+
+        That one has schemas of its own, so it never redirects the readers of the real tables.
+        """
+        if folder is not None:
+            return cls(spark, folder, database)
+        prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
+        return cls(spark, fresh_folder(spark, "warehouse"), database, prefix)
 
     def add_source(self, name: str, dataset: Dataset) -> None:
         """Let a name stand for a dataset that is stored elsewhere, until the table is replaced."""
         self._sources[name] = dataset
+        self._registered.discard(name)
 
     def dataset(self, name: str) -> Dataset:
         """The files behind a name."""
         return self._sources.get(name) or self._stored(name)
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+        """The current rows of a table. They stay the same if the table is replaced later."""
         return self.dataset(name).read()
 
+    def catalog_name(self, name: str) -> str:
+        """The name under which SQL finds whatever a table holds at the time."""
+        if name not in self._registered:
+            dataset = self.dataset(name)
+            if dataset.is_patched():
+                # A catalog entry has one folder, so a source that lies in several is copied.
+                self.replace_table(name, dataset.read())
+            else:
+                self._register(name)
+        return self.prefix + name
+
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows and layout, creating it if absent; return it as stored."""
         return self._publish(name, rows, keep_layout=False)
@@ -119,9 +98,17 @@ class Warehouse:
         """Replace a table's rows but keep its layout; an absent table gets the given one."""
         dataset = self._stored(name)
         if dataset.version():
-            layout = dataset.read().schema
+            layout = dataset.schema()
         return self._publish(name, rows.to(layout), keep_layout=True)
 
+    def replace_view(self, view: str, columns: Sequence[str], query: str) -> DataFrame:
+        """Define a view over ``catalog_name``s in the gold schema, and by its bare name here."""
+        listed = ", ".join(f"{name} {_comment(descriptions.COLUMNS, name)}" for name in columns)
+        name, comment = f"{self.prefix}gold.{view}", _comment(descriptions.RELATIONS, view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} ({listed}) {comment} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS TABLE {name}")
+        return self.spark.table(name)
+
     def register_tables(self) -> list[str]:
         """Make the tables stored by earlier sessions known to this one's SQL; return the names."""
         names = [
@@ -131,7 +118,7 @@ class Warehouse:
             if self._stored(f"{schema}.{table}").version()
         ]
         for name in names:
-            self._register(name, self.read(name).schema)
+            self._register(name)
         return names
 
     def _stored(self, name: str) -> Dataset:
@@ -139,24 +126,47 @@ class Warehouse:
         return Dataset(self.spark, f"{self.folder}/{schema}/{table}")
 
     def _publish(self, name: str, rows: DataFrame, keep_layout: bool) -> DataFrame:
-        stored = self._stored(name).replace(rows)
+        by_year = [YEAR] if name in STORED_BY_YEAR and YEAR in rows.columns else []
+        stored = replace(self._stored(name), partition_by=by_year).replace(rows)
         self._sources.pop(name, None)
-        self._register(name, stored.schema)
+        self._register(name)
         if self.database is not None:
-            self.database.load(name, stored, keep_layout)
+            for schema in SCHEMAS:
+                self.database.create_schema(schema)
+            self.database.load(name, stored.drop(EXACT_TOTAL), keep_layout)
         return stored
 
-    def _register(self, name: str, layout: StructType) -> None:
+    def _register(self, name: str) -> None:
         """Point the catalog's entry at the current version. Dropping it must remove no files."""
-        for schema in SCHEMAS:
+        spark, dataset, entry = self.spark, self.dataset(name), self.prefix + name
+        for schema in () if self._registered else SCHEMAS:
             location = _sql_text(f"{self.folder}/{schema}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
-        catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"the catalog's {name} is not an external table; drop it first")
-            self.spark.sql(f"DROP TABLE {name}")
-        catalog.createTable(name, self._stored(name).current_path(), "parquet", layout)
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} LOCATION {location}")
+        if spark.catalog.tableExists(entry):
+            if spark.catalog.getTable(entry).tableType != "EXTERNAL":
+                raise ValueError(f"the catalog's {entry} is not an external table; drop it first")
+            spark.sql(f"DROP TABLE {entry}")
+
+        path = files.qualified(spark, dataset.current_path())
+        columns = ", ".join(
+            f"`{field.name}` {field.dataType.simpleString()} "
+            + _comment(descriptions.COLUMNS, field.name)
+            for field in dataset.schema()
+            if field.name != EXACT_TOTAL
+        )
+        partition = files.partition_column(spark, path)
+        listing = f"PARTITIONED BY ({partition})" if partition else "OPTIONS (recursiveFileLookup true)"
+        spark.sql(
+            f"CREATE TABLE {entry} ({columns}) USING parquet {listing} LOCATION {_sql_text(path)} "
+            + _comment(descriptions.RELATIONS, name.split(".")[1])
+        )
+        if partition:
+            spark.catalog.recoverPartitions(entry)
+        self._registered.add(name)
+
+
+def _comment(texts: Mapping[str, str], name: str) -> str:
+    return f"COMMENT {_sql_text(texts[name])}" if name in texts else ""
 
 
 def _sql_text(text: str) -> str:

@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from erario import catalog, cli
+from erario import catalog, cli, schemas
 from erario.plans import plain_sql
 from erario.plans.fact_merge import MergedFact
 from erario.plans.loads import DATED_TABLE
 from erario.plans.silver import silver_dataset
-from erario.sources.warehouse import SILVER_TABLE, Warehouse
+from erario.sources.database import Database
+from erario.sources.warehouse import FACT_TABLE, SILVER_TABLE, Warehouse
 from erario.streaming.plain_sql import FEED_FACT_SQL
 from tests.support import CSV_HEADER, assert_matches_sql, assert_rows
 
@@ -55,11 +56,15 @@ def test_from_a_csv_batch_to_the_dashboard(spark, tmp_path, capsys):
         JOIN gold.dim_orgaos AS agencies ON agencies.orgao = normalizar_orgao(payments.orgao)"""
     assert run("sql", statement, warehouse=warehouse) == cli.SUCCESS
     assert "2250.0" in capsys.readouterr().out
+    assert run("describe", warehouse=warehouse) == cli.SUCCESS
+    assert "Number of payments." in capsys.readouterr().out
 
 
 def test_the_daily_run_equals_its_steps(spark, odd, tmp_path):
     bronze, silver = tmp_path / "bronze", tmp_path / "silver"
-    assert run("ingest", landing=odd, bronze=bronze) == cli.SUCCESS
+    # One of the runs has a broken registry; the others still give their batches.
+    assert run("ingest", landing=odd, bronze=bronze) == cli.JOB_FAILED
+    assert run("ingest", landing=odd, bronze=bronze, year="2023") == cli.SUCCESS
     assert run("clean", bronze=bronze, silver=silver) == cli.SUCCESS
     assert run("load", silver=silver, warehouse=tmp_path / "steps") == cli.SUCCESS
     folders = {"landing": odd, "bronze": bronze, "silver": silver, "journal": tmp_path / "journal"}
@@ -69,6 +74,24 @@ def test_the_daily_run_equals_its_steps(spark, odd, tmp_path):
         assert_matches_sql(loaded, odd, plain_sql.LATEST_DOWNLOAD_CLEANED_SQL)
 
 
+def test_a_day_without_a_batch_has_its_own_outcome(spark, empty_tables, tmp_path):
+    folders = {name: tmp_path / name for name in ("bronze", "silver", "warehouse", "journal")}
+    assert run("daily", landing=empty_tables, **folders) == cli.NOTHING_TO_LOAD
+    assert_rows(
+        spark.read.json(str(folders["journal"])).select("task", "outcome"),
+        [("ingest", "succeeded"), ("clean", "nothing_to_load"), ("load", "skipped")],
+    )
+
+
+def test_an_existing_database_is_served_without_a_load(spark, frame, monkeypatch, capsys):
+    assert run("dashboard", "kpis") == cli.JOB_FAILED
+    monkeypatch.setenv("ERARIO_JDBC_URL", "jdbc:derby:memory:served;create=true")
+    fact = frame(schemas.FACT, [("Fundo", None, 2024, 7.5, 1, 7.5, 7.5, 7.5)])
+    Database.from_environment(spark).load(FACT_TABLE, fact)
+    assert run("dashboard", "kpis") == cli.SUCCESS
+    assert "R$ 7.50" in capsys.readouterr().out
+
+
 def test_the_incremental_loads(spark, odd, tmp_path):
     assert run("merge-fact", tables=odd, state=tmp_path / "fact") == cli.SUCCESS
     merged = MergedFact(spark, f"{tmp_path}/fact").read()

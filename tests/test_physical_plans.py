@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from erario.ingestion.chains import EXPENSE_CHAIN, PageChains, kept_responses
 from erario.operators.skew import SideTable
-from erario.plans import cleaning, inputs, models
+from erario.plans import cleaning, inputs, loads, marts, models
+from erario.plans import queries as plans
 from erario.plans.silver import silver_dataset
 from erario.reports import queries as reports
 from erario.sources import tables
@@ -40,10 +41,22 @@ def test_the_fact_scans_four_filtered_columns_and_adds_up_before_any_shuffle(spa
 
 
 def test_the_lookup_is_broadcast_only_while_it_is_small(spark, odd, plan_of, configure):
-    sources = inputs.staged(spark, odd), tables.read(spark, odd, tables.LOOKUP)
-    assert n_shuffles(plan_of(models.normalized(*sources))) == 0
-    configure({"spark.erario.broadcastBytes": "100"})
-    assert "Broadcast" not in plan_of(models.normalized(*sources))
+    assert n_shuffles(plan_of(plans.int_normalized(spark, odd))) == 0
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    assert "Broadcast" not in plan_of(plans.int_normalized(spark, odd))
+
+
+def test_dashboard_pages_read_the_cached_fact(spark, odd, plan_of):
+    assert "InMemoryTableScan" in plan_of(reports.dashboard_kpis(spark, odd))
+
+
+@pytest.mark.parametrize("name", ["silver.gastos", "stg_gastos", "gold.fato_gastos_por_orgao_ano"])
+def test_one_year_of_the_warehouse_is_read_without_the_others(spark, odd, plan_of, tmp_path, name):
+    warehouse = inputs.warehouse(spark, odd, str(tmp_path))
+    loads.load_silver(tables.path(odd, tables.SILVER), warehouse)
+    marts.rebuild(warehouse)
+    plan = plan_of(spark.table(name).where("ano = 2023"))
+    assert re.search(r"PartitionFilters: \[[^]]*= 2023", plan) and "(1 paths)" in plan
 
 
 def test_cleaning_shuffles_once_and_parses_each_amount_once(spark, odd, plan_of):

@@ -19,9 +19,16 @@ from erario.plans import (
     silver,
 )
 from erario.plans.fact_merge import MergedFact
+from erario.reports.queries import dashboard_kpis
 from erario.sources import csv_batches
 from erario.sources.datasets import Dataset, KeyedTable
-from erario.sources.warehouse import DIMENSION_TABLE, SILVER_TABLE, Warehouse
+from erario.sources.warehouse import (
+    DIMENSION_TABLE,
+    FACT_TABLE,
+    LOOKUP_TABLE,
+    SILVER_TABLE,
+    Warehouse,
+)
 from tests.support import (
     CSV_HEADER,
     assert_matches_sql,
@@ -140,6 +147,36 @@ class TestModels:
         assert_rows(spark.table(marts.REPEATED_VARIANTS_VIEW), [("A", 2, 1)])
         assert "more than once" in caplog.text
 
+    def test_views_follow_later_loads_and_keep_their_descriptions(self, spark, frame, tmp_path):
+        def load(amounts: list[float], canonical_name: str) -> Warehouse:
+            warehouse = Warehouse(spark, str(tmp_path))
+            rows = [silver_row("A", amount) for amount in amounts]
+            warehouse.replace_table(SILVER_TABLE, frame(schemas.SILVER, rows))
+            warehouse.replace_table(LOOKUP_TABLE, frame(schemas.LOOKUP, [("A", canonical_name)]))
+            return warehouse
+
+        marts.publish_views(load([1.0], "Old"))
+        load([2.0, 3.0], "New")
+        for schema in ("", "gold."):
+            for view, name in [(marts.STAGING, "A"), (marts.INTERMEDIATE, "New")]:
+                rows = spark.table(schema + view).select("orgao", "pago")
+                assert_rows(rows, [(name, 2.0), (name, 3.0)])
+        for name in (SILVER_TABLE, f"gold.{marts.STAGING}"):
+            entries = [spark.catalog.getTable(name), *spark.catalog.listColumns(name)]
+            assert all(entry.description for entry in entries)
+
+    def test_a_report_does_not_move_the_real_tables(self, spark, frame, odd, tmp_path):
+        real = [("Real", "Pasta", 2024, 1.0, 1, 1.0, 1.0, 1.0)]
+        Warehouse(spark, str(tmp_path)).replace_table(FACT_TABLE, frame(schemas.FACT, real))
+        assert dashboard_kpis(spark, odd).first().orgaos > 1
+        assert_rows(spark.table(FACT_TABLE).select(schemas.FACT.names), real)
+
+    def test_the_dictionary_describes_every_column(self, spark, odd):
+        entries, worded = queries.data_dictionary(spark, odd), ["relation", "column"]
+        texts = [f"{subject}_description" for subject in worded]
+        assert assert_matches_sql(entries.drop(*texts), odd, plain_sql.COLUMN_PROFILES_SQL) == 32
+        assert all(all(row) for row in entries.select(texts).collect())
+
     def test_a_failed_model_skips_those_that_depend_on_it(self, spark, odd, monkeypatch, caplog):
         warehouse = inputs.warehouse(spark, odd)
         monkeypatch.setattr(models, "fact", fail)

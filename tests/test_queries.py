@@ -50,6 +50,7 @@ STATED_IN_SQL = {
     reports.dashboard_top_agencies: reports_sql.NEWEST_TOP_TEN_SQL,
     reports.dashboard_trend: reports_sql.DEFAULT_TREND_SQL,
     reports.dashboard_filter_options: reports_sql.FILTER_OPTIONS_SQL,
+    reports.serve_from_database: reports_sql.OPENING_VIEW_SQL,
     reports.top_agencies_every_year: reports_sql.YEARLY_TOP_THIRTY_SQL,
     reports.trend_selected: reports_sql.CANONICAL_TOTALS_SQL,
     reports.yoy_change: reports_sql.YEAR_OVER_YEAR_SQL,
@@ -120,6 +121,8 @@ def test_copes_with_empty_tables(spark, empty_tables, query):
             query(spark, empty_tables)
     elif query in STATED_IN_SQL:
         assert_matches_sql(query(spark, empty_tables), empty_tables, STATED_IN_SQL[query])
+    elif query is plans.data_dictionary:
+        assert {row.n_rows for row in query(spark, empty_tables).collect()} == {0}
     else:
         assert query(spark, empty_tables).collect() == []
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from erario import schemas
 from erario.sources import csv_archive, csv_batches, files, tables, workspace
+from erario.sources.database import Database
 from erario.sources.datasets import AppendLog, Dataset, KeyedTable
 from erario.sources.warehouse import Warehouse
 from tests.support import CSV_HEADER, assert_rows, bronze_row
@@ -17,7 +18,10 @@ from tests.support import CSV_HEADER, assert_rows, bronze_row
 PAIRS = schemas.layout(key=schemas.INT, value=schemas.TEXT)
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 # Derby ships with Spark, and runs inside the session's own process without any port.
-EMBEDDED_DATABASE = {"ERARIO_JDBC_URL": "jdbc:derby:memory:warehouse;create=true"}
+EMBEDDED_DATABASE = {
+    "ERARIO_JDBC_URL": "jdbc:derby:memory:warehouse;create=true",
+    "ERARIO_JDBC_DRIVER": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+}
 # Made-up texts that CSV quoting could get wrong.
 AWKWARD = [' a, "b" ', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf"]
 AWKWARD += ["#hash", "\t", "ção 🌊", None]
@@ -201,11 +205,22 @@ class TestWarehouse:
         warehouse.replace_rows("silver.example", frame(PAIRS, rows[:2]), PAIRS)
         assert_rows(warehouse.database.read("silver.example"), rows[:2])
 
+    @pytest.mark.parametrize("keep_layout", [False, True])
+    def test_a_load_that_fails_midway_leaves_the_old_rows(self, spark, frame, keep_layout):
+        database = Database.from_environment(spark, EMBEDDED_DATABASE)
+        database.load("failing.example", frame(PAIRS, [(1, "old")]))
+        with pytest.raises(JOB_FAILURE):
+            database.load("failing.example", failing_rows(spark), keep_layout)
+        with pytest.raises(JOB_FAILURE):
+            database.load("failing.example", frame("unknown int", [(1,)]), keep_layout=True)
+        assert_rows(database.read("failing.example"), [(1, "old")])
+        assert spark.sql(f"SHOW TABLES IN {database.catalog}.failing").count() == 1
+
     def test_a_load_whose_rows_arrived_twice_is_repeated(self, spark, frame, tmp_path, monkeypatch):
         database = Warehouse.from_environment(spark, str(tmp_path), EMBEDDED_DATABASE).database
         rows, write = frame(PAIRS, [(1, "a")]), database._write
         arrivals = iter([rows.union(rows), rows])
-        monkeypatch.setattr(database, "_write", lambda to, _, keep: write(to, next(arrivals), keep))
+        monkeypatch.setattr(database, "_write", lambda to, _: write(to, next(arrivals)))
         database.load("silver.example", rows, keep_layout=False)
         assert_rows(database.read("silver.example"), [(1, "a")])
 
@@ -223,6 +238,12 @@ class TestWorkspace:
             assert files.exists(spark, path)
         assert not files.exists(spark, path)
 
+    def test_a_pass_releases_the_one_before(self, spark):
+        passes = workspace.Passes()
+        first = passes.store(spark.range(9))
+        second = passes.store(first.where("id > 4"))
+        assert not files.exists(spark, first.inputFiles()[0]) and second.count() == 4
+
     def test_a_cluster_must_name_its_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
