@@ -4,12 +4,14 @@ Cut a target into one segment more than the edits allowed: a probe within reach
 segments unchanged, at nearly the same place (Li et al., "Pass-Join", 2011). Texts that share such a
 segment form a bucket. Names repeat whole phrases, so a bucket may still be crowded; then the shared
 segment is cut out and the same argument splits the bucket by what is left, as often as needed.
+Those later cuts are placed where the bucket's targets differ, so a shared stem costs no passes.
+Texts travel as ids, and only those in crowded buckets keep what is left of them.
 """
 
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.operators.projection import with_columns_once
@@ -28,29 +30,63 @@ def similar_pairs(
     passes and has no effect on the result.
     """
     candidates = reduce(DataFrame.union, _candidates(probes, targets, max_edits, bucket_size))
+    pairs = candidates.distinct()
+    for side, texts in (("probe", probes), ("target", targets)):
+        named = texts.select(F.xxhash64("text").alias(f"{side}_id"), F.col("text").alias(side))
+        pairs = pairs.join(named, f"{side}_id").drop(f"{side}_id")
     edits = F.levenshtein("probe", "target", max_edits)
-    return with_columns_once(candidates.distinct(), {"edits": edits}).where(F.col("edits") >= 0)
+    return with_columns_once(pairs, {"edits": edits}).where(F.col("edits") >= 0)
 
 
 def _candidates(
     probes: DataFrame, targets: DataFrame, max_edits: int, bucket_size: int
 ) -> Iterator[DataFrame]:
-    """The pairs worth measuring, from the buckets that each pass finds small enough."""
-    probes = _by_target_length(probes, max_edits)
-    targets = _by_target_length(targets, 0)
+    """The pairs of ids worth measuring, from the buckets that each pass finds small enough."""
+    segments = max_edits + 1
+    even = F.array(*(F.floor(n * F.col("width") / segments) for n in range(1, segments)))
+    probes = _by_target_length(probes, max_edits).withColumn("cuts", even)
+    targets = _by_target_length(targets, 0).withColumn("cuts", even)
     while True:
         probes = _split(probes, max_edits, may_shift=True)
         targets = _split(targets, max_edits, may_shift=False)
-        # Targets that differ in at most max_edits places are all near each other: nothing to split.
-        sizes = targets.where(F.col("width") > max_edits).groupBy("bucket").count()
+        sizes = targets.groupBy("bucket").count()
         crowded = SideTable.store(sizes.where(F.col("count") > bucket_size).select("bucket"))
+        if not crowded.is_empty:
+            in_crowds = lookup_join(targets, crowded, ["bucket"], "left_semi")
+            crowded = SideTable.store(_informed_cuts(in_crowds, segments))
         if crowded.is_empty:
             yield _in_same_bucket(probes, targets, max_edits)
             return
         roomy = lookup_join(targets, crowded, ["bucket"], "left_anti")
         yield _in_same_bucket(probes, roomy, max_edits)
-        probes = materialize(lookup_join(probes, crowded, ["bucket"], "left_semi").distinct())
-        targets = materialize(lookup_join(targets, crowded, ["bucket"], "left_semi"))
+        probes = materialize(lookup_join(probes, crowded, ["bucket"], "inner").distinct())
+        targets = materialize(lookup_join(targets, crowded, ["bucket"], "inner"))
+
+
+def _informed_cuts(targets: DataFrame, segments: int) -> DataFrame:
+    """For each bucket, the ``cuts`` that give each segment a like share of the targets' variety.
+
+    Each segment gets at least one place in which targets differ, so every new bucket is smaller.
+    Targets that differ in fewer places are all near each other, and their bucket gets no row.
+    """
+    n, variety, bucket = F.col("count"), F.col("variety"), Window.partitionBy("bucket")
+    so_far = F.sum(variety).over(bucket.orderBy("place")) - variety / 2
+    varying = (
+        targets.select("bucket", F.posexplode(F.split("rest", "")).alias("place", "letter"))
+        .groupBy("bucket", "place", "letter")
+        .count()
+        .groupBy("bucket", "place")
+        .agg(F.ln(F.sum(n) ** 2 / F.sum(n**2)).alias("variety"), F.count("*").alias("n_letters"))
+        .where(F.col("n_letters") > 1)
+        .withColumn("segment", segments * so_far / F.sum(variety).over(bucket))
+    )
+    places, first, cuts = F.array_sort(F.collect_list("place")), F.lit(0), []
+    for segment in range(1, segments):
+        wanted = F.greatest(F.count_if(F.col("segment") < segment), first + 1)
+        first = F.least(wanted, F.count("*") - (segments - segment)).cast("int")
+        cuts.append(F.get(places, first))
+    buckets = varying.groupBy("bucket").agg(F.array(*cuts).alias("cuts"), F.count("*").alias("n"))
+    return buckets.where(F.col("n") >= segments).drop("n")
 
 
 def _letter_parities() -> Column:
@@ -68,35 +104,36 @@ def _by_target_length(texts: DataFrame, reach: int) -> DataFrame:
     length = F.length("text")
     widths = F.explode(F.sequence(F.greatest(length - reach, F.lit(0)), length + reach))
     return (
-        texts.select("text", _letter_parities().alias("letters"), F.col("text").alias("rest"))
+        texts.select("text", F.xxhash64("text").alias("id"), _letter_parities().alias("letters"))
         .withColumn("width", widths)
-        .withColumn("bucket", F.xxhash64("width"))
+        .withColumns({"bucket": F.xxhash64("width"), "rest": F.col("text")})
     )
 
 
 def _split(rows: DataFrame, max_edits: int, may_shift: bool) -> DataFrame:
-    """Move each segment in turn from ``rest`` into the bucket key.
+    """Move each segment between the ``cuts`` in turn from ``rest`` into the bucket key.
 
     ``width`` is the length of a target's rest. Some unchanged segment number n has at most n edits
     before it and the remaining ones after it, which limits how far it can shift in a probe.
     """
     segments = max_edits + 1
-    cuts = [
+    choices = [
         F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
         for segment in range(segments)
         for shift in (range(-segment, segment + 1) if may_shift else [0])
     ]
     rest, width, segment, shift = (F.col(name) for name in ("rest", "width", "segment", "shift"))
-    offset = F.floor(segment * width / segments).cast("int")
-    size = F.floor((segment + 1) * width / segments).cast("int") - offset
+    offset = F.get("edges", segment)
+    size = F.get("edges", segment + 1) - offset
     start = offset + shift
+    edges = F.concat(F.array(F.lit(0)), F.col("cuts").cast("array<int>"), F.array(width))
     return (
-        rows.select("*", F.length(rest).alias("length"))
-        .select("*", F.inline(F.array(*cuts)))
+        rows.withColumns({"length": F.length(rest), "edges": edges})
+        .select("*", F.inline(F.array(*choices)))
         .where(F.abs(F.col("length") - width - shift) <= max_edits - segment)
         .where((start >= 0) & (start + size <= F.col("length")))
         .select(
-            "text",
+            "id",
             "letters",
             F.overlay(rest, F.lit(""), start + 1, size).alias("rest"),
             (width - size).alias("width"),
@@ -107,8 +144,8 @@ def _split(rows: DataFrame, max_edits: int, may_shift: bool) -> DataFrame:
 
 def _in_same_bucket(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
     """The pairs that share a bucket and nearly the same letters."""
-    probes = probes.select("bucket", F.col("text").alias("probe"), "letters")
-    targets = targets.select("bucket", F.col("text").alias("target"), F.col("letters").alias("own"))
+    probes = probes.select("bucket", F.col("id").alias("probe_id"), "letters")
+    targets = targets.select("bucket", "id", "letters").toDF("bucket", "target_id", "own")
     flipped = F.bit_count(F.col("letters").bitwiseXOR(F.col("own")))
     pairs = lookup_join(probes, targets, ["bucket"], "inner").where(flipped <= 2 * max_edits)
-    return pairs.select("probe", "target")
+    return pairs.select("probe_id", "target_id")

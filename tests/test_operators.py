@@ -138,3 +138,18 @@ def test_similar_pairs_finds_exactly_the_near_ones(frame, max_edits, bucket_size
     inputs = (frame("text string", zip(side)) for side in (probes, targets))
     found = fuzzy.similar_pairs(*inputs, max_edits, bucket_size)
     assert_rows(found, [row for row in distances if row[2] <= max_edits])
+
+
+def test_a_long_shared_stem_does_not_multiply_the_rows(frame, monkeypatch):
+    stored, store = [], fuzzy.materialize
+    monkeypatch.setattr(fuzzy, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    chance, stem = random.Random(3), "NUCLEO DE MARES E FAROIS " * 20
+    cores = sorted({"".join(chance.choices("ABCDEFGH", k=6)) for _ in range(1000)})
+    names = [(stem + core + stem,) for core in cores]
+    sides = frame("text string", names), frame("text string", names[::4])
+    found = fuzzy.similar_pairs(*sides, max_edits=2)
+
+    # A shared beginning and end change no edit distance.
+    distances = ((a, b, edit_distance(a, b)) for a, b in product(cores, cores[::4]))
+    assert_rows(found, [(stem + a + stem, stem + b + stem, n) for a, b, n in distances if n <= 2])
+    assert len(stored) == 2 and max(rows.count() for rows in stored) <= 3 * len(cores)
