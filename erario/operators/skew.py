@@ -86,25 +86,34 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows with skewed keys to a table that has few rows per key.
 
-    Up to a measured ``spark.erario.broadcastBytes`` the table is broadcast. Beyond that, the rows
-    of each hot key are salted over all partitions and the table's rows for that key are copied to
-    every salt.
+    Up to a measured ``spark.erario.broadcastBytes`` the table is broadcast. Beyond that, this is a
+    ``salted_join``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of type {how}")
     side = table if isinstance(table, SideTable) else SideTable.store(table)
     if side.n_bytes <= broadcast_limit(rows):
         return rows.join(F.broadcast(side.rows), list(keys), how)
+    return salted_join(rows, side.rows, keys, how)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup_join`` that never broadcasts, for a table that grows with the rows.
+
+    The rows of each hot key are salted over all partitions, and the table's rows for that key are
+    copied to every salt.
+    """
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
-        return rows.join(side.rows.hint("merge"), list(keys), how)
+        return rows.join(table.hint("merge"), list(keys), how)
     salts = 2 * _shuffle_partitions(rows)
     # A retried task reads the same partition, so this salt is stable where a random one is not.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     name = unused_name(rows, "salt")
-    copied = side.rows.withColumn(name, every_salt).hint("merge")
+    copied = table.withColumn(name, every_salt).hint("merge")
     return rows.withColumn(name, salt).join(copied, [*keys, name], how).drop(name)
 
 
