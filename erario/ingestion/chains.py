@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import page_bodies
@@ -61,6 +61,37 @@ def kept_responses(responses: DataFrame, summary: SideTable, keys: Sequence[str]
     )
 
 
+def block_number(pages_per_block: int) -> Column:
+    """The block that a ``pagina`` lies in."""
+    return F.floor((F.col("pagina") - 1) / pages_per_block)
+
+
+def _mark_reached(blocks: DataFrame, keys: Sequence[str], pages_per_block: int) -> DataFrame:
+    """Add whether all pages before each block are present and good."""
+    chain = Window.partitionBy(*keys).orderBy("block")
+    unbroken_before = F.sum("unbroken_pages").over(chain) - F.col("unbroken_pages")
+    return blocks.withColumn("is_reached", unbroken_before == F.col("block") * pages_per_block)
+
+
+def combine_blocks(blocks: DataFrame, keys: Sequence[str], pages_per_block: int) -> DataFrame:
+    """The ``PageChains.summary`` of the chains that have these ``PageChains.blocks``."""
+    reached = F.col("is_reached")
+    pages_kept = sum_or_zero(F.when(reached, F.col("unbroken_pages")))
+    stop_state = F.max(F.when(reached, F.col("breaking_state")))
+    pages_to_stop = pages_kept + stop_state.isNotNull().cast("int")
+    return (
+        _mark_reached(blocks, keys, pages_per_block)
+        .groupBy(*keys)
+        .agg(
+            pages_kept.alias("pages_kept"),
+            sum_or_zero(F.when(reached, F.col("block_records"))).alias("records_kept"),
+            F.coalesce(stop_state, F.lit(MISSING)).alias("stop_reason"),
+            (F.sum("n_pages") - pages_to_stop).alias("pages_ignored"),
+            (F.sum("good_pages") - pages_kept).alias("pages_waiting"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class PageChains:
     """Chains of pages, given as one judged response per page."""
@@ -76,25 +107,12 @@ class PageChains:
 
     def summary(self) -> DataFrame:
         """One row per chain: what it kept, why it stopped and what lies beyond the stop."""
-        reached = F.col("is_reached")
-        pages_kept = sum_or_zero(F.when(reached, F.col("unbroken_pages")))
-        stop_state = F.max(F.when(reached, F.col("breaking_state")))
-        pages_to_stop = pages_kept + stop_state.isNotNull().cast("int")
-        return (
-            self._blocks()
-            .groupBy(*self.keys)
-            .agg(
-                pages_kept.alias("pages_kept"),
-                sum_or_zero(F.when(reached, F.col("block_records"))).alias("records_kept"),
-                F.coalesce(stop_state, F.lit(MISSING)).alias("stop_reason"),
-                (F.sum("n_pages") - pages_to_stop).alias("pages_ignored"),
-                (F.sum("good_pages") - pages_kept).alias("pages_waiting"),
-            )
-        )
+        return combine_blocks(self.blocks(), self.keys, self.pages_per_block)
 
     def kept_blocks(self) -> DataFrame:
         """The blocks that hold kept pages, with the number of records on those pages."""
-        kept = self._blocks().where(F.col("is_reached") & (F.col("unbroken_pages") > 0))
+        blocks = _mark_reached(self.blocks(), self.keys, self.pages_per_block)
+        kept = blocks.where(F.col("is_reached") & (F.col("unbroken_pages") > 0))
         return kept.select(*self.keys, "block", "block_records")
 
     def kept_pages(self, blocks: DataFrame) -> DataFrame:
@@ -111,7 +129,7 @@ class PageChains:
         is_good = F.col("state") == page_bodies.GOOD
         good_before = F.count_if(is_good).over(block) - is_good.cast("int")
         follows_good_pages = good_before == index % self.pages_per_block
-        return self.pages.withColumn("block", F.floor(index / self.pages_per_block)).withColumns(
+        return self.pages.withColumn("block", block_number(self.pages_per_block)).withColumns(
             {
                 "is_good": is_good,
                 "is_unbroken": follows_good_pages & is_good,
@@ -120,10 +138,9 @@ class PageChains:
             }
         )
 
-    def _blocks(self) -> DataFrame:
+    def blocks(self) -> DataFrame:
+        """One row per block of a chain, made from that block's pages alone."""
         unbroken = F.col("is_unbroken")
-        chain = Window.partitionBy(*self.keys).orderBy("block")
-        unbroken_before = F.sum("unbroken_pages").over(chain) - F.col("unbroken_pages")
         return (
             self._pages_in_blocks()
             .groupBy(*self.keys, "block")
@@ -134,5 +151,4 @@ class PageChains:
                 F.sum(F.when(unbroken, F.col("n_records"))).alias("block_records"),
                 F.max("breaking_state").alias("breaking_state"),
             )
-            .withColumn("is_reached", unbroken_before == F.col("block") * self.pages_per_block)
         )

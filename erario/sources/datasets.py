@@ -162,14 +162,16 @@ class AppendLog:
         rows = rows.select(*self.layout.names)
         writer = rows.write
         if self.part is not None:
-            writer = rows.withColumn(PART, self.part).hint("rebalance", PART).write.partitionBy(PART)
+            parted = rows.withColumn(PART, self.part).hint("rebalance", PART)
+            writer = parted.write.partitionBy(PART)
         files.publish_once(self.spark, path, writer.parquet)
         return self._scan([path])
 
     def parts_like(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the parts that some rows fall in. No other part's files are listed."""
         parts = ",".join(str(row[0]) for row in rows.select(self.part).distinct().collect())
-        return self._scan(files.matching(self.spark, f"{self.folder}/{COMMIT}=*/{PART}={{{parts}}}"))
+        pattern = f"{self.folder}/{COMMIT}=*/{PART}={{{parts}}}"
+        return self._scan(files.matching(self.spark, pattern))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:

@@ -1,7 +1,9 @@
 """Streaming jobs over bronze rows as their batches land.
 
 Batches repeat most rows of a year. Holding every row in the state store would copy the whole of
-silver there, so these jobs tell new rows from known ones by the Parquet they have written.
+silver there, so these jobs tell new rows from known ones by the Parquet they have written. That is
+stored in parts, by year or batch and by a hash of the agency, and a micro-batch reads only the
+parts that its own rows fall in.
 """
 
 from functools import partial
@@ -15,16 +17,33 @@ from erario.functions.money import money_sum
 from erario.operators.skew import join_nulls_equal
 from erario.plans import cleaning
 from erario.plans.batch_order import latest_batch_names, yearly_batches
-from erario.sources.datasets import DELETED
+from erario.sources.datasets import DELETED, AppendLog
+from erario.sources.workspace import interim_copy
 from erario.streaming.job import StreamingJob
 
+# A job's folder must keep the number that it was started with.
+AGENCY_BUCKETS = 8
+
+
+def _part(column: str, n_buckets: int) -> Column:
+    return F.xxhash64(F.col(column).isNull(), column, F.pmod(F.xxhash64("orgao"), F.lit(n_buckets)))
+
+
+def _append_unseen(stored: AppendLog, batch_id: int, rows: DataFrame) -> DataFrame:
+    """Append those of some distinct rows that the log lacks, and return them."""
+    if batch_id == 0:
+        return stored.append(batch_id, rows)
+    with interim_copy(stored.spark, rows) as arrived:
+        known = stored.parts_like(arrived)
+        return stored.append(batch_id, join_nulls_equal(arrived, known, rows.columns, "left_anti"))
+
 
 class SilverAppend(StreamingJob):
     """Append each cleaned row that has not been seen before, and set incomplete rows aside."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = AGENCY_BUCKETS):
         super().__init__(spark, folder)
-        self.silver = self._log("silver", schemas.SILVER)
+        self.silver = self._log("silver", schemas.SILVER, _part("ano", n_buckets))
         self.rejected = self._log("rejected", cleaning.REJECTED_LAYOUT)
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -32,21 +51,11 @@ class SilverAppend(StreamingJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.rejected.append(batch_id, cleaning.rejected_rows(rows))
-        unseen = cleaning.clean(rows)
-        if self.silver.commits():
-            known = self._stored_years_of(rows)
-            unseen = join_nulls_equal(unseen, known, schemas.SILVER.names, "left_anti")
-        self.silver.append(batch_id, unseen)
+        _append_unseen(self.silver, batch_id, cleaning.clean(rows))
 
     def result(self) -> DataFrame:
         return self.silver.read()
 
-    def _stored_years_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could equal one of these; Parquet statistics skip other years."""
-        year = F.col("ano").try_cast("int")
-        first, last = rows.agg(F.min(year), F.max(year)).first()
-        return self.silver.read().where(F.col("ano").isNull() | F.col("ano").between(first, last))
-
 
 class LatestSnapshot(StreamingJob):
     """Keep agency totals of each year's newest batch, whose pieces may arrive in any order."""
@@ -60,10 +69,10 @@ class LatestSnapshot(StreamingJob):
         qtd_pagamentos=schemas.LONG,
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = AGENCY_BUCKETS):
         super().__init__(spark, folder)
         self.batches = self._log("batches", schemas.layout(file_name=schemas.TEXT))
-        self.payments = self._log("payments", self.PAYMENTS)
+        self.payments = self._log("payments", self.PAYMENTS, _part("file_name", n_buckets))
         self.totals = self._table("totals", self.TOTALS, ["file_name", "orgao"])
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -74,11 +83,8 @@ class LatestSnapshot(StreamingJob):
         is_newest = F.col("file_name").isin(list(latest_batch_names(self.batches.read()).values()))
 
         paid = cleaning.clean(rows.where(is_newest), by=["file_name"]).where(F.col("pago") > 0)
-        known = self.payments.read().where(is_newest)
-        unseen = join_nulls_equal(paid, known, paid.columns, "left_anti")
-
         additions = (
-            self.payments.append(batch_id, unseen)
+            _append_unseen(self.payments, batch_id, paid)
             .groupBy("file_name", "orgao")
             .agg(money_sum("pago").alias("total_gastos"), F.count("*").alias("qtd_pagamentos"))
             .withColumn("batch_year", batch_year())

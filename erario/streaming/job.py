@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -66,8 +66,8 @@ class StreamingJob(ABC):
     def _handle(self, rows: DataFrame, batch_id: int) -> None:
         self.write_batch(rows, batch_id)
 
-    def _log(self, name: str, layout: StructType) -> AppendLog:
-        return AppendLog(self.spark, f"{self.folder}/{name}", layout)
+    def _log(self, name: str, layout: StructType, part: Column | None = None) -> AppendLog:
+        return AppendLog(self.spark, f"{self.folder}/{name}", layout, part)
 
     def _table(self, name: str, layout: StructType, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", layout, keys)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from erario import schemas
 from erario.functions import page_bodies
-from erario.ingestion.chains import EXPENSE_CHAIN, PageChains, judge_responses, latest_per_page
+from erario.ingestion import chains
+from erario.ingestion.chains import EXPENSE_CHAIN, PAGES_PER_BLOCK
 from erario.streaming.job import StatefulJob, StreamingJob
 
 CHAIN = schemas.layout(run_at=schemas.UTC_TIME, ano=schemas.INT, codigo=schemas.TEXT)
@@ -15,8 +16,8 @@ class PageAssembly(StreamingJob):
     """Track how far each download has an unbroken run of pages from page one.
 
     A late page, or a newer response to an early one, can move a chain's end either way. The job
-    keeps a verdict on every response, without its body, works out the runs in progress anew, and
-    stores the chains that a micro-batch touched.
+    keeps a verdict on every response, without its body, stored by run and block of pages. A
+    micro-batch summarises anew only the blocks that it touches, and their chains from those rows.
     """
 
     VERDICTS = schemas.extend(
@@ -26,6 +27,12 @@ class PageAssembly(StreamingJob):
         state=schemas.TEXT,
         n_records=schemas.LONG,
     )
+    BLOCKS = schemas.extend(
+        CHAIN,
+        **dict.fromkeys(["block", "n_pages", "good_pages", "unbroken_pages"], schemas.LONG),
+        block_records=schemas.LONG,
+        breaking_state=schemas.TEXT,
+    )
     PROGRESS = schemas.extend(
         CHAIN,
         pages_kept=schemas.LONG,
@@ -34,23 +41,28 @@ class PageAssembly(StreamingJob):
         is_complete=schemas.BOOLEAN,
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, pages_per_block: int = PAGES_PER_BLOCK):
         super().__init__(spark, folder)
-        self.verdicts = self._log("verdicts", self.VERDICTS)
+        self.pages_per_block = pages_per_block
+        part = F.xxhash64("run_at", "ano", chains.block_number(pages_per_block))
+        self.verdicts = self._log("verdicts", self.VERDICTS, part)
+        self.blocks = self._table("blocks", self.BLOCKS, [*EXPENSE_CHAIN, "block"])
         self.progress = self._table("progress", self.PROGRESS, EXPENSE_CHAIN)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return judge_responses(source, EXPENSE_CHAIN)
+        return chains.judge_responses(source, EXPENSE_CHAIN)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        landed = self.verdicts.append(batch_id, rows)
-        oldest_run = F.lit(landed.agg(F.min("run_at").cast("string")).first()[0])
-        recent = self.verdicts.read().where(F.col("run_at") >= oldest_run.cast(schemas.UTC_TIME))
-        touched = landed.select(*EXPENSE_CHAIN).distinct()
-        summary = PageChains(latest_per_page(recent, EXPENSE_CHAIN), EXPENSE_CHAIN).summary()
-        chains = summary.join(touched, list(EXPENSE_CHAIN), "left_semi")
+        size, landed = self.pages_per_block, self.verdicts.append(batch_id, rows)
+        touched = landed.select(*EXPENSE_CHAIN, chains.block_number(size).alias("block")).distinct()
+        pages = chains.latest_per_page(self.verdicts.parts_like(landed), EXPENSE_CHAIN)
+        blocks = chains.PageChains(pages, EXPENSE_CHAIN, size).blocks()
+        self.blocks.upsert(batch_id, blocks.join(touched, touched.columns, "left_semi"))
+
+        of_chains = self.blocks.read(among=landed.select(*EXPENSE_CHAIN).distinct())
+        summary = chains.combine_blocks(of_chains, EXPENSE_CHAIN, size)
         is_complete = F.col("stop_reason") == page_bodies.COMPLETE
-        self.progress.upsert(batch_id, chains.withColumn("is_complete", is_complete))
+        self.progress.upsert(batch_id, summary.withColumn("is_complete", is_complete))
 
     def result(self) -> DataFrame:
         return self.progress.read()

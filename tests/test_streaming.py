@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from erario.audits.plain_sql import REJECTED_ROWS_SQL
+from erario.ingestion.chains import PAGES_PER_BLOCK
 from erario.sources import files, tables
+from erario.sources.datasets import AppendLog
 from erario.streaming import plain_sql
 from erario.streaming.bronze import LatestSnapshot, SilverAppend
 from erario.streaming.feed import FactUpsert, OverpaymentAlerts, WeeklyTotals
@@ -87,6 +89,36 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The stored rows that each micro-batch opens in order to compare its own with them."""
+    reads, read = [], AppendLog.parts_like
+    monkeypatch.setattr(AppendLog, "parts_like", lambda *a: reads.append(read(*a)) or reads[-1])
+    return reads
+
+
+@pytest.mark.parametrize("kind", [SilverAppend, LatestSnapshot])
+def test_a_piece_of_one_year_opens_only_that_years_files(deliver, opened, kind):
+    def piece(year: int, *agencies: str) -> list[tuple]:
+        return [bronze_row(f"gastos_{year}_1.csv", name, "1", str(year)) for name in agencies]
+
+    deliver(kind, piece(2021, "A") + piece(2022, "A") + piece(2023, "A", "B", "C", "D"))
+    deliver(kind, [*piece(2022, "B"), bronze_row("gastos_2022_1.csv", "A", "1", "no year")])
+    result = deliver(kind, piece(2023, "A"))
+    assert len(opened[-1].inputFiles()) == 1 and result.count() == 7 + (kind is SilverAppend)
+    assert_rows(opened[-1].select("ano").distinct(), [(2023,)])
+
+
+def test_a_page_opens_only_the_verdicts_of_its_block(deliver, opened):
+    run, late = odd_tables.RUNS[0], PAGES_PER_BLOCK + 7
+    pages = [(n, run, 2024, "9", n, 200, expense_body("A"), run) for n in range(1, 3001)]
+    assert_rows(
+        deliver(PageAssembly, pages[: late - 1] + pages[late:]).select("pages_kept"), [(late - 1,)]
+    )
+    assert_rows(deliver(PageAssembly, [pages[late - 1]]), [(run, 2024, "9", 3000, 3000, 0, False)])
+    assert opened[-1].count() == PAGES_PER_BLOCK
+
+
 def test_a_newer_batch_supersedes_an_older_one_even_without_payments(deliver):
     old, new = "gastos_2024_1.csv", "gastos_2024_2.csv"
     assert_rows(deliver(LatestSnapshot, [bronze_row(old, "A", "1")]), [(2024, "A", old, 1.0, 1)])
