@@ -58,16 +58,17 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
 def scan_files(spark: SparkSession, folder: str) -> ArchiveScan:
     """Read every file under the folder into the bronze layout, trimming and converting nothing."""
     passed_over = materialize(_lines_passed_over(spark, folder))
-    headers = passed_over.where(~F.col("is_blank")).select(
-        "path", _file_name(spark, folder).alias("file_name"), _header_names().alias("names")
+    headers = passed_over.where("is_header").select(
+        "path", _file_name(spark, folder).alias("file_name"), _split(F.lower("text")).alias("names")
     )
     drift = _header_drift(headers)
     width = _summarize_headers(drift)
 
-    blank_rows = passed_over.where(F.col("is_blank") & (F.col("text") != "")).select(
-        "path", F.explode(F.array_repeat(F.array("text"), "copies")).alias("fields")
+    n_rows = F.col("copies") - F.col("is_header").cast("int")
+    missed_rows = passed_over.where(F.col("text") != "").select(
+        "path", F.explode(F.array_repeat(_split(F.col("text")), n_rows)).alias("fields")
     )
-    fields = _fields_by_position(spark, folder, width).unionByName(blank_rows)
+    fields = _fields_by_position(spark, folder, width).unionByName(missed_rows)
     positions = headers.select(
         "path",
         "file_name",
@@ -82,7 +83,10 @@ def scan_files(spark: SparkSession, folder: str) -> ArchiveScan:
 
 
 def _lines_passed_over(spark: SparkSession, folder: str) -> DataFrame:
-    """What the CSV reader does not return: each file's header, and its lines of white space."""
+    """What the CSV reader does not return: lines of white space, and the first line that is none.
+
+    Whichever of them is line 1 ``is_header``.
+    """
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
@@ -90,10 +94,16 @@ def _lines_passed_over(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").rlike(BLANK_LINE).alias("is_blank"),
         "value",
     )
+    first = F.min("position").over(Window.partitionBy("path"))
     return (
         lines.where(F.col("in_first_split") | F.col("is_blank"))
         .groupBy("path", "is_blank", F.when(F.col("is_blank"), F.col("value")).alias("spaces"))
-        .agg(F.min_by("value", "position").alias("text"), F.count("*").cast("int").alias("copies"))
+        .agg(
+            F.min_by("value", "position").alias("text"),
+            F.min(F.when(F.col("in_first_split"), F.col("position"))).alias("position"),
+            F.when(F.col("is_blank"), F.count("*")).otherwise(1).cast("int").alias("copies"),
+        )
+        .withColumn("is_header", F.col("position").eqNullSafe(first))
     )
 
 
@@ -112,9 +122,15 @@ def _file_name(spark: SparkSession, folder: str) -> Column:
     return F.when(entry.startswith("file_name="), restored).otherwise(entry)
 
 
-def _header_names() -> Column:
-    names = F.split(F.lower("text"), COMMA_OUTSIDE_QUOTES)
-    return F.transform(names, lambda name: F.regexp_replace(name, r'\A"(.*)"\z', "$1"))
+def _split(line: Column) -> Column:
+    """The fields of a line, without their quotes; an empty one is null."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(field.startswith('"'), inner).otherwise(field)
+        return F.when(text != "", text)
+
+    return F.transform(F.split(line, COMMA_OUTSIDE_QUOTES), unquoted)
 
 
 def _header_drift(headers: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from erario import schemas
 from erario.functions import batch_names
+from erario.functions.field_names import further_columns
 from erario.functions.paths import entry_under, unescape
 from erario.sources import files
 from erario.sources.datasets import no_rows
@@ -26,6 +27,9 @@ VERBATIM = {
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 1_000_000,
 }
+# A line that is one whole record to any CSV parser: its quotes are in order, and it is not blanks.
+FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+WHOLE_RECORD = rf"\A(?![\x00-\x20]+\z){FIELD}(?:,{FIELD})*+\z"
 
 
 class NoBatchError(FileNotFoundError):
@@ -60,6 +64,7 @@ def write_batches(bronze: DataFrame, folder: str) -> list[str]:
     """
     spark = bronze.sparkSession
     fields = [F.col(field.lower()).alias(field) for field in schemas.RECORD_FIELDS]
+    fields += further_columns(bronze.columns)
     writer = bronze.select("file_name", *fields).write.options(**VERBATIM).partitionBy("file_name")
     with files.scratch_folder(spark, folder, files.DRAFT) as draft:
         writer.csv(f"{draft}/batches")
@@ -81,20 +86,29 @@ def _move_into_place(spark: SparkSession, partitioned: str, folder: str) -> list
     return moved
 
 
-def read_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The eight raw columns of a batch as text, found by the names in its header.
+def _may_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether to read each file from its start, as records that span lines require.
 
-    Part files are small, so their fields may span lines. A batch that is one file is split between
-    tasks at line ends instead.
+    That is right for any CSV, and is how a folder's part files are read. A single file may be too
+    large for one task, so it is split at line ends if every line proves to be a whole record.
     """
-    reader = spark.read.options(**DIALECT, multiLine=files.is_folder(spark, path))
+    if files.is_folder(spark, path):
+        return True
+    lines = spark.read.text(files.without_globs(path))
+    return not lines.where(~F.col("value").rlike(WHOLE_RECORD)).isEmpty()
+
+
+def read_batch(spark: SparkSession, path: str, with_further_fields: bool = False) -> DataFrame:
+    """The eight raw columns of a batch as text, found by the names in its header."""
+    reader = spark.read.options(**DIALECT, multiLine=_may_span_lines(spark, path))
     rows = reader.csv(files.without_globs(path))
     found = {name.lower(): F.col(name) for name in rows.columns if name.isidentifier()}
     lacking = [name for name in schemas.CRITICAL_COLUMNS if name not in found]
     if lacking:
         raise ValueError(f"the header of {path} lacks {', '.join(lacking)}")
     absent = F.lit(None).cast("string")
-    return rows.select(*(found.get(name, absent).alias(name) for name in schemas.RAW_COLUMNS))
+    names = [*schemas.RAW_COLUMNS, *further_columns(list(found) if with_further_fields else [])]
+    return rows.select(*(found.get(name, absent).alias(name) for name in names))
 
 
 def read_written_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,5 +152,6 @@ def read_seed(spark: SparkSession, path: str) -> DataFrame:
     A wrong header or a line with another number of fields fails the read: in a hand-kept file that
     is usually an unquoted comma, which would otherwise load as a wrong mapping.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST")
+    reader = reader.option("multiLine", _may_span_lines(spark, path))
     return reader.schema(schemas.LOOKUP).csv(files.without_globs(path))

@@ -50,7 +50,7 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Self:
-        """A database that needs no server. Only this process sees it, so a cluster cannot use it."""
+        """A database that needs no server. Only this process sees it, and no cluster does."""
         if not is_local(spark):
             raise ValueError(f"set {CONNECTION_SETTINGS['url']} to a database that executors reach")
         return cls(spark, {"url": EMBEDDED_URL})

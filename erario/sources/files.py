@@ -132,7 +132,7 @@ def publish_json(spark: SparkSession, path: str, record: dict) -> None:
 def releasable_folder(
     spark: SparkSession, parent: str, prefix: str
 ) -> tuple[str, Callable[[], None]]:
-    """Make a new, uniquely named folder, and a call that removes it before the application exits."""
+    """Make a new, uniquely named folder that goes away at exit, or sooner by the call returned."""
     folder = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)

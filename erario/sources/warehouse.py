@@ -27,6 +27,7 @@ LOOKUP_TABLE = "gold.de_para_orgaos"
 FACT_TABLE = "gold.fato_gastos_por_orgao_ano"
 DIMENSION_TABLE = "gold.dim_orgaos"
 
+WITH_SUBFOLDERS = "OPTIONS (recursiveFileLookup true)"
 YEAR = "ano"
 STORED_BY_YEAR = (SILVER_TABLE, FACT_TABLE)
 
@@ -56,7 +57,9 @@ class Warehouse:
         return cls.open(spark, folder, Database.from_environment(spark, environment))
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str | None, database: Database | None = None) -> Self:
+    def open(
+        cls, spark: SparkSession, folder: str | None, database: Database | None = None
+    ) -> Self:
         """The warehouse in a folder, or else an empty one in the session's shared folder.
 
         That one has schemas of its own, so it never redirects the readers of the real tables.
@@ -155,7 +158,7 @@ class Warehouse:
             if field.name != EXACT_TOTAL
         )
         partition = files.partition_column(spark, path)
-        listing = f"PARTITIONED BY ({partition})" if partition else "OPTIONS (recursiveFileLookup true)"
+        listing = f"PARTITIONED BY ({partition})" if partition else WITH_SUBFOLDERS
         spark.sql(
             f"CREATE TABLE {entry} ({columns}) USING parquet {listing} LOCATION {_sql_text(path)} "
             + _comment(descriptions.RELATIONS, name.split(".")[1])

@@ -136,6 +136,33 @@ class TestBronzeFolder:
         expected = (None, " A ", None, None, None, None, "007", "1,00")
         assert_rows(csv_batches.read_batch(spark, str(path)), [expected])
 
+    @pytest.mark.parametrize(
+        ("lines", "agencies"),
+        [
+            ('1,"A, ""x"""\n\n2,B\n', ['A, "x"', "B"]),
+            ('1,"two\nlines"\n2,B\n', ["two\nlines", "B"]),
+            ('1,5" pipe\n  \n2,B', ['5" pipe', None, "B"]),
+        ],
+    )
+    def test_a_batch_reads_alike_as_a_file_and_as_a_folder(self, spark, tmp_path, lines, agencies):
+        (tmp_path / "part.csv").write_text(f"{CSV_HEADER}\n{lines}", "utf-8-sig")
+        for path in (tmp_path / "part.csv", tmp_path):
+            assert_rows(csv_batches.read_batch(spark, str(path)).select("orgao"), zip(agencies))
+
+    def test_a_file_of_whole_records_is_shared_between_tasks(self, spark, tmp_path, configure):
+        configure({"spark.sql.files.maxPartitionBytes": "200"})
+        (tmp_path / "a.csv").write_text(CSV_HEADER + '\n2024,"A, B"' * 50)
+        rows = csv_batches.read_batch(spark, f"{tmp_path}/a.csv")
+        assert rows.rdd.getNumPartitions() > 1 and rows.where("orgao = 'A, B'").count() == 50
+
+    @pytest.mark.parametrize("header", ["", "  "])
+    def test_line_one_is_the_header_even_if_it_is_blank(self, spark, frame, tmp_path, header):
+        texts = [header, CSV_HEADER, "", "  ", "2020,A"]
+        lines = [("a.csv", number, text) for number, text in enumerate(texts, 1)]
+        csv_archive.restore_files(frame(schemas.CSV_LINES, lines), f"{tmp_path}/files")
+        rows = csv_archive.scan_files(spark, f"{tmp_path}/files").rows
+        assert_rows(rows, [("a.csv", *[None] * 8)] * 3)
+
     def test_an_archive_reports_its_drifting_headers(self, spark, tmp_path, caplog):
         (tmp_path / "usual.csv").write_text(f"{CSV_HEADER}\n2020,A\n", "utf-8-sig")
         (tmp_path / "drift.csv").write_text(f"nota,{CSV_HEADER.removesuffix(',pago')}\nx,2021,B\n")
