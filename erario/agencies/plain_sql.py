@@ -79,6 +79,31 @@ SELECT origin AS nome_variante, CASE WHEN NOT is_circular THEN target END AS nom
     CASE WHEN NOT is_circular THEN len(visited)::INT END AS hops, is_circular
 FROM walks QUALIFY len(visited) = max(len(visited)) OVER (PARTITION BY origin)"""
 
+COMPLETE_LOOKUP_SQL = f"""
+WITH finals AS ({FINAL_NAMES_SQL}),
+named AS (SELECT * FROM silver_gastos WHERE orgao <> ''),
+pairs AS (
+    SELECT orgao, codigo_orgao AS code, count(*) AS n
+    FROM named WHERE code IS NOT NULL GROUP BY ALL),
+codes AS (SELECT orgao, first(code ORDER BY n DESC, code) AS code FROM pairs GROUP BY orgao),
+leaders AS (SELECT code, first(orgao ORDER BY n DESC, orgao) AS leader FROM pairs GROUP BY code),
+spellings AS (
+    SELECT orgao, count(*) FILTER (pago > 0) AS n_payments,
+        coalesce({PAID} FILTER (pago > 0), 0) AS paid
+    FROM named GROUP BY orgao),
+mapped AS (
+    SELECT orgao AS nome_variante,
+        upper(coalesce(own.nome_final, led.nome_final, leader, orgao)) AS nome_padrao,
+        CASE WHEN own.nome_final IS NOT NULL THEN 'lookup' WHEN leader IS NOT NULL THEN 'code'
+             ELSE 'self' END AS origin,
+        n_payments, paid
+    FROM spellings LEFT JOIN codes USING (orgao) LEFT JOIN leaders USING (code)
+    LEFT JOIN finals AS own ON own.nome_variante = orgao
+    LEFT JOIN finals AS led ON led.nome_variante = leader)
+SELECT * EXCLUDE (paid), paid::DOUBLE AS total_pago,
+    (sum(paid) OVER (PARTITION BY nome_padrao))::DOUBLE AS agency_total
+FROM mapped"""
+
 # DuckDB counts edits in bytes, so for the suggestions it states only the two sides to compare.
 
 UNMAPPED_NAMES_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.agencies import aliases, history, identity
+from erario.agencies import aliases, complete_lookup, history, identity
 from erario.sources import tables
 from erario.sources.datasets import Dataset
 from erario.sources.workspace import fresh_folder
@@ -38,3 +38,9 @@ def fuzzy_variant_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Proposed lookup rows: unmapped names within two edits of a canonical name."""
     silver = tables.read(spark, sf_dir, tables.SILVER)
     return aliases.suggestions(silver, tables.read(spark, sf_dir, tables.LOOKUP))
+
+
+def lookup_rebuild(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
+    """Store a seed with one canonical name for every spelling in silver, and the fact under it."""
+    silver, lookup = (tables.read(spark, sf_dir, name) for name in (tables.SILVER, tables.LOOKUP))
+    return complete_lookup.rebuild(silver, lookup, store or fresh_folder(spark, "complete-lookup"))

@@ -1,7 +1,7 @@
 """The audits stated directly in DuckDB SQL. The tests compare the queries with them."""
 
 from erario.functions.plain_sql import amount, exact, fold_name, normalize_name
-from erario.ingestion.plain_sql import VALID_CODES_STEPS
+from erario.ingestion.plain_sql import INGESTED_STEPS, VALID_CODES_STEPS
 from erario.plans.plain_sql import ENTRY_STEPS, MODEL_STEPS, PAID, cleaning_steps, payment_steps
 
 BATCH_CATALOG_SQL = r"""
@@ -211,3 +211,11 @@ points AS (
         FROM laid_out GROUP BY ano))
 SELECT points.ano, hit_no, orgao, pago
 FROM points ASOF JOIN laid_out ON points.ano = laid_out.ano AND point <= reach"""
+
+PROVENANCE_SQL = f"""
+WITH {INGESTED_STEPS}, {cleaning_steps("ingested", carried="response_id,")},
+credited AS (SELECT * EXCLUDE (response_id), min(response_id) AS credit FROM cleaned GROUP BY ALL),
+{payment_steps("credited")}
+SELECT file_name, orgao, orgao_superior, payments.ano, response_id, codigo, pagina, fetched_at,
+    {PAID}::DOUBLE AS total_gastos, count(*) AS qtd_pagamentos
+FROM payments JOIN expense_pages ON response_id = credit GROUP BY ALL"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from erario import schemas
-from erario.audits import batch_changes, keys, payments, raw_files
+from erario.audits import batch_changes, keys, payments, provenance, raw_files
 from erario.functions.batch_names import is_batch
+from erario.ingestion.landed import LandedPages
 from erario.ingestion.registry import Registry
 from erario.plans import cleaning, dated_feed, inputs, models
 from erario.sources import tables
@@ -111,3 +112,12 @@ def first_digit_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def monetary_unit_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable audit sample per year, in which a payment's chance grows with its amount."""
     return payments.monetary_unit_sample(inputs.staged(spark, sf_dir))
+
+
+def fact_provenance(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
+    """Store and return what each landed response adds to each total of its batch's fact."""
+    pages, lookup = LandedPages.read(spark, sf_dir), tables.read(spark, sf_dir, tables.LOOKUP)
+    table = Dataset(spark, store or fresh_folder(spark, "provenance"))
+    stored = table.replace(provenance.trace(pages, lookup))
+    provenance.verify(stored, pages, lookup)
+    return stored.drop(schemas.EXACT_TOTAL)

@@ -13,10 +13,10 @@ SUFFIX = ".csv"
 YEAR_AND_STAMP = r"(?s)\Agastos_(\d{4})_(.*)\.csv\z"
 
 
-def batch_name(year: Column, run_at: Column) -> Column:
+def batch_name(year: Column, run_at: Column, suffix: str = SUFFIX) -> Column:
     """The name of the batch that one run downloads for one year."""
     stamp = compact_time_text(run_at)
-    return F.concat(F.lit(PREFIX), year.cast("string"), F.lit("_"), stamp, F.lit(SUFFIX))
+    return F.concat(F.lit(PREFIX), year.cast("string"), F.lit("_"), stamp, F.lit(suffix))
 
 
 def is_batch(column: str = "file_name") -> Column:

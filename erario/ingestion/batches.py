@@ -1,44 +1,50 @@
 """The ingest job: landed pages become one immutable bronze batch per run and year."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from erario import schemas
 from erario.functions import page_bodies
-from erario.functions.batch_names import batch_name
-from erario.ingestion.chains import EXPENSE_CHAIN, PageChains, kept_responses
+from erario.functions.field_names import column_of
+from erario.ingestion.landed import LandedPages, as_bronze, field_text, file_name
 from erario.ingestion.registry import Registry
-from erario.operators.skew import SideTable
 from erario.sources import csv_batches
 
 log = logging.getLogger(__name__)
 
-RECORD_TYPE = f"struct<{','.join(f'{field}:string' for field in schemas.RECORD_FIELDS)}>"
-
 
 @dataclass(frozen=True)
 class IngestReport:
-    """Records and cut-short parent codes by batch name, and the runs without a whole registry."""
+    """What each new batch holds, by its name, and the runs without a whole registry.
+
+    ``further_fields`` are those that a batch's records have beyond the eight declared ones.
+    """
 
     records: dict[str, int]
     cut_short: dict[str, list[str]]
     failed_runs: list[datetime]
+    further_fields: dict[str, list[str]] = field(default_factory=dict)
 
 
 def ingest_pages(
-    registry_pages: DataFrame, expense_pages: DataFrame, bronze_dir: str, year: int | None = None
+    registry_pages: DataFrame,
+    expense_pages: DataFrame,
+    bronze_dir: str,
+    year: int | None = None,
+    keep_further_fields: bool = False,
 ) -> IngestReport:
     """Write the batches that the bronze folder does not have yet, optionally of one year only.
 
     A run without a complete registry fails and gives no batch; the other runs go on. An agency
     whose download broke off keeps the pages before the break. No batch is written without records.
+    Further fields are always reported, and get a column each if they are to be kept.
     """
     present = list(csv_batches.list_batches(expense_pages.sparkSession, bronze_dir))
-    pending = expense_pages.where(~_file_name().isin(present))
+    pending = expense_pages.where(~file_name().isin(present))
     if year is not None:
         pending = pending.where(F.col("ano") == year)
 
@@ -48,52 +54,54 @@ def ingest_pages(
     if usable_ids:
         # Parquet statistics cannot skip the bodies of earlier runs by name, but they can by id.
         in_span = F.col("response_id").between(min(usable_ids), max(usable_ids))
-        new = _write_downloads(pending.where(in_span), registry.valid_codes(), bronze_dir)
+        pages = LandedPages.parse(pending.where(in_span), registry.code_table())
+        new = _per_download(pages)
+        if keep_further_fields:
+            _write_with_further_fields(pages, new, bronze_dir)
+        else:
+            csv_batches.write_batches(as_bronze(pages.records("file_name")), bronze_dir)
 
     report = IngestReport(
         records={batch.file_name: batch.records for batch in new},
         cut_short={batch.file_name: sorted(batch.cut_short) for batch in new if batch.cut_short},
         failed_runs=sorted(id_spans.keys() - registry.complete_runs()),
+        further_fields={batch.file_name: sorted(batch.further) for batch in new if batch.further},
     )
     _log(report)
     return report
 
 
-def _file_name() -> Column:
-    return batch_name(F.col("ano"), F.col("run_at"))
-
-
 def _id_spans(responses: DataFrame) -> dict[datetime, tuple[int, int]]:
     """The least and greatest response id of each run, found without reading any body."""
     spans = responses.groupBy("run_at").agg(F.min("response_id"), F.max("response_id"))
     return {run_at: (first, last) for run_at, first, last in spans.collect()}
 
 
-def _write_downloads(responses: DataFrame, valid_codes: DataFrame, bronze_dir: str) -> list[Row]:
-    """Write the kept records of the valid codes, and return ``_per_download`` of all downloads."""
-    summary = PageChains.of(responses, EXPENSE_CHAIN).summary()
-    chains = SideTable.store(summary.join(valid_codes, ["run_at", "codigo"], "left_semi"))
-    pages = kept_responses(responses, chains, EXPENSE_CHAIN)
-    csv_batches.write_batches(_bronze_rows(pages), bronze_dir)
-    return sorted(_per_download(chains.rows).collect())
-
-
-def _bronze_rows(pages: DataFrame) -> DataFrame:
-    record = F.inline(page_bodies.page_records(RECORD_TYPE))
-    records = pages.select(_file_name().alias("file_name"), record)
-    fields = [F.nullif(field, F.lit("")).alias(field.lower()) for field in schemas.RECORD_FIELDS]
-    return records.select("file_name", *fields)
-
-
-def _per_download(chains: DataFrame) -> DataFrame:
-    """One row per batch name. Its list of codes is no longer than the registry."""
+def _per_download(pages: LandedPages) -> list[Row]:
+    """One row per batch name. Its lists are no longer than the registry and a batch's header."""
     is_cut_short = F.col("stop_reason") != page_bodies.COMPLETE
-    return chains.groupBy(_file_name().alias("file_name")).agg(
-        F.sum("records_kept").alias("records"),
-        F.collect_set(F.when(is_cut_short, F.col("codigo"))).alias("cut_short"),
+    further = F.explode(F.array_except("fields", F.lit(list(schemas.RECORD_FIELDS))))
+    chains = pages.chains.rows.withColumn("file_name", file_name())
+    fields = pages.kept.select("file_name", further.alias("field"))
+    downloads = chains.unionByName(fields, allowMissingColumns=True).groupBy("file_name")
+    return sorted(
+        downloads.agg(
+            F.sum("records_kept").alias("records"),
+            F.collect_set(F.when(is_cut_short, F.col("codigo"))).alias("cut_short"),
+            F.collect_set("field").alias("further"),
+        ).collect()
     )
 
 
+def _write_with_further_fields(pages: LandedPages, batches: list[Row], bronze_dir: str) -> None:
+    """Batches with the same fields share a header, and so one pass."""
+    for fields in {frozenset(batch.further) for batch in batches}:
+        names = [batch.file_name for batch in batches if set(batch.further) == fields]
+        records = pages.records("file_name").where(F.col("file_name").isin(names))
+        further = {column_of(name): field_text(name) for name in sorted(fields)}
+        csv_batches.write_batches(as_bronze(records.withColumns(further)), bronze_dir)
+
+
 def _log(report: IngestReport) -> None:
     for run in report.failed_runs:
         log.error("run %s failed: its registry download is not complete", run)
@@ -101,3 +109,5 @@ def _log(report: IngestReport) -> None:
         log.info("%s: %d records", name, records)
     for name, codes in report.cut_short.items():
         log.warning("%s: the downloads of %s were cut short", name, ", ".join(codes))
+    for name, fields in report.further_fields.items():
+        log.warning("%s: its records have the further fields %s", name, ", ".join(fields))

@@ -2,49 +2,31 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions import page_bodies
-from erario.ingestion.chains import EXPENSE_CHAIN, PageChains, kept_responses
-from erario.operators.skew import SideTable
+from erario.ingestion.landed import LandedPages
 from erario.sources.datasets import Dataset
 from erario.sources.workspace import materialize
 
 DOWNLOAD = ("run_at", "ano")
-OWN_COLUMNS = ("download_run_at", "download_ano", "other_fields")
-MAX_FIELD_COLUMNS = 1000
+OWN_COLUMNS = {"download_run_at": "run_at", "download_ano": "ano", "download_codigo": "codigo"}
 
 
-def unite_records(
-    expense_pages: DataFrame, folder: str, max_columns: int = MAX_FIELD_COLUMNS
-) -> DataFrame:
+def unite_records(expense_pages: DataFrame, folder: str) -> DataFrame:
     """Store the kept records with a text column per field, and return how often each field came.
 
-    The stored table is partitioned by download. Should there be more fields than ``max_columns``,
-    the rarest are kept in the map ``other_fields``.
+    The stored table is partitioned by download, and has the most common fields first.
     """
-    summary = SideTable.store(PageChains.of(expense_pages, EXPENSE_CHAIN).summary())
-    pages = kept_responses(expense_pages, summary, EXPENSE_CHAIN)
-    record = F.explode(page_bodies.page_records("map<string,string>")).alias("record")
-    records = pages.select(*DOWNLOAD, record).withColumn("record", _last_wins(F.col("record")))
-
+    pages = LandedPages.parse(expense_pages)
+    records = pages.records(*OWN_COLUMNS.values())
     fields = materialize(_field_counts(records))
-    united = _one_column_per_field(records, _most_common(fields, max_columns))
-    Dataset(united.sparkSession, folder, partition_by=OWN_COLUMNS[:2]).replace(united)
-    sizes = summary.rows.groupBy(*DOWNLOAD).agg(F.sum("records_kept").alias("n_records"))
+    united = _one_column_per_field(records, _most_common_first(fields))
+    Dataset(united.sparkSession, folder, partition_by=list(OWN_COLUMNS)[:2]).replace(united)
+    sizes = pages.chains.rows.groupBy(*DOWNLOAD).agg(F.sum("records_kept").alias("n_records"))
     return fields.join(sizes, list(DOWNLOAD))
 
 
-def _last_wins(record: Column) -> Column:
-    """The record with each key once; JSON lets an object repeat a key."""
-    keys = F.map_keys(record)
-    last_first = F.reverse(F.map_entries(record))
-    once = F.filter(last_first, lambda e, i: F.array_position(F.reverse(keys), e["key"]) == i + 1)
-    is_plain = F.size(F.array_distinct(keys)) == F.size(keys)
-    return F.when(is_plain, record).otherwise(F.map_from_entries(once))
-
-
 def _field_counts(records: DataFrame) -> DataFrame:
     return (
         records.select(*DOWNLOAD, F.explode("record").alias("field_name", "value"))
@@ -53,9 +35,9 @@ def _field_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def _most_common(fields: DataFrame, limit: int) -> list[str]:
+def _most_common_first(fields: DataFrame) -> list[str]:
     totals = fields.groupBy("field_name").agg(F.sum("n_present").alias("n"))
-    return [row.field_name for row in totals.orderBy(F.desc("n"), "field_name").take(limit)]
+    return [row.field_name for row in totals.orderBy(F.desc("n"), "field_name").collect()]
 
 
 def column_names(fields: list[str]) -> dict[str, str]:
@@ -71,10 +53,7 @@ def column_names(fields: list[str]) -> dict[str, str]:
 
 
 def _one_column_per_field(records: DataFrame, fields: list[str]) -> DataFrame:
-    run_at, year, other_fields = OWN_COLUMNS
     return records.select(
         *(F.col("record")[field].alias(name) for field, name in column_names(fields).items()),
-        F.map_filter("record", lambda key, _: ~key.isin(fields)).alias(other_fields),
-        F.col("run_at").alias(run_at),
-        F.col("ano").alias(year),
+        *(F.col(source).alias(name) for name, source in OWN_COLUMNS.items()),
     )

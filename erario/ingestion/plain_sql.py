@@ -1,5 +1,7 @@
 """The ingestion results stated directly in DuckDB SQL. The tests compare the queries with them."""
 
+from erario.schemas import RECORD_FIELDS
+
 
 def _page_steps(name: str, table: str, chain: str) -> str:
     """Defines ``<name>_judged``, ``<name>_stops`` and ``<name>_kept`` over a table of responses."""
@@ -42,22 +44,33 @@ valid_codes AS (
         AND NOT contains(upper(entry ->> 'descricao'), 'INVALIDO')
     GROUP BY ALL)"""
 
+BRONZE_COLUMNS = ", ".join(
+    f"nullif(record ->> '{field}', '') AS {field.lower()}" for field in RECORD_FIELDS
+)
+
 INGESTED_STEPS = f"""{VALID_CODES_STEPS}, {EXPENSE_STEPS},
 ingested AS (
     SELECT 'gastos_' || asked_year || strftime(run_at, '_%Y%m%d_%H%M%S.csv') AS file_name,
-        nullif(record ->> 'ano', '') AS ano,
-        nullif(record ->> 'orgao', '') AS orgao,
-        nullif(record ->> 'codigoOrgao', '') AS codigoorgao,
-        nullif(record ->> 'orgaoSuperior', '') AS orgaosuperior,
-        nullif(record ->> 'codigoOrgaoSuperior', '') AS codigoorgaosuperior,
-        nullif(record ->> 'empenhado', '') AS empenhado,
-        nullif(record ->> 'liquidado', '') AS liquidado,
-        nullif(record ->> 'pago', '') AS pago
+        {BRONZE_COLUMNS}, response_id, record
     FROM (
-        SELECT run_at, ano AS asked_year, unnest(records) AS record
+        SELECT run_at, ano AS asked_year, response_id, unnest(records) AS record
         FROM expense_kept JOIN valid_codes USING (run_at, codigo)))"""
 
-INGESTED_RECORDS_SQL = f"WITH {INGESTED_STEPS} SELECT * FROM ingested"
+INGESTED_RECORDS_SQL = f"WITH {INGESTED_STEPS} SELECT * EXCLUDE (response_id, record) FROM ingested"
+
+ASSEMBLED_RECORDS_SQL = f"""
+WITH {VALID_CODES_STEPS}, {EXPENSE_STEPS},
+usable AS (
+    SELECT *, stop_reason = 'complete' AS is_complete
+    FROM expense_stops JOIN valid_codes USING (run_at, codigo)),
+chosen AS (
+    SELECT ano, codigo, bool_or(is_complete) AS is_complete,
+        coalesce(max(run_at) FILTER (is_complete), max_by(run_at, (records_kept, run_at))) AS run_at
+    FROM usable GROUP BY ano, codigo)
+SELECT batch_year, codigo, run_at, is_complete, {BRONZE_COLUMNS}
+FROM (
+    SELECT ano AS batch_year, codigo, run_at, is_complete, unnest(records) AS record
+    FROM expense_kept JOIN chosen USING (run_at, ano, codigo))"""
 
 VALID_CODES_SQL = f"WITH {VALID_CODES_STEPS} SELECT * FROM valid_codes"
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions import page_bodies
-from erario.ingestion import batches, open_fields, progress
+from erario.ingestion import assembly, batches, open_fields, progress
 from erario.ingestion.chains import EXPENSE_CHAIN, PageChains
+from erario.ingestion.landed import LandedPages
 from erario.ingestion.registry import Registry
 from erario.sources import csv_archive, csv_batches, tables
 from erario.sources.datasets import Dataset
@@ -25,6 +26,14 @@ def ingest_pages_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     return csv_batches.read_written_batches(spark, bronze_dir)
 
 
+def best_download_assembly(
+    spark: SparkSession, sf_dir: str, *, store: str | None = None
+) -> DataFrame:
+    """Write one batch per year from every code's best download, and return its records."""
+    bronze_dir = store or fresh_folder(spark, "bronze")
+    return assembly.assemble(LandedPages.read(spark, sf_dir), bronze_dir)
+
+
 def registry_valid_orgs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The valid agency codes of each run whose registry download was complete."""
     registry = Registry(tables.read(spark, sf_dir, tables.REGISTRY_PAGES))

@@ -1,6 +1,7 @@
 """The agency registry: which parent codes each download run may ask for."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from erario.functions import page_bodies
 from erario.ingestion.chains import REGISTRY_CHAIN, PageChains, latest_per_page
-from erario.sources.workspace import materialize
+from erario.operators.skew import SideTable
 
 log = logging.getLogger(__name__)
 
@@ -19,16 +20,28 @@ ENTRY_TYPE = "struct<codigo:string,descricao:string>"
 
 
 class Registry:
-    """The landed registry pages of any number of runs."""
+    """The landed registry pages of any number of runs. One run has only a few."""
 
     def __init__(self, responses: DataFrame):
-        self._responses = responses.select("run_at", "pagina", "response_id", "body_text")
-        summary = PageChains.of(responses, REGISTRY_CHAIN).summary()
-        self._stops = materialize(summary.select("run_at", "pages_kept", "stop_reason"))
+        by_run = responses.repartition(*REGISTRY_CHAIN)
+        stop = ["run_at", "pages_kept", "stop_reason"]
+        stops = PageChains.of(by_run, REGISTRY_CHAIN).summary().select(stop)
+        is_complete = F.col("stop_reason") == page_bodies.COMPLETE
+        counts = is_complete & F.col("pagina").between(1, F.col("pages_kept"))
+        entries = F.inline_outer(F.when(counts, page_bodies.page_records(ENTRY_TYPE)))
+        code = F.when(~F.upper("descricao").contains(VOID_MARK), F.col("codigo")).alias("codigo")
+        # Every run has a page that does not count, and so exactly one row without a code.
+        self._listings = SideTable.store(
+            latest_per_page(by_run, REGISTRY_CHAIN)
+            .join(stops.hint("merge"), "run_at")
+            .select(*stop, "pagina", entries)
+            .groupBy(*stop, code)
+            .agg(F.count("*").alias("listings"), F.min("pagina").alias("first_page"))
+        )
 
     @cached_property
     def _runs(self) -> list[Row]:
-        return sorted(self._stops.collect())
+        return sorted(self._listings.rows.where(F.col("codigo").isNull()).collect())
 
     def complete_runs(self) -> list[datetime]:
         """The runs whose download reached the empty page that ends the registry."""
@@ -43,19 +56,14 @@ class Registry:
 
     def valid_codes(self) -> DataFrame:
         """Each complete run's valid codes, with their ``listings`` and ``first_page``."""
-        complete = self._stops.where(F.col("stop_reason") == page_bodies.COMPLETE)
-        return (
-            latest_per_page(self._responses, REGISTRY_CHAIN)
-            .join(complete, "run_at")
-            .where(F.col("pagina").between(1, F.col("pages_kept")))
-            .select("run_at", "pagina", F.inline(page_bodies.page_records(ENTRY_TYPE)))
-            .where(F.col("codigo").isNotNull() & ~F.upper("descricao").contains(VOID_MARK))
-            .groupBy("run_at", "codigo")
-            .agg(F.count("*").alias("listings"), F.min("pagina").alias("first_page"))
-        )
+        return self._listings.rows.dropna(subset="codigo").drop("pages_kept", "stop_reason")
+
+    def code_table(self) -> SideTable:
+        """The ``run_at`` and ``codigo`` of the valid codes, measured for a join."""
+        return replace(self._listings, rows=self.valid_codes().select("run_at", "codigo"))
 
     def newest_valid_codes(self) -> DataFrame:
         """The valid codes of the latest run that has any."""
-        codes = materialize(self.valid_codes().select("run_at", "codigo"))
+        codes = self.code_table().rows
         newest = codes.select(F.max("run_at")).scalar()
         return codes.where(F.col("run_at") == newest)

@@ -20,7 +20,9 @@ DATED_TABLE = "silver.gastos_datados"
 DATED_QUARANTINE_TABLE = "silver.gastos_datados_quarentena"
 
 
-def _load(warehouse: Warehouse, name: str, rows: DataFrame, layout: StructType | None = None) -> int:
+def _load(
+    warehouse: Warehouse, name: str, rows: DataFrame, layout: StructType | None = None
+) -> int:
     """Replace a table, or with a layout only its rows, and count them on the way."""
     observation = Observation()
     counted = rows.observe(observation, F.count("*").alias("n_rows"))

@@ -68,7 +68,9 @@ def run_in_order(
     return SUCCEEDED
 
 
-def _attempt(name: str, task: Callable[[], object], journal: Journal) -> tuple[str, Exception | None]:
+def _attempt(
+    name: str, task: Callable[[], object], journal: Journal
+) -> tuple[str, Exception | None]:
     try:
         result = task()
     except Exception as error:

@@ -10,6 +10,7 @@ from erario.functions.plain_sql import (
     plain_number,
 )
 from erario.ingestion.plain_sql import INGESTED_STEPS
+from erario.schemas import RAW_COLUMNS, RECORD_FIELDS
 
 SILVER_COLUMNS = (
     "ano, orgao, codigo_orgao, orgao_superior, codigo_orgao_superior, empenhado, liquidado, pago"
@@ -196,7 +197,8 @@ def _column_profile(name: str, stored_as: str, query: str) -> str:
     return f"""
 SELECT '{name}' AS relation_name, column_name, '{stored_as}' AS stored_as,
     replace(replace(lower(column_type), 'varchar', 'string'), 'integer', 'int') AS data_type,
-    (SELECT count(*) FROM ({query})) AS n_rows, (SELECT count(*) FROM ({query})) - n_filled AS n_null
+    (SELECT count(*) FROM ({query})) AS n_rows,
+    (SELECT count(*) FROM ({query})) - n_filled AS n_null
 FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM ({query}))
       ON COLUMNS(*) INTO NAME column_name VALUE n_filled)
 JOIN (DESCRIBE {query}) USING (column_name)"""
@@ -213,3 +215,34 @@ COLUMN_PROFILES_SQL = " UNION ALL ".join(
         _column_profile("dim_orgaos", "table", DIMENSION_SQL),
     ]
 )
+
+FURTHER_FIELDS_SQL = f"""
+WITH {INGESTED_STEPS},
+wide AS (
+    SELECT *, list_sort([
+        {{'field_name': field.key, 'field_value': field.value ->> '$'}}
+        FOR field IN map_entries(record::MAP(VARCHAR, JSON))
+        IF field.key NOT IN {RECORD_FIELDS} AND (field.value ->> '$') <> '']) AS further
+    FROM ingested),
+{cleaning_steps("wide", carried="further,")}
+SELECT file_name, {SILVER_COLUMNS}, field.*
+FROM (SELECT *, unnest(list_resize(further, greatest(len(further), 1))) AS field FROM cleaned)"""
+
+ROW_VERSIONS_SQL = f"""
+WITH {cleaning_steps()},
+held AS (
+    SELECT batch_year, struct_pack({", ".join(RAW_COLUMNS)}) AS raw, count(*) AS copies,
+        file_name, previous_file, next_file
+    FROM bronze_gastos JOIN batches USING (file_name) WHERE batch_year IS NOT NULL GROUP BY ALL),
+marked AS (
+    SELECT *, coalesce(lag(file_name) OVER same_row <> previous_file, true) AS begins
+    FROM held WINDOW same_row AS (PARTITION BY batch_year, raw, copies ORDER BY file_name))
+SELECT batch_year, raw.*, copies, first_file, last_file, is_current
+FROM (
+    SELECT batch_year, raw, copies, min(file_name) AS first_file, max(file_name) AS last_file,
+        bool_or(next_file IS NULL) AS is_current
+    FROM (
+        SELECT *,
+            count_if(begins) OVER (PARTITION BY batch_year, raw, copies ORDER BY file_name) AS n
+        FROM marked)
+    GROUP BY batch_year, raw, copies, n)"""

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import schemas
+from erario.ingestion.batches import ingest_pages
 from erario.plans import conformed, data_checks, dictionary, inputs, loads, marts, pipelines, silver
+from erario.plans.bronze_history import BronzeHistory
 from erario.plans.fact_merge import MergedFact
+from erario.plans.wide_silver import WideSilver, one_row_per_field
 from erario.sources import csv_batches, tables
 from erario.sources.datasets import no_rows
 from erario.sources.warehouse import FACT_TABLE, LOOKUP_TABLE, SILVER_TABLE, Warehouse
@@ -155,3 +158,26 @@ def fact_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     bronze = tables.read(spark, sf_dir, tables.BRONZE)
     merged.merge(bronze, tables.read(spark, sf_dir, tables.LOOKUP))
     return merged.read()
+
+
+def new_fields_to_silver(
+    spark: SparkSession, sf_dir: str, *, store: str | None = None
+) -> DataFrame:
+    """Carry the fields that the source adds through bronze into a silver table that widens."""
+    folder = store or fresh_folder(spark, "further-fields")
+    landed = [tables.read(spark, sf_dir, n) for n in (tables.REGISTRY_PAGES, tables.EXPENSE_PAGES)]
+    ingest_pages(*landed, f"{folder}/bronze", keep_further_fields=True)
+    wide = WideSilver(spark, f"{folder}/silver")
+    wide.add_batches(f"{folder}/bronze")
+    return one_row_per_field(wide.read())
+
+
+def bronze_history_compaction(
+    spark: SparkSession, sf_dir: str, *, store: str | None = None
+) -> DataFrame:
+    """Fold the batches into a history of row versions that restores them, and return it."""
+    history = BronzeHistory(spark, store or fresh_folder(spark, "bronze-history"))
+    bronze = tables.read(spark, sf_dir, tables.BRONZE)
+    history.extend(bronze)
+    history.verify(bronze)
+    return history.read()

@@ -9,13 +9,13 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.ingestion import open_fields, plain_sql, progress
+from erario.ingestion import assembly, open_fields, plain_sql, progress
 from erario.ingestion.batches import IngestReport, ingest_pages
 from erario.ingestion.chains import EXPENSE_CHAIN, PageChains
 from erario.ingestion.download import Download
+from erario.ingestion.landed import LandedPages
 from erario.ingestion.registry import Registry
 from erario.sources import csv_batches, service, tables
 from erario.sources.datasets import Dataset
@@ -108,9 +108,11 @@ class TestHttpService:
 def test_ingest_reports_its_batches_and_writes_each_only_once(spark, odd, tmp_path):
     counting = f"SELECT file_name, count(*) FROM ({plain_sql.INGESTED_RECORDS_SQL}) GROUP BY ALL"
     records, endless = dict(sql_rows(odd, counting)), "gastos_2023_20250107_060000.csv"
-    of_one_year = IngestReport({endless: records.pop(endless)}, {endless: ["00700", "00800"]}, [])
+    further, cut_short = ["Pago", "a.b c"], {endless: ["00700", "00800"]}
+    of_one_year = IngestReport({endless: records.pop(endless)}, cut_short, [], {endless: further})
     assert ingest(spark, odd, tmp_path, year=2023) == of_one_year
-    rest = IngestReport(records, dict.fromkeys(records, ["00800"]), [odd_tables.RUNS[2]])
+    cut_short, fields = dict.fromkeys(records, ["00800"]), dict.fromkeys(records, further)
+    rest = IngestReport(records, cut_short, [odd_tables.RUNS[2]], fields)
     assert ingest(spark, odd, tmp_path) == rest
 
 
@@ -141,9 +143,41 @@ def test_a_chain_may_break_anywhere_in_any_block(spark, tmp_path, pages_per_bloc
 def test_united_records_keep_every_field(spark, frame, tmp_path):
     body = '[{"pago": "1", "Pago": 2}, {"pago": "x", "pago": "3", "rara": "r"}, {"Pago": null}, {}]'
     pages = frame(schemas.EXPENSE_PAGES, [(1, RUN_AT, 2024, "1", 1, 200, body, RUN_AT)])
-    counts = open_fields.unite_records(pages, str(tmp_path), max_columns=2).drop("run_at", "ano")
+    counts = open_fields.unite_records(pages, str(tmp_path)).drop("run_at", "ano")
     assert_rows(counts, [("pago", 2, 2, 4), ("Pago", 2, 1, 4), ("rara", 1, 1, 4)])
     assert_rows(
-        Dataset(spark, str(tmp_path)).read().select("Pago", "pago_", F.col("other_fields")["rara"]),
+        Dataset(spark, str(tmp_path)).read().select("Pago", "pago_", "rara"),
         [("2", "1", None), (None, "3", "r"), *[(None, None, None)] * 2],
     )
+
+
+def test_every_field_gets_a_column_however_many_there_are(spark, frame, tmp_path):
+    record = {f"campo{n}": str(n) for n in range(1005)}
+    page = (1, RUN_AT, 2024, "1", 1, 200, json.dumps([record]), RUN_AT)
+    open_fields.unite_records(frame(schemas.EXPENSE_PAGES, [page]), str(tmp_path))
+    assert record.items() <= Dataset(spark, str(tmp_path)).read().first().asDict().items()
+
+
+def test_each_code_takes_its_best_download(spark, frame, tmp_path, caplog):
+    old, new = odd_tables.RUNS[1:]
+    bodies = {
+        (old, "complete before"): [expense_body("kept 1"), "[]"],
+        (new, "complete before"): [expense_body("A", "B")],
+        (old, "emptied"): [expense_body("C"), "[]"],
+        (new, "emptied"): ["[]"],
+        (old, "tied"): [expense_body("D")],
+        (new, "tied"): [expense_body("kept 2")],
+    }
+    pages = [(*chain, n, body) for chain in bodies for n, body in enumerate(bodies[chain], 1)]
+    rows = [
+        (number, run, 2024, code, page, 200, body, run)
+        for number, (run, code, page, body) in enumerate(pages)
+    ]
+    (tmp_path / "gastos_2024_20250108_060059.csv").touch()
+    landed = LandedPages.parse(frame(schemas.EXPENSE_PAGES, rows))
+    records = assembly.assemble(landed, str(tmp_path))
+    expected = [(old, True, "kept 1"), (new, False, "kept 2")]
+    assert_rows(records.select("run_at", "is_complete", "orgao"), expected)
+    latest = csv_batches.read_batch(spark, csv_batches.latest_batch(spark, str(tmp_path))[1])
+    assert_rows(latest.select("orgao"), [("kept 1",), ("kept 2",)])
+    assert "older run: complete before" in caplog.text and "complete download: tied" in caplog.text

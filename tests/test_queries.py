@@ -25,6 +25,7 @@ from tests.support import assert_matches_sql
 
 STATED_IN_SQL = {
     ingestion.ingest_pages_to_bronze: ingestion_sql.INGESTED_RECORDS_SQL,
+    ingestion.best_download_assembly: ingestion_sql.ASSEMBLED_RECORDS_SQL,
     ingestion.registry_valid_orgs: ingestion_sql.VALID_CODES_SQL,
     ingestion.page_chain_audit: ingestion_sql.CHAIN_STOPS_SQL,
     ingestion.ingest_page_counts: ingestion_sql.PAGE_COUNTS_SQL,
@@ -44,6 +45,8 @@ STATED_IN_SQL = {
     plans.model_tests: plans_sql.CHECK_OUTCOMES_SQL,
     plans.bronze_to_gold: plans_sql.LATEST_BATCH_FACT_SQL,
     plans.declared_schema_load: plans_sql.DATED_PAYMENTS_SQL,
+    plans.new_fields_to_silver: plans_sql.FURTHER_FIELDS_SQL,
+    plans.bronze_history_compaction: plans_sql.ROW_VERSIONS_SQL,
     plans.silver_year_upsert: plans_sql.UPSERTED_SILVER_SQL,
     plans.fact_incremental_merge: plans_sql.MERGED_FACT_SQL,
     reports.dashboard_kpis: reports_sql.HEADLINE_FIGURES_SQL,
@@ -70,6 +73,7 @@ STATED_IN_SQL = {
     audits.clean_metrics: audits_sql.CLEANING_COUNTS_SQL,
     audits.bronze_quarantine: audits_sql.REJECTED_ROWS_SQL,
     audits.layer_reconciliation: audits_sql.RECONCILIATION_SQL,
+    audits.fact_provenance: audits_sql.PROVENANCE_SQL,
     audits.batch_restatements: audits_sql.RESTATEMENTS_SQL,
     audits.unchanged_batches: audits_sql.RAW_DIFFERENCES_SQL,
     audits.dq_seed_unique: audits_sql.DOUBLE_COUNTING_SQL,
@@ -85,6 +89,7 @@ STATED_IN_SQL = {
     agencies.fill_missing_parent: agencies_sql.REPAIRED_PARENTS_SQL,
     agencies.agency_identity_clusters: agencies_sql.AGENCY_CLUSTERS_SQL,
     agencies.ministry_reorg_groups: agencies_sql.PARENT_GROUPS_SQL,
+    agencies.lookup_rebuild: agencies_sql.COMPLETE_LOOKUP_SQL,
     agencies.alias_chain_resolution: agencies_sql.FINAL_NAMES_SQL,
     learning.agency_trend_forecast: learning_sql.TREND_LINES_SQL,
     streaming.stream_bronze_to_silver: streaming_sql.RECORD_VERSIONS_SQL,
@@ -142,6 +147,17 @@ def test_a_rerun_adds_no_copies_to_the_stored_table(spark, odd, tmp_path, query,
     assert_matches_sql(Dataset(spark, str(tmp_path)).read(), odd, expected)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [plans.new_fields_to_silver, plans.bronze_history_compaction, ingestion.best_download_assembly],
+)
+def test_a_rerun_on_the_same_store_writes_nothing(spark, odd, tmp_path, query):
+    query(spark, odd, store=str(tmp_path))
+    written = set(tmp_path.rglob("part-*"))
+    assert_matches_sql(query(spark, odd, store=str(tmp_path)), odd, STATED_IN_SQL[query])
+    assert written == set(tmp_path.rglob("part-*")) != set()
+
+
 def test_every_query_takes_a_folder_and_says_what_it_is_for():
     for query in catalog.queries().values():
         assert inspect.getfullargspec(query).args == ["spark", "sf_dir"]
