@@ -106,7 +106,9 @@ def find_matches(
     return reduce(DataFrame.union, map(search, range(n_parts)))
 
 
-def mark_leaks(docs: DataFrame, items: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def mark_leaks(
+    docs: DataFrame, items: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Add ``contaminated``, and the sorted ``leaked_items`` that ``find_matches`` verifies.
 
     A null or empty text is clean, as is every text if there are no items. An item with a null id
@@ -154,12 +156,9 @@ def _with_weights(entries: DataFrame, n_entries: int, n_words: int) -> DataFrame
     idf = F.log1p((n_entries - F.col("df") + 0.5) / (F.col("df") + 0.5))
     damping = K1 * (1 - B + B * F.col("length") * n_entries / max(n_words, 1))
     weight = idf * F.col("tf") * (K1 + 1) / (F.col("tf") + damping)
-    postings = (
-        lookup_join(counts, frequencies, ["term"])
-        .groupBy("item", "start")
-        .agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("postings"))
-    )
-    return entries.join(postings, ["item", "start"])
+    postings = F.sort_array(F.collect_list(F.struct("term", weight))).alias("postings")
+    by_entry = lookup_join(counts, frequencies, ["term"]).groupBy("item", "start").agg(postings)
+    return entries.join(by_entry, ["item", "start"])
 
 
 class _Benchmark:
@@ -182,7 +181,7 @@ class _Benchmark:
         self.index = BlockMaxIndex.build(terms.view(np.uint64), owners, shares.astype(np.int64))
 
     def matches(self, strings: pa.Array) -> Iterator[tuple]:
-        """For each text and retrieved item: the row, the item's id, and its best match's figures."""
+        """For each text and retrieved item: the row, the item's id and its best figures."""
         words, best = Words.terms(strings), {}
         for row, start, item, score in self._retrieve(words):
             first, last = self.word_offsets[item : item + 2]
@@ -211,7 +210,8 @@ class _Benchmark:
         threshold = max(int(self.thresholds.min_score * FULL_SCORE), 1)
         for queries, entries, scores in self.index.search(terms, offsets, threshold):
             rows = np.searchsorted(first_passages, queries, "right") - 1
-            starts, items = (queries - first_passages[rows]) * ENTRY_WORDS, self.item_of_entry[entries]
+            starts = (queries - first_passages[rows]) * ENTRY_WORDS
+            items = self.item_of_entry[entries]
             yield from zip(rows.tolist(), starts.tolist(), items.tolist(), scores.tolist())
 
     def _is_leak(self, n_question: int, question: float, answer: float) -> bool:
@@ -226,6 +226,6 @@ def overlap(part: np.ndarray, text: np.ndarray, ngram: int) -> float:
     n = min(ngram, len(part))
     if not n:
         return 1.0
-    grams, others = (window_hashes(words, n)[: max(len(words) - n + 1, 0)] for words in (part, text))
+    grams, others = (window_hashes(one, n)[: max(len(one) - n + 1, 0)] for one in (part, text))
     shared = np.flatnonzero(arrays.find(grams, others) >= 0)
     return float(arrays.covered(shared, shared + n, len(part)).mean())

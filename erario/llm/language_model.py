@@ -232,7 +232,8 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
 
     layout = batches.arrow_layout(SEGMENT)
     counted = batches.map_batches(docs.select(F.col("text").cast("string")), count_ngrams, PARCEL)
-    segments = materialize(post.deliver(counted).groupBy("stop").applyInArrow(fill_segment, SEGMENT))
+    inboxes = post.deliver(counted).groupBy("stop")
+    segments = materialize(inboxes.applyInArrow(fill_segment, SEGMENT))
     totals = (F.zeroifnull(F.sum(name)) for name in ("filter_bytes", "n_tokens", "n_types"))
     filter_bytes, n_tokens, n_types = segments.agg(*totals).first()
     return LanguageModel(segments, filter_bytes, Smoothing(settings, post.n, n_tokens, n_types))

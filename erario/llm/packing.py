@@ -77,7 +77,7 @@ def pack(
 
     A document whose count is null or not positive gives one row with 0 tokens and no bucket or
     batch. Repeated rows and null ids are packed like any others. Other columns are left out, and an
-    empty table gives no rows. Only the histogram is collected, which has ``max_length`` rows at most.
+    empty table gives no rows. Only the histogram, of at most ``max_length`` rows, is collected.
     """
     if not (1 <= max_length <= token_budget and n_buckets >= 1):
         raise ValueError("a batch must have room for the longest sequence, in at least one bucket")

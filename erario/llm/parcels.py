@@ -107,8 +107,8 @@ def _parcels(topic: str, records: np.ndarray, span: int) -> pa.Table:
         column[1:] = np.diff(column)
         column[runs[:-1]] = firsts
     planes = records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
-    header, compress = bytes([len(records), *map(int, ascends)]), zstandard.ZstdCompressor(1).compress
-    edges = runs.tolist()
+    header, edges = bytes([len(records), *map(int, ascends)]), runs.tolist()
+    compress = zstandard.ZstdCompressor(level=1).compress
     payloads = [header + compress(planes[..., a:b].copy()) for a, b in zip(edges, edges[1:])]
     return pa.table([stops[runs[:-1]], [topic] * len(payloads), payloads], schema=LAYOUT)
 

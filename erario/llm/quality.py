@@ -156,7 +156,8 @@ def _judge(strings: pa.Array, frequent: pa.Array, rules: QualityRules) -> batche
 
     banned = frequent.flatten().to_numpy().view(np.uint64)
     banned_in = arrays.owners_of(frequent.value_lengths().fill_null(0).to_numpy())
-    removed = arrays.find(arrays.tagged(*_line_keys(strings)), arrays.tagged(banned, banned_in)) >= 0
+    keys = arrays.tagged(*_line_keys(strings))
+    removed = arrays.find(keys, arrays.tagged(banned, banned_in)) >= 0
     n_removed = arrays.sums(line_words * removed, line_offsets)
     depleted = n_words - n_removed < rules.min_left_share * n_words
     left = pc.split_pattern(strings.cast(pa.string()), "\n").flatten().filter(~removed)

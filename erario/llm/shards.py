@@ -66,11 +66,12 @@ class Shards:
 
     @classmethod
     def deal(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Self:
-        """Deal by a hash of id and text, which spreads copies and needs no record of who is where."""
+        """Deal by a hash of id and text, which spreads copies and is the same at every visit."""
         ship_package(docs.sparkSession)
         n = shard_count(text_bytes(docs), shard_bytes)
-        digest, doc_id = F.xxhash64("doc_id", "text"), F.col("doc_id").cast("long")
-        dealt = docs.select(F.pmod(digest, F.lit(n)), F.coalesce(doc_id, F.lit(LAST_ID)), digest, "*")
+        digest = F.xxhash64("doc_id", "text")
+        doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+        dealt = docs.select(F.pmod(digest, F.lit(n)), doc_id, digest, "*")
         return cls(dealt.toDF("shard", "id", "digest", *_numbered(docs.columns)), docs.columns, n)
 
     def send(self, write: Callable[[Shard], list[pa.Table]]) -> DataFrame:
@@ -129,4 +130,5 @@ def _numbered(columns: list[str]) -> dict[str, str]:
 
 def _open(key: tuple[pa.Scalar], rows: pa.Table, columns: list[str]) -> Shard:
     names = {name.lower(): number for number, name in _numbered(columns).items()}
-    return Shard(key[0].as_py(), rows.sort_by([("id", "ascending"), ("digest", "ascending")]), names)
+    in_order = rows.sort_by([("id", "ascending"), ("digest", "ascending")])
+    return Shard(key[0].as_py(), in_order, names)

@@ -116,8 +116,10 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return joined.withColumn("class", F.coalesce("class", "fingerprint"))
 
 
-def fingerprint_classes(rows: DataFrame, radius: int, tile_entries: int = TILE_ENTRIES) -> DataFrame:
-    """Each ``fingerprint`` that reaches a lesser one, with the least that it reaches as ``class``."""
+def fingerprint_classes(
+    rows: DataFrame, radius: int, tile_entries: int = TILE_ENTRIES
+) -> DataFrame:
+    """Each ``fingerprint`` that reaches a lesser one, with the least of those as ``class``."""
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63 bits")
     distinct, n = materialize_and_measure(rows.select("fingerprint").distinct(), F.count("*"))

@@ -32,7 +32,9 @@ SAME_DIGITS = bytes.maketrans(b"123456789", b"0" * 9)
 CONTENT = 1
 ROOT = 0
 # A feature is a text block, or a node's layout with the characters of its whole branch.
-FEATURE = "host long, page long, node long, parent long, is_layout boolean, feature long, chars long"
+FEATURE = """
+    host long, page long, node long, parent long, is_layout boolean, feature long, chars long
+"""
 RESULT = "text string, n_chars long, n_blocks long, n_template_blocks long"
 
 
@@ -82,8 +84,8 @@ def style_trees(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> Dat
     """The judged nodes of all hosts, each with its own ``importance`` from 0 to 1.
 
     For a node on ``m`` pages, that is the entropy to base ``m`` of its layouts, or one less the
-    mean such entropy of its text blocks over pages. However large a host is, it has at most its mean
-    number of nodes per page divided by ``min_share``.
+    mean such entropy of its text blocks over pages. However large a host is, it has at most its
+    mean number of nodes per page divided by ``min_share``.
     """
     if rules.min_pages < 2 or rules.min_share <= 0:
         raise ValueError("a node can only be judged on two or more pages and a positive share")

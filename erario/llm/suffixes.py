@@ -1,7 +1,7 @@
 """Removing repeated byte strings, by ranking suffixes with distributed prefix doubling.
 
 A suffix starts with its first eight bytes as its rank. Each pass pairs the rank at a position with
-the rank at a growing offset, shuffles and sorts the pairs, and gives equal pairs one new rank, which
+the rank at a growing offset, shuffles and sorts the pairs, and gives equal pairs one new rank. That
 doubles the length of the prefix that a rank stands for. A suffix whose rank is unique drops out.
 Passes end when none is left or the prefixes have reached the threshold. Only equality matters here,
 so a rank is the least position of its class rather than a place in alphabetical order.
@@ -24,7 +24,7 @@ from erario.llm import arrays, batches
 from erario.llm.parcels import PARCEL, Inbox, Post
 from erario.llm.repeats import AnchorIndex, PairSort
 from erario.llm.shards import LAST_ID, SHARD_BYTES, Shard, Shards, shard_count
-from erario.llm.text import LOW_BYTES, Texts, binary_array, window_starts
+from erario.llm.text import Texts, binary_array, window_starts
 from erario.operators.ordering import running_totals
 from erario.operators.projection import unused_name
 from erario.sources.workspace import Passes, materialize_and_measure
@@ -181,8 +181,9 @@ def _stretches(shards: Shards, length: int, is_copy: str) -> DataFrame:
         n_parts = -(-(ends - starts) // STRETCH_STRINGS)
         starts = np.repeat(starts, n_parts) + arrays.ranges(0, n_parts) * STRETCH_STRINGS
         sizes = np.minimum(np.repeat(ends, n_parts) - starts, STRETCH_STRINGS) + length - 1
+        first_runs = np.searchsorted(firsts, starts, "right") - 1
         columns = (
-            np.minimum.reduceat(hashes, np.searchsorted(firsts, starts, "right") - 1).view(np.int64),
+            np.minimum.reduceat(hashes, first_runs).view(np.int64),
             np.full(len(starts), shard.number),
             starts,
             shard.ids[texts.text_at(starts)],

@@ -57,7 +57,8 @@ class BlockMaxIndex:
 
         A query is the distinct ``terms``, as places in the vocabulary, between two ``offsets``.
         """
-        n_blocks, n_ranges = np.diff(self.blocks_of_term)[terms], self.n_entries // BLOCK_ENTRIES + 1
+        n_blocks = np.diff(self.blocks_of_term)[terms]
+        n_ranges = self.n_entries // BLOCK_ENTRIES + 1
         for step in arrays.portions(arrays.sums(n_blocks, offsets) + n_ranges, BLOCKS_PER_STEP):
             edges = offsets[step.start : step.stop + 1]
             part = slice(edges[0], edges[-1])

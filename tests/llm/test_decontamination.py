@@ -19,7 +19,8 @@ ITEMS = "item_id long, question string, answer string"
 @pytest.mark.parametrize("threshold", [1, 150, 300, 450, 10_000])
 def test_block_max_wand_finds_all_that_exhaustive_scoring_finds(threshold):
     random = np.random.default_rng(threshold)
-    weights = random.integers(1, 100, (60, 45)) * (random.random((60, 45)) < random.random((60, 1)) ** 3)
+    occurs = random.random((60, 45)) < random.random((60, 1)) ** 3
+    weights = random.integers(1, 100, occurs.shape) * occurs
     weights[:, 0] += 1
     asked = random.random((200, 60)) < random.random((200, 1)) / 2
     terms, entries = np.nonzero(weights)

@@ -60,7 +60,8 @@ def test_a_tie_goes_to_the_first_language(frame):
 
 def test_without_labels_nothing_is_determined(frame):
     docs = frame(LABELLED, [("some words", None)])
-    assert_rows(language_id.predict(docs, language_id.fit(docs)), [("some words", None, "und", 0.0)])
+    found = language_id.predict(docs, language_id.fit(docs))
+    assert_rows(found, [("some words", None, "und", 0.0)])
 
 
 def test_held_out_accuracy_on_the_sample_documents(spark, medium_tables):

@@ -15,7 +15,8 @@ COUNTS = "doc_id long, n_tokens long"
 
 
 def padding(histogram, boundaries):
-    return sum(n * (min(b for b in boundaries if b >= size) - size) for size, n in histogram.items())
+    padded = {size: min(b for b in boundaries if b >= size) for size in histogram}
+    return sum(n * (padded[size] - size) for size, n in histogram.items())
 
 
 @settings(deadline=None, derandomize=True)

@@ -25,7 +25,7 @@ def brute_force(rows, units_of, n):
         for at in range(len(units) - n + 1):
             if first[units[at : at + n]] < order:
                 gone[at : at + n] = [True] * n
-        runs = [list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(gone)), gone.__getitem__) if cut]
         kept = [unit for unit, is_gone in zip(units, gone) if not is_gone]
         yield doc_id, len(units), sum(gone), [(run[0], run[-1] + 1) for run in runs], kept
 
@@ -39,8 +39,10 @@ def by_bytes(rows, n=50):
 
 
 def assert_same(found, expected, kept_of):
-    spans = lambda row: [tuple(span)[:2] for span in row.spans]
-    rows = [(*row[:3], spans(row), kept_of(row[-1])) for row in found.drop("text").collect()]
+    rows = [
+        (*row[:3], [span[:2] for span in row.spans], kept_of(row[-1]))
+        for row in found.drop("text").collect()
+    ]
     assert sorted(rows, key=repr) == sorted(expected, key=repr)
 
 

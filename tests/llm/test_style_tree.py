@@ -14,7 +14,7 @@ from tests.llm.corpus import prose
 from tests.support import assert_rows
 
 PAGES = "page_id long, url string, html string"
-FRAGMENTS = "< > </ <p> </p> <div </div> <li> <h1> <svg> <a =\" ' <!-- <script> &# x <header>".split()
+FRAGMENTS = "< > </ <p> </p> <div </div> <li> <h1> <svg> <a =\" ' <!-- <script> &# x <nav>".split()
 
 
 def article(markup):
@@ -42,7 +42,7 @@ def unlabelled_page(n):
         ("<p>a <button>b</button>c<p hidden>d<p style='display: none'>e", "a c"),
         ("x<article><header><h1>t</h1></header><p><a>a</a><footer>f</footer></article>y", "t a"),
         ('<form class="has-sidebar"><h1>t</h1><p>the whole page</form>', "t the whole page"),
-        ("<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul><p>see <a>it</a> now", "see it now"),
+        ("<ul><li><a href=/a>Home</a><li><a>News</a></ul><p>see <a>it</a> now", "see it now"),
         ("x<main><p>a</p><article><a>teaser</a></article></main>", "a"),
     ],
 )
@@ -66,7 +66,7 @@ def test_the_tree_removes_a_template_that_no_markup_names(frame, any_size):
 
 
 def test_importance_is_entropy(frame):
-    pages = [f"<h1>same</h1><h2>{'xy'[n % 2]}</h2>" + f"<p>{'z' * n}" * (n > 4) for n in range(1, 9)]
+    pages = [f"<h1>a</h1><h2>{'xy'[n % 2]}</h2>" + f"<p>{'z' * n}" * (n > 4) for n in range(1, 9)]
     rows = [(0, "//a", f"{page}<h3>{'w' * n}</h3>") for n, page in enumerate(pages, 1)]
     nodes = style_tree.style_trees(frame(PAGES, rows))
     assert_rows(
@@ -78,7 +78,8 @@ def test_importance_is_entropy(frame):
 
 def test_odd_pages(frame):
     long_text, copy = prose(0, 150_000), prose(1, 50)
-    cases = [(None, ""), ("", ""), (f"<p>{long_text}", long_text), ("<div>" * 5000 + "deep", "deep")]
+    cases = [(None, ""), ("", ""), (f"<p>{long_text}", long_text)]
+    cases += [("<div>" * 5000 + "deep", "deep")]
     rows = [(None, "http://a.example", markup, text) for markup, text in cases]
     for n in range(9):
         rows += [(1, "http://b.example", f"<div class=ad>{prose(n, 9)}</div><p>{copy}", copy)] * 2
