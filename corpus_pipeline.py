@@ -22,7 +22,7 @@ OWN_COLUMNS = ("doc_id", "text", "source", "n_chars")
 def _filtered(
     docs: DataFrame, operator: Callable[[DataFrame], DataFrame], keep: Column, text: str = "text"
 ) -> DataFrame:
-    """Apply an operator and its decisions. Other columns go by a number meanwhile, to stay intact."""
+    """Apply an operator and its decisions. Other columns are numbered meanwhile, to stay safe."""
     names = [name if name in OWN_COLUMNS else f"other_{n}" for n, name in enumerate(docs.columns)]
     kept = operator(docs.toDF(*names)).where(keep)
     if text != "text":
