@@ -17,6 +17,9 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Python refuses to convert very many digits. Eight already mean no character.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+LONGEST_CACHED_TAG = 256
 
 # Element names of the HTML standard, by how they take part in the layout.
 TEXT_BLOCKS = set("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
@@ -76,7 +79,6 @@ class Block:
     is_link: bool
 
 
-@lru_cache(maxsize=1 << 12)
 def _tag(name: str, attribute_text: str) -> Tag:
     values = {key: "".join(value) for key, *value in ATTRIBUTE.findall(attribute_text.lower())}
     words = re.findall("[a-z]+", f"{values.get('id', '')} {values.get('class', '')}")
@@ -94,6 +96,9 @@ def _tag(name: str, attribute_text: str) -> Tag:
     )
 
 
+_cached_tag = lru_cache(maxsize=1 << 12)(_tag)
+
+
 class Page:
     """A page's block ``elements`` and text ``blocks`` in order. Parsing takes linear time."""
 
@@ -119,7 +124,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
-            self._pieces.append(text := unescape(text))
+            self._pieces.append(text := unescape(LONG_REFERENCE.sub(r"&#\1", text)))
             if self._n_open.get("a"):
                 self._linked += len(text.strip())
 
@@ -133,8 +138,11 @@ class Page:
         if name in ("br", "hr"):
             self._add_text(" ")
             return
-        tag = _tag(name, "" if name == "a" else attributes)
-        if name in WITHOUT_CONTENT or (attributes.endswith("/") and not tag.is_block):
+        if name in WITHOUT_CONTENT:
+            return
+        read = _cached_tag if len(name) + len(attributes) <= LONGEST_CACHED_TAG else _tag
+        tag = read(name, "" if name == "a" else attributes)
+        if attributes.endswith("/") and not tag.is_block and name != "a":
             return
         if tag.is_block:
             while (inner := self._current.tag.name) == "p" or inner in ENDED_BY.get(name, ()):

@@ -7,10 +7,10 @@ from itertools import groupby
 
 import pytest
 
-from erario.llm import queries, substrings, suffixes
+from erario.llm import plain_sql, queries, substrings, suffixes
 from erario.llm.parcels import Post
 from tests.llm.corpus import DOCUMENTS, odd_documents, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 
 def brute_force(rows, units_of, n):
@@ -105,3 +105,8 @@ def test_the_queries_on_the_sample_documents(spark, medium_tables):
         queries.repeated_bytes(spark, medium_tables),
         [(*row[:3], len(row[3]), sha256(bytes(row[4])).hexdigest()) for row in by_bytes(rows)],
     )
+
+
+def test_the_passage_query_matches_its_sql(spark, small_tables):
+    found = queries.repeated_passages(spark, small_tables)
+    assert_matches_sql(found, small_tables, plain_sql.REPEATED_PASSAGES_SQL)

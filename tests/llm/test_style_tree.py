@@ -80,6 +80,7 @@ def test_odd_pages(frame):
     long_text, copy = prose(0, 150_000), prose(1, 50)
     cases = [(None, ""), ("", ""), (f"<p>{long_text}", long_text)]
     cases += [("<div>" * 5000 + "deep", "deep")]
+    cases += [(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}")]
     rows = [(None, "http://a.example", markup, text) for markup, text in cases]
     for n in range(9):
         rows += [(1, "http://b.example", f"<div class=ad>{prose(n, 9)}</div><p>{copy}", copy)] * 2
