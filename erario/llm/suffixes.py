@@ -104,6 +104,7 @@ class _Doubling:
         return min(2 * ranked, self.length)
 
     def pair_bytes(self, shard: int, rows: pa.Table) -> list[pa.Table]:
+        """The first pass. A gap after each stretch keeps prefixes from reaching into the next."""
         rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "home", "start")])
         texts = Texts.of(rows["content"].combine_chunks())
         ids, homes, starts = (rows[name].to_numpy() for name in ("doc_id", "home", "start"))
@@ -113,6 +114,7 @@ class _Doubling:
         return [table, *self.pair(shard, texts.octets, is_open, FIRST_RANK_BYTES, ids, sizes)]
 
     def pair_ranks(self, inbox: Inbox, ranked: int) -> list[pa.Table]:
+        """A later pass, on the ranks of prefixes of ``ranked`` bytes."""
         _, ids, sizes, _, _ = inbox.read("stretches", 4)
         ranks, is_open = self.pairs.outcome(inbox, _positions(inbox.address, sizes))
         paired = self.pair(inbox.address, ranks, is_open, ranked, ids, sizes)
@@ -135,6 +137,7 @@ class _Doubling:
         return self.pairs.submit(shard, at, ranks[at], ranks[at + offset], values)
 
     def report_repeats(self, inbox: Inbox) -> list[pa.Table]:
+        """Send home the spans of the suffixes whose class has a smaller id than their own."""
         _, ids, sizes, homes, home_starts = inbox.read("stretches", 4)
         own_ids, offsets = np.repeat(ids, sizes), arrays.offsets_of(sizes)
         repeats = np.flatnonzero(self.pairs.outcome(inbox, own_ids)[0] < own_ids)
@@ -211,14 +214,16 @@ def _minimizers_of_shard(shard: Shard, length: int, is_copy: str) -> list[np.nda
 def minimizers(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings of ``length`` bytes that pick the same part: first byte, number and hash.
 
-    A string picks a little over half of itself, by its own content alone, and its neighbours mostly
-    pick the same bytes. These are the mod-minimizers of Groot Koerkamp and Pibiri (2024).
+    A string picks about three quarters of itself, by its own content alone, and its neighbours
+    mostly pick the same bytes. These are the mod-minimizers of Groot Koerkamp and Pibiri (2024):
+    the place of the least hash of eight bytes, modulo the number of choices.
     """
-    n_choices = max(1, (length - 7) // 2)
+    n_choices = max(1, (length - 7) // 3)
+    n_hashes = min(3 * n_choices, length - 7)
     starts = window_starts(texts.offsets, length)
     least = texts.octets[:-1] * arrays.GOLDEN >> 32 << 32 | np.arange(len(texts.data), dtype="u8")
     width = 1
-    while step := min(width, length - 7 - width):
+    while step := min(width, n_hashes - width):
         least, width = np.minimum(least[:-step], least[step:]), width + step
     picks = starts + (least[starts].astype(np.uint32) - starts.astype(np.uint32)) % n_choices
     runs = arrays.run_offsets(picks)
