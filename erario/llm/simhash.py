@@ -20,8 +20,8 @@ from erario.llm import arrays, batches, bit_planes
 from erario.llm.text import SPACE, Texts, Words
 from erario.operators.graphs import linked_groups
 from erario.operators.projection import unused_name
-from erario.operators.skew import lookup_join
-from erario.sources.workspace import materialize, materialize_and_measure
+from erario.operators.skew import lookup_join, salted_join
+from erario.sources.workspace import Passes, materialize, materialize_and_measure
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -70,7 +70,7 @@ def near_duplicate_classes(
     """
     members = _members(docs, shingle_words, max_distance)
     least = members.groupBy("class").agg(F.min("key.id").alias("component_id"))
-    return lookup_join(members, least, ["class"]).select(
+    return salted_join(members, least, ["class"]).select(
         F.col("key.id").alias("doc_id"), "fingerprint", "component_id"
     )
 
@@ -93,7 +93,7 @@ def drop_near_duplicates(
     )
     # The keys that go, and those that stay but are repeated.
     verdicts, n_repeated = materialize_and_measure(
-        lookup_join(distinct, winners, ["class"], "inner")
+        salted_join(distinct, winners, ["class"], "inner")
         .withColumn("stays", F.col("key") == F.col("winner"))
         .where(~F.col("stays") | (F.col("count") > 1))
         .select("key", "stays"),
@@ -110,10 +110,11 @@ def drop_near_duplicates(
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key``, ``fingerprint`` and ``class``."""
     keyed = docs.select(batches.document_key().alias("key"), "text")
-    rows = materialize(with_fingerprints(keyed, shingle_words).drop("text"))
+    passes = Passes()
+    rows = passes.store(with_fingerprints(keyed, shingle_words).drop("text"))
     classes = fingerprint_classes(rows, max_distance)
-    joined = lookup_join(rows, classes, ["fingerprint"])
-    return joined.withColumn("class", F.coalesce("class", "fingerprint"))
+    joined = salted_join(rows, classes, ["fingerprint"])
+    return passes.store(joined.withColumn("class", F.coalesce("class", "fingerprint")))
 
 
 def fingerprint_classes(
