@@ -75,13 +75,8 @@ def fit(
         .where(F.col("rate") >= min_ratio * F.col("top_rate"))
         .select("bit", "gram")
     )
-    masks = np.zeros((1 << SLOT_BITS, -(-len(totals) // 8)), np.uint8)
-    fill = np.zeros(len(totals))
-    filters = typical.groupBy("bit").applyInArrow(_bloom_filter, "bit int, slots binary")
-    for bit, packed in filters.collect():
-        slots = np.unpackbits(np.frombuffer(packed, np.uint8))
-        masks[:, bit // 8] |= slots << bit % 8
-        fill[bit] = slots.mean()
+    masks = _filled_masks(typical, len(totals))
+    fill = np.array([(masks[:, bit // 8] >> bit % 8 & 1).mean() for bit in range(len(totals))])
     return LanguageFilters([row.lang for row in totals], gram_bytes, masks, fill**N_PROBES)
 
 
@@ -124,10 +119,21 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
     return [hashes >> probe * SLOT_BITS & (1 << SLOT_BITS) - 1 for probe in range(N_PROBES)]
 
 
-def _bloom_filter(grams: pa.Table) -> pa.Table:
-    slots = np.zeros(1 << SLOT_BITS, bool)
-    slots[np.concatenate(_slots(grams["gram"].to_numpy().view(np.uint64)))] = True
-    return pa.table({"bit": grams["bit"][:1], "slots": [np.packbits(slots).tobytes()]})
+def _filled_masks(typical: DataFrame, n_languages: int) -> np.ndarray:
+    """Set each n-gram's bits where it lies. Only the words of the finished filter are collected."""
+    mask_bytes = -(-n_languages // 8)
+
+    def locate_bits(stream):
+        for batch in stream:
+            for slots in _slots(batch["gram"].to_numpy().view(np.uint64)):
+                words, bits = np.divmod(slots * 8 * mask_bytes + batch["bit"].to_numpy(), 64)
+                yield pa.record_batch({"word": words, "bits": 1 << bits})
+
+    located = batches.map_batches(typical, locate_bits, "word long, bits long")
+    places, values = located.groupBy("word").agg(F.bit_or("bits")).toArrow().columns
+    words = np.zeros((mask_bytes << SLOT_BITS) // 8, "<i8")
+    words[places.to_numpy()] = values.to_numpy()
+    return words.view(np.uint8).reshape(1 << SLOT_BITS, mask_bytes)
 
 
 def _gram_counts(labelled: DataFrame, gram_bytes: int) -> DataFrame:
