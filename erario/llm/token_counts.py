@@ -3,11 +3,10 @@
 A tokenizer never merges across the boundary between a word and the space after it. So a text is
 cut there into pre-tokens, and its count is the sum of theirs. The first tier is a broadcast hash
 table with the lengths of the corpus's most frequent pre-tokens. The second is a cache in each
-worker, in front of the tokenizer itself. Texts are counted where they lie: pre-tokens are never
-grouped or joined, and what either tier holds changes only the speed.
+worker, in front of the tokenizer itself. Texts are counted where they lie: nothing is
+shuffled, and what either tier holds changes only the speed.
 """
 
-import math
 import os
 import re
 from collections.abc import Callable, Iterable
@@ -22,14 +21,15 @@ from pyspark.sql import functions as F
 
 from erario.llm import arrays, batches
 from erario.llm.text import SPACE, Texts, binary_array
-from erario.sources.workspace import materialize_and_measure
+from erario.sources.workspace import Passes
 
 DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 LONGEST_CACHED_BYTES = 64
 CACHE_ENTRIES = 1 << 18
 SLOTS_PER_ENTRY = 4
-SUMMARIES_PER_MERGE = 8
-SUMMARY = "pre_tokens array<binary>, counts array<long>"
+SUMMARIES_PER_MERGE = 64
+SUMMARY = "pre_token binary, n long"
+TALLY = pa.schema({"pre_token": pa.binary(), "n": pa.int64()})
 
 # The characters outside ASCII that a tokenizer may take for white space; the last one is
 # SentencePiece's own sign for a space.
@@ -153,50 +153,41 @@ def count_tokens(
 def frequent_pre_tokens(docs: DataFrame, encoder: Encoder, n: int) -> list[bytes]:
     """About the ``n`` most frequent pre-tokens of all texts, the most frequent first.
 
-    Each task boils its texts down to one row of bounded size, and those rows are merged in a tree.
+    Each task boils its texts down to a summary of that size. Ever fewer tasks then read and merge
+    the stored summaries, which takes no shuffle.
     """
-    layout = batches.arrow_layout(SUMMARY)
 
-    def tallies(strings: pa.Array) -> pa.Table:
+    def tally(strings: pa.Array) -> pa.Table:
         texts, cuts = encoder.split(strings)
         short = binary_array(texts.data, cuts).filter(np.diff(cuts) <= LONGEST_CACHED_BYTES)
-        return pa.table(pc.value_counts(short.cast(pa.binary())).flatten(), layout.names)
-
-    def one_row(summary: pa.Table) -> pa.RecordBatch:
-        columns = (column.combine_chunks() for column in summary.columns)
-        nested = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
-        return batches.record_batch(nested, layout)
+        return pa.table(pc.value_counts(short.cast(pa.binary())).flatten(), schema=TALLY)
 
     def summarise(stream):
-        parts = (part for batch in stream for (part,) in batches.in_portions(batch[0]))
-        yield one_row(_heaviest(map(tallies, parts), n))
+        parts = (part for batch in stream for (part,) in batches.in_portions(batch["text"]))
+        yield from _heaviest(map(tally, parts), n).to_batches()
 
-    def merge(key, group):
-        rows = (group.slice(at, 1).select(layout.names) for at in range(len(group)))
-        tables = (pa.table(list(map(pc.list_flatten, row.columns)), layout.names) for row in rows)
-        return pa.table(one_row(_heaviest(tables, n))).append_column("task", pa.array(key))
+    def merge(stream):
+        yield from _heaviest(map(pa.table, stream), n).to_batches()
 
-    texts = docs.select(batches.valid_text().alias("text"))
+    passes, texts = Passes(), docs.select(batches.valid_text().alias("text"))
     summaries = batches.map_batches(texts, summarise, SUMMARY)
-    summaries, n_rows = materialize_and_measure(
-        summaries.withColumn("task", F.spark_partition_id()), F.max("task") + 1
-    )
-    while n_rows > 1:
-        n_rows = math.ceil(n_rows / SUMMARIES_PER_MERGE)
-        groups = summaries.withColumn("task", F.col("task") % n_rows).groupBy("task")
-        summaries = groups.applyInArrow(merge, f"{SUMMARY}, task int")
-    return pc.list_flatten(summaries.select("pre_tokens").toArrow()[0]).to_pylist()
+    while True:
+        stored, n_rows = passes.store_and_measure(summaries, F.count("*"))
+        n_tasks = n_rows // (SUMMARIES_PER_MERGE * n + 1) + 1
+        summaries = batches.map_batches(stored.coalesce(n_tasks), merge, SUMMARY)
+        if n_tasks == 1:
+            return summaries.toArrow()["pre_token"].to_pylist()
 
 
 def _heaviest(tallies: Iterable[pa.Table], n: int) -> pa.Table:
     """Add up tallies, keeping only the ``n`` greatest sums whenever several times as many wait."""
 
     def reduce(tables: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tables).group_by("pre_tokens", use_threads=False)
-        totals = groups.aggregate([("counts", "sum")]).rename_columns(tables[0].column_names)
-        return totals.sort_by([("counts", "descending")]).slice(0, n)
+        groups = pa.concat_tables(tables).group_by("pre_token", use_threads=False)
+        totals = groups.aggregate([("n", "sum")]).rename_columns(TALLY.names)
+        return totals.sort_by([("n", "descending")]).slice(0, n)
 
-    waiting = [pa.schema({"pre_tokens": pa.binary(), "counts": pa.int64()}).empty_table()]
+    waiting = [TALLY.empty_table()]
     for table in tallies:
         waiting.append(table)
         if sum(map(len, waiting)) > 4 * n:
