@@ -6,6 +6,7 @@ Null and empty texts go in the first stage and repeated rows in the second, but
 them, as it does null ids, extra columns of any name and an empty table.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from erario.llm import decontamination, packing, quality, queries, simhash, substrings
 from erario.llm.token_counts import count_tokens
-from erario.sources.workspace import Passes
+from erario.sources import files
+from erario.sources.workspace import fresh_folder
 
 # The columns that the stages read or maintain.
 OWN_COLUMNS = ("doc_id", "text", "source", "n_chars")
@@ -67,9 +69,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on a folder's documents, storing each result as Parquet for the next."""
-    docs, passes = queries.read(spark, sf_dir, "documents"), Passes()
-    for _, stage in STAGES:
-        docs = passes.store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Run all stages on a folder's documents, and return the batches.
+
+    Each stage's result is published as Parquet under its name in ``output``, by default a new
+    shared folder; the batches refer to the texts of the stage before the last. A stage that is
+    already there is not run again, so a stopped run is resumed by naming the same folder.
+    """
+    docs, output = queries.read(spark, sf_dir, "documents"), output or fresh_folder(spark, "corpus")
+    for name, stage in STAGES:
+        path = f"{output}/{name}"
+        if not files.exists(spark, path):
+            files.publish(spark, path, stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.appName("corpus").getOrCreate(), arguments.tables, arguments.output)
