@@ -2,7 +2,6 @@
 
 import corpus_pipeline
 from erario.llm.token_counts import count_tokens
-from erario.sources.workspace import materialize
 from tests.llm.corpus import prose
 from tests.support import assert_rows
 
@@ -33,10 +32,13 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, frame, tmp_path):
         documents(trimmed),
         documents({n: text for n, text in trimmed.items() if n != 10}),
     ]
-    for (_, stage), expected in zip(corpus_pipeline.STAGES, after_each):
-        docs = materialize(stage(spark, docs, str(tmp_path)))
+    plan = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    for (name, _), expected in zip(corpus_pipeline.STAGES, after_each):
+        docs = spark.read.parquet(f"{tmp_path}/out/{name}")
         assert_rows(docs, expected)
-
-    plan = corpus_pipeline.run(spark, str(tmp_path))
     expected = count_tokens(docs).select("doc_id", "n_tokens").collect()
     assert_rows(plan.where("batch_id >= 0").groupBy("doc_id").sum("n_tokens"), expected)
+
+    written = set(tmp_path.rglob("*"))
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"), plan.collect())
+    assert set(tmp_path.rglob("*")) == written
