@@ -19,11 +19,23 @@ from erario.sources.workspace import ship_package
 PORTION_BYTES = 1 << 19
 # What a row counts for besides its text, so that a portion of empty texts is bounded too.
 ROW_BYTES = 64
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
+def prepare(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep Arrow batches small unless the session says.
+
+    Spark's default lets a batch of long texts reach 64 MB, of which every task holds several copies
+    outside the heap. Plans run after their operator has returned, so the setting stays.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def valid_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
@@ -68,7 +80,7 @@ def with_computed(
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     run.__name__ = compute.__name__
-    ship_package(rows.sparkSession)
+    prepare(rows.sparkSession)
     # Without the mark, a filter on the results would be pushed down and compute them twice.
     computed = F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()
     result = unused_name(rows, "result")
@@ -91,7 +103,7 @@ def derive_rows(inputs: DataFrame, produce: Callable[..., Columns], schema: str)
 
 def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library on the executors."""
-    ship_package(rows.sparkSession)
+    prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from erario.llm import batches
 from erario.llm.parcels import PARCEL, Inbox, Post
-from erario.sources.workspace import ship_package
 
 SHARD_BYTES = 4 << 20
 # A small corpus is cut finer, to keep more cores busy.
@@ -67,7 +66,7 @@ class Shards:
     @classmethod
     def deal(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Self:
         """Deal by a hash of id and text, which spreads copies and is the same at every visit."""
-        ship_package(docs.sparkSession)
+        batches.prepare(docs.sparkSession)
         n = shard_count(text_bytes(docs), shard_bytes)
         digest = F.xxhash64("doc_id", "text")
         doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
