@@ -15,9 +15,10 @@ from erario.schemas import EXACT_TOTAL
 WELL_FORMED_MONEY = r"\A-?[0-9]{1,3}(?:\.[0-9]{3})*+,[0-9]{2}\z"
 PLAIN_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 CENTS = "decimal(38,0)"
-# Below the first bound a double holds every number of cents. From the second on, the cents of a
-# trillion amounts would overflow any decimal, so such an amount is carried in the rest.
-SMALL, FLOATING = 2**46, 2.0**80
+# Within half of this from 0, a double holds every number of cents.
+LARGE = 2**47
+# From here on the cents of a trillion amounts would overflow any decimal, so the rest carries them.
+FLOATING = 2.0**80
 LOW_BITS = 22
 
 
@@ -74,13 +75,14 @@ def _units_and_cents(amount: Column) -> tuple[Column, Column]:
 
 
 def _parts(amount: Column | str) -> tuple[Column, Column, Column]:
-    """An amount as whole multiples of ``SMALL``, further cents, and the rest."""
+    """An amount as whole multiples of ``LARGE``, further cents, and the rest."""
     amount = _column(amount)
-    is_fixed, small = F.abs(amount) < FLOATING, amount % SMALL
+    is_fixed, large = F.abs(amount) < FLOATING, F.rint(amount * (1 / LARGE))
+    small = amount - large * LARGE
     units, cents = _units_and_cents(small)
     cents = units * 100 + cents
     return (
-        F.when(is_fixed, amount / SMALL).cast("bigint"),
+        F.when(is_fixed, large).cast("bigint"),
         F.when(is_fixed, cents).cast("bigint"),
         F.when(is_fixed, small - cents / 100).otherwise(amount),
     )
@@ -94,7 +96,7 @@ def exact_value(cents: Column | str, rest: Column | str) -> Column:
 def exact(amount: Column | str) -> Column:
     """A double amount as an exact value; null is 0."""
     large, cents, rest = map(F.zeroifnull, _parts(amount))
-    return exact_value(large.cast(CENTS) * (100 * SMALL) + cents, rest)
+    return exact_value(large.cast(CENTS) * (100 * LARGE) + cents, rest)
 
 
 def _sums(amount: Column | str, copies: Column | str | None) -> tuple[Column, Column]:
@@ -102,7 +104,7 @@ def _sums(amount: Column | str, copies: Column | str | None) -> tuple[Column, Co
     large, cents, rest = _parts(amount)
     terms = large, F.shiftright(cents, LOW_BITS), cents.bitwiseAND(2**LOW_BITS - 1), rest
     large, high, low, rest = (sum_or_zero(_times(term, copies)) for term in terms)
-    return large.cast(CENTS) * (100 * SMALL) + high.cast(CENTS) * 2**LOW_BITS + low, rest
+    return large.cast(CENTS) * (100 * LARGE) + high.cast(CENTS) * 2**LOW_BITS + low, rest
 
 
 def exact_sum(amount: Column | str, copies: Column | str | None = None) -> Column:
@@ -150,7 +152,7 @@ def exact_column(rows: DataFrame, name: str = "total_gastos") -> Column:
 def rounded_cents(value: Column | str) -> Column:
     """An exact value as a decimal number of cents; null if its rest is too large for one."""
     cents, rest = _column(value).cents, _column(value).rest
-    return cents + F.when(F.abs(rest) < SMALL, F.rint(rest * 100)).cast("bigint")
+    return cents + F.when(F.abs(rest) < LARGE, F.rint(rest * 100)).cast("bigint")
 
 
 def to_the_cent(value: Column | str) -> Column:

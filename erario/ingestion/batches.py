@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from erario.functions import page_bodies
 from erario.functions.field_names import column_of
 from erario.ingestion.landed import LandedPages, as_bronze, field_text, file_name
 from erario.ingestion.registry import Registry
+from erario.operators.overlap import together
 from erario.sources import csv_batches
 
 log = logging.getLogger(__name__)
@@ -43,23 +45,27 @@ def ingest_pages(
     whose download broke off keeps the pages before the break. No batch is written without records.
     Further fields are always reported, and get a column each if they are to be kept.
     """
-    present = list(csv_batches.list_batches(expense_pages.sparkSession, bronze_dir))
+    spark = expense_pages.sparkSession
+    present = list(csv_batches.list_batches(spark, bronze_dir))
     pending = expense_pages.where(~file_name().isin(present))
     if year is not None:
         pending = pending.where(F.col("ano") == year)
 
-    registry, id_spans = Registry(registry_pages), _id_spans(pending)
+    registry, id_spans = together(
+        spark, lambda: Registry(registry_pages), lambda: _id_spans(pending)
+    )
     usable_ids = [bound for run in registry.complete_runs() for bound in id_spans.get(run, ())]
     new = []
     if usable_ids:
         # Parquet statistics cannot skip the bodies of earlier runs by name, but they can by id.
         in_span = F.col("response_id").between(min(usable_ids), max(usable_ids))
         pages = LandedPages.parse(pending.where(in_span), registry.code_table())
-        new = _per_download(pages)
         if keep_further_fields:
-            _write_with_further_fields(pages, new, bronze_dir)
+            _write_with_further_fields(pages, new := _per_download(pages), bronze_dir)
         else:
-            csv_batches.write_batches(as_bronze(pages.records("file_name")), bronze_dir)
+            rows = as_bronze(pages.records("file_name"))
+            write = partial(csv_batches.write_batches, rows, bronze_dir)
+            _, new = together(spark, write, lambda: _per_download(pages))
 
     report = IngestReport(
         records={batch.file_name: batch.records for batch in new},

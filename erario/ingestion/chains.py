@@ -40,21 +40,25 @@ def latest_per_page(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     return responses.groupBy(*page).agg(latest).select(*page, "latest.*")
 
 
-def kept_responses(responses: DataFrame, summary: SideTable, keys: Sequence[str]) -> DataFrame:
+def repeated_pages(responses: DataFrame, keys: Sequence[str]) -> SideTable:
+    """The pages that landed more than once, with their ``latest`` id, found from the ids alone."""
+    pages = responses.groupBy(*keys, "pagina")
+    landings = pages.agg(F.max("response_id").alias("latest"), F.count("*").alias("landings"))
+    return SideTable.store(landings.where(F.col("landings") > 1))
+
+
+def kept_responses(
+    responses: DataFrame, summary: SideTable, keys: Sequence[str], repeated: SideTable | None = None
+) -> DataFrame:
     """The response that counts for each of the first ``pages_kept`` pages of a summary's chains.
 
-    Only pages that landed more than once need a choice. They are found from the ids alone, and are
-    usually few enough to spare the bodies any shuffle.
+    Only the ``repeated_pages`` need a choice. They are usually few enough to spare the bodies any
+    shuffle.
     """
-    page, response_id = [*keys, "pagina"], F.col("response_id")
-    repeated = (
-        responses.groupBy(*page)
-        .agg(F.max(response_id).alias("latest"), F.count("*").alias("landings"))
-        .where(F.col("landings") > 1)
-    )
+    response_id = F.col("response_id")
     with_stops = lookup_join(responses, summary.select(*keys, "pages_kept"), keys, "inner")
     return (
-        lookup_join(with_stops, repeated, page)
+        lookup_join(with_stops, repeated or repeated_pages(responses, keys), [*keys, "pagina"])
         .where(F.col("pagina").between(1, F.col("pages_kept")))
         .where(response_id == F.coalesce("latest", response_id))
         .select(*responses.columns)

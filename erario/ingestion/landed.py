@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from erario import schemas
 from erario.functions import page_bodies
 from erario.functions.batch_names import batch_name
-from erario.ingestion.chains import EXPENSE_CHAIN, PageChains, kept_responses, latest_per_page
+from erario.ingestion.chains import (
+    EXPENSE_CHAIN,
+    PageChains,
+    kept_responses,
+    latest_per_page,
+    repeated_pages,
+)
 from erario.ingestion.registry import Registry
+from erario.operators.overlap import together
 from erario.operators.projection import with_columns_once
 from erario.operators.skew import SideTable, lookup_join
 from erario.sources import tables
@@ -28,6 +35,7 @@ class LandedPages:
 
     responses: DataFrame
     chains: SideTable
+    repeated: SideTable
 
     @classmethod
     def parse(cls, responses: DataFrame, valid_codes: SideTable | None = None) -> Self:
@@ -48,7 +56,12 @@ class LandedPages:
         )
         stored = materialize(judged)
         pages = latest_per_page(stored.drop("fetched_at", "fields", "records"), EXPENSE_CHAIN)
-        return cls(stored, SideTable.store(PageChains(pages, EXPENSE_CHAIN).summary()))
+        chains, repeated = together(
+            stored.sparkSession,
+            lambda: SideTable.store(PageChains(pages, EXPENSE_CHAIN).summary()),
+            lambda: repeated_pages(stored, EXPENSE_CHAIN),
+        )
+        return cls(stored, chains, repeated)
 
     @classmethod
     def read(cls, spark: SparkSession, landing_dir: str) -> Self:
@@ -63,7 +76,7 @@ class LandedPages:
     @cached_property
     def kept(self) -> DataFrame:
         """The responses that count, with the ``file_name`` of their batch."""
-        pages = kept_responses(self.responses, self.chains, EXPENSE_CHAIN)
+        pages = kept_responses(self.responses, self.chains, EXPENSE_CHAIN, self.repeated)
         return pages.withColumn("file_name", file_name())
 
     def records(self, *columns: Column | str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions import money
+from erario.operators.overlap import together
 from erario.plans import models
 from erario.schemas import EXACT_TOTAL
 from erario.sources.warehouse import (
@@ -82,6 +83,12 @@ def build_fact(warehouse: Warehouse, watch: Watch = lambda staged: staged) -> Da
     return warehouse.replace_table(FACT_TABLE, models.fact(staged, warehouse.read(LOOKUP_TABLE)))
 
 
+def build_fact_and_report(warehouse: Warehouse, watch: Watch = lambda staged: staged) -> DataFrame:
+    """``build_fact``, while the lookup's repeated variants are reported."""
+    report = partial(report_repeated_variants, warehouse.read(LOOKUP_TABLE))
+    return together(warehouse.spark, partial(build_fact, warehouse, watch), report)[0]
+
+
 def build_dimension(warehouse: Warehouse, fact_rows: DataFrame) -> DataFrame:
     """Replace the agency dimension, and return it as stored."""
     return warehouse.replace_table(DIMENSION_TABLE, models.dimension(fact_rows))
@@ -97,7 +104,7 @@ def rebuild(warehouse: Warehouse, watch: Watch = lambda staged: staged) -> dict[
     builders = {
         STAGING: lambda: publish_staging(warehouse),
         INTERMEDIATE: lambda: publish_intermediate(warehouse),
-        FACT: lambda: build_fact(warehouse, watch),
+        FACT: lambda: build_fact_and_report(warehouse, watch),
         DIMENSION: lambda: build_dimension(warehouse, built[FACT]),
     }
     for name, build in builders.items():
@@ -107,7 +114,6 @@ def rebuild(warehouse: Warehouse, watch: Watch = lambda staged: staged) -> dict[
             log.error("model %s failed; skipped: %s", name, list(builders)[len(built) + 1 :])
             raise
         log.info("built model %s", name)
-    report_repeated_variants(warehouse.read(LOOKUP_TABLE))
     return built
 
 

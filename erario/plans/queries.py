@@ -88,8 +88,7 @@ def int_normalized(spark: SparkSession, sf_dir: str, *, store: str | None = None
 def fact_org_year(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Build and return the fact table: payments per canonical agency, parent and year."""
     warehouse = inputs.warehouse(spark, sf_dir, store)
-    marts.report_repeated_variants(warehouse.read(LOOKUP_TABLE))
-    return marts.build_fact(warehouse).drop(schemas.EXACT_TOTAL)
+    return marts.build_fact_and_report(warehouse).drop(schemas.EXACT_TOTAL)
 
 
 def dim_org(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:

@@ -66,20 +66,22 @@ def ship_package(spark: SparkSession) -> None:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have queries free their shuffle files as they end, unless the session has chosen."""
+    is_ours = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_ours:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if is_ours:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
 def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
     # Nothing reads the shuffle files behind stored rows again, so they need not wait for a GC.
-    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+    with _shuffle_cleanup(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
