@@ -13,6 +13,9 @@ from tests.support import arrow_table, write_tables
 
 REPOSITORY = Path(__file__).resolve().parents[1]
 
+# Plans on few rows never run long enough to repay the optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 # Few rows take the routes of many: nothing is broadcast, keys are soon hot and slices stay apart.
 AS_IF_LARGE = {
     "spark.erario.broadcastBytes": "0",
@@ -28,7 +31,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.driver.extraJavaOptions", f"{QUICK_JVM} -Dderby.system.home={scratch}")
         .config("spark.executorEnv.PYTHONPATH", str(REPOSITORY))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
