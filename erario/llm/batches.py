@@ -121,10 +121,3 @@ def lists(offsets: np.ndarray, **fields: np.ndarray) -> pa.Array:
     """A column of lists of structs."""
     structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), structs)
-
-
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows as a table that Spark reads without starting Python workers."""
-    layout = arrow_layout(schema)
-    columns = [[row[at] for row in rows] for at in range(len(layout))]
-    return spark.createDataFrame(pa.table(record_batch(columns, layout)))

@@ -14,8 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario import schemas
 from erario.llm import arrays, batches
 from erario.llm.text import LOW_BYTES, SPACE, Texts, between
+from erario.sources.datasets import few_rows
 from erario.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -23,6 +25,7 @@ MAX_LANGUAGES = 512
 N_PROBES = 3
 SLOT_BITS = 20
 COUNTS = "lang string, gram long, n long"
+LANGUAGES = schemas.layout(lang=schemas.TEXT, total=schemas.LONG, bit=schemas.INT)
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,7 @@ def fit(
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     numbered = [(lang, total, bit) for bit, (lang, total) in enumerate(totals)]
-    known = batches.local_table(labelled.sparkSession, numbered, "lang string, total long, bit int")
+    known = few_rows(labelled.sparkSession, numbered, LANGUAGES)
     typical = (
         counts.join(F.broadcast(known), "lang")
         .withColumn("rate", F.col("n") / F.col("total"))

@@ -6,10 +6,11 @@ from dataclasses import astuple, dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erario.llm import arrays
-from erario.llm.batches import local_table
 from erario.operators.ordering import row_numbers
+from erario.sources.datasets import few_rows
 from erario.sources.workspace import materialize
 
 BUCKET = "bucket int, bucket_length long, batch_size long, first_row long, first_batch long"
@@ -92,11 +93,8 @@ def pack(
     )
     filled = sequences.where(F.col("n_tokens") > 0)
     plan = plan_buckets(dict(filled.groupBy("n_tokens").count().collect()), n_buckets, token_budget)
-    buckets = local_table(
-        docs.sparkSession,
-        [(length, *astuple(bucket)) for length, bucket in plan.items()],
-        f"n_tokens long, {BUCKET}",
-    )
+    rows = [(length, *astuple(bucket)) for length, bucket in plan.items()]
+    buckets = few_rows(docs.sparkSession, rows, StructType.fromDDL(f"n_tokens long, {BUCKET}"))
 
     order = ["bucket", F.xxhash64("doc_id", "piece"), "doc_id", "piece", "n_tokens"]
     numbered = row_numbers(filled.join(F.broadcast(buckets), "n_tokens"), order, "row")
