@@ -11,12 +11,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.llm import batches
 from erario.llm.parcels import PARCEL, Inbox, Post
+from erario.operators.skew import SideTable, lookup_join
+from erario.sources.workspace import materialize
 
 SHARD_BYTES = 4 << 20
 # A small corpus is cut finer, to keep more cores busy.
@@ -33,8 +35,12 @@ def shard_count(n_bytes: int, shard_bytes: int = SHARD_BYTES) -> int:
 
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, with an allowance for each row."""
+    return docs.agg(_total_bytes()).first()[0] or 0
+
+
+def _total_bytes() -> Column:
     size = F.zeroifnull(F.octet_length(F.col("text").cast("string"))).cast("long")
-    return docs.agg(F.sum(size + batches.ROW_BYTES)).first()[0] or 0
+    return F.sum(size + batches.ROW_BYTES)
 
 
 @dataclass(frozen=True)
@@ -65,13 +71,23 @@ class Shards:
 
     @classmethod
     def deal(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Self:
-        """Deal by a hash of id and text, which spreads copies and is the same at every visit."""
+        """Deal by a hash of id and text, which spreads copies and is the same at every visit.
+
+        Rows that are equal in both, and together larger than a shard, are spread as a flood.
+        """
         batches.prepare(docs.sparkSession)
-        n = shard_count(text_bytes(docs), shard_bytes)
         digest = F.xxhash64("doc_id", "text")
+        loads = docs.groupBy(digest).agg(_total_bytes(), F.count("*")).toDF("digest", "size", "n")
+        is_flood = (F.col("n") > 1) & (F.col("size") > shard_bytes)
+        n_bytes, n_floods = loads.agg(F.zeroifnull(F.sum("size")), F.count_if(is_flood)).first()
+        n = shard_count(n_bytes, shard_bytes)
+
         doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
         dealt = docs.select(F.pmod(digest, F.lit(n)), doc_id, digest, "*")
-        return cls(dealt.toDF("shard", "id", "digest", *_numbered(docs.columns)), docs.columns, n)
+        dealt = dealt.toDF("shard", "id", "digest", *_numbered(docs.columns))
+        if n_floods:
+            dealt = _spread(dealt, SideTable.store(loads.where(is_flood).select("digest")), n)
+        return cls(dealt, docs.columns, n)
 
     def send(self, write: Callable[[Shard], list[pa.Table]]) -> DataFrame:
         """The parcels that ``write`` makes of each shard."""
@@ -123,6 +139,13 @@ class Shards:
         return result.toDF(*kept.values(), *layout.names)
 
 
+def _spread(dealt: DataFrame, floods: SideTable, n_shards: int) -> DataFrame:
+    """Deal the floods' rows by where they were read, and store them so that this cannot change."""
+    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_shards))
+    flooding = lookup_join(dealt, floods, ["digest"], "left_semi").withColumn("shard", shard)
+    return lookup_join(dealt, floods, ["digest"], "left_anti").unionByName(materialize(flooding))
+
+
 def _numbered(columns: list[str]) -> dict[str, str]:
     return {f"column_{at}": name for at, name in enumerate(columns)}
 

@@ -9,6 +9,7 @@ import pytest
 
 from erario.llm import plain_sql, queries, substrings, suffixes
 from erario.llm.parcels import Post
+from erario.llm.shards import Shards
 from tests.llm.corpus import DOCUMENTS, odd_documents, prose, words_of
 from tests.support import assert_matches_sql, assert_rows
 
@@ -84,6 +85,26 @@ def test_a_passage_in_every_document_through_relays(frame, as_if_large, monkeypa
     assert_same(suffixes.remove_repeats(docs, shard_bytes=12_000), by_bytes(rows), list)
 
 
+def flooded_documents():
+    """A third of the rows are one row, and another third are all null."""
+    others = [(n, f"{prose(n, 5)} {prose(n % 3, 15)}") for n in range(100)]
+    return others + [(50, f"{prose(-500, 15)} {prose(1, 15)}"), (None, None)] * 100
+
+
+def test_a_flood_of_one_row_is_spread_over_the_shards(frame, any_size):
+    shards = Shards.deal(frame(DOCUMENTS, flooded_documents()), shard_bytes=3000)
+    loads = shards.rows.groupBy("shard").count().collect()
+    assert sum(n for _, n in loads) == 300 and max(n for _, n in loads) < 40
+    assert_rows(shards.rows.groupBy("shard").count(), loads)
+
+
+def test_repeats_beside_a_flood_of_one_row(frame):
+    rows = [*flooded_documents(), (200, prose(-500, 20))]
+    docs = frame(DOCUMENTS, rows)
+    assert_same(substrings.remove_repeats(docs, shard_bytes=6000), by_words(rows), words_of)
+    assert_same(suffixes.remove_repeats(docs, shard_bytes=6000), by_bytes(rows), list)
+
+
 def test_spans_name_their_source_and_the_rest_keeps_its_spacing(frame):
     rows = [(1, "a b c d"), (2, "c d e"), (3, "x\ty a b\nc d e\n\nz "), (4, " a b c  x c d e\n")]
     found = substrings.remove_repeats(frame(DOCUMENTS, rows), window=3).orderBy("doc_id")
