@@ -26,9 +26,8 @@ from erario.operators.skew import broadcast_limit
 from erario.sources.workspace import materialize
 
 END = np.uint64(1)
-# An n-gram's key is its segment, then this many bits of its hash, then its order.
+# An n-gram's key is its segment, then up to this many bits of its hash, then its order.
 HASH_BITS, ORDER_BITS = 36, 3
-SEGMENT_SHIFT = HASH_BITS + ORDER_BITS
 SEGMENT = """
     segment long, bits binary, vocabulary binary, counts binary,
     filter_bytes long, n_tokens long, n_types long
@@ -51,6 +50,16 @@ class Settings:
     half_count: float = 100.0
 
 
+def _hash_bits(n_segments: int) -> int:
+    """With very many segments the hash gives way, so that a key stays a positive long."""
+    return min(HASH_BITS, 63 - ORDER_BITS - (n_segments - 1).bit_length())
+
+
+def segments_of(keys: np.ndarray, n_segments: int) -> np.ndarray:
+    """The segment that holds each n-gram's key."""
+    return keys >> _hash_bits(n_segments) + ORDER_BITS
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The hashes of the tokens of some texts; ``offsets`` tells which each text has."""
@@ -67,8 +76,8 @@ class Tokens:
 
     def ngrams(self, order: int, n_segments: int) -> tuple[np.ndarray, np.ndarray]:
         """The place of the last token of each n-gram, and its key."""
-        starts = window_starts(self.offsets, order)
-        hashes = window_hashes(self.hashes, order)[starts] % np.uint64(n_segments << HASH_BITS)
+        starts, n_keys = window_starts(self.offsets, order), n_segments << _hash_bits(n_segments)
+        hashes = window_hashes(self.hashes, order)[starts] % np.uint64(n_keys)
         return starts + order - 1, hashes.view(np.int64) << ORDER_BITS | order - 1
 
     def keys(self, max_order: int, n_segments: int) -> np.ndarray:
@@ -137,11 +146,11 @@ class LanguageModel:
         texts, since no bound holds for a vocabulary. A null or empty text is one end token. A model
         of no texts gives every token the probability 1.
         """
-        smoothing = self.smoothing
+        smoothing, n_segments = self.smoothing, self.smoothing.n_segments
         shared = self._broadcast() if self.filter_bytes <= broadcast_limit(docs) else None
 
         def probe(keys):
-            return shared.value.digits(keys, keys >> SEGMENT_SHIFT)
+            return shared.value.digits(keys, segments_of(keys, n_segments))
 
         def score_texts(strings):
             return smoothing.scores(Tokens.of(strings), probe)
@@ -149,7 +158,7 @@ class LanguageModel:
         if shared and not baseline:
             return batches.with_computed(docs, [F.col("text").cast("string")], score_texts, SCORE)
 
-        dealt, n_segments = shards.Shards.deal(docs), smoothing.n_segments
+        dealt = shards.Shards.deal(docs)
         post = Post(max(dealt.n, n_segments))
 
         def ask_segments(shard):
@@ -159,7 +168,8 @@ class LanguageModel:
                 questions.append(post.pack("words", shard.number, words % n_segments, words))
             if not shared:
                 keys = arrays.tally(tokens.keys(len(smoothing.settings.min_counts), n_segments))[0]
-                questions.append(post.pack("ngrams", shard.number, keys >> SEGMENT_SHIFT, keys))
+                holders = segments_of(keys, n_segments)
+                questions.append(post.pack("ngrams", shard.number, holders, keys))
             return questions
 
         def score_shard(shard, inbox):
@@ -218,7 +228,8 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
                 words, n = arrays.tally(tokens.hashes)
                 yield from post.pack("words", sender, words % post.n, words, n).to_batches()
                 keys, n = arrays.tally(tokens.keys(len(settings.min_counts), post.n))
-                yield from post.pack("ngrams", sender, keys >> SEGMENT_SHIFT, keys, n).to_batches()
+                holders = segments_of(keys, post.n)
+                yield from post.pack("ngrams", sender, holders, keys, n).to_batches()
 
     def fill_segment(key, arrived):
         inbox = Inbox(key[0].as_py(), arrived)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from erario.llm import language_model, queries
@@ -107,3 +108,11 @@ def test_the_query_on_the_sample_documents(spark, medium_tables):
     assert_rows(scored.drop("score", "perplexity"), [(r.doc_id, h, *b) for r, h, b in expected])
     model, baseline = scored.where("held_out").groupBy().sum("score", "base_score").first()
     assert model > baseline
+
+
+@pytest.mark.parametrize("n_segments", [1, 1000, 2**24, 25_000_000, 2**31 - 1])
+def test_keys_spread_over_any_number_of_segments(n_segments):
+    keys = language_model.Tokens.of(pa.array([prose(0, 3000)])).keys(3, n_segments)
+    segments = language_model.segments_of(np.unique(keys), n_segments)
+    assert 0 <= segments.min() and segments.max() < n_segments
+    assert (segments.mean() + 0.5) / n_segments == pytest.approx(0.5, abs=0.02)
