@@ -43,8 +43,10 @@ class Thresholds:
     """What counts as a leak.
 
     An item is retrieved from ``min_score`` on. An overlap is the share of words that lie in shared
-    runs of ``ngram`` words. A leak is verified if question and answer both have ``min_overlap``, or
-    if a question of at least ``lone_question_words`` has ``lone_question_overlap`` by itself.
+    runs of ``ngram`` words. A leak is verified if question and answer both have ``min_overlap``, if
+    a question of at least ``lone_question_words`` has ``lone_question_overlap`` by itself, or if
+    the text quotes ``excerpt_words`` of the item in a row. An item of fewer than ``ngram`` words
+    turns up by chance, so it has leaked only into a text that has no other word.
     """
 
     min_score: float = 0.55
@@ -52,6 +54,7 @@ class Thresholds:
     min_overlap: float = 0.5
     lone_question_overlap: float = 0.8
     lone_question_words: int = 8
+    excerpt_words: int = 13
 
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
@@ -187,9 +190,8 @@ class _Benchmark:
             first, last = self.word_offsets[item : item + 2]
             text, margin = words.hashes[words.offsets[row] : words.offsets[row + 1]], last - first
             around = text[max(start - margin, 0) : start + 2 * ENTRY_WORDS + margin]
-            parts = np.split(self.words[first:last], [self.n_question[item]])
-            overlaps = [overlap(part, around, self.thresholds.ngram) for part in parts]
-            match = self._is_leak(len(parts[0]), *overlaps), min(score / FULL_SCORE, 1), *overlaps
+            is_leak, *overlaps = self._verify(self.words[first:last], self.n_question[item], around)
+            match = is_leak, min(score / FULL_SCORE, 1), *overlaps
             best[row, item] = max(match, best.get((row, item), match))
         for (row, item), (verified, *figures) in best.items():
             yield row, self.item_ids[item], *figures, verified
@@ -214,11 +216,21 @@ class _Benchmark:
             items = self.item_of_entry[entries]
             yield from zip(rows.tolist(), starts.tolist(), items.tolist(), scores.tolist())
 
-    def _is_leak(self, n_question: int, question: float, answer: float) -> bool:
-        limits = self.thresholds
-        return min(question, answer) >= limits.min_overlap or (
-            n_question >= limits.lone_question_words and question >= limits.lone_question_overlap
+    def _verify(
+        self, item: np.ndarray, n_question: int, text: np.ndarray
+    ) -> tuple[bool, float, float]:
+        """Whether a text's words hold an item's, and the overlaps of question and answer."""
+        limits, parts = self.thresholds, np.split(item, [n_question])
+        question, answer = (overlap(part, text, limits.ngram) for part in parts)
+        if len(item) < limits.ngram:
+            return np.array_equal(item, text), question, answer
+        stands_alone = n_question >= limits.lone_question_words
+        is_leak = (
+            min(question, answer) >= limits.min_overlap
+            or (stands_alone and question >= limits.lone_question_overlap)
+            or overlap(item, text, limits.excerpt_words) > 0
         )
+        return is_leak, question, answer
 
 
 def overlap(part: np.ndarray, text: np.ndarray, ngram: int) -> float:

@@ -80,6 +80,22 @@ def test_planted_leaks_are_caught_and_lookalikes_are_not(frame, any_size):
     assert_rows(found.drop("text"), expected)
 
 
+def test_an_excerpt_is_a_leak_and_a_chance_phrase_is_not(frame):
+    story, riddle = prose(601, 400).split(), prose(602, 48).split()
+    items = [(1, " ".join(story), "nobody"), (2, " ".join(riddle[:36]), " ".join(riddle[36:]))]
+    items += [(3, "Really?", "Yes")]
+    cases = [
+        (f"{prose(1, 90)} {' '.join(story[130:250])} {prose(2, 90)}", [1]),
+        (f"{prose(3, 40)} {' '.join(riddle[19:])}", [2]),
+        (" ".join(reversed(story)), []),
+        (f"{prose(4, 40)} really, yes {prose(5, 40)}", []),
+        ("Really? Yes.", [3]),
+    ]
+    docs = frame(DOCUMENTS, [(n, text) for n, (text, _) in enumerate(cases)])
+    found = decontamination.mark_leaks(docs, frame(ITEMS, items))
+    assert_rows(found.select("text", "leaked_items"), cases)
+
+
 def test_an_empty_benchmark_leaves_everything_clean(frame):
     found = decontamination.mark_leaks(frame(DOCUMENTS, [(1, "a b")]), frame(ITEMS, []))
     assert_rows(found, [(1, "a b", False, [])])
