@@ -156,9 +156,16 @@ class AppendLog:
         """The numbers written so far, in order."""
         return _numbers(self.spark, self.folder, COMMIT)
 
+    def has(self, commit: int) -> bool:
+        """Whether a number has been written."""
+        return files.exists(self.spark, self._path(commit))
+
+    def _path(self, commit: int) -> str:
+        return f"{self.folder}/{COMMIT}={commit}"
+
     def append(self, commit: int, rows: DataFrame) -> DataFrame:
         """Add the rows under a number, such as a micro-batch's id, and return that commit."""
-        path = f"{self.folder}/{COMMIT}={commit}"
+        path = self._path(commit)
         rows = rows.select(*self.layout.names)
         writer = rows.write
         if self.part is not None:
@@ -180,18 +187,22 @@ class AppendLog:
 
     def history(self, since: int = 0) -> DataFrame:
         """The rows from a commit on, with their ``commit_no``. Earlier files are not listed."""
+        return self.rows_of([commit for commit in self.commits() if commit >= since])
+
+    def rows_of(self, commits: Sequence[int]) -> DataFrame:
+        """The rows of some commits, with their ``commit_no``."""
         layout = schemas.extend(self.layout, **{COMMIT: schemas.LONG})
-        paths = [f"{self.folder}/{COMMIT}={commit}" for commit in self.commits() if commit >= since]
+        paths = [self._path(commit) for commit in commits]
         if not paths:
             return no_rows(self.spark, layout)
         return self.spark.read.schema(layout).option("basePath", self.folder).parquet(*paths)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan([f"{self.folder}/{COMMIT}={commit}" for commit in self.commits()])
+        return self._scan([self._path(commit) for commit in self.commits()])
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
     """A table of one row per key that is kept current by writing only the rows that change.
 
@@ -205,26 +216,38 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 16
 
+    def __post_init__(self) -> None:
+        self._last_seen = -1
+
     @property
     def _log(self) -> AppendLog:
         layout = schemas.extend(self.layout, **{DELETED: schemas.BOOLEAN})
         return AppendLog(self.spark, self.folder, layout)
 
     def next_commit(self) -> int:
-        """The number after that of the last commit."""
-        return max(self._log.commits(), default=-1) + 1
+        """The number after that of the last commit.
+
+        It is sought from the last one seen, so a running stream never lists its whole past.
+        """
+        log, last = self._log, self._last_seen
+        if not log.has(last):
+            last = max(log.commits(), default=-1)
+        while log.has(last + 1):
+            last += 1
+        self._last_seen = last
+        return last + 1
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those matching a row of ``among``, which has key columns.
 
         They are picked before the commits are merged, so the other rows need not be shuffled.
         """
-        commits = self._log.commits()
-        snapshot = max((n for n in commits if n % self.snapshot_every == 0), default=0)
-        rows = self._log.history(since=snapshot)
+        end = self.next_commit()
+        commits = range(max(end - 1, 0) // self.snapshot_every * self.snapshot_every, end)
+        rows = self._log.rows_of(commits)
         if among is not None:
             rows = join_nulls_equal(rows, among, among.columns, "left_semi")
-        if commits and commits[-1] > snapshot:
+        if len(commits) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col(DELETED)).select(*self.layout.names)
 

@@ -91,6 +91,16 @@ class TestDatasets:
             expected = {key: value for key, value in (expected | changes).items() if value}
             assert_rows(table.read(), expected.items())
 
+    def test_a_keyed_table_finds_new_commits_without_a_listing(self, spark, frame, tmp_path):
+        writer, reader = (KeyedTable(spark, str(tmp_path), PAIRS, ["key"], 2) for _ in range(2))
+        writer.upsert(0, frame(PAIRS, [(0, "a")]))
+        assert writer.next_commit() == reader.next_commit() == 1
+        with pytest.MonkeyPatch.context() as patch:
+            patch.delattr(AppendLog, "commits")
+            for commit in (1, 2, 3):
+                writer.upsert(commit, frame(PAIRS, [(commit, "a")]))
+            assert_rows(reader.read(), [(key, "a") for key in range(4)])
+
 
 class TestBronzeFolder:
     def test_batches_round_trip_any_text(self, spark, frame, tmp_path):
