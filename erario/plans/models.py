@@ -73,9 +73,12 @@ def fact(staged: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def dimension(fact_rows: DataFrame) -> DataFrame:
-    """Years covered and all-time total per normalised agency and parent, from the fact."""
+    """Years covered and all-time total per normalised agency and parent, from the fact.
+
+    The years are gathered in a set, since a distinct count would shuffle the fact a second time.
+    """
     return fact_rows.groupBy(normalize_name("orgao").alias("orgao"), "orgao_superior").agg(
-        F.count_distinct("ano").alias("anos_com_dados"),
+        F.size(F.collect_set("ano")).cast("bigint").alias("anos_com_dados"),
         F.min("ano").alias("primeiro_ano"),
         F.max("ano").alias("ultimo_ano"),
         *summed_total(fact_rows, "total_historico"),

@@ -47,7 +47,8 @@ def dashboard_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dashboard_filter_options(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard's pick lists of years and agencies, with the defaults marked."""
-    return dashboard.filter_options(inputs.fact(spark, sf_dir))
+    lookup = tables.read(spark, sf_dir, tables.LOOKUP)
+    return dashboard.filter_options(models.paid_by(inputs.staged(spark, sf_dir), lookup, ["ano"]))
 
 
 def serve_from_database(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +29,7 @@ FACT_TABLE = "gold.fato_gastos_por_orgao_ano"
 DIMENSION_TABLE = "gold.dim_orgaos"
 
 WITH_SUBFOLDERS = "OPTIONS (recursiveFileLookup true)"
+CATALOG_TRACKS_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 YEAR = "ano"
 STORED_BY_YEAR = (SILVER_TABLE, FACT_TABLE)
 
@@ -163,11 +165,18 @@ class Warehouse:
             f"CREATE TABLE {entry} ({columns}) USING parquet {listing} LOCATION {_sql_text(path)} "
             + _comment(descriptions.RELATIONS, name.split(".")[1])
         )
-        if partition:
-            spark.catalog.recoverPartitions(entry)
+        if partition and spark.conf.get(CATALOG_TRACKS_PARTITIONS).lower() == "true":
+            spark.sql(f"ALTER TABLE {entry} ADD {_partition_clauses(spark, path, partition)}")
         self._registered.add(name)
 
 
+def _partition_clauses(spark: SparkSession, path: str, column: str) -> str:
+    """Naming a folder's partitions spares the job in which recovering them lists every file."""
+    parts = (name.partition("=") for name in files.list_names(spark, path))
+    values = (_sql_text(unquote(value)) for name, _, value in parts if name == column)
+    return " ".join(f"PARTITION ({column} = {value})" for value in values)
+
+
 def _comment(texts: Mapping[str, str], name: str) -> str:
     return f"COMMENT {_sql_text(texts[name])}" if name in texts else ""
 

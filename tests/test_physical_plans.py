@@ -13,6 +13,7 @@ from erario.plans.silver import silver_dataset
 from erario.reports import queries as reports
 from erario.sources import tables
 from erario.sources.datasets import KeyedTable
+from erario.sources.warehouse import CATALOG_TRACKS_PARTITIONS, SILVER_TABLE
 
 
 @pytest.fixture
@@ -40,6 +41,11 @@ def test_the_fact_scans_four_filtered_columns_and_adds_up_before_any_shuffle(spa
     assert "partial_sum" in between_scan_and_shuffle
 
 
+def test_the_dimension_shuffles_the_fact_once(spark, odd, plan_of):
+    fact = inputs.fact(spark, odd)
+    assert n_shuffles(plan_of(models.dimension(fact))) == n_shuffles(plan_of(fact)) + 1
+
+
 def test_the_lookup_is_broadcast_only_while_it_is_small(spark, odd, plan_of, configure):
     assert n_shuffles(plan_of(plans.int_normalized(spark, odd))) == 0
     configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
@@ -59,6 +65,16 @@ def test_one_year_of_the_warehouse_is_read_without_the_others(spark, odd, plan_o
     assert re.search(r"PartitionFilters: \[[^]]*= 2023", plan) and "(1 paths)" in plan
 
 
+@pytest.mark.parametrize("is_tracked", ["true", "false"])
+def test_the_catalog_has_every_year_and_the_rows_without_one(spark, odd, configure, is_tracked):
+    configure({CATALOG_TRACKS_PARTITIONS: is_tracked})
+    warehouse = inputs.warehouse(spark, odd)
+    loads.load_silver(tables.path(odd, tables.SILVER), warehouse)
+    expected = dict(tables.read(spark, odd, tables.SILVER).groupBy("ano").count().collect())
+    found = spark.table(warehouse.catalog_name(SILVER_TABLE)).groupBy("ano").count()
+    assert None in expected and dict(found.collect()) == expected
+
+
 def test_cleaning_shuffles_once_and_parses_each_amount_once(spark, odd, plan_of):
     plan = plan_of(cleaning.clean(tables.read(spark, odd, tables.BRONZE)))
     assert n_shuffles(plan) == 1
