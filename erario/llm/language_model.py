@@ -174,7 +174,7 @@ class LanguageModel:
 
         def score_shard(shard, inbox):
             tokens = Tokens.of(shard["text"])
-            ngrams, words = inbox.read("ngrams", 2)[1:], inbox.read("words", 2)[1:]
+            ngrams, words = (inbox.read(f"known {topic}", 2)[1:] for topic in ("ngrams", "words"))
             digits = probe if shared else lambda keys: arrays.look_up(keys, *ngrams)
             columns = smoothing.scores(tokens, digits)
             if baseline:
@@ -184,7 +184,7 @@ class LanguageModel:
 
         answers = self._answer(post, dealt.send(ask_segments))
         schema = f"{SCORE}, {BASELINE}" if baseline else SCORE
-        return dealt.with_computed(post, answers, score_shard, schema)
+        return dealt.with_computed(answers, score_shard, schema)
 
     def _broadcast(self) -> Broadcast:
         numbers, contents = self.segments.select("segment", "bits").toArrow().columns
@@ -193,25 +193,42 @@ class LanguageModel:
         return self.segments.sparkSession.sparkContext.broadcast(whole)
 
     def _answer(self, post: Post, questions: DataFrame) -> DataFrame:
-        """Parcels with the counts of the words and the digits of the n-grams that are known."""
+        """Delivered parcels with the counts of known words and the digits of known n-grams."""
+        topics = ["words", "ngrams"]
 
         def read_segment(key, arrived, stored):
             inbox, row = Inbox(key[0].as_py(), arrived), next(iter(stored.to_pylist()), {})
-
-            def reply(topic, value_of):
-                senders, keys = inbox.read(topic, 1)
-                values = value_of(keys)
-                known = np.flatnonzero(values)
-                return post.pack(topic, inbox.address, senders[known], keys[known], values[known])
-
             segment = LogBloomFilter.of([row.get("bits", b"")])
             exact = [np.frombuffer(row.get(name, b""), "i8") for name in ("vocabulary", "counts")]
-            words = reply("words", lambda keys: arrays.look_up(keys, *exact))
-            ngrams = reply("ngrams", lambda keys: segment.digits(keys, np.zeros_like(keys)))
+            words = _reply(inbox, "words", lambda keys: arrays.look_up(keys, *exact))
+            ngrams = _reply(inbox, "ngrams", lambda keys: segment.digits(keys, np.zeros_like(keys)))
             return pa.concat_tables([words, ngrams])
 
-        inboxes = post.deliver(questions).groupBy("stop")
-        return inboxes.cogroup(self.segments.groupBy("segment")).applyInArrow(read_segment, PARCEL)
+        def read_segments(delivered):
+            at_segments = delivered.groupBy("stop").cogroup(self.segments.groupBy("segment"))
+            return at_segments.applyInArrow(read_segment, PARCEL)
+
+        def pass_back(inbox):
+            def repeat(topic):
+                _, known, values = inbox.read(f"known {topic}", 2)
+                return _reply(inbox, topic, lambda keys: arrays.look_up(keys, known, values))
+
+            return [repeat(topic) for topic in topics]
+
+        return post.ask(questions, topics, _distinct, pass_back, read_segments)
+
+
+def _reply(inbox: Inbox, topic: str, value_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    """Tell the senders of a topic's keys those values that are not 0."""
+    senders, keys = inbox.read(topic, 1)
+    values = value_of(keys)
+    known = np.flatnonzero(values)
+    return inbox.reply(f"known {topic}", senders[known], keys[known], values[known])
+
+
+def _distinct(to: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, firsts = np.unique(keys, return_index=True)
+    return to[firsts], distinct
 
 
 def fit(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
@@ -233,8 +250,8 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
 
     def fill_segment(key, arrived):
         inbox = Inbox(key[0].as_py(), arrived)
-        words, word_counts = _totals(*inbox.read("words", 2)[1:])
-        keys, counts = _totals(*inbox.read("ngrams", 2)[1:])
+        _, words, word_counts = _totals(*inbox.read("words", 2))
+        _, keys, counts = _totals(*inbox.read("ngrams", 2))
         units = counts // np.array(settings.min_counts)[keys % 2**ORDER_BITS]
         bits = build_segment(keys[units > 0], units[units > 0])
         contents = [array.tobytes() for array in (bits, words, word_counts)]
@@ -243,16 +260,19 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
 
     layout = batches.arrow_layout(SEGMENT)
     counted = batches.map_batches(docs.select(F.col("text").cast("string")), count_ngrams, PARCEL)
-    inboxes = post.deliver(counted).groupBy("stop")
+    inboxes = post.deliver(counted, _totals).groupBy("stop")
     segments = materialize(inboxes.applyInArrow(fill_segment, SEGMENT))
     totals = (F.zeroifnull(F.sum(name)) for name in ("filter_bytes", "n_tokens", "n_types"))
     filter_bytes, n_tokens, n_types = segments.agg(*totals).first()
     return LanguageModel(segments, filter_bytes, Smoothing(settings, post.n, n_tokens, n_types))
 
 
-def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Add up counts by key. The keys come in sorted runs, which a stable sort only merges."""
+def _totals(addresses: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """One record per key, with the sum of its counts.
+
+    The keys come in sorted runs, which a stable sort only merges.
+    """
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     firsts = arrays.run_offsets(keys)[:-1]
-    return keys[firsts], np.add.reduceat(counts[order], firsts)
+    return [addresses[order[firsts]], keys[firsts], np.add.reduceat(counts[order], firsts)]

@@ -7,7 +7,7 @@ state to its next step.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +22,20 @@ PARCEL = "stop long, topic string, payload binary"
 LAYOUT = pa.schema({"stop": pa.int64(), "topic": pa.string(), "payload": pa.binary()})
 FAN_OUT = 1024
 
+# Makes the parcels that an address sends, from those that it received.
+Handler = Callable[["Inbox"], list[pa.Table]]
+# Takes the destinations and the columns of some records, and returns those of one record per key.
+Combiner = Callable[..., Sequence[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Post:
     """Sends records between ``n`` addresses.
 
     With more than ``fan_out`` addresses, direct parcels would hold too few records to pay. They
-    then go through relays, each of which settles one digit of the address.
+    then go through relays, each of which settles one digit of the address. A relay hears from at
+    most ``fan_out`` senders and passes each key on once. So no task receives more records of a key
+    than that many senders have, even if every address sends it.
     """
 
     n: int
@@ -45,24 +52,59 @@ class Post:
 
     def pack(self, topic: str, sender: int, to: np.ndarray | int, *columns: np.ndarray) -> pa.Table:
         """The parcels that take each record, a row of 64-bit columns, to its address."""
-        routes = np.broadcast_to(to, len(columns[0])).astype(np.int64) << 32 | sender
-        records = np.stack([routes, *(column.view(np.int64) for column in columns)])
-        return _parcels(topic, records, self._spans[0])
-
-    def deliver(self, parcels: DataFrame) -> DataFrame:
-        """The parcels after all relays, so that each ``stop`` is a destination."""
+        return _parcels(topic, _addressed(sender, to, *columns), self._spans[0])
+
+    def deliver(self, parcels: DataFrame, combine: Combiner | None = None) -> DataFrame:
+        """The parcels after all relays, so that each ``stop`` is a destination.
+
+        Records keep their senders only if they are not combined on the way.
+        """
+        return self._hops(parcels, combine)[-1]
+
+    def ask(
+        self,
+        parcels: DataFrame,
+        topics: Sequence[str],
+        combine: Combiner,
+        reply: Handler,
+        answer: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The replies to the questions of some topics, delivered to those who asked.
+
+        Replies go back the way that the questions came. Each relay calls ``reply`` with the
+        questions that it received and the replies to those that it passed on. A destination does
+        the same, unless ``answer`` makes its replies from the delivered questions.
+        """
+
+        def pass_back(key, asked, answered):
+            both = [side.select(LAYOUT.names).cast(LAYOUT) for side in (asked, answered)]
+            return pa.concat_tables(reply(Inbox(key[0].as_py(), pa.concat_tables(both))))
+
+        *relayed, delivered = self._hops(parcels, combine, topics)
+        replies = answer(delivered) if answer else receive(delivered, reply)
+        for questions in reversed(relayed):
+            at_relays = questions.groupBy("stop").cogroup(replies.groupBy("stop"))
+            replies = at_relays.applyInArrow(pass_back, PARCEL)
+        return replies
+
+    def _hops(
+        self, parcels: DataFrame, combine: Combiner | None, topics: Sequence[str] | None = None
+    ) -> list[DataFrame]:
+        """The parcels of each leg of the way."""
+        hops = [parcels]
         for span in self._spans[1:]:
-            parcels = parcels.groupBy("stop").applyInArrow(_relay(span), PARCEL)
-        return parcels
+            hops.append(receive(hops[-1], _relay(span, combine, topics)))
+        return hops
 
-    def receive(self, parcels: DataFrame, handle: Callable[["Inbox"], list[pa.Table]]) -> DataFrame:
-        """The parcels that ``handle`` sends from each address at which any arrive."""
 
-        def run(key, arrived):
-            return pa.concat_tables(handle(Inbox(key[0].as_py(), arrived)))
+def receive(parcels: DataFrame, handle: Handler) -> DataFrame:
+    """The parcels that ``handle`` sends from each stop at which any arrive."""
 
-        run.__name__ = handle.__name__
-        return self.deliver(parcels).groupBy("stop").applyInArrow(run, PARCEL)
+    def run(key, arrived):
+        return pa.concat_tables(handle(Inbox(key[0].as_py(), arrived)) or [LAYOUT.empty_table()])
+
+    run.__name__ = handle.__name__
+    return parcels.groupBy("stop").applyInArrow(run, PARCEL)
 
 
 @dataclass(frozen=True)
@@ -82,15 +124,31 @@ class Inbox:
         routes, *columns = _records(self.about(topic), n_columns + 1)
         return [routes & 0xFFFFFFFF, *columns]
 
+    def reply(self, topic: str, senders: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """The parcels that take records straight back to senders of this inbox."""
+        return _parcels(topic, _addressed(self.address, senders, *columns), 1)
+
 
-def _relay(span: int) -> Callable[[pa.Table], pa.Table]:
-    def relay(arrived):
-        inbox, topics = Inbox(0, arrived), arrived["topic"].unique().to_pylist()
-        return pa.concat_tables(_parcels(t, _records(inbox.about(t), 0), span) for t in topics)
+def _relay(span: int, combine: Combiner | None, topics: Sequence[str] | None) -> Handler:
+    def pass_on(inbox, topic):
+        records = _records(inbox.about(topic), 0)
+        if combine:
+            records = _addressed(inbox.address, *combine(records[0] >> 32, *records[1:]))
+        return _parcels(topic, records, span)
+
+    def relay(inbox):
+        arrived = inbox.parcels["topic"].unique().to_pylist()
+        return [pass_on(inbox, topic) for topic in arrived if topics is None or topic in topics]
 
     return relay
 
 
+def _addressed(sender: int, to: np.ndarray | int, *columns: np.ndarray) -> np.ndarray:
+    """The columns behind a first one that holds both the destination and the sender."""
+    routes = np.broadcast_to(to, len(columns[0])).astype(np.int64) << 32 | sender
+    return np.stack([routes, *(column.view(np.int64) for column in columns)])
+
+
 def _parcels(topic: str, records: np.ndarray, span: int) -> pa.Table:
     """Columns that mostly ascend are stored as differences, and like bytes are put together."""
     stops = records[0] >> 32

@@ -32,15 +32,20 @@ class AnchorIndex:
         return self.post.pack("probes", sender, records >> KEY_BITS + 2, records)
 
     def answer(self, parcels: DataFrame) -> DataFrame:
-        """Parcels that tell each sender its hits."""
+        """Delivered parcels that tell each sender its hits."""
+
+        def combine(_, records):
+            combined = self._combine(records)
+            return combined >> KEY_BITS + 2, combined
 
         def match_anchors(inbox):
             senders, records = inbox.read("probes", 1)
             combined, keys = self._combine(records), records >> 2
-            hit = arrays.find(keys, combined[combined & 3 == INDEXED | TWICE] >> 2) >= 0
-            return [self.post.pack("hits", inbox.address, senders[hit], keys[hit])]
+            found_here = combined[combined & 3 == INDEXED | TWICE] >> 2
+            hit = arrays.find(keys, np.append(found_here, inbox.read("hits", 1)[1])) >= 0
+            return [inbox.reply("hits", senders[hit], keys[hit])]
 
-        return self.post.receive(parcels, match_anchors)
+        return self.post.ask(parcels, ["probes"], combine, match_anchors)
 
     def hits(self, inbox: Inbox, hashes: np.ndarray) -> np.ndarray:
         """Which of the hashes that were sent are hits."""
@@ -85,21 +90,28 @@ class PairSort:
         ]
 
     def answer(self, parcels: DataFrame, *kept_topics: str) -> DataFrame:
-        """Sort the pairs, and tell the senders of each shared pair its least value."""
+        """Sort the pairs, and deliver to the senders of each shared pair its least value.
+
+        A relay submits its distinct pairs like a shard, their ranks being its positions.
+        """
+
+        def combine(to, first, second, _, values):
+            order, runs, least = _sorted_pairs(first, second, values)
+            leads = order[runs[:-1]]
+            return to[leads], first[leads], second[leads], np.arange(len(leads)), least
 
         def sort_pairs(inbox):
             senders, first, second, places, values = inbox.read("pairs", 4)
-            order = np.lexsort((second, first))
-            runs = arrays.run_offsets(first[order], second[order])
-            sizes = np.diff(runs)
-            least, shared = np.empty_like(values), np.empty(len(values), bool)
-            least[order] = np.repeat(np.minimum.reduceat(values[order], runs[:-1]), sizes)
-            shared[order] = np.repeat(sizes > 1, sizes)
-            replies = senders[shared], places[shared], least[shared]
-            kept = inbox.about("followers", *kept_topics)
-            return [self.post.pack("least", inbox.address, *replies), kept]
-
-        return self.post.receive(parcels, sort_pairs)
+            order, runs, least = _sorted_pairs(first, second, values)
+            ranks, is_shared = np.empty_like(order), np.diff(runs) > 1
+            ranks[order] = arrays.owners_of(np.diff(runs))
+            _, answered, answers = inbox.read("least", 2)
+            least[answered], is_shared[answered] = answers, True
+            told = np.flatnonzero(is_shared[ranks])
+            replies = inbox.reply("least", senders[told], places[told], least[ranks[told]])
+            return [replies, inbox.about("followers", *kept_topics)]
+
+        return self.post.ask(parcels, ["pairs"], combine, sort_pairs)
 
     @staticmethod
     def outcome(inbox: Inbox, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,3 +123,12 @@ class PairSort:
         least[followers] = least[leaders]
         shared[answered] = shared[followers] = shared[leaders] = True
         return least, shared
+
+
+def _sorted_pairs(
+    first: np.ndarray, second: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the pairs, the offsets of their runs in it, and each run's least value."""
+    order = np.lexsort((second, first))
+    runs = arrays.run_offsets(first[order], second[order])
+    return order, runs, np.minimum.reduceat(values[order], runs[:-1])

@@ -1,7 +1,7 @@
 """A corpus dealt into small shards, which exchange parcels between visits.
 
 A shard sends each of its keys once, however many of its documents have it, and it alone remembers
-which do. So even a key that is in every document costs its receiver one record per shard.
+which do. Relays do the same for many shards, so even a key in every document overloads no task.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.llm import batches
-from erario.llm.parcels import PARCEL, Inbox, Post
+from erario.llm.parcels import PARCEL, Inbox
 from erario.operators.skew import SideTable, lookup_join
 from erario.sources.workspace import materialize
 
@@ -101,12 +101,11 @@ class Shards:
 
     def visit(
         self,
-        post: Post,
         parcels: DataFrame,
         handle: Callable[[Shard, Inbox], list[pa.Table]],
         schema: StructType | str = PARCEL,
     ) -> DataFrame:
-        """The rows that ``handle`` makes of each shard and the parcels sent to it."""
+        """The rows that ``handle`` makes of each shard and the parcels delivered to it."""
         columns = self.columns
 
         def run(key, rows, arrived):
@@ -114,15 +113,10 @@ class Shards:
             return pa.concat_tables(handle(shard, Inbox(shard.number, arrived)))
 
         run.__name__ = handle.__name__
-        inboxes = post.deliver(parcels).groupBy("stop")
-        return self.rows.groupBy("shard").cogroup(inboxes).applyInArrow(run, schema)
+        return self.rows.groupBy("shard").cogroup(parcels.groupBy("stop")).applyInArrow(run, schema)
 
     def with_computed(
-        self,
-        post: Post,
-        parcels: DataFrame,
-        compute: Callable[[Shard, Inbox], batches.Columns],
-        schema: str,
+        self, parcels: DataFrame, compute: Callable[[Shard, Inbox], batches.Columns], schema: str
     ) -> DataFrame:
         """The documents with the columns that ``compute`` makes of each shard and its parcels."""
         layout, numbered = batches.arrow_layout(schema), _numbered(self.columns)
@@ -135,7 +129,7 @@ class Shards:
 
         add_columns.__name__ = compute.__name__
         fields = [self.rows.schema[name] for name in kept] + StructType.fromDDL(schema).fields
-        result = self.visit(post, parcels, add_columns, StructType(fields))
+        result = self.visit(parcels, add_columns, StructType(fields))
         return result.toDF(*kept.values(), *layout.names)
 
 

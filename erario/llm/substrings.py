@@ -69,8 +69,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
         sources, _ = windows.outcome(inbox, ids)
         return _cut(words, np.flatnonzero(sources < ids), sources, window)
 
-    extensions = shards.visit(post, anchors.answer(shards.send(probe_blocks)), extend_hits)
-    return shards.with_computed(post, windows.answer(extensions), cut_repeats, RESULT)
+    extensions = shards.visit(anchors.answer(shards.send(probe_blocks)), extend_hits)
+    return shards.with_computed(windows.answer(extensions), cut_repeats, RESULT)
 
 
 def _words(shard: Shard) -> Words:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm import arrays, batches
-from erario.llm.parcels import PARCEL, Inbox, Post
+from erario.llm.parcels import PARCEL, Inbox, Post, receive
 from erario.llm.repeats import AnchorIndex, PairSort
 from erario.llm.shards import LAST_ID, SHARD_BYTES, Shard, Shards, shard_count
 from erario.llm.text import Texts, binary_array, window_starts
@@ -68,7 +68,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_B
     def cut_spans(shard, inbox):
         return _cut(shard, inbox, is_copy)
 
-    return shards.with_computed(home_post, spans, cut_spans, RESULT).drop(is_copy)
+    return shards.with_computed(home_post.deliver(spans), cut_spans, RESULT).drop(is_copy)
 
 
 @dataclass(frozen=True)
@@ -92,12 +92,12 @@ class _Doubling:
                 self.pairs.answer(parcels, "stretches"), F.count_if(F.col("topic") != "stretches")
             )
             if ranked == self.length or not n_open:
-                return passes.store(self.pairs.post.receive(ranks, self.report_repeats))
+                return passes.store(receive(ranks, self.report_repeats))
 
             def pair_ranks(inbox, ranked=ranked):
                 return self.pair_ranks(inbox, ranked)
 
-            parcels, ranked = self.pairs.post.receive(ranks, pair_ranks), self.grown(ranked)
+            parcels, ranked = receive(ranks, pair_ranks), self.grown(ranked)
 
     def grown(self, ranked: int) -> int:
         """The length of the ranked prefixes after one more pass."""
@@ -195,7 +195,7 @@ def _stretches(shards: Shards, length: int, is_copy: str) -> DataFrame:
         return [pa.table(batches.record_batch(columns, layout))]
 
     hits = index.answer(shards.send(probe_minimizers))
-    return shards.visit(index.post, hits, cut_stretches, STRETCH)
+    return shards.visit(hits, cut_stretches, STRETCH)
 
 
 def _minimizers_of_shard(shard: Shard, length: int, is_copy: str) -> list[np.ndarray]:

@@ -11,6 +11,7 @@ import pytest
 
 from erario.llm import language_model, queries
 from erario.llm.log_bloom import LogBloomFilter, build_segment
+from erario.llm.parcels import Post
 from tests.llm.corpus import DOCUMENTS, lower_words, odd_documents, prose
 from tests.support import assert_rows
 
@@ -93,6 +94,18 @@ def test_odd_documents_score_alike_by_every_route(frame, configure):
     assert_rows(model.score(docs).drop("text"), by_broadcast)
 
 
+def test_counts_and_probes_that_relays_combine_give_the_same_scores(frame, any_size, monkeypatch):
+    docs = frame(DOCUMENTS, [(n, f"{phrases(n)} {prose(-n, 9)}") for n in range(120)])
+    monkeypatch.setattr(language_model.shards, "SMALL_SHARD_BYTES", 4000)
+
+    def scored():
+        return language_model.fit(docs.where("doc_id < 80")).score(docs, baseline=True)
+
+    direct = scored().collect()
+    monkeypatch.setattr(language_model, "Post", lambda n: Post(n, fan_out=3))
+    assert_rows(scored(), direct)
+
+
 def test_a_model_of_nothing(frame, any_size):
     model = language_model.fit(frame(DOCUMENTS, []))
     scored = model.score(frame(DOCUMENTS, [(1, "a b")]), baseline=True)

@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
-from erario.llm.parcels import Inbox, Post
+from erario.llm.parcels import PARCEL, Inbox, Post
+from erario.llm.repeats import PairSort
 
 
 @pytest.mark.parametrize("fan_out", [3, 1024])
@@ -27,3 +29,49 @@ def test_every_record_reaches_its_address_with_its_sender(spark, fan_out):
         received += [(address, *record) for record in zip(*inbox.read("news", 2))]
         assert len(inbox.read("other", 1)[1]) == 10 * address
     assert sorted(received) == sorted(sent)
+
+
+def inboxes(delivered: DataFrame, n: int) -> list[Inbox]:
+    parcels = delivered.toArrow()
+    return [Inbox(at, parcels.filter(parcels["stop"].to_numpy() == at)) for at in range(n)]
+
+
+@pytest.mark.parametrize("n", [4, 14, 64])
+def test_a_key_from_every_address_reaches_no_task_more_often_than_the_fan_out(spark, n):
+    post = Post(n, fan_out=4)
+    votes = [post.pack("votes", sender, 2, np.array([sender])) for sender in range(n)]
+    posted = spark.createDataFrame(pa.concat_tables(votes).combine_chunks())
+
+    def add_up(to, counts):
+        return to[:1], counts.sum(keepdims=True)
+
+    def tell_total_and_greatest_load(inbox):
+        senders, counts = inbox.read("votes", 1)
+        _, totals, loads = inbox.read("total", 2)
+        figures = totals.max(initial=counts.sum()), loads.max(initial=len(senders))
+        return [inbox.reply("total", senders, *(np.full(len(senders), x) for x in figures))]
+
+    for inbox in inboxes(post.ask(posted, ["votes"], add_up, tell_total_and_greatest_load), n):
+        _, (total,), (load,) = inbox.read("total", 2)
+        assert total == sum(range(n)) and load <= post.fan_out
+
+    _, counts = inboxes(post.deliver(posted, add_up), n)[2].read("votes", 1)
+    assert counts.sum() == sum(range(n)) and len(counts) <= post.fan_out
+
+
+def test_relays_find_the_least_values_without_making_the_questions_twice(spark):
+    pairs, calls = PairSort(Post(20, fan_out=3)), spark.sparkContext.accumulator(0)
+    first, second = np.random.default_rng(0).integers(-12, 12, size=(2, 20, 30))
+    values = np.arange(600).reshape(20, 30)
+
+    def submit(key, _):
+        calls.add(1)
+        at = key[0].as_py()
+        return pa.concat_tables(pairs.submit(at, np.arange(30), first[at], second[at], values[at]))
+
+    questions = spark.range(20).groupBy("id").applyInArrow(submit, PARCEL)
+    for at, inbox in enumerate(inboxes(pairs.answer(questions), 20)):
+        alike = [values[(first == a) & (second == b)] for a, b in zip(first[at], second[at])]
+        least, shared = pairs.outcome(inbox, values[at])
+        assert list(zip(least, shared)) == [(group.min(), len(group) > 1) for group in alike]
+    assert calls.value == 20
