@@ -33,14 +33,18 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
 
-    Judged from a sample, a hot key has at least ``spark.erario.hotKeyRows`` rows and at least one
-    shuffle partition's share of all rows. So there are never more hot keys than partitions. The
-    test only decides how rows are routed: a misjudged key cannot change a result.
+    Judged from a sample, a hot key has at least one shuffle partition's share of all rows. So there
+    are never more hot keys than partitions. If ``n_rows`` is known, the sample is sized to that
+    share and does not grow with the rows. Otherwise it is sized to find the keys with
+    ``spark.erario.hotKeyRows`` rows. The test only decides how rows are routed: a misjudged key
+    cannot change a result.
     """
     partitions, least_rows = _shuffle_partitions(rows), _setting(rows, HOT_KEY_ROWS)
+    if n_rows is not None:
+        least_rows = max(n_rows // partitions, min(least_rows, SAMPLED_ROWS_PER_HOT_KEY))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     fingerprint = F.xxhash64(*keys)
     largest = (
@@ -98,19 +102,27 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    n_rows: int | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """A ``lookup_join`` that never broadcasts, for a table that grows with the rows.
 
-    The rows of each hot key are salted over all partitions, and the table's rows for that key are
-    copied to every salt.
+    The rows of each hot key are salted by the partition that they lie in, and within it by the
+    columns ``spread_by``. The table's rows for that key are copied to every salt. See
+    ``hot_key_test`` for ``n_rows``.
     """
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows, keys, n_rows)
     if is_hot is None:
         return rows.join(table.hint("merge"), list(keys), how)
     salts = 2 * _shuffle_partitions(rows)
     # A retried task reads the same partition, so this salt is stable where a random one is not.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    place = F.xxhash64(F.spark_partition_id(), *spread_by) if spread_by else F.spark_partition_id()
+    salt = F.when(is_hot, F.pmod(place, F.lit(salts)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     name = unused_name(rows, "salt")
     copied = table.withColumn(name, every_salt).hint("merge")

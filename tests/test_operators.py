@@ -53,6 +53,24 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, fra
     assert largest_share_of_a_task(joined) <= 0.5
 
 
+@pytest.mark.parametrize("n_rows", [900, 90_000])
+def test_a_third_of_counted_rows_is_hot_at_any_size(spark, n_rows):
+    rows = spark.range(n_rows).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    is_hot = skew.hot_key_test(rows, ["key"], n_rows)
+    assert_rows(rows.where(is_hot).select("key").distinct(), [(0,)])
+
+
+def test_a_hot_key_that_lies_in_one_partition_is_spread_by_other_columns(
+    spark, frame, as_if_large, configure
+):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(800, numPartitions=1).withColumn("key", F.expr("if(id > 0, 'hot', 'cold')"))
+    table = frame("key string, label int", [("hot", 1)])
+    joined = skew.salted_join(rows, table, ["key"], spread_by=["id"])
+    assert largest_share_of_a_task(joined) <= 0.2
+    assert_rows(joined, rows.join(table, "key", "left").collect())
+
+
 def test_join_nulls_equal(frame):
     left = frame("a int, b int", [(1, None), (None, None), (2, 2)])
     right = frame("a int, b int, c int", [(1, None, 7), (None, None, 8)])
