@@ -68,9 +68,9 @@ def near_duplicate_classes(
     of only such rows has a null ``component_id``. Rows that merely share an id are not linked.
     Other columns are left out.
     """
-    members = _members(docs, shingle_words, max_distance)
+    members, n_rows = _members(docs, shingle_words, max_distance)
     least = members.groupBy("class").agg(F.min("key.id").alias("component_id"))
-    return salted_join(members, least, ["class"]).select(
+    return _join(members, n_rows, least, "class").select(
         F.col("key.id").alias("doc_id"), "fingerprint", "component_id"
     )
 
@@ -83,7 +83,7 @@ def drop_near_duplicates(
     The least id stays, and a null id only if there is no other. A tie is settled by a hash of the
     text, and of repeated rows one stays.
     """
-    members = _members(docs, shingle_words, max_distance)
+    members, n_rows = _members(docs, shingle_words, max_distance)
     distinct = members.groupBy("class", "key").count()
     precedence = F.struct(F.col("key.id").isNull(), "key")
     winners = (
@@ -93,7 +93,7 @@ def drop_near_duplicates(
     )
     # The keys that go, and those that stay but are repeated.
     verdicts, n_repeated = materialize_and_measure(
-        salted_join(distinct, winners, ["class"], "inner")
+        _join(distinct, n_rows, winners, "class", "inner")
         .withColumn("stays", F.col("key") == F.col("winner"))
         .where(~F.col("stays") | (F.col("count") > 1))
         .select("key", "stays"),
@@ -107,14 +107,18 @@ def drop_near_duplicates(
     return kept.drop(stays)
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``key``, ``fingerprint`` and ``class``."""
+def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, int]:
+    """Each row's ``key``, ``fingerprint`` and ``class``, and the number of rows."""
     keyed = docs.select(batches.document_key().alias("key"), "text")
-    passes = Passes()
-    rows = passes.store(with_fingerprints(keyed, shingle_words).drop("text"))
-    classes = fingerprint_classes(rows, max_distance)
-    joined = salted_join(rows, classes, ["fingerprint"])
-    return passes.store(joined.withColumn("class", F.coalesce("class", "fingerprint")))
+    passes, fingerprints = Passes(), with_fingerprints(keyed, shingle_words).drop("text")
+    rows, n_rows = passes.store_and_measure(fingerprints, F.count("*"))
+    joined = _join(rows, n_rows, fingerprint_classes(rows, max_distance), "fingerprint")
+    return passes.store(joined.withColumn("class", F.coalesce("class", "fingerprint"))), n_rows
+
+
+def _join(rows: DataFrame, n_rows: int, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """A join that spreads a large group of copies, even one that is stored in a single file."""
+    return salted_join(rows, table, [on], how, n_rows=n_rows, spread_by=["key"])
 
 
 def fingerprint_classes(
