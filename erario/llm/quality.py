@@ -2,7 +2,8 @@
 
 A line that a host repeats across its documents is boilerplate: a menu, a notice, a signature. Such
 lines are removed, and a document that is mostly made of them is rejected, as is one that is too
-short or that repeats itself. Only hashes of lines are shuffled to count them.
+short or that repeats itself. Only hashes of lines are shuffled to count them, and each document is
+told only of its own boilerplate, so a host may have any number of such lines.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from erario.sources.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
-# The key of every line without a word. It is counted once per document, which gives a host's size.
+# The key of every line without a word. Such a line is never boilerplate.
 BLANK = 0
 VERDICT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -33,14 +34,13 @@ VERDICT = """
 class QualityRules:
     """The limits for lines and for documents.
 
-    A line is boilerplate if more than ``max_documents`` distinct texts of its host have it, and
-    also more than ``max_share`` of them. A document is depleted if less than ``min_left_share`` of
-    its words are left. It fails the base rules with fewer than ``min_words`` words, or if more than
+    A line is boilerplate if more than ``max_documents`` distinct texts of its host have it, however
+    large the host is. A document is depleted if less than ``min_left_share`` of its words are left.
+    It fails the base rules with fewer than ``min_words`` words, or if more than
     ``max_repeat_percent`` of them lie in three-word windows that it has twice.
     """
 
     max_documents: int = 4
-    max_share: float = 0.01
     min_left_share: float = 0.5
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -59,40 +59,29 @@ def apply_rules(
     one document, so copies and repeated rows never turn their own lines into boilerplate. Null
     hosts form one host. A null or empty text has all measures 0 and fails the base rules.
     """
-    frequent = unused_name(docs, "frequent")
-    per_host = frequent_lines(docs, rules, host).groupBy("host").agg(F.collect_list("line"))
-    joined = batches.with_looked_up(docs, F.xxhash64(host), per_host, frequent)
+    frequent, text = unused_name(docs, "frequent"), batches.valid_text()
+    document = F.xxhash64(host, text)
+    texts = docs.select(text, F.xxhash64(host), document).toDF("text", "host", "document")
+    joined = batches.with_looked_up(docs, document, _boilerplate(texts, rules), frequent)
 
     def judge_documents(texts, lines):
         return _judge(texts, lines, rules)
 
-    inputs = [batches.valid_text(), frequent]
-    return batches.with_computed(joined, inputs, judge_documents, VERDICT).drop(frequent)
+    return batches.with_computed(joined, [text, frequent], judge_documents, VERDICT).drop(frequent)
 
 
-def frequent_lines(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
-    """The hashes of each ``host`` and ``line`` above the limits, with their ``n_documents``.
-
-    However large a host is, it has fewer such lines than its mean number of lines per document
-    divided by ``max_share``.
-    """
-    if rules.max_share <= 0:
-        raise ValueError("max_share must be positive, since it bounds the lines of a host")
-    text = batches.valid_text()
-    inputs = docs.select(text, F.xxhash64(host), F.xxhash64(text)).toDF("text", "host", "document")
-    counts = materialize(
-        batches.derive_rows(inputs, _distinct_lines, "host long, document long, line long")
-        .groupBy("host", "line")
+def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each ``document`` that has lines above the limit, with the hashes of those lines."""
+    schema = "host long, document long, line long"
+    lines = materialize(batches.derive_rows(texts, _distinct_lines, schema))
+    frequent = (
+        lines.groupBy("host", "line")
         .agg(F.count_distinct("document").alias("n_documents"))
         .where(F.col("n_documents") > rules.max_documents)
+        .drop("n_documents")
     )
-    is_blank = F.col("line") == BLANK
-    sizes = counts.where(is_blank).select("host", F.col("n_documents").alias("host_size"))
-    return (
-        lookup_join(counts.where(~is_blank), sizes, ["host"])
-        .where(F.col("n_documents") > rules.max_share * F.col("host_size"))
-        .drop("host_size")
-    )
+    found = lookup_join(lines, frequent, ["host", "line"], "left_semi")
+    return found.groupBy("document").agg(F.collect_set("line").alias("lines"))
 
 
 @dataclass(frozen=True)
@@ -124,9 +113,8 @@ def _line_keys(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _distinct_lines(strings: pa.Array, hosts: pa.Array, documents: pa.Array) -> batches.Columns:
     keys, owners = _line_keys(strings)
-    keys = np.append(keys, np.full(len(strings), BLANK, np.uint64))
-    owners = np.append(owners, np.arange(len(strings)))
     _, first = np.unique(arrays.tagged(keys, owners), return_index=True)
+    first = np.sort(first[keys[first] != BLANK])
     return hosts.take(owners[first]), documents.take(owners[first]), keys[first].view(np.int64)
 
 

@@ -19,7 +19,7 @@ def brute_force(rows, rules):
     rows = [(doc_id, text or "", host) for doc_id, text, host in rows]
     texts = defaultdict(set)
     for _, text, host in rows:
-        for line in ["", *text.split("\n")]:
+        for line in text.split("\n"):
             texts[host, normal(line)].add(text)
     for doc_id, text, host in rows:
         words, lines = words_of(text), text.split("\n")
@@ -28,8 +28,7 @@ def brute_force(rows, rules):
         repeated = {at + n for at, w in enumerate(windows) if counts[w] > 1 for n in range(3)}
         filled = [line for line in lines if words_of(line)]
         failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
-        limit = max(rules.max_documents, rules.max_share * len(texts[host, ()]))
-        gone = [line for line in filled if len(texts[host, normal(line)]) > limit]
+        gone = [line for line in filled if len(texts[host, normal(line)]) > rules.max_documents]
         n_gone = len(words_of(" ".join(gone)))
         yield (
             *(doc_id, len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text))),
@@ -61,10 +60,13 @@ def test_copies_do_not_deplete_each_other(frame):
     assert_rows(found.select("kept", "n_removed_lines").distinct(), [(True, 0)])
 
 
-def test_the_limit_rises_with_the_size_of_the_host(frame):
-    rows = [(n, prose(n, 9) + "\nrare" * (n < 6) + "\nusual" * (n < 7), "a") for n in range(600)]
-    frequent = quality.frequent_lines(frame(DOCUMENTS, rows), QualityRules(), "source")
-    assert_rows(frequent.select("n_documents"), [(7,)])
+def test_the_limit_does_not_rise_with_the_size_of_the_host(frame, any_size):
+    lines = {"few": 4, "rare": 6, "usual": 7, prose(-1000, 60): 5}
+    texts = [[prose(n, 9), *(line for line in lines if n < lines[line])] for n in range(600)]
+    rows = [(n, "\n".join(text), "a") for n, text in enumerate(texts)]
+    found = quality.apply_rules(frame(DOCUMENTS, rows)).where("kept or n_removed_lines > 0")
+    expected = [(n, False, 3) for n in range(5)] + [(5, False, 2), (6, False, 1)]
+    assert_rows(found.select("doc_id", "kept", "n_removed_lines"), expected)
 
 
 def test_the_query_on_the_sample_documents(spark, medium_tables):
