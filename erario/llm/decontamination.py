@@ -1,10 +1,14 @@
-"""Finding benchmark items in training documents, by BM25 retrieval and then verification.
+"""Finding benchmark items in training documents, by retrieval and then verification.
 
 The items are indexed, and every passage of every document is a query. Passages overlap by half,
 and an item is indexed in entries of at most half a passage, so wherever a copy lies, each of its
 entries is wholly in some passage. A score is the share of an entry's own BM25 score that a passage
-reaches, which lets one threshold serve long and short items. Whatever reaches it is verified by
-the n-grams that the text around it shares with the item's question and with its answer.
+reaches, which lets one threshold serve long and short items.
+
+A partial quote can be a leak at any BM25 score. So the items' overlapping n-grams are indexed too,
+weighted by the rules of verification, and searched with each whole text: a text that a rule accepts
+always reaches the threshold there. Whatever either search finds is verified by the n-grams that the
+text shares with the item's question and with its answer.
 
 Words are runs of letters and digits in lower case, so markup and punctuation hide nothing.
 """
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm import arrays, batches
-from erario.llm.text import Words, window_hashes
+from erario.llm.text import Words, window_hashes, window_starts
 from erario.llm.wand import BlockMaxIndex
 from erario.operators.projection import unused_name
 from erario.operators.skew import lookup_join
@@ -29,8 +33,8 @@ ENTRY_WORDS = 64
 K1, B = 1.2, 0.75
 # Weights are whole numbers, so that sums and their bounds compare exactly.
 FULL_SCORE = 1 << 20
-# What the index of a part of the benchmark takes at most, in bytes a word.
-INDEX_BYTES_PER_WORD = 96
+# What the indexes of a part of the benchmark take at most, in bytes a word.
+INDEX_BYTES_PER_WORD = 208
 ENTRY = "item long, item_id long, n_question long, start long, words array<long>"
 MATCH = """
     doc_id long, digest long, item_id long, score double,
@@ -42,11 +46,12 @@ MATCH = """
 class Thresholds:
     """What counts as a leak.
 
-    An item is retrieved from ``min_score`` on. An overlap is the share of words that lie in shared
-    runs of ``ngram`` words. A leak is verified if question and answer both have ``min_overlap``, if
-    a question of at least ``lone_question_words`` has ``lone_question_overlap`` by itself, or if
-    the text quotes ``excerpt_words`` of the item in a row. An item of fewer than ``ngram`` words
-    turns up by chance, so it has leaked only into a text that has no other word.
+    An overlap is the share of words that lie in shared runs of ``ngram`` words. A leak is verified
+    if question and answer both have ``min_overlap``, if a question of at least
+    ``lone_question_words`` has ``lone_question_overlap`` by itself, or if the text quotes
+    ``excerpt_words`` of the item in a row. An item of fewer than ``ngram`` words turns up by
+    chance, so it has leaked only into a text that has no other word. A match that is no leak is
+    reported from ``min_score`` on; a leak is reported whatever its score.
     """
 
     min_score: float = 0.55
@@ -77,15 +82,16 @@ def find_matches(
     thresholds: Thresholds = Thresholds(),
     index_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """Each document and item that retrieval finds, with both overlaps and whether it is verified.
+    """Each document's leaked and similar items, with both overlaps and whether it is verified.
 
     ``items`` has ``item_id``, ``question`` and ``answer``; a null or empty part counts as matched,
     and an item without words matches nothing. Repeated items count once. ``digest`` is the hash of
     the document's text. The benchmark is measured and, if its index is over ``index_bytes``, cut
     into parts that are broadcast and searched in turn, with the statistics of the whole.
     """
-    if not 0 < thresholds.min_score <= 1:
-        raise ValueError("min_score must be above 0 and at most 1")
+    shares = thresholds.min_score, thresholds.min_overlap, thresholds.lone_question_overlap
+    if not all(0 < share <= 1 for share in shares):
+        raise ValueError("min_score and the overlaps must be above 0 and at most 1")
     entries = materialize(_entries(items))
     n_entries, n_words = entries.agg(F.count("*"), F.zeroifnull(F.sum(F.size("words")))).first()
     n_parts = n_words * INDEX_BYTES_PER_WORD // index_bytes + 1
@@ -164,8 +170,68 @@ def _with_weights(entries: DataFrame, n_entries: int, n_words: int) -> DataFrame
     return entries.join(by_entry, ["item", "start"])
 
 
+class _Quotes:
+    """An index of n-grams, with an entry for each rule by which an item can be verified.
+
+    An n-gram weighs the words that it covers, as a share of those that the rule asks for. Words
+    under several n-grams count several times, so a sum is never below the share that is covered.
+    """
+
+    def __init__(self, items: list[np.ndarray], n_question: np.ndarray, limits: Thresholds):
+        grams, weights, owners, self.sizes = [], [], [], set()
+        for item, (words, cut) in enumerate(zip(items, n_question)):
+            for part, ngram, n_needed in self._rules(words, cut, limits):
+                n = min(ngram, len(part))
+                distinct, counts = arrays.tally(window_hashes(part, n)[: len(part) - n + 1])
+                grams.append(distinct)
+                weights.append(np.ceil(np.minimum(counts * n / n_needed, 1) * FULL_SCORE))
+                owners.append(item)
+                self.sizes.add(n)
+        self.item_of_entry = np.array(owners, np.int64)
+        self.index = BlockMaxIndex.build(
+            np.concatenate([np.empty(0, np.uint64), *grams]),
+            arrays.owners_of(np.array(list(map(len, grams)), np.int64)),
+            np.concatenate([[], *weights]).astype(np.int64),
+        )
+
+    @staticmethod
+    def _rules(
+        item: np.ndarray, n_question: int, limits: Thresholds
+    ) -> Iterator[tuple[np.ndarray, int, float]]:
+        """Parts, n-gram sizes and numbers of covered words, of which every leak has at least one.
+
+        An item shorter than an n-gram needs none, since its leak has the full BM25 score.
+        """
+        if len(item) < limits.ngram:
+            return
+        question, answer = np.split(item, [n_question])
+        shares = [limits.lone_question_overlap] if n_question >= limits.lone_question_words else []
+        # Where both parts must overlap, it is enough to look for the longer one.
+        if len(answer) > len(question):
+            yield answer, limits.ngram, limits.min_overlap * len(answer)
+        else:
+            shares.append(limits.min_overlap)
+        if shares:
+            yield question, limits.ngram, min(shares) * len(question)
+        if len(item) > limits.excerpt_words:
+            yield item, limits.excerpt_words, limits.excerpt_words
+
+    def search(self, words: Words) -> Iterator[tuple[int, int]]:
+        """Each text and item that share enough n-grams for some rule."""
+        n_terms, pairs = len(self.index.vocabulary) + 1, [np.empty(0, np.int64)]
+        for n in self.sizes:
+            starts = window_starts(words.offsets, n)
+            terms = arrays.find(window_hashes(words.hashes, n)[starts], self.index.vocabulary)
+            known = np.flatnonzero(terms >= 0)
+            pairs.append(words.owners[starts[known]] * n_terms + terms[known])
+        rows, terms = np.divmod(arrays.tally(np.concatenate(pairs))[0], n_terms)
+        offsets = np.searchsorted(rows, np.arange(len(words.offsets)))
+        for rows, entries, _ in self.index.search(terms, offsets, FULL_SCORE):
+            yield from zip(rows.tolist(), self.item_of_entry[entries].tolist())
+
+
 class _Benchmark:
-    """The index and the words of some items. The entries of an item are neighbours."""
+    """The indexes and the words of some items. The entries of an item are neighbours."""
 
     def __init__(self, entries: pa.Table, thresholds: Thresholds):
         entries = entries.sort_by([("item", "ascending"), ("start", "ascending")])
@@ -173,6 +239,7 @@ class _Benchmark:
         self.thresholds = thresholds
         self.words = words.flatten().to_numpy().view(np.uint64)
         items = arrays.run_offsets(entries["item"].to_numpy())
+        self.entry_offsets = items
         self.item_of_entry = arrays.owners_of(np.diff(items))
         self.word_offsets = arrays.offsets_of(words.value_lengths().to_numpy())[items]
         self.item_ids = entries["item_id"].take(items[:-1]).to_pylist()
@@ -182,22 +249,31 @@ class _Benchmark:
         owners = arrays.owners_of(postings.value_lengths().to_numpy())
         shares = np.ceil(weights / np.bincount(owners, weights)[owners] * FULL_SCORE)
         self.index = BlockMaxIndex.build(terms.view(np.uint64), owners, shares.astype(np.int64))
+        self.quotes = _Quotes(
+            np.split(self.words, self.word_offsets[1:-1]), self.n_question, thresholds
+        )
 
     def matches(self, strings: pa.Array) -> Iterator[tuple]:
-        """For each text and retrieved item: the row, the item's id and its best figures."""
-        words, best = Words.terms(strings), {}
-        for row, start, item, score in self._retrieve(words):
+        """For each text and leaked or similar item: the row, the item's id and its figures."""
+        words, similar = Words.terms(strings), set()
+        terms, offsets, first_passages = self._passages(words)
+        threshold = max(int(self.thresholds.min_score * FULL_SCORE), 1)
+        for queries, entries, _ in self.index.search(terms, offsets, threshold):
+            rows = np.searchsorted(first_passages, queries, "right") - 1
+            similar.update(zip(rows.tolist(), self.item_of_entry[entries].tolist()))
+
+        for row, item in sorted(similar.union(self.quotes.search(words))):
             first, last = self.word_offsets[item : item + 2]
-            text, margin = words.hashes[words.offsets[row] : words.offsets[row + 1]], last - first
-            around = text[max(start - margin, 0) : start + 2 * ENTRY_WORDS + margin]
-            is_leak, *overlaps = self._verify(self.words[first:last], self.n_question[item], around)
-            match = is_leak, min(score / FULL_SCORE, 1), *overlaps
-            best[row, item] = max(match, best.get((row, item), match))
-        for (row, item), (verified, *figures) in best.items():
-            yield row, self.item_ids[item], *figures, verified
-
-    def _retrieve(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, the first word of the passage, the item and the score of each match."""
+            text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
+            is_leak, *overlaps = self._verify(self.words[first:last], self.n_question[item], text)
+            if is_leak or (row, item) in similar:
+                passages = offsets[first_passages[row] : first_passages[row + 1] + 1]
+                entries = range(*self.entry_offsets[item : item + 2])
+                score = max(self.index.scores(terms, passages, entry).max() for entry in entries)
+                yield row, self.item_ids[item], min(score / FULL_SCORE, 1.0), *overlaps, is_leak
+
+    def _passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The known terms of all passages, their offsets, and each text's first passage."""
         n_passages = np.maximum(-(-words.counts // ENTRY_WORDS) - 1, 1)
         first_passages, n_terms = arrays.offsets_of(n_passages), len(self.index.vocabulary) + 1
         terms = arrays.find(words.hashes, self.index.vocabulary)
@@ -207,14 +283,7 @@ class _Benchmark:
         passages = [np.maximum(half - 1, 0), np.minimum(half, n_passages[rows] - 1)]
         pairs = np.concatenate([(first_passages[rows] + at) * n_terms + terms for at in passages])
         queries, terms = np.divmod(arrays.tally(pairs)[0], n_terms)
-        offsets = np.searchsorted(queries, np.arange(first_passages[-1] + 1))
-
-        threshold = max(int(self.thresholds.min_score * FULL_SCORE), 1)
-        for queries, entries, scores in self.index.search(terms, offsets, threshold):
-            rows = np.searchsorted(first_passages, queries, "right") - 1
-            starts = (queries - first_passages[rows]) * ENTRY_WORDS
-            items = self.item_of_entry[entries]
-            yield from zip(rows.tolist(), starts.tolist(), items.tolist(), scores.tolist())
+        return terms, np.searchsorted(queries, np.arange(first_passages[-1] + 1)), first_passages
 
     def _verify(
         self, item: np.ndarray, n_question: int, text: np.ndarray

@@ -70,6 +70,12 @@ class BlockMaxIndex:
             for found, entries, scores in self._pivot(searches[live], blocks[live], threshold):
                 yield step.start + found // n_ranges, entries, scores
 
+    def scores(self, terms: np.ndarray, offsets: np.ndarray, entry: int) -> np.ndarray:
+        """Each query's score for one entry, however low."""
+        wanted = terms[offsets[0] : offsets[-1]] * self.n_entries + entry
+        at = np.minimum(np.searchsorted(self.postings, wanted), len(self.postings) - 1)
+        return arrays.sums(self.weights[at] * (self.postings[at] == wanted), offsets - offsets[0])
+
     def _pivot(self, searches: np.ndarray, blocks: np.ndarray, threshold: int) -> Iterator[Matches]:
         """WAND for many searches at once, each with one cursor in each of its blocks."""
         cursors = self.postings_of_block[blocks]

@@ -96,6 +96,50 @@ def test_an_excerpt_is_a_leak_and_a_chance_phrase_is_not(frame):
     assert_rows(found.select("text", "leaked_items"), cases)
 
 
+def is_leak(question, answer, text):
+    def share(part, ngram):
+        n = min(ngram, len(part))
+        grams = set(zip(*(text[at:] for at in range(n))))
+        shared = [at for at in range(len(part)) if tuple(part[at : at + n]) in grams]
+        return len({at + step for at in shared for step in range(n)}) / len(part) if part else 1
+
+    if len(question + answer) < 4:
+        return question + answer == text
+    return (
+        min(share(question, 4), share(answer, 4)) >= 0.5
+        or (len(question) >= 8 and share(question, 4) >= 0.8)
+        or share(question + answer, 13) > 0
+    )
+
+
+@pytest.mark.parametrize("index_bytes", [50_000, 1 << 20])
+def test_partial_quotes_leak_as_if_every_pair_were_verified(frame, index_bytes):
+    sizes = [(45, 15), (8, 50), (7, 40), (150, 60), (30, 1), (0, 30), (20, 0), (2, 3), (1, 1)]
+    items, quotes = [], []
+    for n, (n_question, n_answer) in enumerate(sizes):
+        words = prose(700 + n, n_question + n_answer).split()
+        items.append((words[:n_question], words[n_question:]))
+    items.append((["again"] * 20, prose(720, 30).split()))
+    for question, answer in items:
+        words, gap = question + answer, prose(800, 400).split()
+        halves = question[: -(-len(question) // 2)], answer[len(answer) // 2 :]
+        quotes += [words, question, question[1:], answer, *halves, halves[0] + gap + halves[1]]
+        quotes += [words[at : at + n] for n in (12, 13, 20) for at in range(0, len(words), 9)]
+    texts = [f"{prose(n, n % 150)} {' '.join(quote)} end" for n, quote in enumerate(quotes)]
+    texts += [" ".join(question + answer) for question, answer in items]
+
+    benchmark = frame(ITEMS, [(n, *map(" ".join, item)) for n, item in enumerate(items)])
+    docs = frame(DOCUMENTS, enumerate(texts))
+    found = decontamination.find_matches(docs, benchmark, index_bytes=index_bytes)
+    expected = [
+        (doc_id, n)
+        for doc_id, text in enumerate(texts)
+        for n, item in enumerate(items)
+        if is_leak(*item, text.split())
+    ]
+    assert_rows(found.where("verified").select("doc_id", "item_id"), expected)
+
+
 def test_an_empty_benchmark_leaves_everything_clean(frame):
     found = decontamination.mark_leaks(frame(DOCUMENTS, [(1, "a b")]), frame(ITEMS, []))
     assert_rows(found, [(1, "a b", False, [])])
