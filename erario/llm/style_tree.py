@@ -24,16 +24,18 @@ from erario.llm import batches
 from erario.llm.html_blocks import Element, Page
 from erario.operators.projection import unused_name
 from erario.operators.skew import lookup_join
-from erario.sources.workspace import materialize
+from erario.sources.workspace import Passes, materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 SAME_DIGITS = bytes.maketrans(b"123456789", b"0" * 9)
 # An element's own text is a content node under it, whose path differs in this bit.
 CONTENT = 1
 ROOT = 0
-# A feature is a text block, or a node's layout with the characters of its whole branch.
+# A feature is a text block, or a node's layout with the characters of its whole branch. A digest
+# stands for a host and a whole HTML text, and a page for all that have the same article.
 FEATURE = """
-    host long, page long, node long, parent long, is_layout boolean, feature long, chars long
+    host long, digest long, page long, node long, parent long,
+    is_layout boolean, feature long, chars long
 """
 RESULT = "text string, n_chars long, n_blocks long, n_template_blocks long"
 
@@ -42,14 +44,13 @@ RESULT = "text string, n_chars long, n_blocks long, n_template_blocks long"
 class TemplateRules:
     """When a branch is template.
 
-    A node is judged if at least ``min_pages`` distinct pages have it, and ``min_share`` of its
-    host's; rarer ones count as fully important. A branch is template if its importance is below
+    A node is judged if at least ``min_pages`` distinct pages have it, however large its host is;
+    rarer ones count as fully important. A branch is template if its importance is below
     ``max_importance``, unless it holds over ``max_information`` of all that varies on its host.
     ``attenuation`` is the weight of a node's children against its own layout, per layout it has.
     """
 
     min_pages: int = 4
-    min_share: float = 0.01
     max_importance: float = 0.5
     max_information: float = 0.2
     attenuation: float = 0.9
@@ -64,18 +65,16 @@ def extract_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> Da
     and an article's title always stays. See the package for other odd input.
     """
 
-    def template_of_host(key, nodes):
-        paths = pa.array([_template_branches(nodes.to_pylist(), rules)], pa.list_(pa.int64()))
-        return pa.table({"host": pa.array(key), "paths": paths})
-
     def prune_pages(htmls, templates):
         pairs = zip(htmls.to_pylist(), templates.to_pylist())
         return list(zip(*(_prune(Page(html), template or []) for html, template in pairs)))
 
-    trees = style_trees(pages, rules).groupBy("host")
-    templates = trees.applyInArrow(template_of_host, "host long, paths array<long>")
+    features = materialize(_page_features(pages))
+    branches = _template_branches(_judged_nodes(features, rules), rules)
+    found = lookup_join(features.where("is_layout"), branches, ["host", "node"], "left_semi")
+    templates = found.groupBy("digest").agg(F.collect_set("node").alias("paths"))
     template = unused_name(pages, "template")
-    joined = batches.with_looked_up(pages, _host(), templates, template)
+    joined = batches.with_looked_up(pages, _digest(), templates, template)
     inputs = [batches.valid_text("html"), template]
     return batches.with_computed(joined, inputs, prune_pages, RESULT).drop(template)
 
@@ -84,16 +83,23 @@ def style_trees(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> Dat
     """The judged nodes of all hosts, each with its own ``importance`` from 0 to 1.
 
     For a node on ``m`` pages, that is the entropy to base ``m`` of its layouts, or one less the
-    mean such entropy of its text blocks over pages. However large a host is, it has at most its
-    mean number of nodes per page divided by ``min_share``.
+    mean such entropy of its text blocks over pages.
     """
-    if rules.min_pages < 2 or rules.min_share <= 0:
-        raise ValueError("a node can only be judged on two or more pages and a positive share")
-    sited = pages.select(batches.valid_text("html"), _host()).toDF("html", "host").dropna()
+    return _judged_nodes(_page_features(pages), rules)
+
+
+def _page_features(pages: DataFrame) -> DataFrame:
+    inputs = pages.select(batches.valid_text("html"), _host(), _digest())
+    sited = inputs.toDF("html", "host", "digest").dropna(subset="host")
+    return batches.derive_rows(sited, _features_of_pages, FEATURE)
+
+
+def _judged_nodes(features: DataFrame, rules: TemplateRules) -> DataFrame:
+    if rules.min_pages < 2:
+        raise ValueError("a node can only be judged on two or more pages")
     n, chars, is_layout = F.col("n"), F.col("chars"), F.col("is_layout")
     nodes = materialize(
-        batches.derive_rows(sited, _features_of_pages, FEATURE)
-        .groupBy("host", "node", "parent", "is_layout", "feature", "page")
+        features.groupBy("host", "node", "parent", "is_layout", "feature", "page")
         .agg(F.max("chars").alias("chars"))
         .groupBy("host", "node", "parent", "is_layout", "feature")
         .agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
@@ -107,14 +113,11 @@ def style_trees(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> Dat
         )
         .where(F.col("n_pages") >= rules.min_pages)
     )
-    sizes = nodes.where(F.col("node") == ROOT).select("host", F.col("n_pages").alias("host_size"))
     sameness = F.coalesce(F.col("text_sum") / chars, F.col("layout_sum") / F.col("n_pages"))
     return (
-        lookup_join(nodes, sizes, ["host"])
-        .where(F.col("n_pages") >= rules.min_share * F.col("host_size"))
-        .withColumn("importance", F.round(1 - sameness / F.ln("n_pages"), 9))
+        nodes.withColumn("importance", F.round(1 - sameness / F.ln("n_pages"), 9))
         .withColumn("is_content", F.col("text_sum").isNotNull())
-        .drop("host_size", "layout_sum", "text_sum")
+        .drop("layout_sum", "text_sum")
     )
 
 
@@ -123,8 +126,12 @@ def _host() -> Column:
     return F.when(host != "", F.xxhash64(host))
 
 
+def _digest() -> Column:
+    return F.xxhash64(_host(), batches.valid_text("html"))
+
+
 def _features(page: Page) -> Iterator[tuple[int, ...]]:
-    """The page's rows of ``FEATURE``, without the host."""
+    """The page's rows of ``FEATURE``, without the host and the digest."""
     identity = xxh3_64_intdigest(" ".join(block.text for block in page.article_blocks()).encode())
     parents, children, chars, seen = {ROOT: ROOT}, defaultdict(set), defaultdict(int), set()
     for block in page.blocks:
@@ -144,35 +151,76 @@ def _features(page: Page) -> Iterator[tuple[int, ...]]:
             chars[parents[node]] += chars[node]
 
 
-def _features_of_pages(htmls: pa.Array, hosts: pa.Array) -> batches.Columns:
+def _features_of_pages(htmls: pa.Array, hosts: pa.Array, digests: pa.Array) -> batches.Columns:
     features = [list(_features(Page(html))) for html in htmls.to_pylist()]
     rows = np.array([row for page in features for row in page], np.uint64).reshape(-1, 6)
-    return np.repeat(hosts.to_numpy(), list(map(len, features))), *rows.view(np.int64).T.copy()
-
-
-def _template_branches(nodes: list[dict], rules: TemplateRules) -> list[int]:
-    """The paths of one host's template branches, from importance composed bottom-up."""
-    children = defaultdict(list)
-    for node in sorted(nodes, key=lambda node: node["node"]):
-        children[node["parent"] if node["node"] != ROOT else None].append(node)
-    top_down = list(children[None])
-    for node in top_down:
-        top_down.extend(children[node["node"]])
-
-    importance, information = {}, {}
-    for node in reversed(top_down):
-        path, chars, below = node["node"], node["chars"], children[node["node"]]
-        if node["is_content"]:
-            importance[path], information[path] = node["importance"], node["importance"] * chars
-            continue
-        unjudged = max(chars - sum(child["chars"] for child in below), 0)
-        information[path] = unjudged + sum(information[child["node"]] for child in below)
-        weighted = unjudged + sum(importance[child["node"]] * child["chars"] for child in below)
-        weight = rules.attenuation ** node["n_layouts"]
-        importance[path] = (1 - weight) * node["importance"] + weight * weighted / chars
-    most = rules.max_information * information.get(ROOT, 0)
-    is_low = {path: value < rules.max_importance for path, value in importance.items()}
-    return [path for path in importance if is_low[path] and information[path] < most]
+    owners = np.repeat(np.arange(len(features)), list(map(len, features)))
+    return hosts.take(owners), digests.take(owners), *rows.view(np.int64).T.copy()
+
+
+def _template_branches(nodes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The ``host`` and ``node`` of each template branch."""
+    branches = _summed_over_branches(_own_parts(nodes, rules))
+    roots = branches.where(F.col("node") == ROOT).select("host", F.col("information").alias("all"))
+    # Rounded, so that the order of a sum cannot decide a tie.
+    importance = F.round(F.col("weighted") / F.col("chars"), 9)
+    share = F.round(F.try_divide("information", "all"), 9)
+    low = lookup_join(branches.where(importance < rules.max_importance), roots, ["host"], "inner")
+    return low.where(share < rules.max_information).select("host", "node")
+
+
+def _own_parts(nodes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """What each node adds by itself to the ``information`` of its branch, and to ``weighted``.
+
+    That is the branch's importance times its characters, in which the ``weighted`` of its children
+    counts by the node's ``weight``.
+    """
+    chars, importance, is_content = F.col("chars"), F.col("importance"), F.col("is_content")
+    has_parent = F.col("node") != ROOT
+    families = nodes.where(has_parent).groupBy("host", F.col("parent").alias("node"))
+    below = families.agg(F.sum("chars").alias("judged_chars"))
+    unjudged = F.greatest(chars - F.zeroifnull("judged_chars"), F.lit(0))
+    weight = F.when(is_content, 0.0).otherwise(F.pow(rules.attenuation, "n_layouts"))
+    return nodes.join(below, ["host", "node"], "left").select(
+        *("host", "node", "chars"),
+        F.when(has_parent, F.col("parent")).alias("ancestor"),
+        weight.alias("weight"),
+        ((1 - weight) * importance * chars + weight * unjudged).alias("weighted"),
+        F.when(is_content, importance * chars).otherwise(unjudged).alias("information"),
+    )
+
+
+def _summed_over_branches(parts: DataFrame) -> DataFrame:
+    """Compose ``weighted`` and ``information`` bottom-up, for the nodes that a root reaches.
+
+    In each pass a node hands its sums to its ``ancestor``, and then takes that one's ancestor as
+    its own. The levels that a sum covers double, so a tree of depth ``d`` takes ``log2(d)`` passes.
+    ``factor`` is the product of the weights above a node, up to and including its ancestor's.
+    """
+    ancestor, passes = F.col("ancestor"), Passes()
+    n_open = F.count(ancestor)
+
+    def with_ancestors(nodes, *columns):
+        above = nodes.select("host", "node", F.struct(*columns)).toDF("host", "ancestor", "above")
+        joined = lookup_join(nodes, above, ["host", "ancestor"])
+        return joined.where(ancestor.isNull() | F.col("above").isNotNull())
+
+    first = with_ancestors(parts, "weight").withColumn("factor", F.col("above.weight"))
+    nodes, left = passes.store_and_measure(first.drop("above", "weight"), n_open)
+    while left:
+        handed = nodes.groupBy("host", ancestor.alias("node")).agg(
+            F.sum(F.col("factor") * F.col("weighted")).alias("more_weighted"),
+            F.sum("information").alias("more_information"),
+        )
+        joined = with_ancestors(nodes, "ancestor", "factor").join(handed, ["host", "node"], "left")
+        doubled = joined.select(
+            *("host", "node", "chars", "above.ancestor"),
+            (F.col("factor") * F.col("above.factor")).alias("factor"),
+            (F.col("weighted") + F.zeroifnull("more_weighted")).alias("weighted"),
+            (F.col("information") + F.zeroifnull("more_information")).alias("information"),
+        )
+        nodes, left = passes.store_and_measure(doubled, n_open)
+    return nodes
 
 
 def _prune(page: Page, template: list[int]) -> tuple[str, int, int, int]:

@@ -65,6 +65,13 @@ def test_the_tree_removes_a_template_that_no_markup_names(frame, any_size):
     assert_rows(found, expected + [(n, article(markup)) for n, _, markup in alone])
 
 
+def test_a_small_section_of_a_large_host_loses_its_template(frame):
+    menu = "<section>" + "<div>" * 9 + "Welcome to the archive"
+    rows = [(n, "//a.example", f"<p>{prose(n, 20)}</p>" + menu * (n < 4)) for n in range(500)]
+    found = style_tree.extract_text(frame(PAGES, rows)).select("text", "n_template_blocks")
+    assert_rows(found, [(prose(n, 20), int(n < 4)) for n in range(500)])
+
+
 def test_importance_is_entropy(frame):
     pages = [f"<h1>a</h1><h2>{'xy'[n % 2]}</h2>" + f"<p>{'z' * n}" * (n > 4) for n in range(1, 9)]
     rows = [(0, "//a", f"{page}<h3>{'w' * n}</h3>") for n, page in enumerate(pages, 1)]
