@@ -41,11 +41,12 @@ class Settings:
     """The shape of the model.
 
     ``min_counts`` has, for each order from unigrams on, how often an n-gram must occur to be
-    stored. An order's estimate is interpolated with the next lower one. Its weight nears
-    ``max_weight`` for frequent contexts, and is half of that for one seen ``half_count`` times.
+    stored; by default all are. An order's estimate is interpolated with the next lower one. Its
+    weight nears ``max_weight`` for frequent contexts, and is half of that for one seen
+    ``half_count`` times.
     """
 
-    min_counts: tuple[int, ...] = (1, 2, 3)
+    min_counts: tuple[int, ...] = (1, 1, 1)
     max_weight: float = 0.7
     half_count: float = 100.0
 

@@ -80,6 +80,14 @@ def test_scores_follow_the_same_smoothing_on_a_dictionary_of_counts(frame):
     assert garbled.score < garbled.base_score and fluent.score > fluent.base_score / 2
 
 
+def test_ngrams_seen_once_are_stored(frame):
+    text = prose(0, 200)
+    model = language_model.fit(frame(DOCUMENTS, [(1, text)]))
+    (segment,) = model.segments.collect()
+    keys = language_model.Tokens.of(pa.array([text])).keys(3, model.smoothing.n_segments)
+    assert LogBloomFilter.of([segment.bits]).digits(keys, np.zeros_like(keys)).all()
+
+
 def test_odd_documents_score_alike_by_every_route(frame, configure):
     rows = odd_documents()
     docs, model = frame(DOCUMENTS, rows), language_model.fit(frame(DOCUMENTS, rows[::2]))
