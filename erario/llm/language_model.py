@@ -2,14 +2,16 @@
 
 All n-grams of the training texts are counted. The task that adds up a range of keys also builds
 that range's segment of the filter, sized to what it holds, so the error rate is the same for any
-corpus. A filter within the session's broadcast limit is sent to every worker. A larger one stays
-where it is and the probes travel to it, which gives the same scores.
+corpus. A filter within the session's broadcast limit is sent to every worker, if that spares a
+shuffle of the texts. Otherwise it stays where it is and the probes travel to it, which gives the
+same scores. Keys are asked for in ascending order, so their values come back without them.
 
 Tokens are the words in ASCII lower case, and then one end token.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -28,6 +30,8 @@ from erario.sources.workspace import materialize
 END = np.uint64(1)
 # An n-gram's key is its segment, then up to this many bits of its hash, then its order.
 HASH_BITS, ORDER_BITS = 36, 3
+# Probes outweigh their texts, so the shards ask in turns, and only a turn's answers stay on disk.
+TURNS = 2
 SEGMENT = """
     segment long, bits binary, vocabulary binary, counts binary,
     filter_bytes long, n_tokens long, n_types long
@@ -61,6 +65,11 @@ def segments_of(keys: np.ndarray, n_segments: int) -> np.ndarray:
     return keys >> _hash_bits(n_segments) + ORDER_BITS
 
 
+def word_segments(words: np.ndarray, n_segments: int) -> np.ndarray:
+    """The segment that holds each word's exact count. As with n-grams, it ascends with the key."""
+    return ((words >> 32) + 2**31) * n_segments >> 32
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The hashes of the tokens of some texts; ``offsets`` tells which each text has."""
@@ -75,6 +84,11 @@ class Tokens:
         hashes = np.insert(words.hashes, words.offsets[1:], END)
         return cls(hashes, arrays.offsets_of(words.counts + 1))
 
+    @property
+    def words(self) -> np.ndarray:
+        """Each token's key in the exact vocabulary."""
+        return self.hashes.view(np.int64)
+
     def ngrams(self, order: int, n_segments: int) -> tuple[np.ndarray, np.ndarray]:
         """The place of the last token of each n-gram, and its key."""
         starts, n_keys = window_starts(self.offsets, order), n_segments << _hash_bits(n_segments)
@@ -148,45 +162,49 @@ class LanguageModel:
         of no texts gives every token the probability 1.
         """
         smoothing, n_segments = self.smoothing, self.smoothing.n_segments
-        shared = self._broadcast() if self.filter_bytes <= broadcast_limit(docs) else None
-
-        def probe(keys):
-            return shared.value.digits(keys, segments_of(keys, n_segments))
-
-        def score_texts(strings):
-            return smoothing.scores(Tokens.of(strings), probe)
-
-        if shared and not baseline:
-            return batches.with_computed(docs, [F.col("text").cast("string")], score_texts, SCORE)
+        if not baseline and self.filter_bytes <= broadcast_limit(docs):
+            return self._score_in_place(docs)
 
         dealt = shards.Shards.deal(docs)
-        post = Post(max(dealt.n, n_segments))
+        post, max_order = Post(max(dealt.n, n_segments)), len(smoothing.settings.min_counts)
+
+        def distinct_ngrams(tokens):
+            return arrays.tally(tokens.keys(max_order, n_segments))[0]
 
         def ask_segments(shard):
-            tokens, questions = Tokens.of(shard["text"]), []
+            tokens = Tokens.of(shard["text"])
+            keys = distinct_ngrams(tokens)
+            questions = [post.pack("ngrams", shard.number, segments_of(keys, n_segments), keys)]
             if baseline:
-                words = arrays.tally(tokens.hashes)[0]
-                questions.append(post.pack("words", shard.number, words % n_segments, words))
-            if not shared:
-                keys = arrays.tally(tokens.keys(len(smoothing.settings.min_counts), n_segments))[0]
-                holders = segments_of(keys, n_segments)
-                questions.append(post.pack("ngrams", shard.number, holders, keys))
+                words = arrays.tally(tokens.words)[0]
+                holders = word_segments(words, n_segments)
+                questions.append(post.pack("words", shard.number, holders, words))
             return questions
 
         def score_shard(shard, inbox):
             tokens = Tokens.of(shard["text"])
-            ngrams, words = (inbox.read(f"known {topic}", 2)[1:] for topic in ("ngrams", "words"))
-            digits = probe if shared else lambda keys: arrays.look_up(keys, *ngrams)
-            columns = smoothing.scores(tokens, digits)
+            columns = smoothing.scores(tokens, _answered(inbox, "ngrams", distinct_ngrams(tokens)))
             if baseline:
-                counts = arrays.look_up(tokens.hashes.view(np.int64), *words)
-                columns += smoothing.baseline(tokens, counts)
+                count_of = _answered(inbox, "words", arrays.tally(tokens.words)[0])
+                columns += smoothing.baseline(tokens, count_of(tokens.words))
             return columns
 
-        answers = self._answer(post, dealt.send(ask_segments))
+        turns = (self._answer(post, part.send(ask_segments)) for part in dealt.split(TURNS))
+        answers = reduce(lambda a, b: a.unionByName(b), map(materialize, turns))
         schema = f"{SCORE}, {BASELINE}" if baseline else SCORE
         return dealt.with_computed(answers, score_shard, schema)
 
+    def _score_in_place(self, docs: DataFrame) -> DataFrame:
+        smoothing, shared = self.smoothing, self._broadcast()
+
+        def probe(keys):
+            return shared.value.digits(keys, segments_of(keys, smoothing.n_segments))
+
+        def score_texts(strings):
+            return smoothing.scores(Tokens.of(strings), probe)
+
+        return batches.with_computed(docs, [F.col("text").cast("string")], score_texts, SCORE)
+
     def _broadcast(self) -> Broadcast:
         numbers, contents = self.segments.select("segment", "bits").toArrow().columns
         bits = dict(zip(numbers.to_pylist(), (content.as_buffer() for content in contents)))
@@ -194,7 +212,7 @@ class LanguageModel:
         return self.segments.sparkSession.sparkContext.broadcast(whole)
 
     def _answer(self, post: Post, questions: DataFrame) -> DataFrame:
-        """Delivered parcels with the counts of known words and the digits of known n-grams."""
+        """Delivered parcels with the count of each word and the digits of each n-gram asked for."""
         topics = ["words", "ngrams"]
 
         def read_segment(key, arrived, stored):
@@ -211,8 +229,10 @@ class LanguageModel:
 
         def pass_back(inbox):
             def repeat(topic):
-                _, known, values = inbox.read(f"known {topic}", 2)
-                return _reply(inbox, topic, lambda keys: arrays.look_up(keys, known, values))
+                def value_of(keys):
+                    return _answered(inbox, topic, arrays.tally(keys)[0])(keys)
+
+                return _reply(inbox, topic, value_of)
 
             return [repeat(topic) for topic in topics]
 
@@ -220,11 +240,26 @@ class LanguageModel:
 
 
 def _reply(inbox: Inbox, topic: str, value_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-    """Tell the senders of a topic's keys those values that are not 0."""
+    """Tell the senders of a topic's keys their values, in the order in which they asked."""
     senders, keys = inbox.read(topic, 1)
-    values = value_of(keys)
-    known = np.flatnonzero(values)
-    return inbox.reply(f"known {topic}", senders[known], keys[known], values[known])
+    return inbox.reply(f"values of {topic}", senders, value_of(keys))
+
+
+def _answered(inbox: Inbox, topic: str, asked: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A way to look keys up in the replies, given the distinct keys asked for, in ascending order.
+
+    Greater keys went to greater addresses, so the replies line up with them in order of address.
+    """
+    senders, replies = inbox.read(f"values of {topic}", 1)
+    if len(replies) != len(asked):
+        raise RuntimeError("the texts changed between two readings; store them before scoring")
+    replies = replies[np.argsort(senders, kind="stable")]
+
+    def value_of(keys):
+        distinct, key_of = np.unique(keys, return_inverse=True)
+        return replies[np.searchsorted(asked, distinct)][key_of]
+
+    return value_of
 
 
 def _distinct(to: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -243,8 +278,9 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
         for batch in stream:
             for (strings,) in batches.in_portions(batch["text"], n_bytes=shards.SHARD_BYTES):
                 tokens = Tokens.of(strings)
-                words, n = arrays.tally(tokens.hashes)
-                yield from post.pack("words", sender, words % post.n, words, n).to_batches()
+                words, n = arrays.tally(tokens.words)
+                holders = word_segments(words, post.n)
+                yield from post.pack("words", sender, holders, words, n).to_batches()
                 keys, n = arrays.tally(tokens.keys(len(settings.min_counts), post.n))
                 holders = segments_of(keys, post.n)
                 yield from post.pack("ngrams", sender, holders, keys, n).to_batches()

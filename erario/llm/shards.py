@@ -6,7 +6,7 @@ which do. Relays do the same for many shards, so even a key in every document ov
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -89,6 +89,11 @@ class Shards:
             dealt = _spread(dealt, SideTable.store(loads.where(is_flood).select("digest")), n)
         return cls(dealt, docs.columns, n)
 
+    def split(self, n_parts: int) -> list[Self]:
+        """At most so many parts, which together have each shard once and under the same number."""
+        part = F.col("shard") % n_parts
+        return [replace(self, rows=self.rows.where(part == n)) for n in range(min(n_parts, self.n))]
+
     def send(self, write: Callable[[Shard], list[pa.Table]]) -> DataFrame:
         """The parcels that ``write`` makes of each shard."""
         columns = self.columns

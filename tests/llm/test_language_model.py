@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,48 @@ def test_counts_and_probes_that_relays_combine_give_the_same_scores(frame, any_s
     assert_rows(scored(), direct)
 
 
+def test_probes_travel_in_turns_and_their_answers_are_small(frame, as_if_large, monkeypatch):
+    docs = frame(DOCUMENTS, [(n, prose(n, 2000)) for n in range(150)])
+    answer, sizes = language_model.LanguageModel._answer, []
+
+    def measured(model, post, questions):
+        both = questions, answer(model, post, questions)
+        sizes.append([parcels.selectExpr("sum(length(payload))").first()[0] for parcels in both])
+        return both[1]
+
+    monkeypatch.setattr(language_model.LanguageModel, "_answer", measured)
+    assert language_model.fit(docs).score(docs, baseline=True).count() == 150
+    asked, answered = zip(*sizes)
+    assert max(asked) < 0.7 * sum(asked)
+    assert sum(answered) < 0.25 * sum(asked)
+
+
+def test_probes_do_not_stay_on_disk_beside_the_texts(spark, frame, as_if_large):
+    rows = [(n, prose(n, 2000)) for n in range(150)]
+    docs, disks = frame(DOCUMENTS, rows), spark._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for top in disks.localDirsString() for file in Path(top).rglob("shuffle_*")}
+
+    model, earlier = language_model.fit(docs), shuffle_files()
+    scored = model.score(docs, baseline=True).drop("text")
+    assert len(scored.collect()) == len(rows)
+    on_disk = sum(file.stat().st_size for file in shuffle_files() - earlier)
+    assert 0 < on_disk < 1.5 * sum(len(text) for _, text in rows)
+
+
+def test_answers_find_their_keys_across_segments_and_relays(frame, monkeypatch):
+    rows = [(n, f"{phrases(n)} {prose(-n, 9)}") for n in range(120)] + [(120, None), (121, "")]
+    monkeypatch.setattr(language_model.shards, "SMALL_SHARD_BYTES", 4000)
+    monkeypatch.setattr(language_model, "Post", lambda n: Post(n, fan_out=4))
+    docs, model = frame(DOCUMENTS, rows), language_model.fit(frame(DOCUMENTS, rows[:80]))
+    scored = model.score(docs, baseline=True).drop("text")
+    expected = add_one([text for _, text in rows[:80]], [text for _, text in rows])
+    assert_rows(scored.drop("score"), [(row[0], *base) for row, base in zip(rows, expected)])
+    by_broadcast = model.score(docs).drop("text").collect()
+    assert_rows(scored.select("doc_id", "n_tokens", "score"), by_broadcast)
+
+
 def test_a_model_of_nothing(frame, any_size):
     model = language_model.fit(frame(DOCUMENTS, []))
     scored = model.score(frame(DOCUMENTS, [(1, "a b")]), baseline=True)
