@@ -2,17 +2,22 @@
 
 A version is a longest run of a year's successive batches that each hold a raw row the same number
 of times. A batch is the versions whose run includes it, each taken that many times.
+
+Few rows repeat within a batch, so combining them before a shuffle would make a task hold all that
+it reads. Only much-repeated rows are combined, and the number of tasks follows the number of rows.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario import schemas
-from erario.operators.skew import SideTable, lookup_join
+from erario.operators.skew import SideTable, hot_key_test, lookup_join
 from erario.plans.batch_order import yearly_batches
 from erario.sources.datasets import Dataset, no_rows
+from erario.sources.workspace import materialize
 
 VERSIONS = schemas.layout(
     batch_year=schemas.INT,
@@ -22,7 +27,9 @@ VERSIONS = schemas.layout(
     last_file=schemas.TEXT,
     is_current=schemas.BOOLEAN,
 )
-SAME_ROW = ("batch_year", *schemas.RAW_COLUMNS, "copies")
+SAME_ROW = ("batch_year", *schemas.RAW_COLUMNS)
+# At a few hundred bytes a row, a task sorts some tens of megabytes.
+ROWS_PER_TASK = 150_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +57,7 @@ class BronzeHistory:
         last = stored.groupBy("batch_year").agg(F.max("last_file").alias("last"))
         year = Window.partitionBy("batch_year").orderBy("file_name")
         steps = SideTable.store(
-            yearly_batches(bronze)
+            _sized_batches(bronze)
             .join(last, "batch_year", "left")
             .where(F.col("last").isNull() | (F.col("file_name") > F.col("last")))
             .withColumn("step", F.row_number().over(year))
@@ -60,51 +67,98 @@ class BronzeHistory:
             return
         years = [row.batch_year for row in steps.rows.where("is_current").collect()]
         stored = stored.where(F.col("batch_year").isin(years))
-        arrived = (
-            lookup_join(bronze, steps, ["file_name"], "inner")
-            .groupBy("batch_year", *schemas.BRONZE.names, "step", "is_current")
-            .agg(F.count("*").alias("copies"))
-            .withColumns({"first_file": F.col("file_name"), "last_file": F.col("file_name")})
-            .drop("file_name")
+        arrived = lookup_join(bronze, steps, ["file_name"], "inner").select(
+            *SAME_ROW,
+            F.lit(1).alias("copies"),
+            F.col("file_name").alias("last_file"),
+            "step",
+            "is_current",
         )
         going_on = stored.where("is_current").withColumns(
             {"step": F.lit(0), "is_current": F.lit(False)}
         )
-        versions = _join_steps(going_on.unionByName(arrived))
+        n_rows = going_on.count() + steps.rows.agg(F.sum("n_rows")).first()[0]
+        rows = _combine_hot_rows(going_on.unionByName(arrived, allowMissingColumns=True), n_rows)
+        versions = _join_steps(_deal(rows, n_rows))
         self._dataset.replace_partitions(stored.where(~F.col("is_current")).unionByName(versions))
 
     def restore(self, batches: DataFrame) -> DataFrame:
         """The bronze rows of the batches that a table's ``file_name`` names."""
         copies = F.explode(F.sequence(F.lit(1), "copies"))
-        return self._tallies(batches).withColumn("copy", copies).select(schemas.BRONZE.names)
+        tallies = self._tallies(self.read(), yearly_batches(batches))
+        return tallies.withColumn("copy", copies).select(schemas.BRONZE.names)
 
     def verify(self, bronze: DataFrame) -> None:
         """Raise unless the history gives back every batch exactly, with each row's copies."""
-        given = lookup_join(bronze, yearly_batches(bronze), ["file_name"], "left_semi")
-        both = self._tallies(bronze).unionByName(given.withColumn("copies", F.lit(-1)))
-        surplus = both.groupBy(schemas.BRONZE.names).agg(F.sum("copies").alias("surplus"))
+        surplus = self._surplus(bronze)
         wrong = surplus.where(F.col("surplus") != 0).agg(F.collect_set("file_name")).first()[0]
         if wrong:
             raise ValueError(f"the history does not restore {', '.join(sorted(wrong))}")
 
-    def _tallies(self, batches: DataFrame) -> DataFrame:
+    def _surplus(self, bronze: DataFrame) -> DataFrame:
+        """For each restored or given row, how many more copies are restored than its batch has.
+
+        A version is shuffled once, and repeated for its batches only where it meets their rows.
+        """
+        batches = SideTable.store(_sized_batches(bronze))
+        extent = F.zeroifnull(F.sum("n_rows")), F.min("file_name"), F.max("file_name")
+        n_rows, first, last = batches.rows.agg(*extent).first()
+        versions = self.read().where((F.col("last_file") >= first) & (F.col("first_file") <= last))
+        given = lookup_join(bronze, batches, ["file_name"], "left_semi")
+        given = _combine_hot_rows(given.withColumn("copies", F.lit(-1).cast("long")), n_rows)
+        versions, given = (_deal(side, 2 * n_rows) for side in (versions, given))
+        both = self._tallies(versions, batches).unionByName(given)
+        # Amounts tell rows apart sooner than years and names do, so they lead the sort.
+        in_batch = Window.partitionBy(*reversed(schemas.BRONZE.names))
+        return both.select("file_name", F.sum("copies").over(in_batch).alias("surplus"))
+
+    @staticmethod
+    def _tallies(versions: DataFrame, batches: DataFrame | SideTable) -> DataFrame:
         return (
-            lookup_join(self.read(), yearly_batches(batches), ["batch_year"], "inner")
+            lookup_join(versions, batches, ["batch_year"], "inner")
             .where(F.col("file_name").between(F.col("first_file"), F.col("last_file")))
             .select(*schemas.BRONZE.names, "copies")
         )
 
 
+def _sized_batches(bronze: DataFrame) -> DataFrame:
+    """The ``yearly_batches``, each with its ``n_rows``."""
+    sizes = materialize(bronze.groupBy("file_name").agg(F.count("*").alias("n_rows")))
+    return yearly_batches(sizes).join(sizes, "file_name")
+
+
+def _combine_hot_rows(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Add up the ``copies`` of the raw rows that are repeated enough to overload a task."""
+    is_hot = hot_key_test(rows, schemas.RAW_COLUMNS, n_rows)
+    if is_hot is None:
+        return rows
+    alike = rows.where(is_hot).groupBy(rows.drop("copies").columns)
+    return rows.where(~is_hot).unionByName(alike.agg(F.sum("copies").alias("copies")))
+
+
+def _deal(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Bring equal raw rows together, in enough tasks to sort ``n_rows`` in all."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, math.ceil(n_rows / ROWS_PER_TASK)), *schemas.RAW_COLUMNS)
+
+
 def _join_steps(steps: DataFrame) -> DataFrame:
-    """Merge a row's successive steps. Its window is never longer than its year's batches."""
-    run = F.col("step") - F.row_number().over(Window.partitionBy(*SAME_ROW).orderBy("step"))
-    return (
-        steps.withColumn("run", run)
-        .groupBy(*SAME_ROW, "run")
-        .agg(
-            F.min("first_file").alias("first_file"),
-            F.max("last_file").alias("last_file"),
-            F.bool_or("is_current").alias("is_current"),
-        )
-        .drop("run")
+    """Merge the successive steps in which a row has as many copies. All windows share one sort.
+
+    A step is named by its ``last_file``; only a stored version already has a ``first_file``.
+    """
+    row = Window.partitionBy(*SAME_ROW).orderBy("step")
+    counted = steps.withColumns(
+        {
+            "before": F.sum("copies").over(row.rangeBetween(-1, -1)),
+            "now": F.sum("copies").over(row.rangeBetween(0, 0)),
+            "after": F.sum("copies").over(row.rangeBetween(1, 1)),
+            "is_repeat": F.lag("step").over(row).eqNullSafe(F.col("step")),
+        }
     )
+    opens, closes = (~F.col("now").eqNullSafe(F.col(other)) for other in ("before", "after"))
+    edges = counted.where(~F.col("is_repeat") & (opens | closes))
+    since = F.coalesce("first_file", "last_file")
+    first_file = F.when(opens, since).otherwise(F.lag(since).over(row))
+    versions = edges.withColumns({"copies": F.col("now"), "first_file": first_file}).where(closes)
+    return versions.select(VERSIONS.names)

@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from erario import schemas
 from erario.ingestion.chains import EXPENSE_CHAIN, PageChains, kept_responses
 from erario.operators.skew import SideTable
-from erario.plans import cleaning, inputs, loads, marts, models
+from erario.plans import bronze_history, cleaning, inputs, loads, marts, models
 from erario.plans import queries as plans
 from erario.plans.silver import silver_dataset
 from erario.reports import queries as reports
 from erario.sources import tables
-from erario.sources.datasets import KeyedTable
+from erario.sources.datasets import Dataset, KeyedTable
 from erario.sources.warehouse import CATALOG_TRACKS_PARTITIONS, SILVER_TABLE
+from tests.support import bronze_row
 
 
 @pytest.fixture
@@ -107,3 +109,32 @@ def test_a_keyed_table_picks_the_wanted_keys_before_its_shuffle(spark, plan_of,
         table.upsert(commit, rows)
     plan = plan_of(table.read(among=spark.range(2)))
     assert n_shuffles(plan) == 1 and "LeftSemi" in plan.split("Exchange ", 1)[1]
+
+
+@pytest.fixture
+def two_batches(frame):
+    rows = [bronze_row(f"gastos_2024_{n}.csv", f"A{at}", "1,00") for n in "12" for at in range(50)]
+    return frame(schemas.BRONZE, rows)
+
+
+def test_the_history_is_folded_by_one_sort_in_tasks_of_bounded_size(
+    spark, two_batches, plan_of, tmp_path, monkeypatch
+):
+    written = []
+    monkeypatch.setattr(bronze_history, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(Dataset, "replace_partitions", lambda _, rows: written.append(rows))
+    bronze_history.BronzeHistory(spark, str(tmp_path)).extend(two_batches)
+    plan = plan_of(*written)
+    assert n_shuffles(plan) == plan.count("Sort [") == 1 and "Aggregate" not in plan
+    assert ", 10), REPARTITION_BY_NUM" in plan
+
+
+def test_versions_are_repeated_for_their_batches_after_the_shuffle(
+    spark, two_batches, plan_of, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(bronze_history, "ROWS_PER_TASK", 10)
+    history = bronze_history.BronzeHistory(spark, str(tmp_path))
+    history.extend(two_batches)
+    plan = plan_of(history._surplus(two_batches))
+    assert n_shuffles(plan) == plan.count(", 20), REPARTITION_BY_NUM") == 2
+    assert "BroadcastHashJoin" in plan.split("Exchange ", 1)[0] and "Aggregate" not in plan
