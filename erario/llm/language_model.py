@@ -5,6 +5,7 @@ that range's segment of the filter, sized to what it holds, so the error rate is
 corpus. A filter within the session's broadcast limit is sent to every worker, if that spares a
 shuffle of the texts. Otherwise it stays where it is and the probes travel to it, which gives the
 same scores. Keys are asked for in ascending order, so their values come back without them.
+Segments and shards of texts are stored in buckets, so neither is shuffled again to meet a parcel.
 
 Tokens are the words in ASCII lower case, and then one end token.
 """
@@ -25,7 +26,7 @@ from erario.llm.log_bloom import LogBloomFilter, build_segment
 from erario.llm.parcels import PARCEL, Inbox, Post
 from erario.llm.text import Texts, Words, window_hashes, window_starts
 from erario.operators.skew import broadcast_limit
-from erario.sources.workspace import materialize
+from erario.sources.workspace import bucket_count, materialize, materialize_in_buckets
 
 END = np.uint64(1)
 # An n-gram's key is its segment, then up to this many bits of its hash, then its order.
@@ -165,7 +166,7 @@ class LanguageModel:
         if not baseline and self.filter_bytes <= broadcast_limit(docs):
             return self._score_in_place(docs)
 
-        dealt = shards.Shards.deal(docs)
+        dealt = shards.Shards.deal(docs).stored()
         post, max_order = Post(max(dealt.n, n_segments)), len(smoothing.settings.min_counts)
 
         def distinct_ngrams(tokens):
@@ -252,7 +253,7 @@ def _answered(inbox: Inbox, topic: str, asked: np.ndarray) -> Callable[[np.ndarr
     """
     senders, replies = inbox.read(f"values of {topic}", 1)
     if len(replies) != len(asked):
-        raise RuntimeError("the texts changed between two readings; store them before scoring")
+        raise RuntimeError("the replies do not match the keys that were asked for")
     replies = replies[np.argsort(senders, kind="stable")]
 
     def value_of(keys):
@@ -297,8 +298,10 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
 
     layout = batches.arrow_layout(SEGMENT)
     counted = batches.map_batches(docs.select(F.col("text").cast("string")), count_ngrams, PARCEL)
-    inboxes = post.deliver(counted, _totals).groupBy("stop")
-    segments = materialize(inboxes.applyInArrow(fill_segment, SEGMENT))
+    n_buckets = bucket_count(docs.sparkSession, post.n)
+    inboxes = post.deliver(counted, _totals).repartition(n_buckets, "stop").groupBy("stop")
+    filled = inboxes.applyInArrow(fill_segment, SEGMENT)
+    segments = materialize_in_buckets(filled, n_buckets, "segment")
     totals = (F.zeroifnull(F.sum(name)) for name in ("filter_bytes", "n_tokens", "n_types"))
     filter_bytes, n_tokens, n_types = segments.agg(*totals).first()
     return LanguageModel(segments, filter_bytes, Smoothing(settings, post.n, n_tokens, n_types))

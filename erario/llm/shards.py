@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from erario.llm import batches
 from erario.llm.parcels import PARCEL, Inbox
 from erario.operators.skew import SideTable, lookup_join
-from erario.sources.workspace import materialize
+from erario.sources.workspace import bucket_count, materialize, materialize_in_buckets
 
 SHARD_BYTES = 4 << 20
 # A small corpus is cut finer, to keep more cores busy.
@@ -89,6 +89,12 @@ class Shards:
             dealt = _spread(dealt, SideTable.store(loads.where(is_flood).select("digest")), n)
         return cls(dealt, docs.columns, n)
 
+    def stored(self) -> Self:
+        """The shards shuffled once into the shared folder, where every visit finds them whole."""
+        n_buckets = bucket_count(self.rows.sparkSession, self.n)
+        together = self.rows.repartition(n_buckets, "shard")
+        return replace(self, rows=materialize_in_buckets(together, n_buckets, "shard"))
+
     def split(self, n_parts: int) -> list[Self]:
         """At most so many parts, which together have each shard once and under the same number."""
         part = F.col("shard") % n_parts

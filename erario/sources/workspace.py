@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 PACKAGE = Path(__file__).parents[1]
 
 _contexts_with_package = WeakSet()
@@ -122,6 +123,28 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return Passes().store_and_measure(rows, measure)
 
 
+def bucket_count(spark: SparkSession, n_keys: int) -> int:
+    """As many buckets as keys, or the most that the session allows; keys may share a bucket."""
+    return min(n_keys, int(spark.conf.get(MAX_BUCKETS_SETTING)))
+
+
+def materialize_in_buckets(rows: DataFrame, n_buckets: int, key: str) -> DataFrame:
+    """``materialize`` the rows so that they can be grouped by ``key`` without a shuffle.
+
+    Rows that are already partitioned like the buckets give one file per bucket. Spark learns of
+    buckets only through the catalog, so the files are registered just until they are opened.
+    """
+    spark, name = rows.sparkSession, f"interim_{uuid.uuid4().hex}"
+    folder = files.qualified(spark, files.session_folder(spark, shared_folder(spark), "interim"))
+    writer = rows.write.bucketBy(n_buckets, key)
+    try:
+        with _shuffle_cleanup(spark):
+            writer.saveAsTable(name, "parquet", path=f"{folder}/rows", compression="zstd")
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def interim_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but read by ``spark`` and kept only for the ``with`` block."""

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -157,6 +158,36 @@ def test_answers_find_their_keys_across_segments_and_relays(frame, monkeypatch):
     assert_rows(scored.select("doc_id", "n_tokens", "score"), by_broadcast)
 
 
+def test_only_parcels_are_shuffled_once_the_texts_are_dealt(spark, frame, monkeypatch, capsys):
+    monkeypatch.setattr(language_model.shards, "SMALL_SHARD_BYTES", 4000)
+    docs = frame(DOCUMENTS, [(n, phrases(n)) for n in range(30)])
+    store, listed = language_model.materialize, spark.catalog.listTables()
+
+    def explained(answers):
+        answers.explain()
+        return store(answers)
+
+    model = language_model.fit(docs)
+    monkeypatch.setattr(language_model, "materialize", explained)
+    model.score(docs, baseline=True).explain()
+    shuffled_by = re.findall(r"Exchange \w+\((\w+)", capsys.readouterr().out)
+    assert shuffled_by == ["stop"] * (language_model.TURNS + 1)
+    assert spark.catalog.listTables() == listed
+
+
+def test_odd_rows_keep_their_scores_where_many_shards_share_a_bucket(frame, configure, monkeypatch):
+    monkeypatch.setattr(language_model.shards, "SMALL_SHARD_BYTES", 4000)
+    configure({"spark.sql.sources.bucketing.maxBuckets": "2"})
+    odd = [(None, None), (None, "a b"), (1, None), (1, ""), (2, phrases(2))]
+    rows = [(n, phrases(n)) for n in range(30)] + odd * 2
+    docs, model = frame(DOCUMENTS, rows), language_model.fit(frame(DOCUMENTS, rows[10:]))
+    scored = model.score(docs, baseline=True)
+    expected = add_one([text for _, text in rows[10:]], [text for _, text in rows])
+    assert_rows(scored.drop("score"), [(*row, *base) for row, base in zip(rows, expected)])
+    assert_rows(scored.select("doc_id", "text", "n_tokens", "score"), model.score(docs).collect())
+    assert model.score(frame(DOCUMENTS, []), baseline=True).isEmpty()
+
+
 def test_a_model_of_nothing(frame, any_size):
     model = language_model.fit(frame(DOCUMENTS, []))
     scored = model.score(frame(DOCUMENTS, [(1, "a b")]), baseline=True)
