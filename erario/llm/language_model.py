@@ -10,7 +10,7 @@ Segments and shards of texts are stored in buckets, so neither is shuffled again
 Tokens are the words in ASCII lower case, and then one end token.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -126,11 +126,10 @@ class Smoothing:
             context = shorter[places - 1]
             ceiling = np.minimum(context, shorter[places])
             asked = np.flatnonzero(ceiling)
-            distinct, key_of = arrays.factorize(keys[asked])
-            n_digits = digits(distinct)
+            n_digits = digits(keys[asked])
             middle_of_range = np.where(n_digits, min_count * np.ldexp(0.75, n_digits) - 0.5, 0)
             counts = np.zeros(len(tokens.hashes))
-            counts[places[asked]] = np.minimum(middle_of_range[key_of], ceiling[asked])
+            counts[places[asked]] = np.minimum(middle_of_range, ceiling[asked])
             if order == 1:
                 chances = self.add_one(np.minimum(counts, self.n_tokens))
             else:
@@ -169,25 +168,34 @@ class LanguageModel:
         dealt = shards.Shards.deal(docs).stored()
         post, max_order = Post(max(dealt.n, n_segments)), len(smoothing.settings.min_counts)
 
-        def distinct_ngrams(tokens):
-            return arrays.tally(tokens.keys(max_order, n_segments))[0]
+        def tokenize(shard):
+            return [Tokens.of(strings) for (strings,) in batches.in_portions(shard["text"])]
+
+        def distinct_ngrams(portions):
+            keys = np.concatenate([tokens.keys(max_order, n_segments) for tokens in portions])
+            return arrays.tally(keys)[0]
+
+        def distinct_words(portions):
+            return arrays.tally(np.concatenate([tokens.words for tokens in portions]))[0]
 
         def ask_segments(shard):
-            tokens = Tokens.of(shard["text"])
-            keys = distinct_ngrams(tokens)
+            portions = tokenize(shard)
+            keys = distinct_ngrams(portions)
             questions = [post.pack("ngrams", shard.number, segments_of(keys, n_segments), keys)]
             if baseline:
-                words = arrays.tally(tokens.words)[0]
+                words = distinct_words(portions)
                 holders = word_segments(words, n_segments)
                 questions.append(post.pack("words", shard.number, holders, words))
             return questions
 
         def score_shard(shard, inbox):
-            tokens = Tokens.of(shard["text"])
-            columns = smoothing.scores(tokens, _answered(inbox, "ngrams", distinct_ngrams(tokens)))
+            portions = tokenize(shard)
+            digits = _answered(inbox, "ngrams", distinct_ngrams(portions))
+            columns = _end_to_end(smoothing.scores(tokens, digits) for tokens in portions)
             if baseline:
-                count_of = _answered(inbox, "words", arrays.tally(tokens.words)[0])
-                columns += smoothing.baseline(tokens, count_of(tokens.words))
+                count_of = _answered(inbox, "words", distinct_words(portions))
+                base = (smoothing.baseline(tokens, count_of(tokens.words)) for tokens in portions)
+                columns += _end_to_end(base)
             return columns
 
         turns = (self._answer(post, part.send(ask_segments)) for part in dealt.split(TURNS))
@@ -199,7 +207,9 @@ class LanguageModel:
         smoothing, shared = self.smoothing, self._broadcast()
 
         def probe(keys):
-            return shared.value.digits(keys, segments_of(keys, smoothing.n_segments))
+            distinct, key_of = arrays.factorize(keys)
+            holders = segments_of(distinct, smoothing.n_segments)
+            return shared.value.digits(distinct, holders)[key_of]
 
         def score_texts(strings):
             return smoothing.scores(Tokens.of(strings), probe)
@@ -240,6 +250,10 @@ class LanguageModel:
         return post.ask(questions, topics, _distinct, pass_back, read_segments)
 
 
+def _end_to_end(portions: Iterable[batches.Columns]) -> list[np.ndarray]:
+    return [np.concatenate(parts) for parts in zip(*portions)]
+
+
 def _reply(inbox: Inbox, topic: str, value_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
     """Tell the senders of a topic's keys their values, in the order in which they asked."""
     senders, keys = inbox.read(topic, 1)

@@ -2,6 +2,7 @@
 
 import io
 import logging
+import math
 import posixpath
 import re
 import tempfile
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
+# Each bucket is read by a task. With as many buckets as keys, hashing leaves a third of them empty.
+KEYS_PER_BUCKET = 2
 PACKAGE = Path(__file__).parents[1]
 
 _contexts_with_package = WeakSet()
@@ -124,8 +127,8 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
 
 
 def bucket_count(spark: SparkSession, n_keys: int) -> int:
-    """As many buckets as keys, or the most that the session allows; keys may share a bucket."""
-    return min(n_keys, int(spark.conf.get(MAX_BUCKETS_SETTING)))
+    """The buckets for so many keys of a few megabytes each, within the session's limit."""
+    return min(math.ceil(n_keys / KEYS_PER_BUCKET), int(spark.conf.get(MAX_BUCKETS_SETTING)))
 
 
 def materialize_in_buckets(rows: DataFrame, n_buckets: int, key: str) -> DataFrame:

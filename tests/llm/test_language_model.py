@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -188,6 +189,22 @@ def test_odd_rows_keep_their_scores_where_many_shards_share_a_bucket(frame, conf
     assert model.score(frame(DOCUMENTS, []), baseline=True).isEmpty()
 
 
+def test_a_large_shard_is_scored_a_portion_at_a_time(spark, frame, monkeypatch):
+    monkeypatch.setattr(language_model.shards, "FEW_SHARDS", 1)
+    docs = frame(DOCUMENTS, [(n, prose(n, 2000)) for n in range(100)] + [(None, None)])
+    model, calls = language_model.fit(docs.where("doc_id < 60")), spark.sparkContext.accumulator(0)
+
+    class Counting(language_model.Smoothing):
+        def scores(self, tokens, digits):
+            calls.add(1)
+            return super().scores(tokens, digits)
+
+    counting = replace(model, smoothing=Counting(**vars(model.smoothing)))
+    scored = counting.score(docs, baseline=True).select("doc_id", "n_tokens", "score")
+    assert set(scored.collect()) == set(model.score(docs).drop("text").collect())
+    assert model.smoothing.n_segments == 1 < calls.value
+
+
 def test_a_model_of_nothing(frame, any_size):
     model = language_model.fit(frame(DOCUMENTS, []))
     scored = model.score(frame(DOCUMENTS, [(1, "a b")]), baseline=True)
