fact_incremental_merge: let successive steps share their shuffles

Symptom: Merging 0.04 GB of batches wrote and read 213 MB of shuffle.
Evidence: The rows were shuffled five times with their names: 83 MB to drop copies, 48 MB to add up what that had scattered, 21 MB for the lookup, 20 MB for canonical names and 37 MB to compare the batches.
Fix: Rows are dealt once by fact key for cleaning and adding up, with large keys cut into slices and much-repeated rows thinned first, and once by canonical key for the last sum and the comparison; the number of tasks follows the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 758 s, shuffle 2.64 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.99 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 2549 -> 2454 s, shuffle 17.81 -> 6.53 GB, spill 2.24 -> 0.00 GB, read 2.99 -> 5.95 GB, longest task 52 -> 33 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 636 -> 725 s, shuffle 2.46 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.01 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -1,6 +1,6 @@
 """The rules that turn raw bronze text into silver rows, shared by every job that cleans."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -37,14 +37,22 @@ def is_complete() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in schemas.CRITICAL_COLUMNS))
 
 
-def tally(raw: DataFrame, by: Sequence[str] = (), strict: bool = False) -> DataFrame:
+def tally(
+    raw: DataFrame,
+    by: Sequence[str] = (),
+    strict: bool = False,
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Each distinct typed row with its number of ``copies``, and whether it ``is_kept``.
 
     If ``strict``, only well-formed money text is readable. Copies are combined before the shuffle,
     so a much-repeated row makes no hot partition. Being an aggregate, ``is_kept`` also stays above
     the shuffle, where a filter would parse every amount again.
+
+    ``deal`` may partition the typed rows instead, also by columns that it derives from them, so
+    that later steps can share that shuffle. Copies are then combined only after it.
     """
-    rows = typed(raw, *by, strict=strict)
+    rows = deal(typed(raw, *by, strict=strict))
     return rows.groupBy(*rows.columns).agg(
         F.count("*").alias("copies"), F.every(is_complete()).alias("is_kept")
     )
@@ -55,9 +63,13 @@ def kept_rows(tallied: DataFrame) -> DataFrame:
     return tallied.where("is_kept").drop("copies", "is_kept")
 
 
-def clean(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def clean(
+    raw: DataFrame,
+    by: Sequence[str] = (),
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The distinct, complete silver rows of raw ones, taking each ``by`` group alone."""
-    return kept_rows(tally(raw, by))
+    return kept_rows(tally(raw, by, deal=deal))
 
 
 def row_counts() -> list[Column]:

@@ -2,10 +2,11 @@
 
 A batch is a full download of its year, so merging it is a comparison with that year's state just
 before. The states of several batches in a row are lined up per key in a window, which merges them
-in order with one pass over bronze and writes only the keys that end up changed.
+in order without a pass for each and writes only the keys that end up changed.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,15 +15,20 @@ from pyspark.sql import functions as F
 from erario import schemas
 from erario.functions.batch_names import batch_year
 from erario.functions.money import to_the_cent
+from erario.operators.skew import hot_key_test, lookup_join
 from erario.plans import cleaning, models
 from erario.plans.batch_order import yearly_batches
 from erario.schemas import EXACT_TOTAL
 from erario.sources.datasets import COMMIT, DELETED, AppendLog, KeyedTable
-from erario.sources.workspace import materialize
+from erario.sources.workspace import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
 BATCHES_PER_COMMIT = 32
+# A task cleans and adds up this many rows. Several slices of large keys must fit into it.
+ROWS_PER_TASK = 50_000
+ROWS_PER_SLICE = ROWS_PER_TASK // 20
+SAMPLED_SHARE = 0.01
 ACTIONS = ("inserted", "updated", "deleted")
 MERGED_FACT = schemas.extend(
     schemas.FACT[:5], changed_in=schemas.TEXT, **{EXACT_TOTAL: schemas.EXACT}
@@ -134,16 +140,66 @@ def _steps(spark: SparkSession, names: list[str]) -> DataFrame:
     )
 
 
+def _large_keys(sample: DataFrame) -> DataFrame:
+    """The hash of each key with more rows than a slice, and the slices for its largest batch."""
+    return (
+        cleaning.typed(sample, "file_name")
+        .groupBy(F.xxhash64(*schemas.FACT_KEY).alias("key"), "file_name")
+        .agg((F.count("*") / SAMPLED_SHARE / ROWS_PER_SLICE).alias("load"))
+        .groupBy("key")
+        .agg(F.sum("load").alias("total"), F.ceil(F.max("load")).alias("n_slices"))
+        .where(F.col("total") > 1)
+        .drop("total")
+    )
+
+
+def _clean_by_key(raw: DataFrame) -> tuple[DataFrame, int]:
+    """Each batch's clean rows, dealt by the fact's key and ``slice``, and the number of tasks.
+
+    A small key is one slice. A large one is cut by batch and by a hash of the clean row, which
+    keeps copies together, and a much-repeated row loses its copies beforehand. Sizes are judged
+    from a sample; they only decide how rows are routed, never a result.
+    """
+    named = raw.where(F.col("orgao").isNotNull()).select(schemas.BRONZE.names)
+    sample, n_sampled = materialize_and_measure(named.sample(SAMPLED_SHARE, seed=0), F.count("*"))
+    least = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(least, math.ceil(n_sampled / SAMPLED_SHARE / ROWS_PER_TASK))
+
+    def by_slice(typed):
+        keyed = typed.withColumn("key", F.xxhash64(*schemas.FACT_KEY))
+        place = F.xxhash64("file_name", F.pmod(F.xxhash64(*typed.columns), "n_slices"))
+        return (
+            lookup_join(keyed, _large_keys(sample), ["key"])
+            .withColumn("slice", F.when(F.col("n_slices").isNull(), 0).otherwise(place))
+            .drop("key", "n_slices")
+            .repartition(n_tasks, *schemas.FACT_KEY, "slice")
+        )
+
+    is_hot = hot_key_test(sample, schemas.RAW_COLUMNS, n_sampled)
+    if is_hot is not None:
+        named = named.where(~is_hot).unionByName(named.where(is_hot).distinct())
+    return cleaning.clean(named, by=["file_name"], deal=by_slice), n_tasks
+
+
+def _states(stored: DataFrame, raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The stored rows and the fact of each batch, already partitioned by the fact's key."""
+    cleaned, n_tasks = _clean_by_key(raw)
+
+    def by_key(rows):
+        return rows.repartition(n_tasks, *schemas.FACT_KEY)
+
+    paid, by = cleaned.where(F.col("pago") > 0), ["orgao_superior", "ano", "file_name"]
+    facts = models.paid_by(paid, lookup, by, spread_by=["slice"], deal=by_key)
+    return by_key(stored).unionByName(
+        facts.withColumn("changed_in", F.col("file_name")), allowMissingColumns=True
+    )
+
+
 def _key_histories(
     stored: DataFrame, bronze: DataFrame, lookup: DataFrame, names: list[str], steps: DataFrame
 ) -> DataFrame:
     """One row per key and state that has it, with what the step did and what the next does."""
-    cleaned = cleaning.clean(bronze.where(F.col("file_name").isin(names)), by=["file_name"])
-    paid = cleaned.where(F.col("pago") > 0)
-    facts = models.paid_by(paid, lookup, ["orgao_superior", "ano", "file_name"])
-    states = stored.unionByName(
-        facts.withColumn("changed_in", F.col("file_name")), allowMissingColumns=True
-    )
+    states = _states(stored, bronze.where(F.col("file_name").isin(names)), lookup)
     states = states.withColumn("state", F.struct("ano", "file_name")).join(
         F.broadcast(steps.select(F.struct("ano", "file_name").alias("state"), "step", "next_file")),
         "state",

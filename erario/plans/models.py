@@ -6,7 +6,7 @@ A dominant agency is then a handful of rows, and the lookup may be of any size.
 the exact value of their total, from which any further total is taken.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,19 @@ def staging(silver: DataFrame) -> DataFrame:
     return silver.where(IS_PAYMENT).select(*PAYMENT_COLUMNS)
 
 
-def paid_by(staged: DataFrame, lookup: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The fact's measures per canonical ``orgao`` and the columns in ``by``."""
-    by_raw_name = staged.groupBy("orgao", *by).agg(
+def paid_by(
+    staged: DataFrame,
+    lookup: DataFrame,
+    by: Sequence[str],
+    spread_by: Sequence[str] = (),
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The fact's measures per canonical ``orgao`` and the columns in ``by``.
+
+    Payments already partitioned by these columns and ``spread_by`` are added up where they lie.
+    ``deal`` may partition the renamed totals, so that later steps can share the last shuffle.
+    """
+    by_raw_name = staged.groupBy("orgao", *by, *spread_by).agg(
         money.exact_sum("pago").alias(EXACT_TOTAL),
         F.count("*").alias("qtd_pagamentos"),
         F.min("pago").alias("menor_pagamento"),
@@ -37,7 +47,7 @@ def paid_by(staged: DataFrame, lookup: DataFrame, by: Sequence[str]) -> DataFram
     renamed = by_raw_name.join(entries, "orgao", "left").withColumns(
         {"orgao": F.coalesce("nome_padrao", "orgao"), "copies": F.coalesce("count", F.lit(1))}
     )
-    return combine_measures(renamed, ["orgao", *by], copies="copies")
+    return combine_measures(deal(renamed), ["orgao", *by], copies="copies")
 
 
 def combine_measures(rows: DataFrame, keys: Sequence[str], copies: str | None = None) -> DataFrame:
